@@ -11,6 +11,11 @@ def or_zero(amount: str) -> str:
     return f"coalesce({amount}, 0)"
 
 
+def weighted_sum(amount: str, weight: str = "weight") -> str:
+    """The sum of amounts that each count ``weight`` times. Most weights are 1, and skip the costly wide product."""
+    return f"sum(IF({weight} = 1, {amount}, {amount} * {weight}))"
+
+
 def converted(amount: str, rate: str) -> str:
     """An amount times an eight-place exchange rate, unrounded."""
     return f"CAST({amount} * {rate} AS decimal(38,10))"

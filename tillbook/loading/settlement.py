@@ -28,7 +28,7 @@ UPLOAD_PATTERNS = (
 
 
 def _decode(files: DataFrame, staging: Staging) -> dict[str, DataFrame]:
-    records = staging.hold("records", settlement.decode_records(files))
+    records = staging.hold("records", settlement.decode_records(files.repartition("path")))
     tables = {
         table: derive(settlement.report_table(records, report), loaded_at="localtimestamp()")
         for report, table in TABLES.items()

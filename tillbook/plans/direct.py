@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.literals import literal, one_of_any_case
-from tillbook.functions.money import as_total
+from tillbook.functions.money import as_total, weighted_sum
 from tillbook.functions.payments import LIVE_STORE, LIVE_TERMINAL, TRADING, is_settled
 from tillbook.functions.periods import Period, day_of
 from tillbook.functions.text import comma_joined
@@ -75,8 +75,8 @@ def daily_transactions(postings: DataFrame, currencies: DataFrame, proprietors:
         lines,
         [key for key in DAILY_KEYS if key not in _STORE_FACTS],
         transaction_count="sum(IF(transactionid IS NULL, 0, weight))",
-        amount=as_total("sum(transactionamount * weight)"),
-        amount_gbp=as_total("sum(transactionamountgbp * weight)"),
+        amount=as_total(weighted_sum("transactionamount")),
+        amount_gbp=as_total(weighted_sum("transactionamountgbp")),
     )
     recent = postings.where(ACTIVITY_PERIOD.holds("postingtime"))
     totals = attach(totals, summarise(recent, ["mid"], last_activity_date=day_of("max(postingtime)")), "mid")

@@ -1,8 +1,8 @@
 """The daily financial mart: what each business turned over, earned and cost, in pounds.
 
 A posting counts once for every early-settlement line, card type and history span that it
-matches. Those multiples are carried as weights, and postings are summed before they meet
-anything that is keyed by store or business, so a very large merchant needs no special care.
+matches. Those multiples are carried as weights. Spans are matched per business and day, so a
+very large merchant is spread over its days, and the final grouping needs no shuffle of its own.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.literals import literal, one_of
-from tillbook.functions.money import as_total, or_zero, quotient
+from tillbook.functions.money import as_total, or_zero, quotient, weighted_sum
 from tillbook.functions.payments import DECLINED, IS_TURNOVER, SALE_AUTHORISATION, SETTLED
 from tillbook.functions.periods import day_of, month_start
 from tillbook.operators.columns import derive, project, summarise
@@ -76,9 +76,7 @@ MART_KEYS = (
 )
 MART_AMOUNTS = (*FEE_MEASURES, "totalrevenue", "schemefeessale", "schemefeesnonsale", "esmarkup", "esincome")
 
-_LOOKED_UP = ("channel", "salesperson", "credit_debit", "consumer_commercial", "legal_entity")
-_POSTING_KEYS = tuple(key for key in MART_KEYS if key not in _LOOKED_UP)
-_KEYS_THAT_MULTIPLY = ("transactiondate", "businessid", "cardproduct")
+_BUSINESS_DAY = ["businessid", "transactiondate"]
 
 
 def marked_up_captures(authorisations: DataFrame, captures: DataFrame) -> DataFrame:
@@ -102,34 +100,6 @@ def with_fee_measures(postings: DataFrame) -> DataFrame:
     return derive(postings, in_scope=f"IF({IS_TURNOVER}, 1, 0)", **FEE_MEASURES)
 
 
-def _posting_totals(postings: DataFrame, marked_up: DataFrame, keys: Sequence[str]) -> DataFrame:
-    early = summarise(
-        marked_up,
-        ["transactionid"],
-        early_lines="count(*)",
-        early_markup="sum(markupamountgbp)",
-        early_income="sum(incomewithoutmarkupgbp)",
-    )
-    lines = derive(
-        with_fee_measures(attach(postings, early, "transactionid")),
-        transactiondate=day_of("postingtime"),
-        weight="coalesce(early_lines, 1)",
-    )
-    return summarise(
-        lines,
-        keys,
-        lines="sum(weight)",
-        transactioncount="sum(in_scope * weight)",
-        **{name: f"sum({name} * weight)" for name in FEE_MEASURES},
-        totalrevenue="sum(totalrevenuegbp * weight)",
-        schemefeessale=or_zero("sum(schemefeesgbp * weight)"),
-        schemefeesnonsale=or_zero("sum(nonsales_schemefeesgbp * weight)"),
-        esmarkup=or_zero("sum(early_markup)"),
-        esincome=or_zero("sum(early_income)"),
-        margins=or_zero("sum(customergppercent * weight)"),
-    )
-
-
 def _holders_by_day(postings: DataFrame, history: DataFrame) -> DataFrame:
     """Who managed and who contracted each business on each day that it has postings."""
     days = project(postings, "businessid", transactiondate=day_of("postingtime")).distinct()
@@ -144,32 +114,43 @@ def _holders_by_day(postings: DataFrame, history: DataFrame) -> DataFrame:
         days = with_spans_on(days, counted(spans, f"{kind}_spans"), "businessid", "transactiondate")
     return summarise(
         derive(days, salesperson="coalesce(manager, '')"),
-        ["businessid", "transactiondate", "salesperson", "legal_entity"],
+        [*_BUSINESS_DAY, "salesperson", "legal_entity"],
         span_matches="sum(coalesce(manager_spans, 1) * coalesce(legal_entity_spans, 1))",
     )
 
 
-def _attributed_totals(
-    postings: DataFrame, marked_up: DataFrame, history: DataFrame, card_types: DataFrame, keys: Sequence[str]
+def _mart_rows(
+    postings: DataFrame, marked_up: DataFrame, holders: DataFrame, card_types: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """Postings summed by ``keys``, once for each card type and pair of holders that they match."""
-    cards = project(
-        card_types,
-        cardproduct="card_name",
-        credit_debit="coalesce(credit_debit, '')",
-        consumer_commercial="coalesce(consumer_commercial, '')",
+    """The mart's measures by ``keys``, which include the business and the day."""
+    early = summarise(
+        marked_up,
+        ["transactionid"],
+        early_lines="count(*)",
+        early_markup="sum(markupamountgbp)",
+        early_income="sum(incomewithoutmarkupgbp)",
     )
-    totals = _posting_totals(postings, marked_up, keys).join(counted(cards, "card_matches"), "cardproduct", "left")
-    totals = attach(totals, _holders_by_day(postings, history), ["businessid", "transactiondate"])
-    matches = "(coalesce(card_matches, 1) * coalesce(span_matches, 1))"
-    return project(
-        totals,
-        *keys,
-        "legal_entity",
+    lines = derive(attach(postings, early, "transactionid"), transactiondate=day_of("postingtime"))
+    lines = lines.join(holders, _BUSINESS_DAY, "left")
+    lines = lines.join(card_types.withColumnRenamed("card_name", "cardproduct"), "cardproduct", "left")
+    weighted = derive(
+        with_fee_measures(lines),
+        weight="coalesce(early_lines, 1) * coalesce(span_matches, 1)",
+        span_matches="coalesce(span_matches, 1)",
         **{name: f"coalesce({name}, '')" for name in ("salesperson", "credit_debit", "consumer_commercial")},
-        transactioncount=f"transactioncount * {matches}",
-        **{name: as_total(f"{name} * {matches}") for name in MART_AMOUNTS},
-        customergppercent=f"CAST({quotient('margins', 'lines')} AS decimal(18,6))",
+    )
+    mean_margin = quotient(or_zero(weighted_sum("customergppercent")), "sum(weight)")
+    return summarise(
+        weighted,
+        keys,
+        transactioncount="sum(in_scope * weight)",
+        **{name: as_total(weighted_sum(name)) for name in FEE_MEASURES},
+        totalrevenue=as_total(weighted_sum("totalrevenuegbp")),
+        schemefeessale=as_total(or_zero(weighted_sum("schemefeesgbp"))),
+        schemefeesnonsale=as_total(or_zero(weighted_sum("nonsales_schemefeesgbp"))),
+        esmarkup=as_total(or_zero(weighted_sum("early_markup", "span_matches"))),
+        esincome=as_total(or_zero(weighted_sum("early_income", "span_matches"))),
+        customergppercent=f"CAST({mean_margin} AS decimal(18,6))",
     )
 
 
@@ -177,9 +158,9 @@ def daily_mart(
     postings: DataFrame, marked_up: DataFrame, history: DataFrame, card_types: DataFrame, stores: DataFrame
 ) -> DataFrame:
     """One row per day, business, store, kind of card and responsible manager."""
-    totals = _attributed_totals(postings, marked_up, history, card_types, _POSTING_KEYS)
-    rows = derive(attach(totals, project(stores, "channel", mid="store_id"), "mid"), channel="coalesce(channel, '')")
-    return project(rows, *MART_KEYS, "transactioncount", *MART_AMOUNTS, "customergppercent")
+    located = attach(postings, project(stores, "channel", mid="store_id"), "mid")
+    located = derive(located, channel="coalesce(channel, '')")
+    return _mart_rows(located, marked_up, _holders_by_day(postings, history), card_types, MART_KEYS)
 
 
 def monthly_totals(mart: DataFrame) -> DataFrame:
@@ -232,5 +213,7 @@ def financial_report_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def financial_records_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the financial mart by month and business, without building its fine-grained rows."""
     inputs = Inputs(spark, data_dir)
-    coarse = _attributed_totals(inputs.table("postings"), *_mart_sources(inputs), _KEYS_THAT_MULTIPLY)
-    return monthly_totals(coarse).drop("has_traded")
+    postings = inputs.table("postings")
+    marked_up, history, card_types = _mart_sources(inputs)
+    by_day = _mart_rows(postings, marked_up, _holders_by_day(postings, history), card_types, _BUSINESS_DAY)
+    return monthly_totals(by_day).drop("has_traded")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.money import as_total, or_zero
+from tillbook.functions.money import as_total, or_zero, weighted_sum
 from tillbook.operators.columns import derive, project, summarise
 from tillbook.operators.joins import attach
 from tillbook.operators.rates import with_rate
@@ -86,7 +86,7 @@ def profitability(
     )
 
     def total(amount: str) -> str:
-        return as_total(or_zero(f"sum({amount} * weight)"))
+        return as_total(or_zero(weighted_sum(amount)))
 
     totals = summarise(
         lines,

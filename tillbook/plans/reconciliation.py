@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.defaults import AS_OF
-from tillbook.functions.money import as_total, from_minor_units, or_zero, quotient
+from tillbook.functions.money import as_total, from_minor_units, or_zero, quotient, weighted_sum
 from tillbook.functions.payments import NEWEST_POSTING, SALES, is_settled
 from tillbook.functions.periods import Period, day_of, month_of, since_days_ago
-from tillbook.operators.columns import derive, project, summarise
+from tillbook.operators.columns import derive, derive_once, project, summarise
 from tillbook.operators.joins import attach, counted, repeated
 from tillbook.operators.latest import latest_per_key
 from tillbook.sources.clearing import REFUND_FEE, SALE_FEE, clearing_records
@@ -156,20 +156,18 @@ def variances(reconciled: DataFrame) -> DataFrame:
     Where nothing was cleared, a variance is 1 rather than the whole posted value.
     """
 
-    def in_pounds(amount: str) -> str:
-        return quotient(f"{amount} * transactionamountgbp", "transactionamount")
-
     def variance(posted: str, cleared: str) -> str:
         return f"IF({cleared} = 0, 1, {posted} - {cleared})"
 
+    in_pounds = {name: quotient(f"{name} * transactionamountgbp", "transactionamount") for name in CLEARED_AMOUNTS}
     totals = summarise(
-        reconciled,
+        derive_once(reconciled, is_cleared="clearing_amount IS NOT NULL", **in_pounds),
         GROUP_KEYS,
         posting_count="sum(IF(transactionamount IS NULL, 0, copies))",
-        clearing_count="sum(IF(clearing_amount IS NULL, 0, copies))",
-        amount_gbp=as_total(or_zero("sum(transactionamountgbp * copies)")),
-        interchange_gbp=as_total(or_zero("sum(interchangegbp * copies)")),
-        **{f"{name}_gbp": as_total(or_zero(f"sum({in_pounds(name)} * copies)"), 6) for name in CLEARED_AMOUNTS},
+        clearing_count="sum(IF(is_cleared, copies, 0))",
+        amount_gbp=as_total(or_zero(weighted_sum("transactionamountgbp", "copies"))),
+        interchange_gbp=as_total(or_zero(weighted_sum("interchangegbp", "copies"))),
+        **{f"{name}_gbp": as_total(or_zero(weighted_sum(name, "copies")), 6) for name in CLEARED_AMOUNTS},
     )
     return derive(
         totals,

@@ -1,11 +1,13 @@
 """Mastercard's fixed-width clearing files (report IP755120-AA)."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.literals import literal
-from tillbook.functions.parsing import parse, parse_compact_date, parse_compact_time
-from tillbook.functions.text import cut, masked_card_number, matches, strip
-from tillbook.operators.columns import derive_once, project, summarise
+from tillbook.functions.parsing import parse_compact_date, parse_compact_time
+from tillbook.functions.text import masked_card_number, matches, strip
+from tillbook.operators.columns import derive, derive_once, project, summarise
 from tillbook.sources.delimited import good
 from tillbook.sources.deliveries import each_file_once, file_lines
 from tillbook.sources.inputs import Inputs
@@ -40,32 +42,101 @@ LAYOUT = {
     "trace_id": (527, 541, "code"),
 }
 
+# The rest of the record, which no report reads. Each is kept as printed, without its padding.
+OTHER_FIELDS = {
+    "message_type": (13, 16),
+    "reconciliation_amount": (54, 65),
+    "reconciliation_rate": (66, 73),
+    "point_of_service_code": (86, 97),
+    "reason_code": (101, 104),
+    "original_amount": (109, 120),
+    "approval_code": (144, 149),
+    "service_code": (150, 152),
+    "acceptor_id": (161, 175),
+    "acceptor_post_code": (259, 268),
+    "acceptor_region": (269, 271),
+    "licensed_product": (278, 280),
+    "terminal_type": (281, 283),
+    "reversal_indicator": (284, 284),
+    "security_level": (285, 287),
+    "file_id": (288, 312),
+    "fee_type": (313, 314),
+    "fee_settlement_indicator": (317, 318),
+    "fee_reconciliation_currency": (334, 336),
+    "fee_reconciliation_amount": (337, 348),
+    "extended_fee_type": (349, 350),
+    "extended_fee_code": (351, 352),
+    "extended_fee_currency": (355, 357),
+    "extended_reconciliation_currency": (376, 378),
+    "extended_reconciliation_fee": (379, 396),
+    "currency_exponents": (397, 400),
+    "original_currency": (401, 403),
+    "card_programme": (404, 406),
+    "business_service_type": (407, 407),
+    "business_service_id": (408, 413),
+    "business_cycle": (422, 423),
+    "acceptor_class_override": (424, 424),
+    "product_class_override": (425, 427),
+    "corporate_incentive": (428, 428),
+    "special_conditions": (429, 429),
+    "assigned_id_override": (430, 430),
+    "account_category": (431, 431),
+    "rate_indicator": (432, 432),
+    "wallet_incentive": (433, 433),
+    "transfer_agent_id": (434, 444),
+    "transfer_agent_account": (445, 472),
+    "settlement_service_level": (473, 473),
+    "settlement_service_id": (474, 483),
+    "exchange_rate_class": (484, 484),
+    "reconciliation_day": (485, 490),
+    "reconciliation_cycle": (491, 492),
+    "settlement_cycle": (499, 500),
+    "reconciliation_currency": (504, 506),
+    "additional_amount": (507, 526),
+    "receiving_member": (542, 552),
+    "sending_member": (553, 563),
+    "free_text": (564, 663),
+    "wallet_override": (664, 664),
+    "conversion_rate": (665, 670),
+    "conversion_indicator": (671, 671),
+}
+
 # Values of fee_code.
 SALE_FEE = 19
 REFUND_FEE = 29
 
-_TEXT_READERS = {
-    "code": lambda text: text,
-    "padded": lambda text: f"trim({text})",
-    "card_number": masked_card_number,
-}
-_TYPED_READERS = {
-    "int": lambda text: parse(text, "int"),
-    "bigint": lambda text: parse(text, "bigint"),
-    "date": parse_compact_date,
-    "time": parse_compact_time,
+# For each kind of field: what its first and its other characters may be, and how its text becomes a value.
+_KINDS = {
+    "code": (".", ".", lambda text: text),
+    "padded": (".", ".", lambda text: f"trim({text})"),
+    "card_number": (".", ".", masked_card_number),
+    "int": (r"[-\d]", r"\d", lambda text: f"try_cast({text} AS int)"),
+    "bigint": (r"[-\d]", r"\d", lambda text: f"try_cast({text} AS bigint)"),
+    "date": (r"\d", r"\d", parse_compact_date),
+    "time": (r"\d", r"\d", parse_compact_time),
 }
 
+Layout = Mapping[str, tuple[int, int, str]]
 
-def _fields(readers: dict) -> dict[str, str]:
-    return {
-        name: readers[kind](cut("record", first, last))
-        for name, (first, last, kind) in LAYOUT.items()
-        if kind in readers
-    }
 
+def _cut_fields(record: str, layout: Layout) -> str:
+    """The texts of a record's fields as an array, or a single element if the record doesn't fit the layout.
 
-def decode_lines(files: DataFrame) -> DataFrame:
+    One pattern checks and cuts the whole record. A substring per field would count the characters
+    from the start of the line every time, which takes several times as long.
+    """
+    in_order = sorted(layout, key=layout.get)
+    pattern, position = r"(?s)\A", 1
+    for first, last, kind in map(layout.get, in_order):
+        head, tail, _ = _KINDS[kind]
+        pattern += f".{{{first - position}}}({head}{tail}{{{last - first}}})"
+        position = last + 1
+    pattern += rf".{{{RECORD_LENGTH + 1 - position}}}\z"
+    one_per_line = "\n".join(f"${in_order.index(name) + 1}" for name in layout)
+    return rf"split(regexp_replace({record}, {literal(pattern)}, {literal(one_per_line)}), '\n')"
+
+
+def decode_lines(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     """One row per line that isn't a header or trailer: its place, its fields, ``fault`` and ``line_length``.
 
     ``fault`` is null for a record, and otherwise 'length' or 'field'. A misnamed file gives a
@@ -74,31 +145,31 @@ def decode_lines(files: DataFrame) -> DataFrame:
     """
     well_named = matches("substring_index(path, '/', -1)", rf"(?s){REPORT_ID}.*\.txt")
     opened = project(files, "path", well_named=well_named, content=rf"IF({well_named}, content, '\n')")
-    lines = derive_once(file_lines(opened, "path", "well_named"), record=strip("text"))
-    typed = _fields(_TYPED_READERS)
-    parsed = derive_once(lines.where(f"NOT contains(record, {literal(REPORT_ID)})"), length="length(record)", **typed)
+    lines = file_lines(opened, "path", "well_named").where(f"NOT contains(text, {literal(REPORT_ID)})")
+    cells = derive_once(derive(lines, record=strip("text")), cells=_cut_fields("record", layout))
+    values = {name: _KINDS[kind][2](f"get(cells, {n})") for n, (name, (_, _, kind)) in enumerate(layout.items())}
+    times = {name: values[name] for name, (_, _, kind) in layout.items() if kind in ("date", "time")}
     judged = derive_once(
-        parsed,
+        derive(cells, **times),
         fault=f"""CASE
             WHEN NOT well_named THEN 'name'
-            WHEN length != {RECORD_LENGTH} THEN 'length'
-            WHEN {" OR ".join(f"{name} IS NULL" for name in typed)} THEN 'field'
+            WHEN size(cells) = 1 THEN IF(length(record) = {RECORD_LENGTH}, 'field', 'length')
+            WHEN {" OR ".join(f"{name} IS NULL" for name in times)} THEN 'field'
         END""",
     )
-    text = _fields(_TEXT_READERS)
     return project(
         judged,
         "path",
         line_no="IF(well_named, line_no, 0)",
-        **{name: f"IF(fault IS NULL, {text.get(name, name)}, NULL)" for name in LAYOUT},
+        **{name: f"IF(fault IS NULL, {name if name in times else value}, NULL)" for name, value in values.items()},
         fault="fault",
-        line_length="IF(well_named, length, NULL)",
+        line_length="IF(fault != 'name', length(record), NULL)",
     )
 
 
-def clearing_records(inputs: Inputs) -> DataFrame:
+def clearing_records(inputs: Inputs, layout: Layout = LAYOUT) -> DataFrame:
     """The masked records of all landed clearing files, without storing them."""
-    return good(decode_lines(each_file_once(inputs.deliveries(FEED)))).drop("line_length")
+    return good(decode_lines(each_file_once(inputs.deliveries(FEED)), layout)).drop("line_length")
 
 
 def take_inventory(records: DataFrame) -> DataFrame:
@@ -111,3 +182,9 @@ def take_inventory(records: DataFrame) -> DataFrame:
 def clearing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which clearing files hold records, so that a missing settlement day stands out."""
     return take_inventory(clearing_records(Inputs(spark, data_dir)))
+
+
+def clearing_record_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the clearing records with every one of their fields, for looking into a single payment."""
+    others = {name: (first, last, "padded") for name, (first, last) in OTHER_FIELDS.items()}
+    return clearing_records(Inputs(spark, data_dir), LAYOUT | others)
