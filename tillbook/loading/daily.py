@@ -25,9 +25,15 @@ SOURCE_TABLES: dict[str, Strategy] = {
 # Gives a source table by name, for example ``Inputs.table`` or a call of ``read_database_table``.
 SourceReader = Callable[[str], DataFrame]
 
-_RESULT_SCHEMA = (
-    "table_name string, strategy string, rows_before bigint, rows_removed bigint, rows_written bigint, rows_after bigint"
-)
+_RESULT_SCHEMA = """
+    table_name string, strategy string, rows_before bigint, rows_removed bigint, rows_written bigint, rows_after bigint
+"""
+
+
+def _strategy_of(table: str) -> Strategy:
+    if table not in SOURCE_TABLES:
+        raise ValueError(f"unknown source table {table!r}; known are {', '.join(SOURCE_TABLES)}")
+    return SOURCE_TABLES[table]
 
 
 def load_tables(
@@ -70,10 +76,20 @@ def sync_warehouse(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Load all source tables, or just one, and report for each what was moved and what is still missing."""
-    if table is not None and table not in SOURCE_TABLES:
-        raise ValueError(f"unknown source table {table!r}; known are {', '.join(SOURCE_TABLES)}")
-    tables = SOURCE_TABLES if table is None else {table: SOURCE_TABLES[table]}
+    tables = SOURCE_TABLES if table is None else {table: _strategy_of(table)}
     read, warehouse = Inputs(spark, data_dir).table, Warehouse(spark, warehouse_dir)
     moved = load_tables(read, warehouse, tables, rebuild=rebuild)
     recount_tables(read, warehouse, counts.read_count_log(warehouse), as_of, tables)
     return moved.join(counts.completeness(warehouse).select("table_name", "variance", "recent_variance"), "table_name")
+
+
+def backfill_table(
+    spark: SparkSession, data_dir: str, table: str, first: str, last: str, warehouse_dir: str
+) -> DataFrame:
+    """Reload a range of days, times or ids of one table, to fetch rows that reached the source too late."""
+    strategy = _strategy_of(table)
+    if isinstance(strategy, Full):
+        raise ValueError(f"{table} is loaded whole and has no ranges")
+    source, warehouse = Inputs(spark, data_dir).table(table), Warehouse(spark, warehouse_dir)
+    result = load_table(source, warehouse, table, strategy, first=strategy.parse(first), last=strategy.parse(last))
+    return literal_rows(spark, [result], _RESULT_SCHEMA)

@@ -7,7 +7,7 @@ are missed; the completeness check shows them, and a load with an explicit range
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -67,6 +67,10 @@ class Incremental(ABC):
         """Where the range starts if the target is empty."""
         return source.lowest
 
+    @abstractmethod
+    def parse(self, text: str) -> Any:
+        """An end of a range, from the way that a person writes it."""
+
     @abstractmethod
     def choose_grain(self, source: Extent) -> str | int:
         """How wide the partitions of a new target should be."""
@@ -95,6 +99,9 @@ class ByDate(_ByTime):
     name = "date"
     position_type = "date"
 
+    def parse(self, text: str) -> date:
+        return date.fromisoformat(text)
+
     def between(self, first: date, last: date) -> str:
         return Period(first, last).holds(quoted(self.column))
 
@@ -108,7 +115,10 @@ class ByTimestamp(_ByTime):
     name = "timestamp"
     position_type = "timestamp_ntz"
 
-    def resume_from(self, highest_stored: Any) -> Any:
+    def parse(self, text: str) -> datetime:
+        return datetime.fromisoformat(text)
+
+    def resume_from(self, highest_stored: datetime) -> datetime:
         return highest_stored.replace(minute=0, second=0, microsecond=0)
 
     def recent(self, target: Extent, as_of: date, days: int, daily_rows: int | None) -> str:
@@ -124,6 +134,9 @@ class ById(Incremental):
     name = "id"
     position_type = "bigint"
 
+    def parse(self, text: str) -> int:
+        return int(text)
+
     def start_from(self, source: Extent) -> int:
         return source.highest - self.first_batch + 1
 

@@ -58,3 +58,19 @@ def with_spans_on(days: DataFrame, spans: DataFrame, key: str, day: str) -> Data
     in_force = f"{key} = _span_key AND valid_from <= {day} AND (valid_to IS NULL OR {day} <= valid_to)"
     joined = days.join(spans.withColumnRenamed(key, "_span_key"), F.expr(in_force), "left")
     return joined.drop("_span_key", "valid_from", "valid_to")
+
+
+def overlaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stretches of days on which a key has more than one span, each with its ``span_count``.
+
+    A running total of starts and ends finds them without comparing spans in pairs.
+    """
+    edges = spans.where("valid_to IS NULL OR valid_from <= valid_to").selectExpr(
+        *keys, "stack(2, valid_from, 1, date_add(valid_to, 1), -1) AS (day, step)"
+    )
+    steps = summarise(edges.where("day IS NOT NULL"), [*keys, "day"], step="sum(step)").where("step != 0")
+    by_day = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY day)"
+    stretches = project(
+        steps, *keys, valid_from="day", valid_to=f"date_sub(lead(day) {by_day}, 1)", span_count=f"sum(step) {by_day}"
+    )
+    return stretches.where("span_count > 1")

@@ -2,12 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
+from tillbook.defaults import AS_OF
 from tillbook.functions.periods import previous_month
 from tillbook.operators.columns import derive
 from tillbook.operators.compare import differing_rows
+from tillbook.plans.finance import financial_report_records
+from tillbook.plans.revenue import combined_revenue_report
 
 
 def _in_whole_numbers(report: DataFrame, rounding: str) -> DataFrame:
@@ -24,3 +27,16 @@ def audit_revenue_report(legacy: DataFrame, new: DataFrame, as_of: date) -> Data
     """Last month's rows of the revenue report that only one version has, with amounts rounded down to pounds."""
     last_month = previous_month(as_of).holds("period_start")
     return differing_rows(*(_in_whole_numbers(report.where(last_month), "floor") for report in (legacy, new)))
+
+
+def compare_mart_with_legacy(spark: SparkSession, data_dir: str, legacy_table: str) -> DataFrame:
+    """Audit the daily financial mart against a legacy version that is stored as Parquet."""
+    return audit_daily_mart(spark.read.parquet(legacy_table), financial_report_records(spark, data_dir))
+
+
+def compare_revenue_with_legacy(
+    spark: SparkSession, data_dir: str, legacy_table: str, as_of: date = AS_OF
+) -> DataFrame:
+    """Audit last month's revenue report against a legacy version that is stored as Parquet."""
+    rebuilt = combined_revenue_report(spark, data_dir, as_of)
+    return audit_revenue_report(spark.read.parquet(legacy_table), rebuilt, as_of)

@@ -4,18 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.loading.clearing import CLEARING_LOAD, RUN_TOTALS, TOTAL_KEYS
 from tillbook.loading.ingest import FileLoad
-from tillbook.loading.mail import MAIL_LOAD, MESSAGES
+from tillbook.loading.mail import MAIL_LOAD, MESSAGES, REJECT_LOAD
+from tillbook.loading.settlement import SETTLEMENT_LOAD
+from tillbook.loading.sheets import APPLICATION_LOAD, MASTERCARD_FEE_LOAD, PHASE_LOAD, VISA_FEE_LOAD
 from tillbook.operators.columns import summarise
+from tillbook.sources.deliveries import watch_folder
 from tillbook.sources.inputs import Inputs
 from tillbook.storage.warehouse import Warehouse
-from tillbook.streaming.runner import consume
+from tillbook.streaming.runner import BatchHandler, consume
 
 DAILY_TOTALS = "clearing_daily_totals"
 
+# The loads that the files of each feed go through.
+FEED_LOADS = {
+    "clearing": (CLEARING_LOAD,),
+    "settlement_upload": (SETTLEMENT_LOAD,),
+    "settlement_mail": (SETTLEMENT_LOAD, MAIL_LOAD),
+    "reject_mail": (REJECT_LOAD, MAIL_LOAD),
+    "visa_fees": (VISA_FEE_LOAD,),
+    "mastercard_fees": (MASTERCARD_FEE_LOAD,),
+    "onboarding": (APPLICATION_LOAD, PHASE_LOAD),
+}
 
-def keep_loading(load: FileLoad, deliveries: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
-    """Run any file load on a stream of deliveries, such as one from ``watch_folder``."""
-    consume(deliveries, warehouse, load.name, lambda batch, number, target: load.run(batch, target), every)
+
+def loading_with(*loads: FileLoad) -> BatchHandler:
+    """A handler that offers each batch of deliveries to the loads."""
+
+    def handle(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
+        for load in loads:
+            load.run(batch, warehouse)
+
+    return handle
 
 
 def add_clearing_files(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
@@ -39,5 +58,19 @@ def stream_mail_messages(
 ) -> DataFrame:
     """Store scheme mail as it lands, and return the message table."""
     warehouse = Warehouse(spark, warehouse_dir)
-    keep_loading(MAIL_LOAD, Inputs(spark, data_dir).stream("landed_files"), warehouse, every)
+    consume(Inputs(spark, data_dir).stream("landed_files"), warehouse, MESSAGES, loading_with(MAIL_LOAD), every)
     return MAIL_LOAD.loaded(warehouse, MESSAGES).drop("load_run")
+
+
+def load_drop_folder(
+    spark: SparkSession, data_dir: str, feed: str, warehouse_dir: str, every: str | None = None
+) -> DataFrame:
+    """Load one feed's plain files as they are dropped into a folder, and return the register of loaded files.
+
+    Here ``data_dir`` is that folder, not a folder of tables.
+    """
+    if feed not in FEED_LOADS:
+        raise ValueError(f"unknown feed {feed!r}; known are {', '.join(FEED_LOADS)}")
+    warehouse, loads = Warehouse(spark, warehouse_dir), FEED_LOADS[feed]
+    consume(watch_folder(spark, data_dir, feed), warehouse, f"{feed}_folder", loading_with(*loads), every)
+    return loads[0].loaded(warehouse, loads[0].register)
