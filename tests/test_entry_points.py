@@ -57,7 +57,7 @@ def test_a_stopped_refresh_goes_on_where_it_was(spark, data, warehouse):
     def mart_files():
         return set(warehouse.read("financial_report_records").inputFiles())
 
-    with stopped_at(revenue, "revenue_report_of"):
+    with stopped_at(revenue, "report_from_mart"):
         run("combined_revenue_report")
     first_files = mart_files()
     expected = Counter((name, stated(name, data)[1].total()) for name in refresh.CHAINS[0])

@@ -11,9 +11,14 @@ def or_zero(amount: str) -> str:
     return f"coalesce({amount}, 0)"
 
 
+def weighted(amount: str, weight: str = "weight") -> str:
+    """An amount that counts ``weight`` times. Most weights are 1, and skip the costly wide product."""
+    return f"IF({weight} = 1, {amount}, {amount} * {weight})"
+
+
 def weighted_sum(amount: str, weight: str = "weight") -> str:
-    """The sum of amounts that each count ``weight`` times. Most weights are 1, and skip the costly wide product."""
-    return f"sum(IF({weight} = 1, {amount}, {amount} * {weight}))"
+    """The sum of amounts that each count ``weight`` times."""
+    return f"sum({weighted(amount, weight)})"
 
 
 def converted(amount: str, rate: str) -> str:

@@ -1,16 +1,28 @@
 """Joins between growing tables, where one key may hold a large share of the rows.
 
-Two things go wrong with such a key. Its rows meet in one task, which ``attach`` lets Spark
-split. And if it repeats on both sides, the join emits every pair, which ``counted`` avoids by
-carrying a number of copies instead of the copies.
+Three things go wrong with such a key. On the left of a join its rows meet in one task, which
+``attach`` lets Spark split. On the right of a left join Spark cannot split them, so ``attach_many``
+salts them. And if the key repeats on both sides, the join emits every pair, which ``counted`` avoids
+by carrying a number of copies instead of the copies.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 
+from tillbook.functions.literals import quoted, translate
 from tillbook.operators.columns import summarise
 
+# A key with more rows than this is hot, and is salted into pieces of about this size.
+ROWS_PER_SALT = 200_000
+MAX_SALTS = 10_000
+
+# Bounds on the frequency sketches that find hot keys: the keys reported, the keys tracked, and the sketches merged.
+MAX_HOT_KEYS = 100
+_TRACKED_KEYS = 1_000
+_MAX_SKETCHES = 4_096
+
 _NO_FEWER_PARTITIONS = 2**31 - 1
 _COPIES_PER_ARRAY = 4096
 
@@ -21,7 +33,7 @@ def _unpartitioned(rows: DataFrame) -> DataFrame:
 
 
 def attach(rows: DataFrame, other: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
-    """Join so that adaptive execution can split a hot key of ``rows`` over many tasks.
+    """Join so that adaptive execution can split a hot key of ``rows``, or in an inner join of either side.
 
     Spark splits an oversized join partition only if both inputs come straight from a shuffle and
     the next step doesn't rely on the join's partitioning. An input that was just grouped by the
@@ -31,6 +43,34 @@ def attach(rows: DataFrame, other: DataFrame, on: str | Sequence[str] | Column,
     return _unpartitioned(rows.join(_unpartitioned(other), on, how))
 
 
+def hot_keys(rows: DataFrame, key: str) -> dict[str | int, int]:
+    """The commonest values of a column that are too many for one task, with the number of salts for each.
+
+    This reads the column once and shuffles only sketches. The counts are estimates, which decide
+    how work is divided and never what comes out.
+    """
+    values = rows.selectExpr(f"{quoted(key)} AS value").where("value IS NOT NULL").coalesce(_MAX_SKETCHES)
+    commonest = values.selectExpr(f"approx_top_k(value, {MAX_HOT_KEYS}, {_TRACKED_KEYS})").collect()[0][0]
+    return {value: min(ceil(count / ROWS_PER_SALT), MAX_SALTS) for value, count in commonest if count > ROWS_PER_SALT}
+
+
+def attach_many(rows: DataFrame, many: DataFrame, key: str, may_be_hot: bool = True) -> DataFrame:
+    """A left join in which one key may have a large share of ``many``.
+
+    That key's matches are dealt out over salts, and the rows that ask for it go to every salt.
+    Looking for such keys reads ``many`` an extra time. A caller who can tell more cheaply that
+    there are none says so with ``may_be_hot``.
+    """
+    hot = hot_keys(many, key) if may_be_hot else {}
+    if not hot:
+        return attach(rows, many, key)
+    salts = f"coalesce({translate(quoted(key), hot)}, 1)"
+    dealt = many.selectExpr("*", f"pmod(hash(*), {salts}) AS _salt", "true AS _found")
+    asking = rows.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    # A hot key has matches somewhere, so a salt that received none must not report it as unmatched.
+    return attach(asking, dealt, [key, "_salt"]).where(f"_found OR {salts} = 1").drop("_salt", "_found")
+
+
 def counted(rows: DataFrame, copies: str) -> DataFrame:
     """The distinct rows, with the number of times each occurred in the column ``copies``."""
     return summarise(rows, rows.columns, **{copies: "count(*)"})

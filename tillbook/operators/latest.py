@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.literals import quoted
 from tillbook.operators.columns import summarise
+from tillbook.operators.joins import attach
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,4 +23,4 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def latest_batch(rows: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
     """Every row that carries the highest ``stamp`` of its key. Rows with a null key are left out."""
     newest = summarise(rows, keys, **{stamp: f"max({quoted(stamp)})"})
-    return rows.join(newest, [*keys, stamp], "left_semi")
+    return attach(rows, newest, [*keys, stamp], "left_semi")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.columns import derive, project, summarise
+from tillbook.operators.joins import attach
 
 
 def spans_from_days(daily: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -49,28 +50,34 @@ def timeline(spans: DataFrame, key: str, holder: str) -> DataFrame:
     return project(numbered, key, "sequence", holder, "valid_from", "valid_to")
 
 
-def with_spans_on(days: DataFrame, spans: DataFrame, key: str, day: str) -> DataFrame:
+def with_spans_on(rows: DataFrame, spans: DataFrame, key: str, day: str) -> DataFrame:
     """Extend each row with every span of its key that includes its day; a row without one stays.
 
-    Pass one row per key and day, and join the facts to the result by key and day. The range is
-    then tested once per day rather than once per fact, and a hot key is spread over its days.
+    A row is tested against all spans of its key. So sum the facts by day first, and recut spans
+    that may pile up into ``stretches``.
     """
     in_force = f"{key} = _span_key AND valid_from <= {day} AND (valid_to IS NULL OR {day} <= valid_to)"
-    joined = days.join(spans.withColumnRenamed(key, "_span_key"), F.expr(in_force), "left")
+    joined = attach(rows, spans.withColumnRenamed(key, "_span_key"), F.expr(in_force))
     return joined.drop("_span_key", "valid_from", "valid_to")
 
 
-def overlaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stretches of days on which a key has more than one span, each with its ``span_count``.
+def stretches(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's spans recut so that none overlap: the runs of days with the same ``span_count`` above 0.
 
-    A running total of starts and ends finds them without comparing spans in pairs.
+    A running total of starts and ends finds them without comparing spans in pairs. However many
+    spans a key has, it has no more stretches than the calendar has days.
     """
     edges = spans.where("valid_to IS NULL OR valid_from <= valid_to").selectExpr(
         *keys, "stack(2, valid_from, 1, date_add(valid_to, 1), -1) AS (day, step)"
     )
     steps = summarise(edges.where("day IS NOT NULL"), [*keys, "day"], step="sum(step)").where("step != 0")
     by_day = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY day)"
-    stretches = project(
+    runs = project(
         steps, *keys, valid_from="day", valid_to=f"date_sub(lead(day) {by_day}, 1)", span_count=f"sum(step) {by_day}"
     )
-    return stretches.where("span_count > 1")
+    return runs.where("span_count > 0")
+
+
+def overlaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stretches of days on which a key has more than one span, each with its ``span_count``."""
+    return stretches(spans, keys).where("span_count > 1")

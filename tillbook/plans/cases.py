@@ -10,13 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.defaults import AS_OF
-from tillbook.functions.literals import literal
+from tillbook.functions.literals import literal, one_of
 from tillbook.functions.money import from_minor_units, or_zero
 from tillbook.functions.payments import CHARGEBACK_STAGES, DISPUTE_STAGES, SALE_EVENT
 from tillbook.functions.periods import days_between
 from tillbook.operators.columns import derive, project
-from tillbook.operators.joins import attach
+from tillbook.operators.joins import attach, attach_many, hot_keys
 from tillbook.sources.inputs import Inputs
+from tillbook.storage.scratch import materialise
 
 # The transaction type under which the lookups list the reasons for disputing a sale.
 DISPUTED_SALE = 45
@@ -29,38 +30,41 @@ REVERSAL_DAYS = 60
 CHARGEBACK_CASE = ("sale_id", *(f"{stage}_id" for stage in CHARGEBACK_STAGES), "principalid", "mid")
 DISPUTE_CASE = ("sale_id", *(f"{stage}_id" for stage in DISPUTE_STAGES), "principalid", "mid")
 
+_IS_NOTED = "description IS NOT NULL"
+
 
 def _cases(ledger: DataFrame, stages: Mapping[str, int]) -> DataFrame:
-    """Every sale with the id, time and reference of each stage, and whether a description ``noted`` it.
+    """Every sale with the id, time, reference and description of each stage, and whether it is ``noted`` by one.
 
-    All the joins share one shuffle of the sales, whose key is unique. A later filter that needs a
-    stage turns its join into an inner one.
+    Case events are a small part of the ledger. They are picked out once and laid side by side, so
+    that the sales take part in a single join.
     """
-    cases = project(
+    details = {"id": "transaction_id", "time": "transaction_time", "reference": "external_ref", "note": "description"}
+    picked = ledger.where(f"{one_of('event_type_id', stages.values())} AND txn_first_id IS NOT NULL")
+    events = materialise(project(picked, "event_type_id", *details.values(), sale_id="txn_first_id"))
+    has_long_chain = bool(hot_keys(events, "sale_id"))
+    chains = events.select("sale_id").distinct()
+    for stage, event_type in stages.items():
+        columns = {f"{stage}_{name}": column for name, column in details.items()} | {f"{stage}_noted": _IS_NOTED}
+        reached = project(events.where(f"event_type_id = {event_type}"), "sale_id", **columns)
+        chains = attach_many(chains, reached, "sale_id", has_long_chain)
+    sales = project(
         ledger.where(f"event_type_id = {SALE_EVENT}"),
         sale_id="transaction_id",
         transactionid="external_ref",
         mid="source_ref",
         sale_amount=from_minor_units(or_zero("amount_minor_units")),
         sale_time="transaction_time",
-        sale_noted="description IS NOT NULL",
+        sale_note="description",
+        sale_noted=_IS_NOTED,
     )
-    for stage, event_type in stages.items():
-        events = ledger.where(f"event_type_id = {event_type}").selectExpr(
-            "txn_first_id AS sale_id",
-            f"transaction_id AS {stage}_id",
-            f"transaction_time AS {stage}_time",
-            f"external_ref AS {stage}_reference",
-            f"description IS NOT NULL AS {stage}_noted",
-        )
-        cases = cases.join(events, "sale_id", "left")
-    return cases
+    return attach_many(sales, chains, "sale_id", has_long_chain)
 
 
 def chargeback_cases(ledger: DataFrame, authorisations: DataFrame) -> DataFrame:
     """Every sale, charged back or not, with its chargeback stages and its customer."""
     customers = project(authorisations, "transactionid", "principalid", "cust_email")
-    return attach(_cases(ledger, CHARGEBACK_STAGES), customers, "transactionid")
+    return attach_many(_cases(ledger, CHARGEBACK_STAGES), customers, "transactionid")
 
 
 def with_reason(authorisations: DataFrame, reason_codes: DataFrame, fraud: bool) -> DataFrame:

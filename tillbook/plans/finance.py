@@ -1,21 +1,21 @@
 """The daily financial mart: what each business turned over, earned and cost, in pounds.
 
-A posting counts once for every early-settlement line, card type and history span that it
-matches. Those multiples are carried as weights. Spans are matched per business and day, so a
-very large merchant is spread over its days, and the final grouping needs no shuffle of its own.
+A posting counts once for every early-settlement line, card type and history span that it matches.
+Lines and spans are carried as weights instead of copies. Postings are summed before they meet
+their stores and spans, so a very large merchant reaches those joins as a few rows per day.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.literals import literal, one_of
-from tillbook.functions.money import as_total, or_zero, quotient, weighted_sum
+from tillbook.functions.literals import one_of
+from tillbook.functions.money import as_total, or_zero, quotient, weighted, weighted_sum
 from tillbook.functions.payments import DECLINED, IS_TURNOVER, SALE_AUTHORISATION, SETTLED
 from tillbook.functions.periods import day_of, month_start
-from tillbook.operators.columns import derive, project, summarise
-from tillbook.operators.joins import attach, counted
-from tillbook.operators.spans import with_spans_on
+from tillbook.operators.columns import derive, project, stack, summarise
+from tillbook.operators.joins import attach
+from tillbook.plans.managers import with_holders
 from tillbook.sources.inputs import Inputs
 
 # The posting types whose income goes to each revenue measure. A representment earns none.
@@ -76,7 +76,8 @@ MART_KEYS = (
 )
 MART_AMOUNTS = (*FEE_MEASURES, "totalrevenue", "schemefeessale", "schemefeesnonsale", "esmarkup", "esincome")
 
-_BUSINESS_DAY = ["businessid", "transactiondate"]
+_SPAN_KINDS = ("manager", "legal_entity")
+_MASTER_DATA = ("channel", "salesperson", "legal_entity")
 
 
 def marked_up_captures(authorisations: DataFrame, captures: DataFrame) -> DataFrame:
@@ -100,29 +101,8 @@ def with_fee_measures(postings: DataFrame) -> DataFrame:
     return derive(postings, in_scope=f"IF({IS_TURNOVER}, 1, 0)", **FEE_MEASURES)
 
 
-def _holders_by_day(postings: DataFrame, history: DataFrame) -> DataFrame:
-    """Who managed and who contracted each business on each day that it has postings."""
-    days = project(postings, "businessid", transactiondate=day_of("postingtime")).distinct()
-    for kind in ("manager", "legal_entity"):
-        spans = project(
-            history.where(f"kind = {literal(kind)}"),
-            businessid="bid",
-            valid_from="startdate",
-            valid_to="enddate",
-            **{kind: "holder"},
-        )
-        days = with_spans_on(days, counted(spans, f"{kind}_spans"), "businessid", "transactiondate")
-    return summarise(
-        derive(days, salesperson="coalesce(manager, '')"),
-        [*_BUSINESS_DAY, "salesperson", "legal_entity"],
-        span_matches="sum(coalesce(manager_spans, 1) * coalesce(legal_entity_spans, 1))",
-    )
-
-
-def _mart_rows(
-    postings: DataFrame, marked_up: DataFrame, holders: DataFrame, card_types: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """The mart's measures by ``keys``, which include the business and the day."""
+def _posting_totals(postings: DataFrame, marked_up: DataFrame, card_types: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The mart's measures by ``keys``, as if every posting matched one span of each kind."""
     early = summarise(
         marked_up,
         ["transactionid"],
@@ -130,27 +110,28 @@ def _mart_rows(
         early_markup="sum(markupamountgbp)",
         early_income="sum(incomewithoutmarkupgbp)",
     )
-    lines = derive(attach(postings, early, "transactionid"), transactiondate=day_of("postingtime"))
-    lines = lines.join(holders, _BUSINESS_DAY, "left")
-    lines = lines.join(card_types.withColumnRenamed("card_name", "cardproduct"), "cardproduct", "left")
-    weighted = derive(
-        with_fee_measures(lines),
-        weight="coalesce(early_lines, 1) * coalesce(span_matches, 1)",
-        span_matches="coalesce(span_matches, 1)",
-        **{name: f"coalesce({name}, '')" for name in ("salesperson", "credit_debit", "consumer_commercial")},
+    cards = card_types.withColumnRenamed("card_name", "cardproduct")
+    lines = derive(
+        with_fee_measures(attach(postings, early, "transactionid").join(cards, "cardproduct", "left")),
+        transactiondate=day_of("postingtime"),
+        weight="coalesce(early_lines, 1)",
+        credit_debit="coalesce(credit_debit, '')",
+        consumer_commercial="coalesce(consumer_commercial, '')",
     )
     mean_margin = quotient(or_zero(weighted_sum("customergppercent")), "sum(weight)")
     return summarise(
-        weighted,
+        lines,
         keys,
         transactioncount="sum(in_scope * weight)",
-        **{name: as_total(weighted_sum(name)) for name in FEE_MEASURES},
-        totalrevenue=as_total(weighted_sum("totalrevenuegbp")),
-        schemefeessale=as_total(or_zero(weighted_sum("schemefeesgbp"))),
-        schemefeesnonsale=as_total(or_zero(weighted_sum("nonsales_schemefeesgbp"))),
-        esmarkup=as_total(or_zero(weighted_sum("early_markup", "span_matches"))),
-        esincome=as_total(or_zero(weighted_sum("early_income", "span_matches"))),
+        **{name: weighted_sum(name) for name in FEE_MEASURES},
+        totalrevenue=weighted_sum("totalrevenuegbp"),
+        schemefeessale=or_zero(weighted_sum("schemefeesgbp")),
+        schemefeesnonsale=or_zero(weighted_sum("nonsales_schemefeesgbp")),
+        esmarkup=or_zero("sum(early_markup)"),
+        esincome=or_zero("sum(early_income)"),
         customergppercent=f"CAST({mean_margin} AS decimal(18,6))",
+        has_sales="bool_or(turnover > 0)",
+        bid="businessid",
     )
 
 
@@ -158,30 +139,51 @@ def daily_mart(
     postings: DataFrame, marked_up: DataFrame, history: DataFrame, card_types: DataFrame, stores: DataFrame
 ) -> DataFrame:
     """One row per day, business, store, kind of card and responsible manager."""
-    located = attach(postings, project(stores, "channel", mid="store_id"), "mid")
-    located = derive(located, channel="coalesce(channel, '')")
-    return _mart_rows(located, marked_up, _holders_by_day(postings, history), card_types, MART_KEYS)
-
+    totals = _posting_totals(postings, marked_up, card_types, [key for key in MART_KEYS if key not in _MASTER_DATA])
+    located = totals.join(project(stores, "channel", mid="store_id"), "mid", "left")
+    named = derive(history, holder="IF(kind = 'manager', coalesce(holder, ''), holder)")
+    held = with_holders(located, "transactiondate", named, *_SPAN_KINDS)
+    return project(
+        derive(held, channel="coalesce(channel, '')", salesperson="coalesce(manager, '')"),
+        *MART_KEYS,
+        transactioncount="transactioncount * weight",
+        **{name: as_total(weighted(name)) for name in MART_AMOUNTS},
+        customergppercent="customergppercent",
+    )
 
-def monthly_totals(mart: DataFrame) -> DataFrame:
-    """The mart by month and business. ``has_traded`` says whether any of its rows has positive turnover."""
 
+def _by_month(days: DataFrame) -> DataFrame:
     def total(amount: str) -> str:
-        return as_total(or_zero(f"sum({amount})"))
+        return as_total(or_zero(weighted_sum(amount)))
 
     return summarise(
-        derive(mart, period_start=month_start("transactiondate"), bid="businessid"),
+        derive(days, period_start=month_start("transactiondate")),
         ["period_start", "bid"],
-        transaction_count="sum(transactioncount)",
+        transaction_count="sum(transactioncount * weight)",
         turnover=total("turnover"),
         acq_total_revenue=total("totalrevenue"),
         auto_early_settlement=total("esmarkup"),
         interchange_fee=total("interchange_fee"),
-        scheme_fee=total("schemefeessale + schemefeesnonsale"),
-        has_traded="bool_or(turnover > 0)",
+        scheme_fee=total("(schemefeessale + schemefeesnonsale)"),
+        has_sales="bool_or(has_sales)",
     )
 
 
+def mart_by_month(mart: DataFrame) -> DataFrame:
+    """The mart summed by month and business. ``has_sales`` says whether any of its rows has positive turnover."""
+    return _by_month(derive(mart, bid="businessid", weight="1", has_sales="turnover > 0"))
+
+
+def postings_by_month(postings: DataFrame, marked_up: DataFrame, history: DataFrame, card_types: DataFrame) -> DataFrame:
+    """The same sums straight from the postings, without shuffling the mart's many keys.
+
+    Here ``has_sales`` says whether any posting has positive turnover. Only the number of spans on a
+    day matters to the sums, so their holders are ignored.
+    """
+    days = _posting_totals(postings, marked_up, card_types, ["businessid", "transactiondate"])
+    return _by_month(with_holders(days, "transactiondate", derive(history, holder="''"), *_SPAN_KINDS))
+
+
 def _mart_sources(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
     marked_up = marked_up_captures(inputs.table("authorisations"), inputs.table("captures"))
     return marked_up, inputs.table("business_history"), inputs.lookup("card_types")
@@ -192,6 +194,25 @@ def daily_mart_of(postings: DataFrame, inputs: Inputs) -> DataFrame:
     return daily_mart(postings, *_mart_sources(inputs), inputs.table("stores"))
 
 
+def monthly_totals_of(postings: DataFrame, inputs: Inputs) -> DataFrame:
+    """The monthly totals of the given postings, with everything else taken from the input folder."""
+    return postings_by_month(postings, *_mart_sources(inputs))
+
+
+def trading_months_of(postings: DataFrame, monthly: DataFrame, inputs: Inputs) -> DataFrame:
+    """The months and businesses that have a mart row with positive turnover, given their stored monthly totals.
+
+    A positive total settles it. Only where negative sales cancel out a whole month does the answer
+    depend on how the postings fall into rows, and the mart is built for those businesses alone.
+    """
+    months = [monthly.where("turnover > 0")]
+    cancelled = project(monthly.where("has_sales AND turnover <= 0"), businessid="bid")
+    if not cancelled.isEmpty():
+        theirs = attach(postings, cancelled.distinct(), "businessid", "left_semi")
+        months.append(mart_by_month(daily_mart_of(theirs, inputs)).where("has_sales"))
+    return stack(project(rows, "period_start", "bid") for rows in months)
+
+
 def early_settlement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the captures that were charged an early-settlement markup."""
     inputs = Inputs(spark, data_dir)
@@ -213,7 +234,4 @@ def financial_report_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def financial_records_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the financial mart by month and business, without building its fine-grained rows."""
     inputs = Inputs(spark, data_dir)
-    postings = inputs.table("postings")
-    marked_up, history, card_types = _mart_sources(inputs)
-    by_day = _mart_rows(postings, marked_up, _holders_by_day(postings, history), card_types, _BUSINESS_DAY)
-    return monthly_totals(by_day).drop("has_traded")
+    return monthly_totals_of(inputs.table("postings"), inputs).drop("has_sales")

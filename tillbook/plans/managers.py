@@ -1,12 +1,14 @@
 """Who managed each business when: from daily snapshots, and from the hand-kept spans before them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.literals import literal
 from tillbook.functions.periods import day_of
-from tillbook.operators.columns import project, stack
+from tillbook.operators.columns import derive, project, stack
 from tillbook.operators.latest import latest_per_key
-from tillbook.operators.spans import spans_from_days, timeline
+from tillbook.operators.spans import spans_from_days, stretches, timeline, with_spans_on
 from tillbook.sources.inputs import Inputs
 
 # The snapshot column that continues each kind of hand-kept span.
@@ -35,6 +37,23 @@ def role_timeline(history: DataFrame, spans: DataFrame, kind: str) -> DataFrame:
     return timeline(stack(both), "bid", "manager")
 
 
+def with_holders(rows: DataFrame, day: str, history: DataFrame, *kinds: str, open_end: date | None = None) -> DataFrame:
+    """Add, in a column per kind of hand-kept span, who held it for each row's ``bid`` on its day.
+
+    Different holders give a row each. Overlapping spans of one holder give one row, and ``weight``
+    counts the combinations of spans that it stands for. A span without an end lasts until
+    ``open_end``, or for ever.
+    """
+    spans = project(
+        history, "bid", "kind", "holder", valid_from="startdate", valid_to=f"coalesce(enddate, {literal(open_end)})"
+    )
+    for kind in kinds:
+        held = stretches(spans.where(f"kind = {literal(kind)}"), ["bid", "holder"])
+        rows = with_spans_on(rows, held.withColumnsRenamed({"holder": kind, "span_count": f"_{kind}"}), "bid", day)
+    counts = [f"_{kind}" for kind in kinds]
+    return derive(rows, weight=" * ".join(f"coalesce({count}, 1)" for count in counts)).drop(*counts)
+
+
 def manager_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the daily manager snapshots into validity spans."""
     return manager_spans(Inputs(spark, data_dir).table("manager_snapshots"))

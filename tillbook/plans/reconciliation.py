@@ -14,10 +14,12 @@ from tillbook.functions.money import as_total, from_minor_units, or_zero, quotie
 from tillbook.functions.payments import NEWEST_POSTING, SALES, is_settled
 from tillbook.functions.periods import Period, day_of, month_of, since_days_ago
 from tillbook.operators.columns import derive, derive_once, project, summarise
-from tillbook.operators.joins import attach, counted, repeated
+from tillbook.operators.joins import attach, attach_many, counted, hot_keys, repeated
 from tillbook.operators.latest import latest_per_key
+from tillbook.session import run_together
 from tillbook.sources.clearing import REFUND_FEE, SALE_FEE, clearing_records
 from tillbook.sources.inputs import Inputs
+from tillbook.storage.scratch import materialise
 
 IS_RECONCILABLE = is_settled((*SALES, "Refund"), scheme="Mastercard")
 
@@ -38,7 +40,25 @@ POSTED_COLUMNS = (
     "interchange",
     "interchangegbp",
 )
-MATCHED_COLUMNS = ("productid", "afs", "intchg_rate_tier", "path", "line_no", "rate_designator", "clearing_currency")
+RECORD_PLACE = ("path", "line_no")
+RECORD_AMOUNTS = ("amount", "fee", "extended_indicator", "extended_fee")
+RECORD_TERMS = ("currency_code", "rate_designator", "business_date", "settlement_date")
+DETAIL_COLUMNS = (
+    "datalakeid",
+    "arn",
+    "posted_on",
+    *POSTED_COLUMNS,
+    "productid",
+    "afs",
+    "intchg_rate_tier",
+    *RECORD_PLACE,
+    "rate_designator",
+    "clearing_currency",
+    *CLEARED_AMOUNTS,
+    "business_days",
+    "settlement_days",
+    "reason",
+)
 GROUP_KEYS = (
     "reason",
     "posted_on",
@@ -57,11 +77,15 @@ GROUP_KEYS = (
 )
 
 
+def _with_charges(transactions: DataFrame, captures: DataFrame, authorisations: DataFrame) -> DataFrame:
+    captured = attach(transactions, captures, "principalid", "inner")
+    return attach(captured, project(authorisations, "principalid", *CARD_CRITERIA), "principalid")
+
+
 def criteria_and_charges(postings: DataFrame, captures: DataFrame, authorisations: DataFrame) -> DataFrame:
     """Each transaction's latest posting, once per capture, with the card criteria of its authorisation."""
     keys = project(postings, "transactionid", "principalid", *NEWEST_POSTING)
-    captured = attach(latest_per_key(keys, ["transactionid"], NEWEST_POSTING), captures, "principalid", "inner")
-    return attach(captured, project(authorisations, "principalid", *CARD_CRITERIA), "principalid")
+    return _with_charges(latest_per_key(keys, ["transactionid"], NEWEST_POSTING), captures, authorisations)
 
 
 def sales_of_refunds(postings: DataFrame) -> DataFrame:
@@ -82,17 +106,24 @@ def sales_of_refunds(postings: DataFrame) -> DataFrame:
     return project(chosen, "refund_arn", "sale_arn", "sale_time")
 
 
-def rekeyed_clearing(records: DataFrame, postings: DataFrame) -> DataFrame:
-    """Clearing records under the reference of the posting they clear, with scaled and signed amounts.
+def counted_records(records: DataFrame, *details: str) -> DataFrame:
+    """The fields of the clearing records that are reconciled, and any further ``details``, with their ``copies``."""
+    fields = project(records, "arn", "fee_code", *RECORD_AMOUNTS, *RECORD_TERMS, *details)
+    return derive(fields, copies="1L") if set(RECORD_PLACE) <= set(details) else counted(fields, "copies")
+
+
+def rekeyed_clearing(records: DataFrame, refunds: DataFrame, postings: DataFrame) -> DataFrame:
+    """Add to ``counted_records`` the reference of the posting they clear, and their amounts scaled and signed.
 
-    The scheme clears most refunds under their sale's reference, while they are posted under their own.
+    The scheme clears most refunds under their sale's reference, while they are posted under their
+    own. ``refunds`` comes from ``sales_of_refunds`` and is read twice.
     """
     kinds = project(postings.where(IS_RECONCILABLE), "arn", posted_as="lower(transactiontype)")
-    refunds = project(sales_of_refunds(postings), "refund_arn", arn="sale_arn")
+    rows = attach(records, counted(kinds, "postings"), "arn")
     sign = f"CASE fee_code WHEN {SALE_FEE} THEN 1 WHEN {REFUND_FEE} THEN -1 END"
     fee = from_minor_units(f"({sign} * fee)")
     rekeyed = derive(
-        attach(attach(records, refunds, "arn"), counted(kinds, "postings"), "arn"),
+        attach_many(rows, project(refunds, "refund_arn", arn="sale_arn"), "arn"),
         correct_arn=f"""CASE fee_code
             WHEN {SALE_FEE} THEN arn
             WHEN {REFUND_FEE} THEN CASE posted_as WHEN 'sale' THEN refund_arn WHEN 'refund' THEN arn END
@@ -100,15 +131,15 @@ def rekeyed_clearing(records: DataFrame, postings: DataFrame) -> DataFrame:
         clearing_amount=from_minor_units("amount"),
         clearing_fee=fee,
         precise_fee=f"CAST(IF(extended_indicator = 1, {sign} * extended_fee * 0.000001, {fee}) AS decimal(18,6))",
-        copies="coalesce(postings, 1)",
+        copies="copies * coalesce(postings, 1)",
     )
-    terms = ("currency_code", "rate_designator", "business_date", "settlement_date")
-    return project(rekeyed, "path", "line_no", "arn", "fee_code", "correct_arn", *CLEARED_AMOUNTS, *terms, "copies")
+    return rekeyed.drop(*RECORD_AMOUNTS, "posted_as", "postings", "refund_arn")
 
 
 def reconcile(
     postings: DataFrame,
     records: DataFrame,
+    refunds: DataFrame,
     captures: DataFrame,
     authorisations: DataFrame,
     currency_codes: DataFrame,
@@ -116,31 +147,35 @@ def reconcile(
 ) -> DataFrame:
     """Each settled Mastercard posting beside its clearing record, with the ``reason`` for any difference.
 
-    ``period`` limits the postings that are reported. Their matches may lie at any time.
+    ``records`` come from ``counted_records`` and ``refunds`` from ``sales_of_refunds``; both are read
+    twice. ``period`` limits the postings that are reported. Their matches may lie at any time.
     """
-    captured = criteria_and_charges(postings, counted(project(captures, "principalid"), "captures"), authorisations)
+    is_reported = IS_RECONCILABLE if period is None else f"{period.holds('postingtime')} AND {IS_RECONCILABLE}"
+    transactions = summarise(
+        postings,
+        ["transactionid"],
+        principalid=f"max_by(principalid, struct({', '.join(NEWEST_POSTING)}))",
+        is_reported=f"bool_or({is_reported})",
+    ).where("is_reported")
+    captured = _with_charges(transactions, counted(project(captures, "principalid"), "captures"), authorisations)
     tiers = counted(project(authorisations, "transactionid", "intchg_rate_tier"), "authorisations")
-    cleared = rekeyed_clearing(records, postings).drop("arn").withColumnRenamed("correct_arn", "arn")
+    cleared = rekeyed_clearing(records, refunds, postings)
+    cleared = cleared.withColumnRenamed("arn", "clearing_arn").withColumnRenamed("correct_arn", "arn")
     currencies = project(
         currency_codes, currency_code="try_cast(numeric_code AS int)", clearing_currency="alphabetic_code"
     )
 
-    rows = postings.where(IS_RECONCILABLE if period is None else f"{period.holds('postingtime')} AND {IS_RECONCILABLE}")
+    rows = postings.where(is_reported)
     rows = project(rows, "datalakeid", "transactionid", "arn", *POSTED_COLUMNS, posted_on=day_of("postingtime"))
     rows = attach(rows, project(captured, "transactionid", "productid", "afs", "captures"), "transactionid")
-    rows = attach(attach(rows, tiers, "transactionid"), cleared, "arn").join(currencies, "currency_code", "left")
-    return project(
-        rows,
-        "datalakeid",
-        "arn",
-        "posted_on",
-        *POSTED_COLUMNS,
-        *MATCHED_COLUMNS,
-        *CLEARED_AMOUNTS,
+    rows = attach(rows, tiers, "transactionid")
+    rows = attach_many(rows, cleared, "arn", may_be_hot=bool(hot_keys(records, "arn")))
+    return derive(
+        rows.join(currencies, "currency_code", "left"),
         business_days="datediff(business_date, posted_on)",
         settlement_days="datediff(settlement_date, posted_on)",
         reason=f"""CASE
-            WHEN path IS NULL THEN 'NOT_FOUND'
+            WHEN clearing_arn IS NULL THEN 'NOT_FOUND'
             WHEN transactioncurrency != clearing_currency THEN 'CURRENCY_NOT_MATCHED'
             WHEN abs(transactionamount - clearing_amount) < {AMOUNT_TOLERANCE}
                 AND abs(interchange - clearing_fee) < {FEE_TOLERANCE} THEN 'ROUNDING'
@@ -210,15 +245,11 @@ def unaccounted_records(records: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def _reconciled(inputs: Inputs, period: Period | None = None) -> DataFrame:
-    return reconcile(
-        inputs.table("postings"),
-        clearing_records(inputs),
-        inputs.table("captures"),
-        inputs.table("authorisations"),
-        inputs.lookup("currency_codes"),
-        period,
-    )
+def _reconciled(inputs: Inputs, *details: str, period: Period | None = None) -> DataFrame:
+    postings, captures, authorisations = map(inputs.table, ("postings", "captures", "authorisations"))
+    read_twice = [counted_records(clearing_records(inputs), *details), sales_of_refunds(postings)]
+    records, refunds = run_together(inputs.spark, materialise, read_twice)
+    return reconcile(postings, records, refunds, captures, authorisations, inputs.lookup("currency_codes"), period)
 
 
 def transaction_criteria_and_charge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,12 +267,14 @@ def refund_to_sale_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def clearing_corrected_arns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the clearing records with the ARN under which the reconciliation looks for their posting."""
     inputs = Inputs(spark, data_dir)
-    return repeated(rekeyed_clearing(clearing_records(inputs), inputs.table("postings")), "copies")
+    postings, records = inputs.table("postings"), counted_records(clearing_records(inputs), *RECORD_PLACE)
+    rekeyed = repeated(rekeyed_clearing(records, materialise(sales_of_refunds(postings)), postings), "copies")
+    return project(rekeyed, *RECORD_PLACE, "arn", "fee_code", "correct_arn", *CLEARED_AMOUNTS, *RECORD_TERMS)
 
 
 def interchange_reconciliation_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every settled Mastercard posting with what was cleared for it and why the two differ."""
-    return repeated(_reconciled(Inputs(spark, data_dir)), "copies")
+    return project(repeated(_reconciled(Inputs(spark, data_dir), *RECORD_PLACE), "copies"), *DETAIL_COLUMNS)
 
 
 def interchange_reconciliation_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,12 +284,12 @@ def interchange_reconciliation_grouped(spark: SparkSession, data_dir: str) -> Da
 
 def interchange_reconciliation_month_to_date(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Report posted against cleared interchange for the postings of the as-of date's month."""
-    return variances(_reconciled(Inputs(spark, data_dir), month_of(as_of)))
+    return variances(_reconciled(Inputs(spark, data_dir), period=month_of(as_of)))
 
 
 def interchange_reconciliation_last_90_days(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Report posted against cleared interchange for the postings of the last 90 days."""
-    return variances(_reconciled(Inputs(spark, data_dir), since_days_ago(as_of, 90)))
+    return variances(_reconciled(Inputs(spark, data_dir), period=since_days_ago(as_of, 90)))
 
 
 def unmatched_clearing_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def _builders(data_dir: str, warehouse: Warehouse, as_of: date) -> dict[str, Cal
     source = (warehouse.spark, data_dir)
     return {
         "financial_report_records": lambda: finance.financial_report_records(*source),
-        "combined_revenue_report": lambda: revenue.revenue_report_of(
+        "combined_revenue_report": lambda: revenue.report_from_mart(
             warehouse.read("financial_report_records"), Inputs(*source), as_of
         ),
         "interchange_reconciliation_grouped": lambda: reconciliation.interchange_reconciliation_grouped(*source),

@@ -1,5 +1,6 @@
 """Finance's monthly revenue and profit report."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tillbook.defaults import AS_OF
 from tillbook.functions.literals import literal, one_of, translate
-from tillbook.functions.money import as_total, or_zero
-from tillbook.functions.periods import year_to_date
+from tillbook.functions.money import as_total, or_zero, weighted_sum
+from tillbook.functions.periods import month_start, year_to_date
 from tillbook.operators.columns import derive, project, stack, summarise
-from tillbook.operators.joins import attach
+from tillbook.operators.joins import attach, repeated
 from tillbook.operators.spans import with_spans_on
 from tillbook.plans import adjustments, finance
+from tillbook.plans.managers import with_holders
 from tillbook.sources.inputs import Inputs
 from tillbook.storage.scratch import materialise
 
@@ -50,33 +52,39 @@ REPORT_KEYS = (
 )
 REPORT_AMOUNTS = ("turnover", "acq_revenue", "total_revenue", "interchange_fee", "scheme_fee", *PROFIT_CHAIN)
 
+# The same report as a profit and loss statement: every revenue and cost, each above the total that it enters.
+STATEMENT_AMOUNTS = (
+    "turnover",
+    "acq_revenue",
+    "auto_early_settlement",
+    *adjustments.PRODUCT_REVENUES,
+    "total_revenue",
+    *(name for step, costs in PROFIT_CHAIN.items() for name in (*costs, step)),
+    "sales_commission",
+)
+
 
-def _profit_measures() -> dict[str, str]:
+def _profit_measures(amounts: Sequence[str]) -> dict[str, str]:
     running = " + ".join(map(or_zero, ["acq_total_revenue", *adjustments.PRODUCT_REVENUES]))
-    measures = {
-        "turnover": or_zero("turnover"),
+    worked_out = {
         "acq_revenue": f"{or_zero('acq_total_revenue')} - {or_zero('auto_early_settlement')}",
         "total_revenue": running,
-        "interchange_fee": or_zero("interchange_fee"),
-        "scheme_fee": or_zero("scheme_fee"),
     }
     for step, costs in PROFIT_CHAIN.items():
-        running = measures[step] = " - ".join([running, *map(or_zero, costs)])
-    return {name: as_total(amount) for name, amount in measures.items()}
+        running = worked_out[step] = " - ".join([running, *map(or_zero, costs)])
+    return {name: as_total(worked_out.get(name, or_zero(name))) for name in amounts}
 
 
-def revenue_lines(monthly: DataFrame, pivot: DataFrame, scheme_fees: DataFrame) -> DataFrame:
+def revenue_lines(
+    monthly: DataFrame, pivot: DataFrame, scheme_fees: DataFrame, amounts: Sequence[str] = REPORT_AMOUNTS
+) -> DataFrame:
     """Processing totals, adjustments and non-sale fees as one list, each line with its profit chain.
 
     Fee lines that agree in month, business and amount count once.
     """
     processing = derive(monthly, source="'FINANCIAL_REPORT_RECORD'", comment="''")
     manual = derive(
-        pivot,
-        source="'MANUAL_ADJUSTMENT'",
-        interchange_fee="interchange_adjustment",
-        scheme_fee="scheme_fee_adjustment",
-        has_traded="false",
+        pivot, source="'MANUAL_ADJUSTMENT'", interchange_fee="interchange_adjustment", scheme_fee="scheme_fee_adjustment"
     )
     fees = project(scheme_fees, "period_start", "bid", "comment", "scheme_fee", source="'NON_SALES_SCHEME_FEE'")
     return project(
@@ -85,9 +93,9 @@ def revenue_lines(monthly: DataFrame, pivot: DataFrame, scheme_fees: DataFrame)
         "period_start",
         "bid",
         "comment",
-        "has_traded",
+        "has_sales",
         transaction_count=or_zero("transaction_count"),
-        **_profit_measures(),
+        **_profit_measures(amounts),
     )
 
 
@@ -97,18 +105,11 @@ def with_account_managers(
     """Extend one row per ``period_start`` and ``bid`` with the merchant, its channel and its account managers.
 
     The partner's channel decides whose manager a business's manager is: the merchant's under direct
-    sales, the partner's under an ISO. A referred business has both. Overlapping spans give several rows.
+    sales, the partner's under an ISO. A referred business has both. Overlapping spans give several
+    rows, or a ``weight`` above 1 where they name the same people.
     """
     rows = months.join(merchants.withColumnRenamed("merchant_id", "bid"), "bid", "left")
-    for kind in ("manager", "secondary"):
-        spans = project(
-            history.where(f"kind = {literal(kind)}"),
-            "bid",
-            valid_from="startdate",
-            valid_to=f"coalesce(enddate, {literal(as_of)})",
-            **{kind: "holder"},
-        )
-        rows = with_spans_on(rows, spans, "bid", "period_start")
+    rows = with_holders(rows, "period_start", history, "manager", "secondary", open_end=as_of)
     channels = project(partner_channels, "partner_id", "channel2", valid_from="startrange", valid_to="endrange")
     return derive(
         with_spans_on(rows, channels, "partner_id", "period_start"),
@@ -120,16 +121,22 @@ def with_account_managers(
 
 
 def revenue_report(
-    lines: DataFrame, merchants: DataFrame, history: DataFrame, partner_channels: DataFrame, as_of: date
+    lines: DataFrame,
+    trading_months: DataFrame,
+    merchants: DataFrame,
+    history: DataFrame,
+    partner_channels: DataFrame,
+    as_of: date,
 ) -> DataFrame:
     """Sum ``revenue_lines`` by month, business and account managers. The lines are read twice."""
-    months = project(
-        summarise(lines, ["period_start", "bid"], has_traded="bool_or(has_traded AND bid IS NOT NULL)"),
+    months = [project(lines, "period_start", "bid"), project(trading_months, "period_start", "bid", has_traded="true")]
+    dated = project(
+        summarise(stack(months), ["period_start", "bid"], has_traded="bool_or(has_traded AND bid IS NOT NULL)"),
         "period_start",
         "bid",
         first_month="min(IF(has_traded, period_start, NULL)) OVER (PARTITION BY bid)",
     )
-    managed = with_account_managers(months, merchants, history, partner_channels, as_of)
+    managed = with_account_managers(dated, merchants, history, partner_channels, as_of)
     paired = attach(
         lines,
         managed.withColumnsRenamed({"period_start": "month", "bid": "business"}),
@@ -153,40 +160,59 @@ def revenue_report(
         END""",
         is_first_trading_month="IF(period_start = first_month, 'Yes', 'No')",
     )
-    totals = {name: as_total(f"sum({name})") for name in REPORT_AMOUNTS}
-    return summarise(labelled, REPORT_KEYS, transaction_count="sum(transaction_count)", **totals)
+    totals = {name: as_total(weighted_sum(name)) for name in lines.columns if name in STATEMENT_AMOUNTS}
+    return summarise(labelled, REPORT_KEYS, transaction_count="sum(transaction_count * weight)", **totals)
 
 
-def _lines_with(monthly: DataFrame, inputs: Inputs) -> DataFrame:
-    pivot = adjustments.manual_adjustments_pivot(inputs.spark, inputs.folder.path)
-    return revenue_lines(monthly, pivot, adjustments.non_sale_scheme_fees(inputs.spark, inputs.folder.path))
+def _entered_by_hand(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    source = (inputs.spark, inputs.folder.path)
+    return adjustments.manual_adjustments_pivot(*source), adjustments.non_sale_scheme_fees(*source)
 
 
 def _management(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
     return inputs.table("merchants"), inputs.table("business_history"), inputs.lookup("partner_channels")
 
 
-def revenue_report_of(mart: DataFrame, inputs: Inputs, as_of: date) -> DataFrame:
-    """The report for a given daily mart, with everything else taken from the input folder."""
-    lines = materialise(_lines_with(finance.monthly_totals(mart), inputs))
-    return revenue_report(lines, *_management(inputs), as_of)
+def report_from_mart(mart: DataFrame, inputs: Inputs, as_of: date) -> DataFrame:
+    """The report for a daily mart that is already built, with everything else taken from the input folder."""
+    lines = materialise(revenue_lines(finance.mart_by_month(mart), *_entered_by_hand(inputs)))
+    return revenue_report(lines, lines.where("has_sales"), *_management(inputs), as_of)
+
+
+def report_from_postings(
+    postings: DataFrame, inputs: Inputs, as_of: date, amounts: Sequence[str] = REPORT_AMOUNTS
+) -> DataFrame:
+    """The report for the given postings, with everything else taken from the input folder."""
+    lines = materialise(revenue_lines(finance.monthly_totals_of(postings, inputs), *_entered_by_hand(inputs), amounts))
+    return revenue_report(lines, finance.trading_months_of(postings, lines, inputs), *_management(inputs), as_of)
 
 
 def combined_revenue_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines behind the revenue report, each with its source and its profit chain."""
-    return _lines_with(finance.financial_records_by_month(spark, data_dir), Inputs(spark, data_dir)).drop("has_traded")
+    inputs = Inputs(spark, data_dir)
+    monthly = finance.monthly_totals_of(inputs.table("postings"), inputs)
+    return revenue_lines(monthly, *_entered_by_hand(inputs)).drop("has_sales")
 
 
 def revenue_account_managers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Name the account managers who are credited with each business's month."""
-    months = project(combined_revenue_details(spark, data_dir), "period_start", "bid").distinct()
-    managed = with_account_managers(months, *_management(Inputs(spark, data_dir)), as_of)
+    inputs = Inputs(spark, data_dir)
+    posted = project(inputs.table("postings"), period_start=month_start("postingtime"), bid="businessid")
+    months = stack(project(rows, "period_start", "bid") for rows in (posted, *_entered_by_hand(inputs))).distinct()
+    managed = repeated(with_account_managers(months, *_management(inputs), as_of), "weight")
     return project(managed, "period_start", "bid", "channel2", "merchant_account_manager", "partner_account_manager")
 
 
 def combined_revenue_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Report revenue and profit per month and business, with its channel, managers and whether it is new."""
-    return revenue_report_of(finance.financial_report_records(spark, data_dir), Inputs(spark, data_dir), as_of)
+    inputs = Inputs(spark, data_dir)
+    return report_from_postings(inputs.table("postings"), inputs, as_of)
+
+
+def revenue_statement(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Lay out the revenue report in full, with every product's revenue and every cost beside the totals."""
+    inputs = Inputs(spark, data_dir)
+    return report_from_postings(inputs.table("postings"), inputs, as_of, STATEMENT_AMOUNTS)
 
 
 def combined_revenue_ytd(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
