@@ -50,7 +50,7 @@ def test_a_batch_that_is_handled_twice_counts_once(spark, warehouse):
         return table(spark, "postings", [{**sale, "datalakeid": n} for n in ids])
 
     for number, batch in ((0, sales(1, 1)), (0, sales(1, 1)), (1, sales(1, 2)), (1, sales(1, 2))):
-        postings.add_turnover(batch, number, warehouse)
+        postings.add_turnover(postings.settled_sales(batch), number, warehouse)
     assert bag(MutableTable(warehouse, postings.TURNOVER).read(), "businessid", "transaction_count") == {(None, 2): 1}
 
 

@@ -18,6 +18,9 @@ IDS_PER_SLICE = 10_000
 # Quiet hours share a folder until it holds about this many rows, to spare the file system tiny files.
 ROWS_PER_FOLDER = 10_000
 
+# Beyond this many slices, neighbours share a folder too, so that listing the export stays cheap.
+MAX_FOLDERS = 50_000
+
 
 def _hour_number(time: str) -> str:
     return f"(unix_date({day_of(time)}) * 24L + hour({time}))"
@@ -41,16 +44,22 @@ def export_slices(
     rows = normalise(source)
     position, width = (quoted(id_column), ids_per_slice) if id_column else (_hour_number(quoted(time_column)), 1)
     count, lowest, highest = rows.selectExpr("count(*)", f"min({position})", f"max({position})").first()
-    per_folder = ceil((highest - lowest + 1) * ROWS_PER_FOLDER / count) if time_column and lowest is not None else 1
+    slices = 1 if lowest is None else (highest - lowest) // width + 1
+    per_folder = ceil(slices * ROWS_PER_FOLDER / max(count, 1)) if time_column else 1
+    if count > MAX_FOLDERS:
+        per_folder = max(per_folder, ceil(slices / MAX_FOLDERS))
     slice_no = f"((CAST({position} AS decimal(20,0)) - {literal(lowest)}) div {width})"
     sliced = derive(rows, slice_no=slice_no, from_slice=f"{slice_no} div {per_folder} * {per_folder}")
     return through_csv(sliced.hint("rebalance", "from_slice"), folder, "from_slice").drop("from_slice")
 
 
-def bulk_reload_by_id(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bulk_reload_by_id(
+    spark: SparkSession, data_dir: str, ids_per_slice: int = IDS_PER_SLICE, output_dir: str | None = None
+) -> DataFrame:
     """Export all authorisations in id slices, and return each slice's control totals from the files."""
     folder = output_folder(spark, output_dir, "exports") / "authorisations"
-    exported = export_slices(Inputs(spark, data_dir).table("authorisations"), folder, id_column="principalid")
+    source = Inputs(spark, data_dir).table("authorisations")
+    exported = export_slices(source, folder, id_column="principalid", ids_per_slice=ids_per_slice)
     return summarise(
         exported,
         ["slice_no"],

@@ -21,6 +21,8 @@ from tillbook.storage.files import Location, work_folder
 from tillbook.storage.scratch import write_parquet
 from tillbook.storage.warehouse import Warehouse
 
+STAGED_BYTES_PER_TASK = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class Staging:
@@ -33,6 +35,15 @@ class Staging:
         """Keep rows until the run ends, so that several tables can be fed from one decoding."""
         return write_parquet(rows, self.folder / label)
 
+    def spread(self, files: DataFrame) -> DataFrame:
+        """Hash the staged files by path over the whole cluster, for a decoder that works within each file.
+
+        The number of tasks is fixed here. Spark would go by the files' packed size, which is small
+        beside the work of decoding them.
+        """
+        tasks = max(self.warehouse.spark.sparkContext.defaultParallelism, self.folder.size() // STAGED_BYTES_PER_TASK)
+        return files.repartition(tasks, "path")
+
     def hold_as_csv(self, label: str, rows: DataFrame) -> DataFrame:
         """Keep rows as headed CSV until the run ends."""
         return through_csv(rows, self.folder / label)
@@ -56,11 +67,15 @@ class FileLoad:
         """The table of the files that have been loaded."""
         return f"{self.name}_loaded_files"
 
+    def offered(self, deliveries: DataFrame) -> DataFrame:
+        """The deliveries that are meant for this load."""
+        return deliveries.where(f"{one_of('feed', self.feeds)} AND {self.accepts}")
+
     def run(self, deliveries: DataFrame, warehouse: Warehouse) -> None:
         """Load those of the deliveries whose paths haven't been loaded before."""
         journal = warehouse.journal(self.register)
         run = journal.entry.get("run", 0) + 1
-        files = each_file_once(deliveries.where(f"{one_of('feed', self.feeds)} AND {self.accepts}"))
+        files = each_file_once(self.offered(deliveries))
         if run > 1:
             files = files.join(self.loaded(warehouse, self.register), "path", "left_anti")
         with work_folder(warehouse.root, self.name) as folder:

@@ -28,7 +28,7 @@ UPLOAD_PATTERNS = (
 
 
 def _decode(files: DataFrame, staging: Staging) -> dict[str, DataFrame]:
-    records = staging.hold("records", settlement.decode_records(files.repartition("path")))
+    records = staging.hold("records", settlement.decode_records(staging.spread(files)))
     tables = {
         table: derive(settlement.report_table(records, report), loaded_at="localtimestamp()")
         for report, table in TABLES.items()
@@ -80,5 +80,6 @@ def import_settlement_uploads(
     feed = settlement.UPLOAD_FEED
     uploads = read_folder(spark, upload_dir, feed) if upload_dir else Inputs(spark, data_dir).deliveries(feed)
     warehouse = Warehouse(spark, warehouse_dir)
-    SETTLEMENT_LOAD.run(uploads.where(matches("path", "|".join(UPLOAD_PATTERNS))), warehouse)
-    return control_totals(warehouse).drop("load_run")
+    is_daily_report = matches("path", "|".join(UPLOAD_PATTERNS))
+    SETTLEMENT_LOAD.run(uploads.where(is_daily_report), warehouse)
+    return control_totals(warehouse).where(is_daily_report).drop("load_run")

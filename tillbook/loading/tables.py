@@ -47,19 +47,22 @@ def load_table(
     extent = strategy.measure(rows)
     log_source_count(warehouse, name, run, extent.rows)
 
-    before = target.read().count() if target.exists else 0
     if isinstance(strategy, Full):
-        target.replace(rows, run=run)
-    elif rebuild or before == 0:
-        if not rebuild and extent.highest is not None:
-            rows = rows.where(strategy.between(_or(first, strategy.start_from(extent)), _or(last, extent.highest)))
+        before = target.read().count() if target.exists else 0
+        written = target.replace(rows, run=run).count()
+        return LoadResult(name, strategy.name, before, before, written, written)
+
+    before, last_partition = _size_and_end(target)
+    if before == 0 and not rebuild and extent.highest is not None:
+        rows = rows.where(strategy.between(_or(first, strategy.start_from(extent)), _or(last, extent.highest)))
+    if before == 0 or rebuild:
         grain = strategy.choose_grain(extent)
-        target.replace(_partitioned(rows, strategy, grain), run=run, grain=grain)
+        removed, written = before, target.replace(_partitioned(rows, strategy, grain), run=run, grain=grain).count()
     else:
-        removed, written = _reload_range(rows, extent, target, strategy, run, first, last)
-        return LoadResult(name, strategy.name, before, removed, written, target.read().count())
-    after = target.read().count()
-    return LoadResult(name, strategy.name, before, before, after, after)
+        if first is None:
+            first = extent.lowest if last_partition is None else _resume_point(target, last_partition, strategy)
+        removed, written = _reload_range(rows, target, strategy, run, first, _or(last, extent.highest))
+    return LoadResult(name, strategy.name, before, removed, written, before - removed + written)
 
 
 def _or(given: Any, default: Any) -> Any:
@@ -70,28 +73,32 @@ def _partitioned(rows: DataFrame, strategy: Incremental, grain: Any) -> DataFram
     return derive(rows, **{PARTITION: strategy.partition(quoted(strategy.column), grain)})
 
 
-def _resume_point(stored: DataFrame, source: Extent, strategy: Incremental) -> Any:
+def _size_and_end(target: MutableTable) -> tuple[int, Any]:
+    """The target's row count and its last partition, from the files' names and footers."""
+    if not target.exists:
+        return 0, None
+    stored = target.read()
+    return tuple(stored.selectExpr("count(*)", f"max({PARTITION})" if PARTITION in stored.columns else "NULL").first())
+
+
+def _resume_point(target: MutableTable, last_partition: Any, strategy: Incremental) -> Any:
     """Where the next range starts. Only the last partition's rows are read."""
-    last_partition = stored.selectExpr(f"max({PARTITION})").first()[0]
-    if last_partition is None:
-        return source.lowest
-    return strategy.resume_from(strategy.measure(stored.where(f"{PARTITION} = {literal(last_partition)}")).highest)
+    newest = target.read().where(f"{PARTITION} = {literal(last_partition)}")
+    return strategy.resume_from(strategy.measure(newest).highest)
 
 
 def _reload_range(
-    rows: DataFrame, extent: Extent, target: MutableTable, strategy: Incremental, run: int, first: Any, last: Any
+    rows: DataFrame, target: MutableTable, strategy: Incremental, run: int, first: Any, last: Any
 ) -> tuple[int, int]:
     """Replace the target's rows in the range with the source's; return how many went and how many came."""
-    stored = target.read()
-    first = _resume_point(stored, extent, strategy) if first is None else first
-    last = _or(last, extent.highest)
     if first is None or last is None or first > last:
         return 0, 0
-    grain = target.notes["grain"]
+    stored, grain = target.read(), target.notes["grain"]
     in_range = strategy.between(first, last)
     lowest, highest = (strategy.partition(literal(end), grain) for end in (first, last))
     touched = f"{PARTITION} >= {lowest} AND {PARTITION} <= {highest}"
     removed = stored.where(f"{touched} AND {in_range}").count()
     kept = stored.where(f"{touched} AND NOT ({in_range})")
-    target.replace(stack([kept, _partitioned(rows.where(in_range), strategy, grain)]), touched, run=run, grain=grain)
-    return removed, target.read().where(f"{touched} AND {in_range}").count()
+    fresh = _partitioned(rows.where(in_range), strategy, grain)
+    reloaded = target.replace(stack([kept, fresh]), touched, run=run, grain=grain)
+    return removed, reloaded.where(f"{touched} AND {in_range}").count()

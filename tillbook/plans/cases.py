@@ -218,3 +218,23 @@ def dispute_status_report(spark: SparkSession, data_dir: str, as_of: date = AS_O
     judged = judge_by_reversal(_non_fraud_disputes(Inputs(spark, data_dir)), as_of)
     days = ("dispute_age", "dispute_to_reversal_days", "pre_arbitration_to_reversal_days")
     return project(judged, *DISPUTE_CASE, "sale_amount", *days, "status")
+
+
+def _statement(judged: DataFrame, stages: Mapping[str, int], store: str | None, *figures: str) -> DataFrame:
+    story = (f"{event}_{detail}" for event in ("sale", *stages) for detail in ("id", "time", "note"))
+    theirs = judged if store is None else judged.where(f"mid = {literal(str(store))}")
+    return project(theirs, "mid", "principalid", "sale_amount", *story, *figures, "status")
+
+
+def chargeback_statement(spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: str | None = None) -> DataFrame:
+    """Tell the story of each chargeback, of one store or of all: what the ledger says at each stage, and the waits."""
+    judged = judge_chargebacks(all_chargeback_cases(Inputs(spark, data_dir)).where("chargeback_id IS NOT NULL"), as_of)
+    waits = ("second_days", "reversal_days", "chargeback_age", "representment_age", "second_chargeback_age")
+    return _statement(judged, CHARGEBACK_STAGES, store, "chargeback_reference", *waits)
+
+
+def dispute_statement(spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: str | None = None) -> DataFrame:
+    """Tell the story of each non-fraud dispute, of one store or of all, judged by the turn-taking rules."""
+    judged = judge_by_collaboration(_non_fraud_disputes(Inputs(spark, data_dir)), as_of)
+    waits = ("pre_arbitration_days", "dispute_age", "response_age", "pre_arbitration_age")
+    return _statement(judged, DISPUTE_STAGES, store, "dispute_reference", "reason", *waits)

@@ -76,6 +76,9 @@ MART_KEYS = (
 )
 MART_AMOUNTS = (*FEE_MEASURES, "totalrevenue", "schemefeessale", "schemefeesnonsale", "esmarkup", "esincome")
 
+# Turnover and interchange in the payment's own currency, and the amount and gross income of early settlements.
+FURTHER_AMOUNTS = ("turnover_in_currency", "interchange_in_currency", "esamount", "esgrossincome")
+
 _SPAN_KINDS = ("manager", "legal_entity")
 _MASTER_DATA = ("channel", "salesperson", "legal_entity")
 
@@ -109,6 +112,8 @@ def _posting_totals(postings: DataFrame, marked_up: DataFrame, card_types: DataF
         early_lines="count(*)",
         early_markup="sum(markupamountgbp)",
         early_income="sum(incomewithoutmarkupgbp)",
+        early_amount="sum(authamountgbp)",
+        early_gross_income="sum(totalincomegbp)",
     )
     cards = card_types.withColumnRenamed("card_name", "cardproduct")
     lines = derive(
@@ -129,6 +134,10 @@ def _posting_totals(postings: DataFrame, marked_up: DataFrame, card_types: DataF
         schemefeesnonsale=or_zero(weighted_sum("nonsales_schemefeesgbp")),
         esmarkup=or_zero("sum(early_markup)"),
         esincome=or_zero("sum(early_income)"),
+        turnover_in_currency=weighted_sum("IF(in_scope = 1, transactionamount, 0)"),
+        interchange_in_currency=weighted_sum(f"IF(in_scope = 1 OR {_IS_SETTLED_REFUND}, interchange, 0)"),
+        esamount=or_zero("sum(early_amount)"),
+        esgrossincome=or_zero("sum(early_gross_income)"),
         customergppercent=f"CAST({mean_margin} AS decimal(18,6))",
         has_sales="bool_or(turnover > 0)",
         bid="businessid",
@@ -136,7 +145,12 @@ def _posting_totals(postings: DataFrame, marked_up: DataFrame, card_types: DataF
 
 
 def daily_mart(
-    postings: DataFrame, marked_up: DataFrame, history: DataFrame, card_types: DataFrame, stores: DataFrame
+    postings: DataFrame,
+    marked_up: DataFrame,
+    history: DataFrame,
+    card_types: DataFrame,
+    stores: DataFrame,
+    amounts: Sequence[str] = MART_AMOUNTS,
 ) -> DataFrame:
     """One row per day, business, store, kind of card and responsible manager."""
     totals = _posting_totals(postings, marked_up, card_types, [key for key in MART_KEYS if key not in _MASTER_DATA])
@@ -147,7 +161,7 @@ def daily_mart(
         derive(held, channel="coalesce(channel, '')", salesperson="coalesce(manager, '')"),
         *MART_KEYS,
         transactioncount="transactioncount * weight",
-        **{name: as_total(weighted(name)) for name in MART_AMOUNTS},
+        **{name: as_total(weighted(name)) for name in amounts},
         customergppercent="customergppercent",
     )
 
@@ -189,9 +203,9 @@ def _mart_sources(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
     return marked_up, inputs.table("business_history"), inputs.lookup("card_types")
 
 
-def daily_mart_of(postings: DataFrame, inputs: Inputs) -> DataFrame:
+def daily_mart_of(postings: DataFrame, inputs: Inputs, amounts: Sequence[str] = MART_AMOUNTS) -> DataFrame:
     """The daily mart of the given postings, with everything else taken from the input folder."""
-    return daily_mart(postings, *_mart_sources(inputs), inputs.table("stores"))
+    return daily_mart(postings, *_mart_sources(inputs), inputs.table("stores"), amounts)
 
 
 def monthly_totals_of(postings: DataFrame, inputs: Inputs) -> DataFrame:
@@ -231,6 +245,12 @@ def financial_report_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_mart_of(inputs.table("postings"), inputs)
 
 
+def financial_report_in_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the daily financial mart with own-currency amounts and the gross figures of early settlement as well."""
+    inputs = Inputs(spark, data_dir)
+    return daily_mart_of(inputs.table("postings"), inputs, (*MART_AMOUNTS, *FURTHER_AMOUNTS))
+
+
 def financial_records_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the financial mart by month and business, without building its fine-grained rows."""
     inputs = Inputs(spark, data_dir)

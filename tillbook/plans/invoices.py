@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.literals import literal, one_of, translate
 from tillbook.functions.money import converted, or_zero
-from tillbook.operators.columns import derive, project
+from tillbook.functions.periods import month_start
+from tillbook.operators.columns import derive, project, stack, summarise
 from tillbook.operators.rates import with_rate
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.sheets import sheet_records
@@ -77,6 +78,36 @@ def analyse_mastercard_invoices(
     )
 
 
+def monthly_fees(visa: DataFrame, mastercard: DataFrame) -> DataFrame:
+    """Both schemes' analysed invoice lines, summed by month, product, processor and the way they are settled.
+
+    ``unpriced_lines`` counts the lines that had no exchange rate and so add nothing to the amounts.
+    """
+    assigned_to = ("product", "processor", "recovery")
+    way_of_payment = """
+        IF(paid_by_settlement, 'Taken from settlement', 'Paid by hand')
+        || IF(own_processor, ' for own processing', ' for others')
+    """
+    lines = [
+        derive(visa, scheme="'Visa'", period_start=month_start("invoice_date"), settlement="settlement_status"),
+        derive(
+            mastercard,
+            scheme="'Mastercard'",
+            period_start=month_start("billing_cycle_date"),
+            settlement=way_of_payment,
+            cost_gbp="service_gbp",
+        ),
+    ]
+    return summarise(
+        stack(lines),
+        ["period_start", "scheme", *assigned_to, "settlement"],
+        line_count="count(*)",
+        unpriced_lines="count_if(rate IS NULL)",
+        cost_gbp=or_zero("sum(cost_gbp)"),
+        vat_gbp=or_zero("sum(vat_gbp)"),
+    )
+
+
 def visa_invoice_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report Visa's fees in pounds, with the party that each is to be collected from."""
     inputs = Inputs(spark, data_dir)
@@ -89,3 +120,8 @@ def mastercard_invoice_analysis(spark: SparkSession, data_dir: str) -> DataFrame
     inputs = Inputs(spark, data_dir)
     lookups = map(inputs.lookup, ("ica_map", "billing_events"))
     return analyse_mastercard_invoices(sheet_records(inputs, "mastercard_fees"), *lookups, inputs.fx_rates())
+
+
+def scheme_fee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total both schemes' fees in pounds by month, product, processor and way of settlement, for accruals."""
+    return monthly_fees(visa_invoice_analysis(spark, data_dir), mastercard_invoice_analysis(spark, data_dir))

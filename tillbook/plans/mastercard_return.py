@@ -1,8 +1,10 @@
 """The quarterly return to Mastercard: acquiring volumes and the size of the acceptance network."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.defaults import AS_OF
 from tillbook.functions.literals import classify, one_of
@@ -66,6 +68,9 @@ SUMMARY_KEYS = (
     "cashback_currency",
 )
 
+# What the summary by BIN tells apart besides.
+BIN_KEYS = ("acquirer_bin", "merchantcountrycode", "relationship", "productsubtype")
+
 
 def reportable_postings(
     postings: DataFrame, classes: DataFrame, jurisdictions: DataFrame, rates: DataFrame
@@ -93,7 +98,7 @@ def reportable_postings(
     )
 
 
-def return_lines(payments: DataFrame, products: DataFrame) -> DataFrame:
+def return_lines(payments: DataFrame, products: DataFrame, further: Sequence[str] = ()) -> DataFrame:
     """The distinct lines of the return, from reportable postings with their payment details."""
     listed = derive(products, product_key="lower(product_id)")
     classified = derive(
@@ -102,13 +107,19 @@ def return_lines(payments: DataFrame, products: DataFrame) -> DataFrame:
         debit_credit="IF(upper(debit_or_credit) = 'DEBIT', 'DEBIT', 'CREDIT')",
         maestro_flag="IF(is_maestro, 'MAESTRO', '')",
     )
-    return project(classified, *LINE_COLUMNS).distinct()
+    return project(classified, *LINE_COLUMNS, *further).distinct()
 
 
-def return_summary(lines: DataFrame) -> DataFrame:
-    """The lines summed by month, reporting bucket and product."""
+def return_summary(lines: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """The lines summed by month, reporting bucket, product and any ``further`` columns."""
     bucket = classify("jurisdiction", {DOMESTIC: ["Domestic"], WITHIN_REGION: ["INTRA_SEPA"]}, OUTSIDE_REGION)
-    return returns.monthly_volumes(derive(lines, reporting_bucket=bucket), SUMMARY_KEYS)
+    return returns.monthly_volumes(derive(lines, reporting_bucket=bucket), [*SUMMARY_KEYS, *further])
+
+
+def with_listed_bin(postings: DataFrame, bin_map: DataFrame) -> DataFrame:
+    """Add the ``acquirer_bin`` that a posting's reference holds, or null if the BIN map doesn't list it."""
+    listed = project(bin_map, acquirer_bin="bin").distinct()
+    return attach(postings, listed, F.expr(f"{returns.ACQUIRER_BIN} = acquirer_bin"))
 
 
 def acceptance_counts(postings: DataFrame, stores: DataFrame, merchants: DataFrame, quarter: Period) -> DataFrame:
@@ -148,7 +159,7 @@ def acceptance_counts(postings: DataFrame, stores: DataFrame, merchants: DataFra
     return stack(counts.unpivot([], counts.columns, "metric", "total") for counts in (network, terminals))
 
 
-def return_lines_of(postings: DataFrame, inputs: Inputs) -> DataFrame:
+def return_lines_of(postings: DataFrame, inputs: Inputs, further: Sequence[str] = ()) -> DataFrame:
     """The return's lines for the given postings, with everything else taken from the input folder."""
     reportable = reportable_postings(
         postings, inputs.lookup("transaction_classes"), inputs.lookup("jurisdictions"), inputs.fx_rates()
@@ -156,7 +167,7 @@ def return_lines_of(postings: DataFrame, inputs: Inputs) -> DataFrame:
     payments = returns.with_payment_details(
         reportable, inputs.table("authorisations"), inputs.table("merchants"), inputs.lookup("currency_codes")
     )
-    return return_lines(payments, inputs.lookup("mastercard_products"))
+    return return_lines(payments, inputs.lookup("mastercard_products"), further)
 
 
 def mastercard_quarterly_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +181,14 @@ def mastercard_quarterly_summary(spark: SparkSession, data_dir: str) -> DataFram
     return return_summary(mastercard_quarterly_lines(spark, data_dir))
 
 
+def mastercard_summary_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the Mastercard volumes by acquiring BIN, sales relationship and fee region, as the scheme bills them."""
+    inputs = Inputs(spark, data_dir)
+    lines = return_lines_of(with_listed_bin(inputs.table("postings"), inputs.lookup("bin_map")), inputs, BIN_KEYS)
+    fee_region = "IF(jurisdiction IN ('INTRA_SEPA', 'INTRA_NON_SEPA'), 'INTER_EUROPEAN', jurisdiction)"
+    return derive(return_summary(lines, BIN_KEYS), fee_region=fee_region)
+
+
 def mastercard_acceptance_counts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Count last quarter's active, new and lost merchants and locations, and the counter terminals."""
     tables = map(Inputs(spark, data_dir).table, ("postings", "stores", "merchants"))

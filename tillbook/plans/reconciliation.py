@@ -5,9 +5,11 @@ same are therefore carried as one row with a number of ``copies``. Only the two
 listings spell the copies out; the grouped report multiplies by them.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.defaults import AS_OF
 from tillbook.functions.money import as_total, from_minor_units, or_zero, quotient, weighted_sum
@@ -17,7 +19,7 @@ from tillbook.operators.columns import derive, derive_once, project, summarise
 from tillbook.operators.joins import attach, attach_many, counted, hot_keys, repeated
 from tillbook.operators.latest import latest_per_key
 from tillbook.session import run_together
-from tillbook.sources.clearing import REFUND_FEE, SALE_FEE, clearing_records
+from tillbook.sources.clearing import FULL_LAYOUT, REFUND_FEE, SALE_FEE, clearing_records
 from tillbook.sources.inputs import Inputs
 from tillbook.storage.scratch import materialise
 
@@ -76,6 +78,19 @@ GROUP_KEYS = (
     "settlement_days",
 )
 
+# How the scheme itself classified a payment, from the fields of its clearing record.
+SCHEME_CODES = {
+    "transaction_code": "int(processing_code div 10000)",
+    "function_code": "function_code",
+    "clearing_mcc": "mcc",
+    "acceptor_country": "acceptor_country",
+    "clearing_product": "clearing_product",
+    "licensed_product": "licensed_product",
+    "card_programme": "card_programme",
+    "business_service_type": "business_service_type",
+    "business_service_id": "business_service_id",
+}
+
 
 def _with_charges(transactions: DataFrame, captures: DataFrame, authorisations: DataFrame) -> DataFrame:
     captured = attach(transactions, captures, "principalid", "inner")
@@ -185,7 +200,7 @@ def reconcile(
     )
 
 
-def variances(reconciled: DataFrame) -> DataFrame:
+def variances(reconciled: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
     """Sum the result of ``reconcile`` in pounds, at each posting's own exchange rate.
 
     Where nothing was cleared, a variance is 1 rather than the whole posted value.
@@ -197,7 +212,7 @@ def variances(reconciled: DataFrame) -> DataFrame:
     in_pounds = {name: quotient(f"{name} * transactionamountgbp", "transactionamount") for name in CLEARED_AMOUNTS}
     totals = summarise(
         derive_once(reconciled, is_cleared="clearing_amount IS NOT NULL", **in_pounds),
-        GROUP_KEYS,
+        keys,
         posting_count="sum(IF(transactionamount IS NULL, 0, copies))",
         clearing_count="sum(IF(is_cleared, copies, 0))",
         amount_gbp=as_total(or_zero(weighted_sum("transactionamountgbp", "copies"))),
@@ -245,13 +260,16 @@ def unaccounted_records(records: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def _reconciled(inputs: Inputs, *details: str, period: Period | None = None) -> DataFrame:
+def _reconciled(records: DataFrame, inputs: Inputs, period: Period | None = None) -> DataFrame:
     postings, captures, authorisations = map(inputs.table, ("postings", "captures", "authorisations"))
-    read_twice = [counted_records(clearing_records(inputs), *details), sales_of_refunds(postings)]
-    records, refunds = run_together(inputs.spark, materialise, read_twice)
+    records, refunds = run_together(inputs.spark, materialise, [records, sales_of_refunds(postings)])
     return reconcile(postings, records, refunds, captures, authorisations, inputs.lookup("currency_codes"), period)
 
 
+def _grouped(inputs: Inputs, period: Period | None = None) -> DataFrame:
+    return variances(_reconciled(counted_records(clearing_records(inputs)), inputs, period))
+
+
 def transaction_criteria_and_charge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the card criteria behind each transaction's interchange, beside what its captures were charged."""
     rows = criteria_and_charges(*map(Inputs(spark, data_dir).table, ("postings", "captures", "authorisations")))
@@ -274,22 +292,36 @@ def clearing_corrected_arns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interchange_reconciliation_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every settled Mastercard posting with what was cleared for it and why the two differ."""
-    return project(repeated(_reconciled(Inputs(spark, data_dir), *RECORD_PLACE), "copies"), *DETAIL_COLUMNS)
+    inputs = Inputs(spark, data_dir)
+    reconciled = _reconciled(counted_records(clearing_records(inputs), *RECORD_PLACE), inputs)
+    return project(repeated(reconciled, "copies"), *DETAIL_COLUMNS)
 
 
 def interchange_reconciliation_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report posted against cleared interchange by day, reason and the attributes that set the rate."""
-    return variances(_reconciled(Inputs(spark, data_dir)))
+    return _grouped(Inputs(spark, data_dir))
 
 
 def interchange_reconciliation_month_to_date(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Report posted against cleared interchange for the postings of the as-of date's month."""
-    return variances(_reconciled(Inputs(spark, data_dir), period=month_of(as_of)))
+    return _grouped(Inputs(spark, data_dir), month_of(as_of))
 
 
 def interchange_reconciliation_last_90_days(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Report posted against cleared interchange for the postings of the last 90 days."""
-    return variances(_reconciled(Inputs(spark, data_dir), period=since_days_ago(as_of, 90)))
+    return _grouped(Inputs(spark, data_dir), since_days_ago(as_of, 90))
+
+
+def interchange_reconciliation_by_scheme_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the grouped reconciliation down by the scheme's own codes, by reason and with the newest day first.
+
+    A variance that gathers under one product or service code shows which rate the two sides disagree on.
+    """
+    inputs = Inputs(spark, data_dir)
+    records = counted_records(derive(clearing_records(inputs, FULL_LAYOUT), **SCHEME_CODES), *SCHEME_CODES)
+    keys = (*GROUP_KEYS, *SCHEME_CODES)
+    order = [F.desc(key) if key == "posted_on" else F.asc_nulls_last(key) for key in keys]
+    return variances(_reconciled(records, inputs), keys).orderBy(order)
 
 
 def unmatched_clearing_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tillbook.functions.payments import (
     RETAILER,
     SALE_AUTHORISATION,
 )
+from tillbook.functions.text import cut
 from tillbook.operators.columns import derive, project, summarise
 from tillbook.operators.joins import attach
 from tillbook.sources.inputs import Inputs
@@ -24,6 +25,8 @@ CARD_PRESENCE = f"""CASE
     ELSE 'CP'
 END"""
 
+ACQUIRER_BIN = cut("arn", 2, 7)
+
 IS_RETAIL_TERMINAL = f"(terminal_status = {LIVE_TERMINAL} AND merchant_type = {RETAILER})"
 
 POSTING = ("postingtime", "transactionid", "transactiontype", "transactionstatus")
@@ -48,7 +51,7 @@ def with_payment_details(
     postings: DataFrame, authorisations: DataFrame, merchants: DataFrame, currency_codes: DataFrame
 ) -> DataFrame:
     """Add each posting's card product and funding source, its acquiring company and its cashback."""
-    rows = attach(postings, project(authorisations, "principalid", "productid", "afs"), "principalid")
+    rows = attach(postings, project(authorisations, "principalid", "productid", "productsubtype", "afs"), "principalid")
     rows = attach(rows, project(merchants, "legal_entity", businessid="merchant_id"), "businessid")
     return attach(rows, cashbacks(authorisations, currency_codes).drop("principalid").distinct(), "transactionid")
 

@@ -1,23 +1,6 @@
--- The three sources of the revenue report, each with the part of the profit chain that it can have.
--- uses: financial_records_by_month, manual_adjustments_pivot, non_sale_scheme_fees
+-- The lines behind the revenue report, each with its profit chain.
+-- uses: revenue_breakdown
 SELECT
-    'FINANCIAL_REPORT_RECORD' AS source, period_start, bid, '' AS comment, transaction_count, turnover,
-    acq_total_revenue - auto_early_settlement AS acq_revenue, acq_total_revenue AS total_revenue,
-    interchange_fee, scheme_fee,
-    total_revenue - interchange_fee - scheme_fee AS net_revenue,
-    net_revenue AS gross_profit,
-    net_revenue AS adjusted_gross_profit
-FROM financial_records_by_month
-UNION ALL
-SELECT
-    'MANUAL_ADJUSTMENT', period_start, bid, comment, 0, 0, 0,
-    gateway_revenue + pci_revenue + account_updater_revenue + fx_revenue + manual_early_settlement_revenue
-        + remittance_revenue + manual_adjustment_revenue + three_ds_revenue AS total,
-    interchange_adjustment, scheme_fee_adjustment,
-    total - interchange_adjustment - scheme_fee_adjustment - manual_adjustment_cost - fx_cost - three_ds_cost AS net,
-    net - partner_commission - third_party_gateway_cost - remittance_cost AS gross,
-    gross - value_allocated_scheme_fee - value_allocated_interchange
-FROM manual_adjustments_pivot
-UNION ALL
-SELECT 'NON_SALES_SCHEME_FEE', period_start, bid, comment, 0, 0, 0, 0, 0, coalesce(scheme_fee, 0) AS fee, -fee, -fee, -fee
-FROM (SELECT DISTINCT period_start, bid, comment, scheme_fee FROM non_sale_scheme_fees)
+    source, period_start, bid, comment, transaction_count, turnover, acq_revenue, total_revenue, interchange_fee,
+    scheme_fee, net_revenue, gross_profit, adjusted_gross_profit
+FROM revenue_breakdown

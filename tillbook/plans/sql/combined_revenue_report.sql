@@ -1,32 +1,9 @@
 -- Revenue and profit per month, business and account managers.
--- uses: combined_revenue_details, revenue_account_managers, financial_report_records
-WITH first_months AS (
-    SELECT businessid, date_trunc('month', min(transactiondate)) AS first_month
-    FROM financial_report_records
-    WHERE turnover > 0
-    GROUP BY businessid
-),
-lines AS (SELECT *, list_position([999991, 999992, 999993, 999994, 999995], bid) AS bucket FROM combined_revenue_details)
-SELECT
-    d.period_start,
-    if(bucket IS NULL, d.bid::VARCHAR, 'ADJ') AS business_id,
-    if(
-        bucket IS NULL, coalesce(merchant_name, ''),
-        [comment, 'ATM', 'Issuing', 'ACQ Business Account', 'Gateway Fees - Acceptance COS'][bucket]
-    ) AS business_name,
-    if(bucket IS NULL, coalesce(channel, ''), ['', 'ATM', 'Other', 'Other', 'Other'][bucket]) AS channel,
-    coalesce(partner_name, '') AS partner_name, coalesce(legal_entity, '') AS legal_entity, mcc,
-    firsttransactiondate AS first_transaction_date,
-    if(firsttransactiondate IS NULL, 'Unknown', if(year(firsttransactiondate) < 2024, 'Existing', 'New'))
-        AS existing_or_new,
-    if(d.period_start = first_month, 'Yes', 'No') AS is_first_trading_month,
-    comment, merchant_account_manager, partner_account_manager,
-    sum(transaction_count)::BIGINT AS transaction_count, sum(turnover) AS turnover, sum(acq_revenue) AS acq_revenue,
-    sum(total_revenue) AS total_revenue, sum(interchange_fee) AS interchange_fee, sum(scheme_fee) AS scheme_fee,
-    sum(net_revenue) AS net_revenue, sum(gross_profit) AS gross_profit,
-    sum(adjusted_gross_profit) AS adjusted_gross_profit
-FROM lines d
-JOIN revenue_account_managers a ON a.period_start IS NOT DISTINCT FROM d.period_start AND a.bid IS NOT DISTINCT FROM d.bid
-LEFT JOIN merchants ON merchant_id = d.bid
-LEFT JOIN first_months ON businessid = d.bid
-GROUP BY ALL
+-- uses: revenue_statement
+SELECT * EXCLUDE (
+    auto_early_settlement, gateway_revenue, pci_revenue, account_updater_revenue, fx_revenue,
+    manual_early_settlement_revenue, remittance_revenue, manual_adjustment_revenue, three_ds_revenue,
+    manual_adjustment_cost, fx_cost, three_ds_cost, partner_commission, third_party_gateway_cost, remittance_cost,
+    value_allocated_scheme_fee, value_allocated_interchange, sales_commission
+)
+FROM revenue_statement

@@ -8,6 +8,7 @@ WITH staged AS (
         r.transaction_time AS representment_time, c2.transaction_time AS second_chargeback_time,
         v.transaction_time AS reversal_time, a.cust_email,
         s.description AS sale_note, c.description AS chargeback_note, r.description AS answer,
+        c2.description AS second_chargeback_note, v.description AS reversal_note,
         second_chargeback_time::DATE - representment_time::DATE AS second_days,
         CASE WHEN second_chargeback_id IS NOT NULL THEN coalesce(reversal_time::DATE - second_chargeback_time::DATE, 0) END
             AS reversal_days,

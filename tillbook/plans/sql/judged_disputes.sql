@@ -10,6 +10,8 @@ WITH staged AS (
         v.transaction_time AS reversal_time, c[3] AS reason, a.cust_email, a.dispute_reason, a.dispute_condition,
         reason ILIKE '%fraud%' AS is_fraud,
         r.description AS response_note, p.description AS pre_arbitration_note, v.description AS reversal_note,
+        s.description AS sale_note, d.description AS dispute_note,
+        b.transaction_time AS arbitration_time, b.description AS arbitration_note,
         (DATE '2024-05-20' - dispute_time::DATE)::INTEGER AS dispute_age,
         (DATE '2024-05-20' - response_time::DATE)::INTEGER AS response_age,
         DATE '2024-05-20' - pre_arbitration_time::DATE AS pre_arbitration_age,

@@ -8,7 +8,6 @@ from tillbook.functions.literals import classify, literal, one_of, translate
 from tillbook.functions.money import converted
 from tillbook.functions.payments import COUNTER_CLASS, PAYMENT_FACILITATOR, SALES, is_settled
 from tillbook.functions.periods import Period
-from tillbook.functions.text import cut
 from tillbook.operators.columns import derive, literal_rows, project, summarise
 from tillbook.operators.rates import with_rate
 from tillbook.plans import scheme_returns as returns
@@ -108,7 +107,7 @@ def return_lines(payments: DataFrame, classes: DataFrame, countries: DataFrame,
     classified = derive(
         with_rate(rows, rates, "transactioncurrency", "EUR", "postingtime", exact_case=True),
         amount_eur=converted("transactionamount", "rate"),
-        acquirer_bin=cut("arn", 2, 7),
+        acquirer_bin=returns.ACQUIRER_BIN,
         cp_cnp=returns.CARD_PRESENCE,
         jurisdiction=f"""CASE
             WHEN merchantcountry = cardissuecountry OR {shared_zone} = 'DOMESTIC' THEN 'Domestic'

@@ -42,7 +42,7 @@ LAYOUT = {
     "trace_id": (527, 541, "code"),
 }
 
-# The rest of the record, which no report reads. Each is kept as printed, without its padding.
+# The rest of the record, which the clearing table leaves out. Each is kept as printed, without its padding.
 OTHER_FIELDS = {
     "message_type": (13, 16),
     "reconciliation_amount": (54, 65),
@@ -100,6 +100,7 @@ OTHER_FIELDS = {
     "conversion_rate": (665, 670),
     "conversion_indicator": (671, 671),
 }
+FULL_LAYOUT = LAYOUT | {name: (first, last, "padded") for name, (first, last) in OTHER_FIELDS.items()}
 
 # Values of fee_code.
 SALE_FEE = 19
@@ -158,10 +159,10 @@ def decode_lines(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
         END""",
     )
     return project(
-        judged,
+        derive(judged, **{name: f"IF(fault IS NULL, {name}, NULL)" for name in ("cells", *times)}),
         "path",
         line_no="IF(well_named, line_no, 0)",
-        **{name: f"IF(fault IS NULL, {name if name in times else value}, NULL)" for name, value in values.items()},
+        **{name: name if name in times else value for name, value in values.items()},
         fault="fault",
         line_length="IF(fault != 'name', length(record), NULL)",
     )
@@ -186,5 +187,4 @@ def clearing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clearing_record_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the clearing records with every one of their fields, for looking into a single payment."""
-    others = {name: (first, last, "padded") for name, (first, last) in OTHER_FIELDS.items()}
-    return clearing_records(Inputs(spark, data_dir), LAYOUT | others)
+    return clearing_records(Inputs(spark, data_dir), FULL_LAYOUT)

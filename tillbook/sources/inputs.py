@@ -10,6 +10,9 @@ from tillbook.storage.files import Location
 
 BROADCAST_LIMIT_BYTES = 4 * 2**20
 
+# A stream works off a backlog in batches of this size, so that a stop never costs more than one.
+MAX_BATCH_BYTES = 256 * 2**30
+
 
 class Inputs:
     """A folder with one Parquet file or folder, ``<name>.parquet``, per input table."""
@@ -22,11 +25,11 @@ class Inputs:
         """An input table, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet((self.folder / f"{name}.parquet").path)
 
-    def stream(self, name: str, **options: str) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """An input table as a stream of the files that are added to it."""
         # As a glob, the path may name a single file as well as a folder.
         path = (self.folder / f"{{{name}.parquet}}").path
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+        return self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
 
     def deliveries(self, *feeds: str) -> DataFrame:
         """The landed files of some feeds, repeated deliveries included."""

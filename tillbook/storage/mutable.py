@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tillbook.functions.literals import one_of
-from tillbook.operators.columns import stack
+from tillbook.operators.columns import project, stack, summarise
 from tillbook.storage.files import WorkFolder, work_folder
 from tillbook.storage.scratch import write_parquet
 from tillbook.storage.warehouse import Warehouse
@@ -60,17 +60,18 @@ class MutableTable:
     def read(self) -> DataFrame:
         return self._warehouse.read(self._name, self._schema)
 
-    def replace(self, rows: DataFrame, where: str | None = None, **notes) -> None:
+    def replace(self, rows: DataFrame, where: str | None = None, **notes) -> DataFrame:
         """Make ``rows`` the content of the partitions that ``where`` selects, or of the whole table.
 
         The rows may be computed from the table itself. The notes are stored with the change.
+        Returns the whole table as read back.
         """
         rows = in_whole_files(rows)
         change = {"schema": rows.schema.jsonValue(), "notes": notes}
         if not self.exists:
             write_parquet(rows, self._folder, *_partition_columns(rows))
             self._journal.record(**change)
-            return
+            return self.read()
         aside = WorkFolder(self._warehouse.root, self._name)
         try:
             emptied = self._partitions_left_empty(write_parquet(rows, aside), where)
@@ -80,6 +81,7 @@ class MutableTable:
         self._journal.record(**change, swap={"rows": aside.path, "whole": where is None, "emptied": emptied})
         self._finish_swap()
         aside.discard()
+        return self.read()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], partitions: Sequence | None = None) -> None:
         """Put ``rows`` in place of all stored rows with the same keys, which must not be null.
@@ -100,8 +102,9 @@ class MutableTable:
     def _partitions_left_empty(self, rows: DataFrame, where: str | None) -> list[str]:
         if where is None:
             return []
-        stored = self.read().where(where).select(PARTITION).distinct()
-        return [str(row[0]) for row in stored.subtract(rows.select(PARTITION).distinct()).collect()]
+        old, new = project(self.read().where(where), PARTITION, is_new="false"), project(rows, PARTITION, is_new="true")
+        emptied = summarise(stack([old, new]), [PARTITION], is_refilled="bool_or(is_new)").where("NOT is_refilled")
+        return [str(row[PARTITION]) for row in emptied.collect()]
 
     def _finish_swap(self) -> None:
         swap = self._journal.entry["swap"]

@@ -24,14 +24,11 @@ _PROGRESS = {
 }
 
 
-def track_cases(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
-    """Remember the batch's sales and case events, and work out anew every case that one of them belongs to.
-
-    Every sale is remembered, because its chargeback may come months later, or may have come first.
-    """
+def case_events(ledger: DataFrame) -> DataFrame:
+    """The sales and the stages of chargebacks, each under the id of its sale."""
     is_sale = f"event_type_id = {SALE_EVENT}"
-    events = project(
-        batch.where(one_of("event_type_id", (SALE_EVENT, *CHARGEBACK_STAGES.values()))),
+    return project(
+        ledger.where(one_of("event_type_id", (SALE_EVENT, *CHARGEBACK_STAGES.values()))),
         "transaction_id",
         "event_type_id",
         "transaction_time",
@@ -40,8 +37,15 @@ def track_cases(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
         sale_minor_units="amount_minor_units",
         kind=f"IF({is_sale}, 'sale', 'stage')",
     ).where("sale_id IS NOT NULL")
-    arrived = warehouse.put(SEEN_EVENTS, events, "kind", batch=number)
-    seen = warehouse.read(SEEN_EVENTS, events.schema).drop("batch")
+
+
+def track_cases(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
+    """Remember a batch of ``case_events``, and work out anew every case that one of them belongs to.
+
+    Every sale is remembered, because its chargeback may come months later, or may have come first.
+    """
+    arrived = warehouse.put(SEEN_EVENTS, batch, "kind", batch=number)
+    seen = warehouse.read(SEEN_EVENTS, batch.schema).drop("batch")
     stages = with_keys_of(seen.where("kind = 'stage'"), arrived, "sale_id").distinct()
     with work_folder(warehouse.root, CASES) as work:
         opened = write_parquet(summarise(stages, ["sale_id"], **_PROGRESS).where("opened_at IS NOT NULL"), work)
@@ -62,5 +66,5 @@ def stream_chargeback_cases(
 ) -> DataFrame:
     """Follow the ledger, and return each charged-back sale with its latest case event."""
     warehouse = Warehouse(spark, warehouse_dir)
-    consume(Inputs(spark, data_dir).stream("ledger_events"), warehouse, CASES, track_cases, every)
+    consume(case_events(Inputs(spark, data_dir).stream("ledger_events")), warehouse, CASES, track_cases, every)
     return MutableTable(warehouse, CASES).read().drop(PARTITION)

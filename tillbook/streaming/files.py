@@ -49,7 +49,8 @@ def stream_clearing_files(
 ) -> DataFrame:
     """Load clearing files as they land, and return the totals per settlement day, currency and fee code."""
     warehouse = Warehouse(spark, warehouse_dir)
-    consume(Inputs(spark, data_dir).stream("landed_files"), warehouse, DAILY_TOTALS, add_clearing_files, every)
+    landing = CLEARING_LOAD.offered(Inputs(spark, data_dir).stream("landed_files"))
+    consume(landing, warehouse, DAILY_TOTALS, add_clearing_files, every)
     return warehouse.read(DAILY_TOTALS)
 
 
@@ -58,7 +59,8 @@ def stream_mail_messages(
 ) -> DataFrame:
     """Store scheme mail as it lands, and return the message table."""
     warehouse = Warehouse(spark, warehouse_dir)
-    consume(Inputs(spark, data_dir).stream("landed_files"), warehouse, MESSAGES, loading_with(MAIL_LOAD), every)
+    landing = MAIL_LOAD.offered(Inputs(spark, data_dir).stream("landed_files"))
+    consume(landing, warehouse, MESSAGES, loading_with(MAIL_LOAD), every)
     return MAIL_LOAD.loaded(warehouse, MESSAGES).drop("load_run")
 
 

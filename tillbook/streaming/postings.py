@@ -32,16 +32,10 @@ def _daily_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def add_turnover(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
-    """Add the batch's sales that no earlier batch has counted to the totals of their own days.
-
-    Copies of a posting have the same time, so only the months in the batch are searched for them.
-    """
-    totals = MutableTable(warehouse, TURNOVER)
-    if totals.notes.get("batch", -1) >= number:
-        return
-    sales = project(
-        batch.where(IS_TURNOVER),
+def settled_sales(postings: DataFrame) -> DataFrame:
+    """What each posting that counts as turnover adds to its day's totals."""
+    return project(
+        postings.where(IS_TURNOVER),
         "datalakeid",
         "businessid",
         posting_date=day_of("postingtime"),
@@ -49,7 +43,18 @@ def add_turnover(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
         turnover=or_zero("transactionamountgbp"),
         revenue=or_zero("totalrevenuegbp"),
         **{PARTITION: month_start("postingtime")},
-    ).distinct()
+    )
+
+
+def add_turnover(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
+    """Add the ``settled_sales`` that no earlier batch has counted to the totals of their own days.
+
+    Copies of a posting have the same time, so only the months in the batch are searched for them.
+    """
+    totals = MutableTable(warehouse, TURNOVER)
+    if totals.notes.get("batch", -1) >= number:
+        return
+    sales = batch.distinct()
 
     def remember(rows: DataFrame) -> DataFrame:
         return warehouse.put(COUNTED_SALES, in_whole_files(rows), PARTITION, batch=number)
@@ -67,14 +72,18 @@ def add_turnover(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
             totals.replace(_daily_totals(stack([totals.read().where(touched), fresh])), touched, batch=number)
 
 
+def transaction_states(postings: DataFrame) -> DataFrame:
+    """The state in which each posting leaves its transaction."""
+    return project(postings.where("transactionid IS NOT NULL"), *_STATE, **{PARTITION: month_start("postingtime")})
+
+
 def merge_latest(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
-    """Upsert each transaction in the batch, unless the stored posting is the newer one.
+    """Upsert a batch of ``transaction_states``, except where the stored posting is the newer one.
 
     The table is partitioned by posting month, so a batch rewrites recent months only.
     """
     table = MutableTable(warehouse, LATEST)
-    states = project(batch.where("transactionid IS NOT NULL"), *_STATE)
-    arrived = derive(latest_per_key(states, ["transactionid"], NEWEST_POSTING), **{PARTITION: month_start("postingtime")})
+    arrived = latest_per_key(batch, ["transactionid"], NEWEST_POSTING)
     if not table.exists:
         table.replace(arrived)
         return
@@ -89,7 +98,7 @@ def stream_daily_turnover(
 ) -> DataFrame:
     """Follow the postings, and return each business's settled sales, turnover and revenue per day."""
     warehouse = Warehouse(spark, warehouse_dir)
-    consume(Inputs(spark, data_dir).stream("postings"), warehouse, TURNOVER, add_turnover, every)
+    consume(settled_sales(Inputs(spark, data_dir).stream("postings")), warehouse, TURNOVER, add_turnover, every)
     return MutableTable(warehouse, TURNOVER).read().drop(PARTITION)
 
 
@@ -98,5 +107,5 @@ def stream_latest_postings(
 ) -> DataFrame:
     """Follow the postings, and return the latest one of each transaction."""
     warehouse = Warehouse(spark, warehouse_dir)
-    consume(Inputs(spark, data_dir).stream("postings"), warehouse, LATEST, merge_latest, every)
+    consume(transaction_states(Inputs(spark, data_dir).stream("postings")), warehouse, LATEST, merge_latest, every)
     return MutableTable(warehouse, LATEST).read().drop(PARTITION)

@@ -16,7 +16,8 @@ MAX_ID_PARTITIONS = 1024
 def consume(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, every: str | None = None) -> None:
     """Handle all that has arrived since the last call and return; or, given an interval, keep running.
 
-    The checkpoint lies in the warehouse, so it stays with the tables that it describes.
+    The checkpoint lies in the warehouse, so it stays with the tables that it describes. Select and
+    filter on the stream, not in the handler: what a handler does to a batch never reaches the scan.
     """
     writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, number, warehouse))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
