@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import bag, leftovers, stated, stopped_at
+from tests.support import assert_as_stated, bag, leftovers, stated, stopped_at
 from tillbook import cli
 from tillbook.catalog import JOBS
 from tillbook.operators.columns import literal_rows
@@ -68,6 +68,14 @@ def test_a_stopped_refresh_goes_on_where_it_was(spark, data, warehouse):
     assert leftovers(warehouse.root.path) == []
 
 
+def test_a_lasting_warehouse_decodes_each_clearing_file_on_one_night_only(spark, data, warehouse):
+    output = "interchange_reconciliation_grouped"
+    for _ in range(2):
+        refresh.refresh_reporting_tables(spark, data, outputs=[output], warehouse_dir=warehouse.root.path)
+    assert set(bag(warehouse.read("clearing_records"), "load_run")) == {(1,)}
+    assert_as_stated(warehouse.read(output), output, data)
+
+
 def test_the_refresh_refuses_an_unknown_output(spark, data):
     with pytest.raises(ValueError, match="unknown outputs: profit"):
         refresh.refresh_reporting_tables(spark, data, outputs=["profit"])

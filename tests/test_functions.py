@@ -87,3 +87,4 @@ def test_periods_cross_the_turn_of_the_year():
     assert periods.previous_quarter(date(2024, 4, 1)) == Period(date(2024, 1, 1), date(2024, 3, 31))
     assert periods.previous_month(date(2024, 1, 1)) == Period(date(2023, 12, 1), date(2023, 12, 31))
     assert periods.days_before(date(2024, 1, 2), 2).days() == [date(2023, 12, 31), date(2024, 1, 1)]
+    assert periods.previous_year(date(2024, 1, 1)) == Period(date(2023, 1, 1), date(2023, 12, 31))

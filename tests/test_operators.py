@@ -10,7 +10,7 @@ from tillbook.operators.compare import differing_rows
 from tillbook.operators.joins import counted, repeated
 from tillbook.operators.latest import latest_batch, latest_per_key
 from tillbook.operators.roots import find_roots
-from tillbook.operators.spans import overlaps, spans_from_days, timeline, with_spans_on
+from tillbook.operators.spans import overlaps, spans_from_days, stretches, timeline, with_spans_on
 
 SPANS = "k int, holder string, valid_from date, valid_to date"
 
@@ -69,6 +69,20 @@ def test_overlaps_ignore_spans_that_only_touch(spark):
     assert bag(overlaps(literal_rows(spark, spans, SPANS), ["k"])) == {(1, day(7), day(8), 2): 1}
 
 
+def test_stretches_agree_with_counting_the_spans_on_each_day(spark):
+    chance = random.Random(9)
+    ends = [None, *map(day, range(1, 25))]
+    spans = [(chance.randrange(6), None, day(chance.randrange(2, 25)), chance.choice(ends)) for _ in range(40)] * 2
+    days = [(key, day(n)) for key in range(6) for n in range(1, 28)]
+
+    def in_force(key, on):
+        return sum(k == key and first <= on <= (last or on) for k, _, first, last in spans) or None
+
+    recut = stretches(literal_rows(spark, spans, SPANS), ["k"])
+    found = with_spans_on(literal_rows(spark, days, "k int, d date"), recut, "k", "d")
+    assert bag(found) == Counter((key, on, in_force(key, on)) for key, on in days)
+
+
 def test_roots_agree_with_walking_the_links(spark):
     chance = random.Random(5)
     parents = {n: n - 1 for n in range(70)}

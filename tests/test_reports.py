@@ -43,6 +43,29 @@ def test_the_profit_chain_of_one_business(spark, tmp_path):
     ]
 
 
+def test_a_month_whose_sales_cancel_out_has_traded_only_if_one_of_its_mart_rows_has(spark, tmp_path):
+    def sales(business, other_store):
+        march = [posting(1, "2024-03-01", 5, mid=1), posting(2, "2024-03-01", -5, mid=other_store)]
+        rows = [*march, posting(3, "2024-04-01", 1)]
+        return [row | {"businessid": business, "datalakeid": 10 * business + row["datalakeid"]} for row in rows]
+
+    data = input_folder(tmp_path, postings=sales(1, other_store=1) + sales(2, other_store=2))
+    first_months = revenue.combined_revenue_report(spark, data).where("is_first_trading_month = 'Yes'")
+    assert sorted(bag(first_months, "business_id", "period_start")) == [("1", date(2024, 4, 1)), ("2", date(2024, 3, 1))]
+
+
+def test_piles_of_overlapping_spans_are_counted_without_their_pairs(spark, tmp_path):
+    copies = 3000
+    spans = [
+        {"bid": 1, "kind": kind, "holder": "Ann", "startdate": date(2024, 1, 1) - timedelta(n)}
+        for kind in ("manager", "secondary", "legal_entity")
+        for n in range(copies)
+    ]
+    data = input_folder(tmp_path, postings=[posting(1, "2024-03-10", 1)], business_history=spans)
+    assert finance.financial_report_records(spark, data).first().turnover == copies**2
+    assert revenue.combined_revenue_report(spark, data).first().turnover == copies**4
+
+
 def test_each_reason_of_the_reconciliation(spark, tmp_path):
     def arn(number):
         return f"{number:023d}"

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,7 +13,7 @@ from tillbook.operators.columns import literal_rows
 from tillbook.storage.csv_files import through_csv
 from tillbook.storage.files import Journal, work_folder
 from tillbook.storage.mutable import MutableTable
-from tillbook.storage.scratch import CHECKPOINT_SETTING, materialise, scratch_folder
+from tillbook.storage.scratch import CHECKPOINT_SETTING, materialise, scratch_folder, tidy_scratch
 
 
 def keyed(spark, *rows):
@@ -36,6 +37,16 @@ def test_scratch_rows_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in materialise(spark.range(3)).inputFiles())
 
 
+def test_tidying_removes_only_the_copies_made_in_its_block(spark):
+    earlier = materialise(spark.range(3))
+    with tidy_scratch():
+        files = [Path(urlparse(file).path) for file in materialise(spark.range(3)).inputFiles()]
+        assert files
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -6,7 +6,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from tests.support import add_rows, bag, input_folder, leftovers, stopped_at
-from tillbook.loading import counts, daily
+from tillbook.loading import bulk, counts, daily
 from tillbook.loading.bulk import export_slices
 from tillbook.loading.strategies import ByDate, ById, ByTimestamp, Extent, Full
 from tillbook.loading.tables import load_table
@@ -140,3 +140,21 @@ def test_a_database_table_is_split_between_its_lowest_and_highest_id():
     read_database_table(session, "jdbc:example", "captures", split_by="id", connections=4, user="loader")
     wanted = {"dbtable": "captures", "partitionColumn": "id", "lowerBound": "7", "upperBound": "90", "numPartitions": "4"}
     assert session.read.load.call_args.kwargs.items() >= (wanted | {"user": "loader"}).items()
+
+
+def test_a_database_source_is_split_by_each_tables_own_column():
+    session = MagicMock()
+    session.read.load.return_value.first.return_value = (7, 90)
+    read = daily.source_reader(session, "jdbc:example")
+    for table, column in (("captures", "transactioncaptureid"), ("merchants", None)):
+        read(table)
+        options = session.read.load.call_args.kwargs
+        assert (options["dbtable"], options.get("partitionColumn")) == (table, column)
+
+
+def test_neighbouring_slices_share_a_folder_once_there_are_too_many(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(bulk, "MAX_FOLDERS", 3)
+    folder = warehouse.folder("out")
+    exported = export_slices(spark.range(70), folder, id_column="id", ids_per_slice=10)
+    assert sorted(bag(exported)) == [(n, n // 10) for n in range(70)]
+    assert len(list(Path(folder.path).glob("from_slice=*"))) == 3

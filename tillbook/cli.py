@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tillbook.catalog import JOBS, Job
 from tillbook.session import build_session
+from tillbook.storage.scratch import tidy_scratch
 
 _OPTION_TYPES = {
     str: {},
@@ -51,8 +52,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the job that the arguments name, and save or show its result."""
     options = vars(build_parser(datetime.now()).parse_args(arguments))
     job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
-    result = job(spark or build_session(), **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=False)
+    with tidy_scratch():
+        result = job(spark or build_session(), **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=False)

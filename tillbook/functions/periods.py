@@ -42,6 +42,11 @@ def previous_quarter(as_of: date) -> Period:
     return Period(date(last.year, last.month - 2, 1), last)
 
 
+def previous_year(as_of: date) -> Period:
+    """The last calendar year that ended before the as-of date."""
+    return Period(date(as_of.year - 1, 1, 1), date(as_of.year - 1, 12, 31))
+
+
 def year_to_date(as_of: date) -> Period:
     """Everything since the first of January."""
     return Period(date(as_of.year, 1, 1))
@@ -67,6 +72,11 @@ def month_start(time: str) -> str:
     return f"trunc({day_of(time)}, 'month')"
 
 
+def hour_number(time: str) -> str:
+    """The clock hours from the start of 1970 to a time's own hour."""
+    return f"(unix_date({day_of(time)}) * 24L + hour({time}))"
+
+
 def days_between(earlier: str, later: str) -> str:
     """Calendar days between two dates or times: from 23:00 to 01:00 the next morning is one day."""
     return f"datediff({day_of(later)}, {day_of(earlier)})"

@@ -5,7 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.literals import literal, quoted
-from tillbook.functions.periods import day_of
+from tillbook.functions.periods import hour_number
 from tillbook.operators.columns import derive, summarise
 from tillbook.sources.database import normalise
 from tillbook.sources.inputs import Inputs
@@ -22,10 +22,6 @@ ROWS_PER_FOLDER = 10_000
 MAX_FOLDERS = 50_000
 
 
-def _hour_number(time: str) -> str:
-    return f"(unix_date({day_of(time)}) * 24L + hour({time}))"
-
-
 def export_slices(
     source: DataFrame,
     folder: Location,
@@ -42,7 +38,7 @@ def export_slices(
     if (id_column is None) == (time_column is None):
         raise ValueError("name exactly one of id_column and time_column")
     rows = normalise(source)
-    position, width = (quoted(id_column), ids_per_slice) if id_column else (_hour_number(quoted(time_column)), 1)
+    position, width = (quoted(id_column), ids_per_slice) if id_column else (hour_number(quoted(time_column)), 1)
     count, lowest, highest = rows.selectExpr("count(*)", f"min({position})", f"max({position})").first()
     slices = 1 if lowest is None else (highest - lowest) // width + 1
     per_folder = ceil(slices * ROWS_PER_FOLDER / max(count, 1)) if time_column else 1

@@ -11,6 +11,7 @@ from tillbook.loading.strategies import ByDate, ById, ByTimestamp, Full, Strateg
 from tillbook.loading.tables import LoadResult, load_table
 from tillbook.operators.columns import literal_rows
 from tillbook.session import run_together
+from tillbook.sources.database import read_database_table
 from tillbook.sources.inputs import Inputs
 from tillbook.storage.warehouse import Warehouse
 
@@ -22,7 +23,7 @@ SOURCE_TABLES: dict[str, Strategy] = {
     "stores": Full(),
 }
 
-# Gives a source table by name, for example ``Inputs.table`` or a call of ``read_database_table``.
+# Gives a source table by name.
 SourceReader = Callable[[str], DataFrame]
 
 _RESULT_SCHEMA = """
@@ -36,6 +37,18 @@ def _strategy_of(table: str) -> Strategy:
     return SOURCE_TABLES[table]
 
 
+def source_reader(spark: SparkSession, source: str) -> SourceReader:
+    """Read source tables from a folder of Parquet tables, or from the database if ``source`` is a JDBC URL."""
+    if not source.startswith("jdbc:"):
+        return Inputs(spark, source).table
+
+    def read(table: str) -> DataFrame:
+        strategy = _strategy_of(table)
+        return read_database_table(spark, source, table, None if isinstance(strategy, Full) else strategy.column)
+
+    return read
+
+
 def load_tables(
     read: SourceReader,
     warehouse: Warehouse,
@@ -75,9 +88,12 @@ def sync_warehouse(
     rebuild: bool = False,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Load all source tables, or just one, and report for each what was moved and what is still missing."""
+    """Load all source tables, or just one, and report for each what was moved and what is still missing.
+
+    In place of a folder, ``data_dir`` may be the JDBC URL of the source database.
+    """
     tables = SOURCE_TABLES if table is None else {table: _strategy_of(table)}
-    read, warehouse = Inputs(spark, data_dir).table, Warehouse(spark, warehouse_dir)
+    read, warehouse = source_reader(spark, data_dir), Warehouse(spark, warehouse_dir)
     moved = load_tables(read, warehouse, tables, rebuild=rebuild)
     recount_tables(read, warehouse, counts.read_count_log(warehouse), as_of, tables)
     return moved.join(counts.completeness(warehouse).select("table_name", "variance", "recent_variance"), "table_name")
@@ -90,6 +106,6 @@ def backfill_table(
     strategy = _strategy_of(table)
     if isinstance(strategy, Full):
         raise ValueError(f"{table} is loaded whole and has no ranges")
-    source, warehouse = Inputs(spark, data_dir).table(table), Warehouse(spark, warehouse_dir)
+    source, warehouse = source_reader(spark, data_dir)(table), Warehouse(spark, warehouse_dir)
     result = load_table(source, warehouse, table, strategy, first=strategy.parse(first), last=strategy.parse(last))
     return literal_rows(spark, [result], _RESULT_SCHEMA)

@@ -122,7 +122,10 @@ def sales_of_refunds(postings: DataFrame) -> DataFrame:
 
 
 def counted_records(records: DataFrame, *details: str) -> DataFrame:
-    """The fields of the clearing records that are reconciled, and any further ``details``, with their ``copies``."""
+    """The fields of the clearing records that are reconciled, and any further ``details``, with their ``copies``.
+
+    Records that keep their place in their file cannot repeat, so they are spared the counting.
+    """
     fields = project(records, "arn", "fee_code", *RECORD_AMOUNTS, *RECORD_TERMS, *details)
     return derive(fields, copies="1L") if set(RECORD_PLACE) <= set(details) else counted(fields, "copies")
 
@@ -266,8 +269,13 @@ def _reconciled(records: DataFrame, inputs: Inputs, period: Period | None = None
     return reconcile(postings, records, refunds, captures, authorisations, inputs.lookup("currency_codes"), period)
 
 
+def variances_of(records: DataFrame, inputs: Inputs, period: Period | None = None) -> DataFrame:
+    """The grouped reconciliation of the given clearing records, with everything else taken from the input folder."""
+    return variances(_reconciled(counted_records(records), inputs, period))
+
+
 def _grouped(inputs: Inputs, period: Period | None = None) -> DataFrame:
-    return variances(_reconciled(counted_records(clearing_records(inputs)), inputs, period))
+    return variances_of(clearing_records(inputs), inputs, period)
 
 
 def transaction_criteria_and_charge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.defaults import AS_OF
+from tillbook.loading.clearing import load_clearing_files
 from tillbook.operators.columns import literal_rows
 from tillbook.plans import (
     cases,
@@ -20,6 +21,7 @@ from tillbook.plans import (
     visa_return,
 )
 from tillbook.session import run_together
+from tillbook.sources.clearing import clearing_records
 from tillbook.sources.inputs import Inputs
 from tillbook.storage.warehouse import Warehouse
 
@@ -39,12 +41,18 @@ OUTPUTS = tuple(name for chain in CHAINS for name in chain)
 
 def _builders(data_dir: str, warehouse: Warehouse, as_of: date) -> dict[str, Callable[[], DataFrame]]:
     source = (warehouse.spark, data_dir)
+    inputs = Inputs(*source)
+
+    def cleared() -> DataFrame:
+        """A warehouse that lasts keeps the decoded clearing records, so that each night decodes only new files."""
+        return clearing_records(inputs) if warehouse.is_scratch else load_clearing_files(*source, warehouse.root.path)
+
     return {
         "financial_report_records": lambda: finance.financial_report_records(*source),
         "combined_revenue_report": lambda: revenue.report_from_mart(
-            warehouse.read("financial_report_records"), Inputs(*source), as_of
+            warehouse.read("financial_report_records"), inputs, as_of
         ),
-        "interchange_reconciliation_grouped": lambda: reconciliation.interchange_reconciliation_grouped(*source),
+        "interchange_reconciliation_grouped": lambda: reconciliation.variances_of(cleared(), inputs),
         "mastercard_quarterly_summary": lambda: mastercard_return.mastercard_quarterly_summary(*source),
         "pricing_profitability": lambda: pricing.pricing_profitability(*source),
         "direct_daily_transactions": lambda: direct.direct_daily_transactions(*source),

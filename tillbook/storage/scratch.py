@@ -3,14 +3,17 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.storage.files import Location
+from tillbook.storage.files import Location, WorkFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_materialised: list[WorkFolder] = []
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -46,4 +49,20 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     That cuts the lineage in a way that survives lost executors, and gives the planner a true size.
     """
-    return write_parquet(rows, scratch_folder(rows.sparkSession, "rows"))
+    folder = WorkFolder(Location(rows.sparkSession, _shared_folder(rows.sparkSession)), "rows")
+    _materialised.append(folder)
+    return write_parquet(rows, folder / "rows")
+
+
+@contextmanager
+def tidy_scratch() -> Iterator[None]:
+    """Delete, when the block ends, the copies that this process has materialised during it.
+
+    Results that were built in the block must be written or shown in it.
+    """
+    earlier = len(_materialised)
+    try:
+        yield
+    finally:
+        while len(_materialised) > earlier:
+            _materialised.pop().discard()

@@ -16,6 +16,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = output_folder(spark, root, "warehouse")
+        self.is_scratch = not root
 
     def folder(self, table: str) -> Location:
         """Where a table lies. Its name must be a plain word, so that no write can leave the root."""
