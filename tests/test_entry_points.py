@@ -10,6 +10,7 @@ import pytest
 from tests.support import assert_as_stated, bag, leftovers, stated, stopped_at
 from tillbook import cli
 from tillbook.catalog import JOBS
+from tillbook.loading import bulk, daily, sheets
 from tillbook.operators.columns import literal_rows
 from tillbook.plans import exports, finance, refresh, revenue
 from tillbook.quality import audits, report
@@ -128,3 +129,31 @@ def test_the_command_line_takes_its_date_from_the_clock_and_explains_every_job()
     options = parser.parse_args(["refresh_reporting_tables", "tables", "--outputs", "a", "b"])
     assert (options.as_of, options.outputs) == (date(2030, 1, 2), ["a", "b"])
     assert all(name in parser.format_help() for name in JOBS)
+
+
+def test_the_command_line_fails_on_request_when_a_check_finds_something(spark, data):
+    check = ["check_postings_freshness", data, "--fail-if", "is_missing", "--as-of"]
+    cli.main([*check, "2024-01-08"], spark)
+    with pytest.raises(SystemExit, match="is_missing"):
+        cli.main([*check, "2030-01-01"], spark)
+
+
+def test_reports_can_read_the_warehouse_that_the_loads_fill(spark, sample_data, warehouse):
+    data, loaded = str(sample_data / "sf0.001"), warehouse.root.path
+    daily.sync_warehouse(spark, data, rebuild=True, warehouse_dir=loaded)
+    stored = sheets.load_manual_adjustments(spark, data, warehouse_dir=loaded)
+    both = Inputs(spark, f"{loaded},{data}")
+    assert all(loaded in file for file in both.table("postings").inputFiles())
+    assert bag(both.table("adjustments")) == bag(stored)
+    assert both.table("merchants").schema == Inputs(spark, data).table("merchants").schema
+    assert_as_stated(finance.financial_report_records(spark, both.data_dir), "financial_report_records", data)
+
+
+def test_any_table_can_be_exported_in_slices(spark, data, tmp_path):
+    slices = bulk.export_table(spark, data, "captures", id_column="transactioncaptureid", output_dir=str(tmp_path))
+    assert sum(row.row_count for row in slices.collect()) == Inputs(spark, data).table("captures").count()
+
+
+def test_the_mail_job_and_the_mail_stream_can_take_turns(spark, data, warehouse):
+    JOBS["load_mail_messages"](spark, data, warehouse.root.path)
+    assert_as_stated(JOBS["stream_mail_messages"](spark, data, warehouse.root.path), "stream_mail_messages", data)

@@ -1,5 +1,5 @@
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 
 import pandas as pd
 import pytest
@@ -25,6 +25,9 @@ def test_the_model_beats_the_amount_on_sales_it_has_not_seen(spark, sample_data,
     assert area_under_curve(sales.risk, sales.contested) > baseline + 0.05
     assert sales.risk.mean() == pytest.approx(sales.contested.mean(), rel=0.25)
 
+    rescored = risk.score_new_sales(spark, data, str(tmp_path / "dispute_risk_model"), date(2024, 1, 1)).toPandas()
+    assert dict(zip(scores.principalid, scores.risk)).items() <= dict(zip(rescored.principalid, rescored.risk)).items()
+
     stored = PipelineModel.load(str(tmp_path / "dispute_risk_model"))
     unknown = risk.sale_features(table(spark, "authorisations", [{"principalid": 1}]), table(spark, "merchants", []))
     assert 0 < risk.score(stored, unknown).first().risk < 1

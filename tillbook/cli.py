@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 from datetime import date, datetime, time
@@ -36,6 +37,7 @@ def _add_job(commands, name: str, job: Job, now: datetime) -> None:
             needed = {"required": True} if default is parameter.empty else {"default": default}
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **needed, **_OPTION_TYPES[kind])
     command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet to a new folder")
+    command.add_argument("--fail-if", metavar="CONDITION", help="exit with an error if a row meets this SQL condition")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if nothing is saved")
 
 
@@ -51,10 +53,16 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name, and save or show its result."""
     options = vars(build_parser(datetime.now()).parse_args(arguments))
-    job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+    job, save, show, fail_if = (options.pop(name) for name in ("job", "save", "show", "fail_if"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
+    spark = spark or build_session()
     with tidy_scratch():
-        result = job(spark or build_session(), **options)
+        result = JOBS[job](spark, **options)
         if save:
             result.write.parquet(save)
+            result = spark.read.parquet(save)
         else:
             result.show(show, truncate=False)
+        if fail_if and not result.where(fail_if).isEmpty():
+            raise SystemExit(f"{job}: there are rows where {fail_if}")

@@ -8,10 +8,11 @@ from tillbook.functions.literals import literal, quoted
 from tillbook.functions.periods import hour_number
 from tillbook.operators.columns import derive, summarise
 from tillbook.sources.database import normalise
-from tillbook.sources.inputs import Inputs
+from tillbook.sources.inputs import Inputs, read_source
 from tillbook.storage.csv_files import through_csv
 from tillbook.storage.files import Location
 from tillbook.storage.scratch import output_folder
+from tillbook.storage.warehouse import Warehouse
 
 IDS_PER_SLICE = 10_000
 
@@ -49,6 +50,24 @@ def export_slices(
     return through_csv(sliced.hint("rebalance", "from_slice"), folder, "from_slice").drop("from_slice")
 
 
+def export_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    id_column: str | None = None,
+    time_column: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Export any table in slices of an id column or of a time column, and return each slice's row count.
+
+    In place of a folder, ``data_dir`` may be the JDBC URL of the source database.
+    """
+    folder = Warehouse(spark, output_dir).folder(table)
+    source = read_source(spark, data_dir, table, id_column or time_column)
+    exported = export_slices(source, folder, id_column=id_column, time_column=time_column)
+    return summarise(exported, ["slice_no"], row_count="count(*)")
+
+
 def bulk_reload_by_id(
     spark: SparkSession, data_dir: str, ids_per_slice: int = IDS_PER_SLICE, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The daily copy of the source database."""
 
+import logging
 from collections.abc import Callable, Mapping
 from datetime import date
 
@@ -11,8 +12,7 @@ from tillbook.loading.strategies import ByDate, ById, ByTimestamp, Full, Strateg
 from tillbook.loading.tables import LoadResult, load_table
 from tillbook.operators.columns import literal_rows
 from tillbook.session import run_together
-from tillbook.sources.database import read_database_table
-from tillbook.sources.inputs import Inputs
+from tillbook.sources.inputs import read_source
 from tillbook.storage.warehouse import Warehouse
 
 SOURCE_TABLES: dict[str, Strategy] = {
@@ -30,6 +30,8 @@ _RESULT_SCHEMA = """
     table_name string, strategy string, rows_before bigint, rows_removed bigint, rows_written bigint, rows_after bigint
 """
 
+_log = logging.getLogger(__name__)
+
 
 def _strategy_of(table: str) -> Strategy:
     if table not in SOURCE_TABLES:
@@ -38,13 +40,11 @@ def _strategy_of(table: str) -> Strategy:
 
 
 def source_reader(spark: SparkSession, source: str) -> SourceReader:
-    """Read source tables from a folder of Parquet tables, or from the database if ``source`` is a JDBC URL."""
-    if not source.startswith("jdbc:"):
-        return Inputs(spark, source).table
+    """Read source tables from a folder, or from a database in ranges of each table's own column."""
 
     def read(table: str) -> DataFrame:
         strategy = _strategy_of(table)
-        return read_database_table(spark, source, table, None if isinstance(strategy, Full) else strategy.column)
+        return read_source(spark, source, table, None if isinstance(strategy, Full) else strategy.column)
 
     return read
 
@@ -59,7 +59,9 @@ def load_tables(
     """Load the tables side by side, and return the account of each."""
 
     def load(name: str) -> LoadResult:
-        return load_table(read(name), warehouse, name, tables[name], run=run, rebuild=rebuild)
+        result = load_table(read(name), warehouse, name, tables[name], run=run, rebuild=rebuild)
+        _log.info("%s: replaced %d rows with %d", name, result.rows_removed, result.rows_written)
+        return result
 
     return literal_rows(warehouse.spark, run_together(warehouse.spark, load, tables), _RESULT_SCHEMA)
 

@@ -6,6 +6,7 @@ and only then counts as done. A run that stopped has its number used again, whic
 whatever it left. The delivered files themselves are never touched.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from tillbook.storage.warehouse import Warehouse
 
 STAGED_BYTES_PER_TASK = 16 * 2**20
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Staging:
@@ -82,10 +85,12 @@ class FileLoad:
             staging = Staging(warehouse, folder)
             files = staging.hold("files", files)
             if run > 1 and files.isEmpty():
+                _log.info("%s: no new files", self.name)
                 return
             tables = {**self.decode(files, staging), self.register: project(files, "path", "received_at")}
             run_together(warehouse.spark, lambda name: warehouse.put(name, tables[name], load_run=run), tables)
         journal.record(run=run)
+        _log.info("%s: run %d added to %s", self.name, run, ", ".join(tables))
 
     def run_on_landed_files(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
         """Load what is new in the input folder's ``landed_files``, and return the warehouse."""

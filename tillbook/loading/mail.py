@@ -37,6 +37,11 @@ MAIL_LOAD = FileLoad("mail", (settlement.MAIL_FEED, rejects.FEED), _store_messag
 REJECT_LOAD = FileLoad("rejects", (rejects.FEED,), _decode_rejects)
 
 
+def load_mail_messages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the scheme mail that is new, and return the message table."""
+    return MAIL_LOAD.loaded(MAIL_LOAD.run_on_landed_files(spark, data_dir, warehouse_dir), MESSAGES)
+
+
 def _reject_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: str) -> DataFrame:
     return REJECT_LOAD.loaded(REJECT_LOAD.run_on_landed_files(spark, data_dir, warehouse_dir), table).drop("load_run")
 

@@ -15,7 +15,7 @@ from tillbook.defaults import AS_OF
 from tillbook.functions.money import as_total, from_minor_units, or_zero, quotient, weighted_sum
 from tillbook.functions.payments import NEWEST_POSTING, SALES, is_settled
 from tillbook.functions.periods import Period, day_of, month_of, since_days_ago
-from tillbook.operators.columns import derive, derive_once, project, summarise
+from tillbook.operators.columns import derive, derive_once, project, stack, summarise
 from tillbook.operators.joins import attach, attach_many, counted, hot_keys, repeated
 from tillbook.operators.latest import latest_per_key
 from tillbook.session import run_together
@@ -130,28 +130,38 @@ def counted_records(records: DataFrame, *details: str) -> DataFrame:
     return derive(fields, copies="1L") if set(RECORD_PLACE) <= set(details) else counted(fields, "copies")
 
 
+def _with_refunds(records: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Pair each record with the refunds of the sale that it names.
+
+    Only a record that clears one of them gets a row per ``refund_arn``. The others get the number of ``refunds``.
+    """
+    each = project(refunds, "refund_arn", wanted="'each ' || sale_arn")
+    number = counted(project(refunds, wanted="'number ' || sale_arn"), "refunds")
+    asking = derive(records, wanted=f"IF(fee_code = {REFUND_FEE} AND posted_as = 'sale', 'each ', 'number ') || arn")
+    return attach_many(asking, stack([each, number]), "wanted", bool(hot_keys(refunds, "sale_arn"))).drop("wanted")
+
+
 def rekeyed_clearing(records: DataFrame, refunds: DataFrame, postings: DataFrame) -> DataFrame:
     """Add to ``counted_records`` the reference of the posting they clear, and their amounts scaled and signed.
 
     The scheme clears most refunds under their sale's reference, while they are posted under their
-    own. ``refunds`` comes from ``sales_of_refunds`` and is read twice.
+    own. ``refunds`` comes from ``sales_of_refunds`` and is read more than once.
     """
     kinds = project(postings.where(IS_RECONCILABLE), "arn", posted_as="lower(transactiontype)")
-    rows = attach(records, counted(kinds, "postings"), "arn")
     sign = f"CASE fee_code WHEN {SALE_FEE} THEN 1 WHEN {REFUND_FEE} THEN -1 END"
     fee = from_minor_units(f"({sign} * fee)")
     rekeyed = derive(
-        attach_many(rows, project(refunds, "refund_arn", arn="sale_arn"), "arn"),
+        _with_refunds(attach(records, counted(kinds, "postings"), "arn"), refunds),
         correct_arn=f"""CASE fee_code
             WHEN {SALE_FEE} THEN arn
-            WHEN {REFUND_FEE} THEN CASE posted_as WHEN 'sale' THEN refund_arn WHEN 'refund' THEN arn END
+            WHEN {REFUND_FEE} THEN IF(posted_as = 'refund', arn, refund_arn)
         END""",
         clearing_amount=from_minor_units("amount"),
         clearing_fee=fee,
         precise_fee=f"CAST(IF(extended_indicator = 1, {sign} * extended_fee * 0.000001, {fee}) AS decimal(18,6))",
-        copies="copies * coalesce(postings, 1)",
+        copies="copies * coalesce(postings, 1) * coalesce(refunds, 1)",
     )
-    return rekeyed.drop(*RECORD_AMOUNTS, "posted_as", "postings", "refund_arn")
+    return rekeyed.drop(*RECORD_AMOUNTS, "posted_as", "postings", "refund_arn", "refunds")
 
 
 def reconcile(
@@ -166,7 +176,7 @@ def reconcile(
     """Each settled Mastercard posting beside its clearing record, with the ``reason`` for any difference.
 
     ``records`` come from ``counted_records`` and ``refunds`` from ``sales_of_refunds``; both are read
-    twice. ``period`` limits the postings that are reported. Their matches may lie at any time.
+    more than once. ``period`` limits the postings that are reported. Their matches may lie at any time.
     """
     is_reported = IS_RECONCILABLE if period is None else f"{period.holds('postingtime')} AND {IS_RECONCILABLE}"
     transactions = summarise(

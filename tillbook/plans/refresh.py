@@ -1,5 +1,6 @@
 """The nightly rebuild of the stored marts and reports."""
 
+import logging
 import threading
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -38,6 +39,8 @@ CHAINS = (
 )
 OUTPUTS = tuple(name for chain in CHAINS for name in chain)
 
+_log = logging.getLogger(__name__)
+
 
 def _builders(data_dir: str, warehouse: Warehouse, as_of: date) -> dict[str, Callable[[], DataFrame]]:
     source = (warehouse.spark, data_dir)
@@ -94,6 +97,7 @@ def refresh_reporting_tables(
         for name in chain:
             if name not in journal.entry["built"]:
                 rows = warehouse.replace(name, builders[name]()).count()
+                _log.info("%s: rebuilt with %d rows", name, rows)
                 with recording:
                     journal.record(built={**journal.entry["built"], name: rows})
 

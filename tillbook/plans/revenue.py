@@ -165,7 +165,7 @@ def revenue_report(
 
 
 def _entered_by_hand(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    source = (inputs.spark, inputs.folder.path)
+    source = (inputs.spark, inputs.data_dir)
     return adjustments.manual_adjustments_pivot(*source), adjustments.non_sale_scheme_fees(*source)
 
 

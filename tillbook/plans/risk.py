@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.defaults import AS_OF
 from tillbook.functions.literals import one_of
 from tillbook.functions.payments import CHARGEBACK_STAGES, DISPUTE_STAGES, SALE_AUTHORISATION, SALE_EVENT
-from tillbook.functions.periods import year_to_date
+from tillbook.functions.periods import Period, year_to_date
 from tillbook.operators.columns import literal_rows, project, stack, summarise
 from tillbook.operators.joins import attach, counted
 from tillbook.sources.inputs import Inputs
@@ -77,8 +77,7 @@ def dispute_risk_scores(
 ) -> DataFrame:
     """Learn from the sales of earlier years and score this year's.
 
-    The model is saved as ``dispute_risk_model`` in the output folder. ``PipelineModel.load`` reads
-    it back for ``score``.
+    The model is saved as ``dispute_risk_model`` in the output folder, for ``score_new_sales``.
     """
     inputs = Inputs(spark, data_dir)
     labelled = with_outcome(inputs.table("authorisations"), inputs.table("ledger_events"))
@@ -87,3 +86,11 @@ def dispute_risk_scores(
     model = train(sales.where(f"NOT {this_year}"))
     model.write().overwrite().save((output_folder(spark, output_dir, "models") / "dispute_risk_model").path)
     return score(model, sales.where(this_year).drop("starttime"))
+
+
+def score_new_sales(spark: SparkSession, data_dir: str, model_dir: str, since: date) -> DataFrame:
+    """Score the sales since a day with a stored model, whether or not they have reached the ledger."""
+    inputs = Inputs(spark, data_dir)
+    is_new_sale = f"transactiontype = {SALE_AUTHORISATION} AND {Period(since).holds('starttime')}"
+    sales = sale_features(inputs.table("authorisations").where(is_new_sale), inputs.table("merchants"), "principalid")
+    return score(PipelineModel.load(model_dir), sales)

@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Text that is yet to be decoded, and rows with many exact sums, are much work for their packed size.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The jobs add no jars to their session, so generated code needn't look for any.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A nightly run compiles far more stages than the 100 that Spark remembers by default.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions.literals import one_of
+from tillbook.sources.database import normalise, read_database_table
 from tillbook.sources.lookups import lookup_records
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.storage.files import Location
@@ -15,14 +17,23 @@ MAX_BATCH_BYTES = 256 * 2**30
 
 
 class Inputs:
-    """A folder with one Parquet file or folder, ``<name>.parquet``, per input table."""
+    """A folder with one Parquet file or folder, ``<name>.parquet``, per input table.
+
+    A warehouse may be named in front of the folder, as in ``/data/warehouse,/data/tables``. The
+    tables that have been loaded into it are then read from there.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        warehouse, _, folder = str(data_dir).rpartition(",")
         self.spark = spark
-        self.folder = Location(spark, data_dir)
+        self.data_dir = data_dir
+        self.folder = Location(spark, folder)
+        self._warehouse = Location(spark, warehouse) if warehouse else None
 
     def table(self, name: str) -> DataFrame:
         """An input table, read with its declared schema."""
+        if self._warehouse and (self._warehouse / name).exists():
+            return self._loaded(self._warehouse / name, StructType.fromDDL(SCHEMAS[name]))
         return self.spark.read.schema(SCHEMAS[name]).parquet((self.folder / f"{name}.parquet").path)
 
     def stream(self, name: str) -> DataFrame:
@@ -49,7 +60,20 @@ class Inputs:
         for name in SCHEMAS:
             self.table(name).createOrReplaceTempView(name)
 
+    def _loaded(self, folder: Location, declared: StructType) -> DataFrame:
+        """A warehouse table in its source's shape: flags are booleans again, and the load's own columns are gone."""
+        stored = normalise(self.spark.createDataFrame([], declared)).schema
+        rows = self.spark.read.schema(stored).parquet(folder.path)
+        return rows.select(*(rows[field.name].cast(field.dataType) for field in declared))
+
     def _broadcast_if_small(self, rows: DataFrame, table: str) -> DataFrame:
         """Ask for a broadcast while the table's files are small; beyond that, the planner shuffles it."""
         is_small = (self.folder / f"{table}.parquet").size() <= BROADCAST_LIMIT_BYTES
         return F.broadcast(rows) if is_small else rows
+
+
+def read_source(spark: SparkSession, source: str, table: str, split_by: str | None = None) -> DataFrame:
+    """A table of an input folder or, if ``source`` is a JDBC URL, of the database, in ranges of ``split_by``."""
+    if str(source).startswith("jdbc:"):
+        return read_database_table(spark, source, table, split_by)
+    return Inputs(spark, source).table(table)

@@ -4,61 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.literals import one_of
 from tillbook.functions.payments import CHARGEBACK_STAGES, SALE_EVENT
-from tillbook.operators.columns import project, summarise
+from tillbook.operators.columns import derive, summarise
 from tillbook.sources.inputs import Inputs
-from tillbook.storage.files import work_folder
 from tillbook.storage.mutable import PARTITION, MutableTable
-from tillbook.storage.scratch import write_parquet
 from tillbook.storage.warehouse import Warehouse
-from tillbook.streaming.runner import consume, id_partition, with_keys_of
+from tillbook.streaming.runner import consume, id_partition
 
 CASES = "chargeback_cases"
-SEEN_EVENTS = "chargeback_case_events"
 SALES_PER_PARTITION = 100_000_000
 
-_PROGRESS = {
-    "event_count": "count(*)",
-    "opened_at": f"min(transaction_time) FILTER (WHERE event_type_id = {CHARGEBACK_STAGES['chargeback']})",
-    "last_event_type": "max_by(event_type_id, struct(transaction_time, transaction_id))",
-    "last_event_time": "max(transaction_time)",
-}
 
+def case_progress(ledger: DataFrame) -> DataFrame:
+    """One row per charged-back sale, with its latest case event. The ledger may be a table or a stream.
 
-def case_events(ledger: DataFrame) -> DataFrame:
-    """The sales and the stages of chargebacks, each under the id of its sale."""
+    On a stream, Spark keeps one small entry of state for every sale, because its chargeback may
+    come months later or may have come first.
+    """
     is_sale = f"event_type_id = {SALE_EVENT}"
-    return project(
+    of_sale, of_stages = f"FILTER (WHERE {is_sale})", f"FILTER (WHERE NOT {is_sale})"
+    events = derive(
         ledger.where(one_of("event_type_id", (SALE_EVENT, *CHARGEBACK_STAGES.values()))),
-        "transaction_id",
-        "event_type_id",
-        "transaction_time",
         sale_id=f"IF({is_sale}, transaction_id, txn_first_id)",
-        mid="source_ref",
-        sale_minor_units="amount_minor_units",
-        kind=f"IF({is_sale}, 'sale', 'stage')",
-    ).where("sale_id IS NOT NULL")
-
-
-def track_cases(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
-    """Remember a batch of ``case_events``, and work out anew every case that one of them belongs to.
-
-    Every sale is remembered, because its chargeback may come months later, or may have come first.
-    """
-    arrived = warehouse.put(SEEN_EVENTS, batch, "kind", batch=number)
-    seen = warehouse.read(SEEN_EVENTS, batch.schema).drop("batch")
-    stages = with_keys_of(seen.where("kind = 'stage'"), arrived, "sale_id").distinct()
-    with work_folder(warehouse.root, CASES) as work:
-        opened = write_parquet(summarise(stages, ["sale_id"], **_PROGRESS).where("opened_at IS NOT NULL"), work)
-        sales = with_keys_of(seen.where("kind = 'sale'"), opened, "sale_id").distinct()
-        cases = project(
-            opened.join(sales, "sale_id", "left"),
-            "sale_id",
-            "mid",
-            "sale_minor_units",
-            *_PROGRESS,
-            **{PARTITION: id_partition("sale_id", SALES_PER_PARTITION)},
-        )
-        MutableTable(warehouse, CASES).upsert(cases, ["sale_id"])
+    )
+    cases = summarise(
+        events.where("sale_id IS NOT NULL"),
+        ["sale_id"],
+        mid=f"max(source_ref) {of_sale}",
+        sale_minor_units=f"max(amount_minor_units) {of_sale}",
+        event_count=f"count(*) {of_stages}",
+        opened_at=f"min(transaction_time) FILTER (WHERE event_type_id = {CHARGEBACK_STAGES['chargeback']})",
+        last_event_type=f"max_by(event_type_id, struct(transaction_time, transaction_id)) {of_stages}",
+        last_event_time=f"max(transaction_time) {of_stages}",
+    )
+    return cases.where("opened_at IS NOT NULL")
+
+
+def store_cases(changed: DataFrame, number: int, warehouse: Warehouse) -> None:
+    """Upsert the cases that a batch of events has opened or moved on."""
+    placed = derive(changed, **{PARTITION: id_partition("sale_id", SALES_PER_PARTITION)})
+    MutableTable(warehouse, CASES).upsert(placed, ["sale_id"])
 
 
 def stream_chargeback_cases(
@@ -66,5 +50,5 @@ def stream_chargeback_cases(
 ) -> DataFrame:
     """Follow the ledger, and return each charged-back sale with its latest case event."""
     warehouse = Warehouse(spark, warehouse_dir)
-    consume(case_events(Inputs(spark, data_dir).stream("ledger_events")), warehouse, CASES, track_cases, every)
+    consume(case_progress(Inputs(spark, data_dir).stream("ledger_events")), warehouse, CASES, store_cases, every)
     return MutableTable(warehouse, CASES).read().drop(PARTITION)
