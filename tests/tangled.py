@@ -80,7 +80,9 @@ class Tangle(random.Random):
             "product": self.any("CNP", "cnp", "CP"),
             "cardproduct": self.any("Gold", "Plain", "Other"),
             "transactionclass": self.any("Web", "Web", "Counter", "Payout", "Phone"),
-            "transactiontype": self.any("Sale", "Sale", "SALE", "Sale with Cashback", "Refund", "Representment", rare_type),
+            "transactiontype": self.any(
+                "Sale", "Sale", "SALE", "Sale with Cashback", "Refund", "Representment", rare_type
+            ),
             "transactionstatus": self.any("Paid", "Paid", "paid", "Reserved", "Commissioned", "Pending", "Declined"),
             "transactioncurrency": self.any(*CURRENCIES),
             "customergppercent": self.any(Decimal("0.0001"), Decimal("-33.3333"), Decimal("50")),

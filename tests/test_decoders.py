@@ -88,7 +88,9 @@ def test_the_detailed_clearing_listing_covers_the_whole_record(spark, tmp_path):
 
 def test_reports_open_and_close_as_when_read_line_by_line(spark):
     chance = random.Random(7)
-    kinds = ["REPORT ID: A", "END OF A REPORT", "REPORT ID: B END OF B REPORT", "END OF REPORT", "CAUTION: REPORT ID:", " "]
+    kinds = [
+        "REPORT ID: A", "END OF A REPORT", "REPORT ID: B END OF B REPORT", "END OF REPORT", "CAUTION: REPORT ID:", " "
+    ]
     contents = {str(n): chance.choices(kinds, k=14) for n in range(150)}
     expected = Counter()
     for path, lines in contents.items():

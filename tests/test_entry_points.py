@@ -25,7 +25,9 @@ def data(sample_data):
 def test_an_extract_keeps_each_store_together_and_is_replaced_by_a_rerun(spark, data, tmp_path):
     def written():
         parts = sorted((tmp_path / "chargeback_cases").glob("*.csv"))
-        return [(row["mid"], row["sale_time"]) for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+        return [
+            (row["mid"], row["sale_time"]) for part in parts for row in csv.DictReader(part.read_text().splitlines())
+        ]
 
     exports.export_chargeback_cases(spark, data, start_date=date(2023, 1, 1), output_dir=str(tmp_path))
     everything = written()
@@ -114,6 +116,13 @@ def test_a_stored_legacy_mart_differs_only_where_it_lacks_rows(spark, sample_dat
     assert set(bag(audits.compare_mart_with_legacy(spark, data, legacy), "side", "scheme")) == {("new", "Amex")}
 
 
+def test_a_stored_legacy_revenue_report_differs_only_where_it_lacks_rows(spark, sample_data, tmp_path):
+    data, legacy = str(sample_data / "sf0.001"), str(tmp_path / "legacy")
+    revenue.combined_revenue_report(spark, data).where("comment IS DISTINCT FROM ''").write.parquet(legacy)
+    differences = bag(audits.compare_revenue_with_legacy(spark, data, legacy), "side", "period_start", "comment")
+    assert set(differences) == {("new", date(2024, 4, 1), "")}
+
+
 def test_the_input_tables_can_be_queried_in_sql(spark, data):
     Inputs(spark, data).register_views()
     assert spark.sql("SELECT * FROM stores JOIN merchants USING (merchant_id)").count() > 0
@@ -121,7 +130,9 @@ def test_the_input_tables_can_be_queried_in_sql(spark, data):
 
 def test_the_command_line_runs_a_job_with_its_options(spark, data, tmp_path):
     cli.main(["check_postings_freshness", data, "--as-of", "2024-01-08", "--save", str(tmp_path / "out")], spark)
-    assert sorted(bag(spark.read.parquet(str(tmp_path / "out")), "posting_date")) == [(date(2024, 1, n),) for n in range(1, 8)]
+    assert sorted(bag(spark.read.parquet(str(tmp_path / "out")), "posting_date")) == [
+        (date(2024, 1, n),) for n in range(1, 8)
+    ]
 
 
 def test_the_command_line_takes_its_date_from_the_clock_and_explains_every_job():

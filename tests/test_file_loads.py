@@ -28,7 +28,9 @@ def test_each_message_is_stored_once_despite_stops_and_redelivery(spark, warehou
     assert bag(mail.MAIL_LOAD.loaded(warehouse, mail.MESSAGES), "message_id") == {("a",): 1}
     for _ in range(2):
         mail.MAIL_LOAD.run(everything, warehouse)
-    assert bag(warehouse.read(mail.MESSAGES), "message_id", "body_chars", "load_run") == Counter([("a", 4, 1), ("b", 3, 2)])
+    assert bag(warehouse.read(mail.MESSAGES), "message_id", "body_chars", "load_run") == Counter(
+        [("a", 4, 1), ("b", 3, 2)]
+    )
     assert bag(warehouse.read(mail.BODIES), "body") == Counter([("one\n",), ("two",)])
     assert leftovers(warehouse.root.path) == []
 
@@ -51,7 +53,9 @@ def test_uploads_are_picked_by_path_and_left_in_place(spark, tmp_path):
         path.write_text(content)
     for _ in range(2):
         totals = import_settlement_uploads(spark, "", str(tmp_path / "uploads"), str(tmp_path / "warehouse"))
-    assert bag(totals) == Counter((path, kind, 1, Decimal(2), None) for path in wanted for kind in ("VSS-110", "VSS-140"))
+    assert bag(totals) == Counter(
+        (path, kind, 1, Decimal(2), None) for path in wanted for kind in ("VSS-110", "VSS-140")
+    )
     assert all((tmp_path / "uploads" / name).read_text() == content for name in wanted + ignored)
 
 

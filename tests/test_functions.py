@@ -13,7 +13,9 @@ def evaluate(spark, expression):
 
 
 @pytest.mark.parametrize(
-    "value", ["", "it's", "back\\slash\n", "' OR 1=1 --", -7, None, date(2024, 2, 29), datetime(2024, 3, 10, 2, 30, 0, 1)]
+    "value", [
+        "", "it's", "back\\slash\n", "' OR 1=1 --", -7, None, date(2024, 2, 29), datetime(2024, 3, 10, 2, 30, 0, 1)
+    ]
 )
 def test_literal_gives_back_its_value(spark, value):
     assert evaluate(spark, literal(value)) == value
@@ -57,7 +59,9 @@ def test_case_is_ignored_but_blanks_are_not(spark):
 
 def test_classify_takes_the_first_class_that_lists_the_value(spark):
     classes = {"low": [1, 2], "high": [2, 3]}
-    assert [evaluate(spark, classify(value, classes, "other")) for value in ("2", "3", "NULL")] == ["low", "high", "other"]
+    assert [
+        evaluate(spark, classify(value, classes, "other")) for value in ("2", "3", "NULL")
+    ] == ["low", "high", "other"]
 
 
 def test_quotient_rounds_once_and_away_from_zero(spark):

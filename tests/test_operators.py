@@ -20,13 +20,17 @@ def day(number):
 
 
 def test_latest_per_key_breaks_ties_and_keeps_the_null_key(spark):
-    rows = [("a", 1, 9, "old"), ("a", 2, 1, "tied"), ("a", 2, 2, None), (None, None, 5, "undated"), (None, 1, 1, "dated")]
+    rows = [
+        ("a", 1, 9, "old"), ("a", 2, 1, "tied"), ("a", 2, 2, None), (None, None, 5, "undated"), (None, 1, 1, "dated")
+    ]
     latest = latest_per_key(literal_rows(spark, rows, "k string, t int, id int, v string"), ["k"], ["t", "id"])
     assert bag(latest) == Counter([("a", 2, 2, None), (None, 1, 1, "dated")])
 
 
 def test_latest_batch_keeps_every_row_of_the_newest_batch(spark):
-    rows = literal_rows(spark, [(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (2, 1, "c"), (None, 9, "d")], "k int, t int, v string")
+    rows = literal_rows(
+        spark, [(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (2, 1, "c"), (None, 9, "d")], "k int, t int, v string"
+    )
     assert bag(latest_batch(rows, ["k"], "t"), "v") == {("b",): 2, ("c",): 1}
 
 
@@ -61,11 +65,15 @@ def test_timeline_closes_open_spans_and_keeps_given_ends(spark):
 def test_spans_include_both_ends_and_leave_gaps_empty(spark):
     spans = literal_rows(spark, [(1, "a", day(2), day(3)), (1, "b", day(5), None), (2, "c", day(1), None)], SPANS)
     days = literal_rows(spark, [(1, day(n)) for n in range(1, 7)], "k int, d date")
-    assert [holder for *_, holder in sorted(bag(with_spans_on(days, spans, "k", "d")))] == [None, "a", "a", None, "b", "b"]
+    assert [holder for *_, holder in sorted(bag(with_spans_on(days, spans, "k", "d")))] == [
+        None, "a", "a", None, "b", "b"
+    ]
 
 
 def test_overlaps_ignore_spans_that_only_touch(spark):
-    spans = [(1, "a", day(1), day(4)), (1, "b", day(5), None), (1, "c", day(7), day(8)), (1, "backwards", day(9), day(2))]
+    spans = [
+        (1, "a", day(1), day(4)), (1, "b", day(5), None), (1, "c", day(7), day(8)), (1, "backwards", day(9), day(2))
+    ]
     assert bag(overlaps(literal_rows(spark, spans, SPANS), ["k"])) == {(1, day(7), day(8), 2): 1}
 
 
@@ -113,7 +121,9 @@ def test_only_the_not_null_rule_minds_a_null(spark):
     assert bag(checks.count_failures(rows, rules), "test", "failing_rows") == Counter(
         [("not_null", 1), ("accepted_values", 1), ("accepted_range", 0)]
     )
-    assert bag(checks.list_failures(rows, rules, ["id"])) == Counter([(3, "not_null", None), (2, "accepted_values", -1)])
+    assert bag(checks.list_failures(rows, rules, ["id"])) == Counter(
+        [(3, "not_null", None), (2, "accepted_values", -1)]
+    )
 
 
 def test_key_tests_tell_nulls_from_repeats(spark):
@@ -125,4 +135,6 @@ def test_key_tests_tell_nulls_from_repeats(spark):
 
 def test_a_day_without_rows_is_listed_as_missing(spark):
     rows = literal_rows(spark, [(day(1),), (day(1),), (day(3),)], "d date")
-    assert sorted(bag(checks.rows_per_day(rows, "d", Period(day(1), day(2))))) == [(day(1), 2, False), (day(2), 0, True)]
+    assert sorted(bag(checks.rows_per_day(rows, "d", Period(day(1), day(2))))) == [
+        (day(1), 2, False), (day(2), 0, True)
+    ]

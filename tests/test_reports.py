@@ -10,7 +10,16 @@ from tests.printouts import clearing_line
 from tests.support import assert_as_stated, bag, delivery, input_folder, stated, table
 from tests.tangled import tangled_tables
 from tillbook.defaults import AS_OF
-from tillbook.plans import activity, authentication, cases, finance, mastercard_form, reconciliation, revenue, visa_return
+from tillbook.plans import (
+    activity,
+    authentication,
+    cases,
+    finance,
+    mastercard_form,
+    reconciliation,
+    revenue,
+    visa_return,
+)
 
 SALE = {"transactiontype": "Sale", "transactionstatus": "Paid", "scheme": "Mastercard", "businessid": 1}
 
@@ -22,7 +31,9 @@ def posting(number, day, amount, **more):
 
 @pytest.fixture(params=["sample", "tangled"])
 def data(request, spark, sample_data, tmp_path):
-    return str(sample_data / "sf0.01") if request.param == "sample" else input_folder(tmp_path, **tangled_tables(seed=4))
+    return str(sample_data / "sf0.01") if request.param == "sample" else input_folder(
+        tmp_path, **tangled_tables(seed=4)
+    )
 
 
 def test_the_profit_chain_of_one_business(spark, tmp_path):
@@ -33,8 +44,14 @@ def test_the_profit_chain_of_one_business(spark, tmp_path):
     fees = {"totalrevenuegbp": Decimal(100), "interchangegbp": Decimal(20), "schemefeesgbp": Decimal(4)}
     data = input_folder(
         tmp_path,
-        postings=[posting(1, "2024-04-30 23:59:59", 1000, **fees), posting(2, "2024-03-01", 5), posting(3, "2024-03-01", -5)],
-        adjustments=[adjustment("FX", 10, 2), adjustment("partner_commission", 8, 0), adjustment("value_allocated_interchange", 0, 1)],
+        postings=[
+            posting(1, "2024-04-30 23:59:59", 1000, **fees), posting(2, "2024-03-01", 5), posting(3, "2024-03-01", -5)
+        ],
+        adjustments=[
+            adjustment("FX", 10, 2),
+            adjustment("partner_commission", 8, 0),
+            adjustment("value_allocated_interchange", 0, 1),
+        ],
     )
     columns = ("period_start", "is_first_trading_month", "turnover", "total_revenue", *revenue.PROFIT_CHAIN)
     assert sorted(bag(revenue.combined_revenue_report(spark, data), *columns)) == [
@@ -51,7 +68,9 @@ def test_a_month_whose_sales_cancel_out_has_traded_only_if_one_of_its_mart_rows_
 
     data = input_folder(tmp_path, postings=sales(1, other_store=1) + sales(2, other_store=2))
     first_months = revenue.combined_revenue_report(spark, data).where("is_first_trading_month = 'Yes'")
-    assert sorted(bag(first_months, "business_id", "period_start")) == [("1", date(2024, 4, 1)), ("2", date(2024, 3, 1))]
+    assert sorted(bag(first_months, "business_id", "period_start")) == [
+        ("1", date(2024, 4, 1)), ("2", date(2024, 3, 1))
+    ]
 
 
 def test_piles_of_overlapping_spans_are_counted_without_their_pairs(spark, tmp_path):
@@ -88,7 +107,8 @@ def test_each_reason_of_the_reconciliation(spark, tmp_path):
         landed_files=[delivery("IP755120-AA.txt", "\n".join(records), "clearing")],
         lookup_files=[{"name": "currency_codes", "content": "header\nGBP,701,2,Pound\nEUR,702,2,Euro"}],
     )
-    assert sorted(bag(reconciliation.interchange_reconciliation_details(spark, data), "datalakeid", "line_no", "reason")) == [
+    details = reconciliation.interchange_reconciliation_details(spark, data)
+    assert sorted(bag(details, "datalakeid", "line_no", "reason")) == [
         (1, 1, "ROUNDING"),
         (2, 2, "OTHERS"),
         (3, 3, "CURRENCY_NOT_MATCHED"),

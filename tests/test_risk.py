@@ -34,15 +34,18 @@ def test_the_model_beats_the_amount_on_sales_it_has_not_seen(spark, sample_data,
 
 
 def test_this_years_outcomes_move_no_score(spark, tmp_path):
+    def scores(name):
+        return risk.dispute_risk_scores(spark, input_folder(tmp_path / name, **tables)).sort("principalid").toPandas()
+
     tables = tangled_tables(seed=5)
     tables["authorisations"] += [
         {"principalid": 1000 + n, "transactionid": "NEW", "transactiontype": 1, "starttime": datetime(2024, 1, 1)}
         for n in range(50)
     ]
     tables["ledger_events"].append({"transaction_id": 5000, "event_type_id": 0, "external_ref": "NEW"})
-    before = risk.dispute_risk_scores(spark, input_folder(tmp_path / "before", **tables)).orderBy("principalid").toPandas()
+    before = scores("before")
     tables["ledger_events"].append({"transaction_id": 5001, "event_type_id": 71, "txn_first_id": 5000})
-    after = risk.dispute_risk_scores(spark, input_folder(tmp_path / "after", **tables)).orderBy("principalid").toPandas()
+    after = scores("after")
     assert after.contested.sum() == before.contested.sum() + 50
     assert list(after.risk) == pytest.approx(list(before.risk), abs=1e-9)
 
@@ -50,7 +53,9 @@ def test_this_years_outcomes_move_no_score(spark, tmp_path):
 def test_sales_are_scored_even_without_a_history(spark, tmp_path):
     data = input_folder(
         tmp_path,
-        authorisations=[{"principalid": 1, "transactionid": "T", "transactiontype": 1, "starttime": datetime(2024, 1, 1)}],
+        authorisations=[
+            {"principalid": 1, "transactionid": "T", "transactiontype": 1, "starttime": datetime(2024, 1, 1)}
+        ],
         ledger_events=[{"transaction_id": 1, "event_type_id": 0, "external_ref": "T"}],
     )
     assert bag(risk.dispute_risk_scores(spark, data)) == {(1, False, 0.5): 1}

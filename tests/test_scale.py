@@ -80,7 +80,9 @@ def test_a_hot_key_on_the_right_is_salted(cramped, monkeypatch):
 
 def test_salting_changes_no_result(cramped):
     rows = literal_rows(cramped, [("hot", 1), ("hot", 2), ("it's", 3), ("alone", 4), (None, 5)], "k string, n int")
-    matches = [("hot", "same")] * 9 + [("hot", None), ("it's", "a"), ("it's", "b"), (None, "c"), (None, "d"), ("x", "e")]
+    matches = [("hot", "same")] * 9 + [
+        ("hot", None), ("it's", "a"), ("it's", "b"), (None, "c"), (None, "d"), ("x", "e")
+    ]
     many = literal_rows(cramped, matches, "k string, v string")
     assert bag(joins.attach_many(rows, many, "k")) == bag(rows.join(many, "k", "left"))
     assert bag(joins.attach_many(rows, many.where("false"), "k"), "v") == {(None,): 5}

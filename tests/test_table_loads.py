@@ -16,7 +16,9 @@ from tillbook.storage.mutable import MutableTable
 
 
 def timed(spark, times: dict[int, str]):
-    return literal_rows(spark, [(n, datetime.fromisoformat(at)) for n, at in times.items()], "id bigint, at timestamp_ntz")
+    return literal_rows(
+        spark, [(n, datetime.fromisoformat(at)) for n, at in times.items()], "id bigint, at timestamp_ntz"
+    )
 
 
 def numbered(spark, *ids):
@@ -29,7 +31,9 @@ def runs_by_id(warehouse):
 
 def test_a_full_load_replaces_everything_and_keeps_values_exact(spark, warehouse):
     load_table(numbered(spark, 1, 2, 3), warehouse, "target", Full())
-    source = literal_rows(spark, [(2**62 + 1, True, " É "), (None, None, "")], "ID bigint, `Is Live` boolean, Name string")
+    source = literal_rows(
+        spark, [(2**62 + 1, True, " É "), (None, None, "")], "ID bigint, `Is Live` boolean, Name string"
+    )
     assert load_table(source, warehouse, "target", Full())[2:] == (3, 3, 2, 2)
     stored = MutableTable(warehouse, "target").read()
     assert stored.dtypes == [("id", "bigint"), ("is live", "int"), ("name", "string"), ("load_run", "int")]
@@ -138,7 +142,9 @@ def test_a_database_table_is_split_between_its_lowest_and_highest_id():
     session = MagicMock()
     session.read.load.return_value.first.return_value = (7, 90)
     read_database_table(session, "jdbc:example", "captures", split_by="id", connections=4, user="loader")
-    wanted = {"dbtable": "captures", "partitionColumn": "id", "lowerBound": "7", "upperBound": "90", "numPartitions": "4"}
+    wanted = {
+        "dbtable": "captures", "partitionColumn": "id", "lowerBound": "7", "upperBound": "90", "numPartitions": "4"
+    }
     assert session.read.load.call_args.kwargs.items() >= (wanted | {"user": "loader"}).items()
 
 

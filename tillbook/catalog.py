@@ -1,4 +1,4 @@
-"""Every job of the library by name. A job is a public function whose first parameters are ``spark`` and ``data_dir``."""
+"""Every job by name. A job is a public function whose first parameters are ``spark`` and ``data_dir``."""
 
 import inspect
 import pkgutil

@@ -43,7 +43,8 @@ def adjustment_load(created_at: datetime) -> FileLoad:
 
 def tidy_applications(records: DataFrame) -> DataFrame:
     """Onboarding records without the blanks that the service pads its text with."""
-    return derive(records, **{name: f"rtrim({name})" for name, kind in SHEETS["onboarding"].items() if kind == "string"})
+    texts = (name for name, kind in SHEETS["onboarding"].items() if kind == "string")
+    return derive(records, **{name: f"rtrim({name})" for name in texts})
 
 
 def phases_reached(applications: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ SELECT
     arg_max(value, place) FILTER (label = 'FILE ID') AS file_id,
     arg_max(value, place) FILTER (label = 'PROCESSING MODE') AS processing_mode,
     arg_max(value, place) FILTER (label = 'SOURCE MESSAGE #') AS message_number,
-    try_cast(replace(arg_max(value, place) FILTER (label = 'SOURCE AMOUNT'), ',', '') AS DECIMAL(18, 2)) AS source_amount,
+    try_cast(replace(arg_max(value, place) FILTER (label = 'SOURCE AMOUNT'), ',', '') AS DECIMAL(18, 2))
+        AS source_amount,
     arg_max(value, place) FILTER (label = 'MTI-FUNCTION CODE') AS function_code,
     arg_max(value, place) FILTER (label = 'SOURCE CURRENCY') AS source_currency
 FROM pairs

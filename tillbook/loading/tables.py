@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.literals import literal, quoted
 from tillbook.loading.counts import log_source_count
-from tillbook.loading.strategies import Extent, Full, Incremental, Strategy
+from tillbook.loading.strategies import Full, Incremental, Strategy
 from tillbook.operators.columns import derive, stack
 from tillbook.sources.database import normalise
 from tillbook.storage.mutable import PARTITION, MutableTable

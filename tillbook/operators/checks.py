@@ -85,4 +85,6 @@ def rows_per_day(rows: DataFrame, time: str, period: Period) -> DataFrame:
     """One row for every ``day`` of the period, with its ``row_count`` and whether it ``is_missing``."""
     found = counted(project(rows.where(period.holds(quoted(time))), day=day_of(quoted(time))), "row_count")
     calendar = literal_rows(rows.sparkSession, [(day,) for day in period.days()], "day date")
-    return derive(calendar.join(found, "day", "left"), row_count="coalesce(row_count, 0)", is_missing="row_count IS NULL")
+    return derive(
+        calendar.join(found, "day", "left"), row_count="coalesce(row_count, 0)", is_missing="row_count IS NULL"
+    )

@@ -226,7 +226,9 @@ def _statement(judged: DataFrame, stages: Mapping[str, int], store: str | None,
     return project(theirs, "mid", "principalid", "sale_amount", *story, *figures, "status")
 
 
-def chargeback_statement(spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: str | None = None) -> DataFrame:
+def chargeback_statement(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: str | None = None
+) -> DataFrame:
     """Tell the story of each chargeback, of one store or of all: what the ledger says at each stage, and the waits."""
     judged = judge_chargebacks(all_chargeback_cases(Inputs(spark, data_dir)).where("chargeback_id IS NOT NULL"), as_of)
     waits = ("second_days", "reversal_days", "chargeback_age", "representment_age", "second_chargeback_age")

@@ -188,7 +188,9 @@ def mart_by_month(mart: DataFrame) -> DataFrame:
     return _by_month(derive(mart, bid="businessid", weight="1", has_sales="turnover > 0"))
 
 
-def postings_by_month(postings: DataFrame, marked_up: DataFrame, history: DataFrame, card_types: DataFrame) -> DataFrame:
+def postings_by_month(
+    postings: DataFrame, marked_up: DataFrame, history: DataFrame, card_types: DataFrame
+) -> DataFrame:
     """The same sums straight from the postings, without shuffling the mart's many keys.
 
     Here ``has_sales`` says whether any posting has positive turnover. Only the number of spans on a

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.defaults import AS_OF
-from tillbook.functions.literals import literal, one_of, translate
+from tillbook.functions.literals import one_of, translate
 from tillbook.functions.money import as_total, or_zero, weighted_sum
 from tillbook.functions.periods import month_start, year_to_date
 from tillbook.operators.columns import derive, project, stack, summarise
@@ -84,7 +84,10 @@ def revenue_lines(
     """
     processing = derive(monthly, source="'FINANCIAL_REPORT_RECORD'", comment="''")
     manual = derive(
-        pivot, source="'MANUAL_ADJUSTMENT'", interchange_fee="interchange_adjustment", scheme_fee="scheme_fee_adjustment"
+        pivot,
+        source="'MANUAL_ADJUSTMENT'",
+        interchange_fee="interchange_adjustment",
+        scheme_fee="scheme_fee_adjustment",
     )
     fees = project(scheme_fees, "period_start", "bid", "comment", "scheme_fee", source="'NON_SALES_SCHEME_FEE'")
     return project(

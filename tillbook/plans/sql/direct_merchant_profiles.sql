@@ -12,7 +12,8 @@ SELECT
     merchant_reg_number AS registration_number,
     if(list_count(fields) = 7, regexp_replace(array_to_string(fields, ','), ',,+', ',', 'g'), NULL) AS company_address,
     fields[1] AS street,
-    if(list_count(fields[2:4]) = 3, rtrim(regexp_replace(array_to_string(fields[2:4], ','), ',,+', ',', 'g'), ','), NULL)
+    if(list_count(fields[2:4]) = 3, rtrim(regexp_replace(array_to_string(fields[2:4], ','), ',,+', ',', 'g'), ','),
+        NULL)
         AS locality,
     city, country_code, zip, bank_sort_code, bank_account_number
 FROM (SELECT DISTINCT businessid AS merchant_id, firsttransactiondate AS created_on FROM direct_postings)

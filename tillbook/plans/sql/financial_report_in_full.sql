@@ -12,7 +12,8 @@ totals AS (
         sum(authfees) AS authfees, sum(declinefees) AS declinefees, sum(chargebackrevenue) AS chargebackrevenue,
         sum(hrwrevenue) AS hrwrevenue, sum(refundrevenue) AS refundrevenue, sum(creditrevenue) AS creditrevenue,
         sum(copyrevenue) AS copyrevenue, sum(interchange_fee) AS interchange_fee, sum(totalrevenuegbp) AS totalrevenue,
-        sum(coalesce(schemefeesgbp, 0)) AS schemefeessale, sum(coalesce(nonsales_schemefeesgbp, 0)) AS schemefeesnonsale,
+        sum(coalesce(schemefeesgbp, 0)) AS schemefeessale, sum(coalesce(nonsales_schemefeesgbp, 0))
+            AS schemefeesnonsale,
         sum(coalesce(markupamountgbp, 0)) AS esmarkup, sum(coalesce(incomewithoutmarkupgbp, 0)) AS esincome,
         sum(if(in_scope = 1, transactionamount, 0)) AS turnover_in_currency,
         sum(if(in_scope = 1 OR (settled AND transactiontype = 'Refund'), interchange, 0)) AS interchange_in_currency,

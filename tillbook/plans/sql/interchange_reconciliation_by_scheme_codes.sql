@@ -1,4 +1,4 @@
--- The reconciliation summed in pounds by the scheme's codes too. Conversions are rounded in whole numbers of millionths.
+-- The reconciliation summed in pounds by scheme codes too. Conversions are rounded in whole numbers of millionths.
 -- uses: interchange_reconciliation_details, clearing_lines
 WITH converted AS (
     SELECT *, [

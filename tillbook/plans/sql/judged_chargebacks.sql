@@ -10,7 +10,8 @@ WITH staged AS (
         s.description AS sale_note, c.description AS chargeback_note, r.description AS answer,
         c2.description AS second_chargeback_note, v.description AS reversal_note,
         second_chargeback_time::DATE - representment_time::DATE AS second_days,
-        CASE WHEN second_chargeback_id IS NOT NULL THEN coalesce(reversal_time::DATE - second_chargeback_time::DATE, 0) END
+        CASE WHEN second_chargeback_id IS NOT NULL
+            THEN coalesce(reversal_time::DATE - second_chargeback_time::DATE, 0) END
             AS reversal_days,
         DATE '2024-05-20' - chargeback_time::DATE AS first_age,
         DATE '2024-05-20' - representment_time::DATE AS answer_age,

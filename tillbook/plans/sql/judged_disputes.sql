@@ -19,7 +19,8 @@ WITH staged AS (
         (reversal_time::DATE - dispute_time::DATE)::INTEGER AS dispute_to_reversal_days,
         (reversal_time::DATE - pre_arbitration_time::DATE)::INTEGER AS pre_arbitration_to_reversal_days
     FROM (FROM ledger_events WHERE event_type_id = 0) s
-    JOIN (FROM ledger_events WHERE event_type_id = 71 AND description IS NOT NULL) d ON d.txn_first_id = s.transaction_id
+    JOIN (FROM ledger_events WHERE event_type_id = 71 AND description IS NOT NULL) d
+        ON d.txn_first_id = s.transaction_id
     JOIN authorisations a ON a.transactionid = s.external_ref
     JOIN (FROM lookup_rows WHERE name = 'reason_codes' AND try_cast(c[2] AS INTEGER) = 45) ON c[1] = a.dispute_reason
     LEFT JOIN (FROM ledger_events WHERE event_type_id = 73) r ON r.txn_first_id = s.transaction_id

@@ -3,7 +3,8 @@ SELECT DISTINCT ON (merchant_id)
     merchant_id, payee.payee_id, regexp_replace(payee.bank_sortcode, '[- ]', '', 'g') AS bank_sort_code,
     payee.bank_account_number
 FROM (
-    SELECT try_cast(owner_ref AS BIGINT) AS merchant_id, store_id, generate_subscripts(payees, 1) AS n, unnest(payees) AS payee
+    SELECT try_cast(owner_ref AS BIGINT) AS merchant_id, store_id, generate_subscripts(payees, 1)
+        AS n, unnest(payees) AS payee
     FROM stores
     WHERE regexp_full_match(owner_ref, '\d+')
 )

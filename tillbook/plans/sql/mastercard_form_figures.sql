@@ -6,7 +6,8 @@ WITH figures AS (
     JOIN (VALUES
         (10, 'merchants'), (11, 'new_merchants'), (12, 'lost_merchants'),
         (13, 'locations'), (14, 'new_locations'), (15, 'lost_locations'),
-        (16, 'pos_terminals'), (17, 'pos_terminals'), (18, 'pos_terminals'), (19, 'pos_locations'), (20, 'pos_terminals')
+        (16, 'pos_terminals'), (17, 'pos_terminals'), (18, 'pos_terminals'), (19, 'pos_locations'),
+            (20, 'pos_terminals')
     ) places (line_no, metric) USING (metric)
     UNION ALL
     SELECT

@@ -6,7 +6,8 @@ WITH countries AS (
     WHERE name = 'jurisdictions' AND try_cast(c[4] AS BOOLEAN)
 ),
 classes AS (
-    SELECT c[2] AS transactionclass, try_cast(c[1] AS INTEGER) AS class_id FROM lookup_rows WHERE name = 'transaction_classes'
+    SELECT c[2] AS transactionclass, try_cast(c[1] AS INTEGER) AS class_id
+        FROM lookup_rows WHERE name = 'transaction_classes'
 )
 SELECT DISTINCT
     postingtime, p.transactionid, p.transactiontype, transactionstatus, transactionclass, merchantcountry,
@@ -31,4 +32,5 @@ LEFT JOIN authorisations USING (principalid)
 LEFT JOIN (FROM lookup_rows WHERE name = 'mastercard_products') ON upper(c[1]) = upper(productid)
 LEFT JOIN merchants m ON m.merchant_id = businessid
 LEFT JOIN cashback_values v ON v.transactionid = p.transactionid
-WHERE p.scheme ILIKE 'mastercard' AND kind IN ('sale', 'sale with cashback', 'representment', 'refund') AND class_id <> 6
+WHERE p.scheme ILIKE 'mastercard' AND kind IN ('sale', 'sale with cashback', 'representment', 'refund')
+    AND class_id <> 6

@@ -14,7 +14,8 @@ FROM (
         billing_cycle_date, 'Mastercard', product, processor, recovery, rate, service_gbp, vat_gbp,
         format(
             '{} for {}',
-            if(paid_by_settlement, 'Taken from settlement', 'Paid by hand'), if(own_processor, 'own processing', 'others')
+            if(paid_by_settlement, 'Taken from settlement', 'Paid by hand'),
+                if(own_processor, 'own processing', 'others')
         )
     FROM mastercard_invoice_analysis
 )

@@ -8,4 +8,5 @@ SELECT
         ELSE 'UNKNOWN_ARN'
     END AS cause
 FROM load_clearing_files
-ANTI JOIN (FROM clearing_corrected_arns WHERE correct_arn IN (SELECT arn FROM reconcilable_postings)) USING (path, line_no)
+ANTI JOIN (FROM clearing_corrected_arns WHERE correct_arn IN (SELECT arn FROM reconcilable_postings))
+    USING (path, line_no)

@@ -10,7 +10,8 @@ counts (metrics, is_south, n) AS (
     SELECT [1], is_south, count(DISTINCT merchant_id) FROM retail GROUP BY is_south, acquirer_id
     UNION SELECT [2], is_south, count(DISTINCT store_id) FROM retail GROUP BY is_south, acquirer_id
     UNION SELECT [3, 4], is_south, count(DISTINCT terminal_id) FROM retail GROUP BY is_south
-    UNION SELECT [5, 6, 7, 8], is_south, count(DISTINCT terminal_id) FROM retail WHERE trans_class_id = -2 GROUP BY is_south
+    UNION SELECT [5, 6, 7, 8], is_south, count(DISTINCT terminal_id)
+        FROM retail WHERE trans_class_id = -2 GROUP BY is_south
     UNION SELECT [9], is_south, count(DISTINCT merchant_id) FROM ours WHERE merchant_type = 15 GROUP BY is_south
     UNION SELECT [10], is_south, count(DISTINCT store_id) FROM ours WHERE merchant_type = 15 GROUP BY is_south
 )

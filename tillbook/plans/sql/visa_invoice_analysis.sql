@@ -16,7 +16,8 @@ LEFT JOIN (VALUES ('ACC-100', 'ACQ', 'NORTH'), ('ACC-200', 'ACQ', 'SOUTH')) own
 LEFT JOIN (
     VALUES ('current billing', 'To be collected from '), ('previously collected', 'Previous Collected from ')
 ) wordings (billed, wording) ON billed = lower(current_or_previous)
-LEFT JOIN (FROM lookup_rows WHERE name = 'bin_map') b ON b.c[1] = invoice_account AND b.c[2] = coalesce(mapping, entity_id)
+LEFT JOIN (FROM lookup_rows WHERE name = 'bin_map') b
+    ON b.c[1] = invoice_account AND b.c[2] = coalesce(mapping, entity_id)
 LEFT JOIN (FROM lookup_rows WHERE name = 'billing_events') e ON e.c[1] = billing_line
 LEFT JOIN (FROM fx_rates WHERE to_currency ILIKE 'gbp')
     ON upper(from_currency) = upper(billing_currency) AND rate_date = invoice_date

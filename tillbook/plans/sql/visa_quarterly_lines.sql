@@ -6,7 +6,8 @@ WITH countries AS (
     WHERE name = 'visa_countries'
 ),
 classes AS (
-    SELECT c[2] AS transactionclass, try_cast(c[1] AS INTEGER) AS class_id FROM lookup_rows WHERE name = 'transaction_classes'
+    SELECT c[2] AS transactionclass, try_cast(c[1] AS INTEGER) AS class_id
+        FROM lookup_rows WHERE name = 'transaction_classes'
 )
 SELECT DISTINCT
     postingtime, p.transactionid, p.transactiontype, transactionstatus, merchantcountry, cardissuecountry, p.mcc,

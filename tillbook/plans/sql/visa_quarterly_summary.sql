@@ -8,7 +8,8 @@ SELECT
         'C': 'credit', 'H': 'deferred debit/charge', 'R': 'deferred debit/charge', 'D': 'debit', 'P': 'prepaid'
     }[upper(afs)] AS funding,
     CASE
-        WHEN upper(productid) IN ('A', 'B', 'C', 'D', 'F', 'F2', 'I', 'I1', 'I2', 'J3', 'L', 'N', 'N1', 'N2', 'P', 'U', 'V')
+        WHEN upper(productid)
+            IN ('A', 'B', 'C', 'D', 'F', 'F2', 'I', 'I1', 'I2', 'J3', 'L', 'N', 'N1', 'N2', 'P', 'U', 'V')
             THEN 'Consumer'
         WHEN upper(productid) IN ('K', 'K1', 'S', 'S1', 'S2', 'S3', 'S4', 'S5', 'X', 'X1') THEN 'Commercial'
         WHEN upper(productid) IN ('G', 'G1', 'G3', 'G4', 'G5', 'S6') THEN 'Business'

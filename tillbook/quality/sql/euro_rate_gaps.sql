@@ -1,7 +1,8 @@
 -- The days and currencies of settled postings without exactly one euro rate.
 -- uses: settled_postings
 SELECT *, (
-    SELECT count(DISTINCT rate) FROM fx_rates WHERE rate_date = day AND from_currency = currency AND to_currency ILIKE 'eur'
+    SELECT count(DISTINCT rate)
+        FROM fx_rates WHERE rate_date = day AND from_currency = currency AND to_currency ILIKE 'eur'
 ) AS rates
 FROM (
     SELECT

@@ -11,7 +11,8 @@ WHERE feed = 'lookup' AND CASE
     WHEN path = 'transaction_classes' THEN len(c) = 2 AND coalesce(c[1], '0') SIMILAR TO '-?\d+'
     WHEN path = 'mastercard_products' THEN len(c) = 4 AND coalesce(c[4], '0') SIMILAR TO '(?i)0|1|true|false'
     WHEN path = 'visa_countries' THEN len(c) = 3 AND coalesce(c[3], '0') SIMILAR TO '(?i)0|1|true|false'
-    WHEN path = 'jurisdictions' THEN len(c) = 5 AND concat_ws(',', '', c[2], c[4], c[5]) SIMILAR TO '(?i)(,(0|1|true|false))*'
+    WHEN path = 'jurisdictions'
+        THEN len(c) = 5 AND concat_ws(',', '', c[2], c[4], c[5]) SIMILAR TO '(?i)(,(0|1|true|false))*'
     WHEN path = 'partner_channels' THEN len(c) = 4
         AND (c[3] IS NULL OR try_cast(c[3] AS DATE)::VARCHAR = c[3])
         AND (c[4] IS NULL OR try_cast(c[4] AS DATE)::VARCHAR = c[4])

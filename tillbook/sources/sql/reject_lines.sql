@@ -1,6 +1,7 @@
 -- The lines of the reject mails' message pages, with the lines at which their header ends and their details start.
 -- uses: delivered_lines
-WITH lines AS (SELECT path, line_no, text FROM delivered_lines WHERE feed = 'reject_mail' AND regexp_matches(text, '\S')),
+WITH lines AS (SELECT path, line_no, text
+    FROM delivered_lines WHERE feed = 'reject_mail' AND regexp_matches(text, '\S')),
 starts AS (
     SELECT path, line_no FROM lines WHERE text LIKE '1IP857010-AA%'
     UNION

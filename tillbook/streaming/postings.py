@@ -6,7 +6,7 @@ from tillbook.functions.literals import one_of
 from tillbook.functions.money import as_total, or_zero
 from tillbook.functions.payments import IS_TURNOVER, NEWEST_POSTING
 from tillbook.functions.periods import day_of, month_start
-from tillbook.operators.columns import derive, project, stack, summarise
+from tillbook.operators.columns import project, stack, summarise
 from tillbook.operators.latest import latest_per_key
 from tillbook.sources.inputs import Inputs
 from tillbook.storage.files import work_folder
@@ -90,7 +90,8 @@ def merge_latest(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
     with work_folder(warehouse.root, LATEST) as work:
         arrived = write_parquet(arrived, work / "arrived")
         rivals = stack([arrived, write_parquet(with_keys_of(table.read(), arrived, "transactionid"), work / "stored")])
-        table.upsert(latest_per_key(rivals, ["transactionid"], NEWEST_POSTING), ["transactionid"], partitions_of(rivals))
+        winners = latest_per_key(rivals, ["transactionid"], NEWEST_POSTING)
+        table.upsert(winners, ["transactionid"], partitions_of(rivals))
 
 
 def stream_daily_turnover(
