@@ -77,6 +77,9 @@ def test_a_lasting_warehouse_decodes_each_clearing_file_on_one_night_only(spark,
         refresh.refresh_reporting_tables(spark, data, outputs=[output], warehouse_dir=warehouse.root.path)
     assert set(bag(warehouse.read("clearing_records"), "load_run")) == {(1,)}
     assert_as_stated(warehouse.read(output), output, data)
+    inventory = JOBS["clearing_file_inventory"](spark, f"{warehouse.root.path},{data}")
+    assert all(warehouse.root.path in file for file in inventory.inputFiles())
+    assert_as_stated(inventory, "clearing_file_inventory", data)
 
 
 def test_the_refresh_refuses_an_unknown_output(spark, data):

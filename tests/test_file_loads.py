@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.printouts import CARD_NUMBER, clearing_line, detail_record, settlement_report, summary_record
-from tests.support import add_rows, bag, delivery, files, input_folder, leftovers, stopped_at
+from tests.support import add_rows, bag, delivery, files, input_folder, leftovers, stopped_at, table
 from tillbook.loading import clearing, mail, sheets, snapshots
 from tillbook.loading.settlement import import_settlement_uploads
 from tillbook.storage.files import Journal, Location
@@ -96,3 +96,11 @@ def test_a_snapshot_is_logged_once_despite_stops(spark, tmp_path, warehouse):
     assert len(bag(snapshots.read_log(warehouse), "id")) == 5
     archived = sorted(path.name for path in Path(warehouse.folder(snapshots.ARCHIVE).path).iterdir())
     assert archived == ["20240502T010000.csv", "20240503T010000.csv"]
+
+
+def test_a_file_that_turns_up_with_an_old_arrival_time_is_still_loaded(spark, warehouse):
+    landed = [delivery("prompt", "", "reject_mail")]
+    mail.MAIL_LOAD.run(table(spark, "landed_files", landed), warehouse)
+    landed.append(delivery("held up", "", "reject_mail") | {"received_at": datetime(2020, 1, 1, 0, 0, 0, 1)})
+    mail.MAIL_LOAD.run(table(spark, "landed_files", landed), warehouse)
+    assert bag(warehouse.read(mail.MESSAGES), "message_id", "load_run") == Counter([("prompt", 1), ("held up", 2)])

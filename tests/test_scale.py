@@ -2,12 +2,14 @@
 
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from tests.support import assert_as_stated, bag, input_folder
 from tests.tangled import tangled_tables
 from tillbook.catalog import JOBS
+from tillbook.functions.periods import Period
 from tillbook.operators import joins
 from tillbook.operators.columns import literal_rows, summarise
 from tillbook.sources import inputs
@@ -111,6 +113,12 @@ def test_a_reporting_period_reaches_the_scan(spark, sample_data, plan_of, name,
     assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({column},", plan)
 
 
+def test_the_day_of_a_partner_file_reaches_the_scan(spark, sample_data, plan_of):
+    report = JOBS["direct_daily_transactions"](spark, str(sample_data / "sf0.001"))
+    plan = plan_of(report.where(Period(date(2024, 5, 19), date(2024, 5, 19)).holds("transaction_date")))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(postingtime,2024-05-19", plan)
+
+
 def test_the_daily_mart_reads_the_postings_once(spark, sample_data, plan_of):
     plan = plan_of(JOBS["financial_report_records"](spark, str(sample_data / "sf0.001")))
     assert plan.count("postings.parquet") == 1

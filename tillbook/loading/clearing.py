@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.loading.ingest import FileLoad, Staging
 from tillbook.operators.columns import summarise
-from tillbook.sources import clearing
+from tillbook.sources.clearing import FEED, RECORDS, decode_lines
 from tillbook.sources.delimited import faults, good
 
-RECORDS = "clearing_records"
 QUARANTINE = "clearing_quarantine"
 ARCHIVE = "clearing_archive"
 RUN_TOTALS = "clearing_run_totals"
@@ -16,7 +15,7 @@ TOTAL_KEYS = ("settlement_date", "currency_code", "fee_code")
 
 
 def _decode(files: DataFrame, staging: Staging) -> dict[str, DataFrame]:
-    lines = staging.hold("lines", clearing.decode_lines(files))
+    lines = staging.hold("lines", decode_lines(files))
     records = good(lines).drop("line_length")
     return {
         RECORDS: records,
@@ -26,7 +25,7 @@ def _decode(files: DataFrame, staging: Staging) -> dict[str, DataFrame]:
     }
 
 
-CLEARING_LOAD = FileLoad("clearing", (clearing.FEED,), _decode)
+CLEARING_LOAD = FileLoad("clearing", (FEED,), _decode)
 
 
 def load_clearing_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.literals import one_of
+from tillbook.functions.literals import literal, one_of
 from tillbook.operators.columns import project
+from tillbook.operators.joins import attach
 from tillbook.session import run_together
 from tillbook.sources.deliveries import each_file_once
 from tillbook.sources.inputs import Inputs
@@ -74,19 +75,26 @@ class FileLoad:
         """The deliveries that are meant for this load."""
         return deliveries.where(f"{one_of('feed', self.feeds)} AND {self.accepts}")
 
+    def _not_yet_loaded(self, files: DataFrame, warehouse: Warehouse) -> DataFrame | None:
+        """The files that aren't in the register, or None if there are none.
+
+        They are found by path alone. The earliest arrival among them then lets the scan skip older files' content.
+        """
+        new = attach(files, self.loaded(warehouse, self.register).select("path"), "path", "left_anti")
+        since = new.selectExpr("min(received_at)").first()[0]
+        return None if since is None else new.where(f"received_at >= {literal(since)}")
+
     def run(self, deliveries: DataFrame, warehouse: Warehouse) -> None:
         """Load those of the deliveries whose paths haven't been loaded before."""
         journal = warehouse.journal(self.register)
         run = journal.entry.get("run", 0) + 1
-        files = each_file_once(self.offered(deliveries))
-        if run > 1:
-            files = files.join(self.loaded(warehouse, self.register), "path", "left_anti")
+        files = self.offered(deliveries) if run == 1 else self._not_yet_loaded(self.offered(deliveries), warehouse)
+        if files is None:
+            _log.info("%s: no new files", self.name)
+            return
         with work_folder(warehouse.root, self.name) as folder:
             staging = Staging(warehouse, folder)
-            files = staging.hold("files", files)
-            if run > 1 and files.isEmpty():
-                _log.info("%s: no new files", self.name)
-                return
+            files = staging.hold("files", each_file_once(files))
             tables = {**self.decode(files, staging), self.register: project(files, "path", "received_at")}
             run_together(warehouse.spark, lambda name: warehouse.put(name, tables[name], load_run=run), tables)
         journal.record(run=run)

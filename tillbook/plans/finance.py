@@ -215,16 +215,28 @@ def monthly_totals_of(postings: DataFrame, inputs: Inputs) -> DataFrame:
     return postings_by_month(postings, *_mart_sources(inputs))
 
 
-def trading_months_of(postings: DataFrame, monthly: DataFrame, inputs: Inputs) -> DataFrame:
-    """The months and businesses that have a mart row with positive turnover, given their stored monthly totals.
+def sales_by_month(postings: DataFrame) -> DataFrame:
+    """Evidence for ``trading_months_of`` from the signs of the sales alone, for months whose totals aren't needed."""
+    sales = postings.where(f"{IS_TURNOVER} AND transactionamountgbp != 0")
+    return summarise(
+        derive(sales, period_start=month_start("postingtime"), bid="businessid"),
+        ["period_start", "bid"],
+        has_sales="max(transactionamountgbp) > 0",
+        is_positive="min(transactionamountgbp) > 0",
+    )
+
+
+def trading_months_of(postings: DataFrame, evidence: DataFrame, inputs: Inputs) -> DataFrame:
+    """The months and businesses that have a mart row with positive turnover.
 
-    A positive total settles it. Only where negative sales cancel out a whole month does the answer
-    depend on how the postings fall into rows, and the mart is built for those businesses alone.
+    ``evidence`` says for each whether it ``has_sales`` and whether its total ``is_positive`` for sure,
+    which settles it. Only where negative sales may cancel the others out does the answer depend on
+    how the postings fall into rows, and the mart is built for those businesses alone.
     """
-    months = [monthly.where("turnover > 0")]
-    cancelled = project(monthly.where("has_sales AND turnover <= 0"), businessid="bid")
-    if not cancelled.isEmpty():
-        theirs = attach(postings, cancelled.distinct(), "businessid", "left_semi")
+    months = [evidence.where("is_positive")]
+    doubtful = project(evidence.where("has_sales AND NOT is_positive"), businessid="bid")
+    if not doubtful.isEmpty():
+        theirs = attach(postings, doubtful.distinct(), "businessid", "left_semi")
         months.append(mart_by_month(daily_mart_of(theirs, inputs)).where("has_sales"))
     return stack(project(rows, "period_start", "bid") for rows in months)
 

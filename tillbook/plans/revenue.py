@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.defaults import AS_OF
-from tillbook.functions.literals import one_of, translate
+from tillbook.functions.literals import literal, one_of, translate
 from tillbook.functions.money import as_total, or_zero, weighted_sum
-from tillbook.functions.periods import month_start, year_to_date
+from tillbook.functions.periods import Period, month_start, year_to_date
 from tillbook.operators.columns import derive, project, stack, summarise
 from tillbook.operators.joins import attach, repeated
 from tillbook.operators.spans import with_spans_on
 from tillbook.plans import adjustments, finance
 from tillbook.plans.managers import with_holders
+from tillbook.session import run_together
 from tillbook.sources.inputs import Inputs
 from tillbook.storage.scratch import materialise
 
@@ -183,11 +184,24 @@ def report_from_mart(mart: DataFrame, inputs: Inputs, as_of: date) -> DataFrame:
 
 
 def report_from_postings(
-    postings: DataFrame, inputs: Inputs, as_of: date, amounts: Sequence[str] = REPORT_AMOUNTS
+    postings: DataFrame,
+    inputs: Inputs,
+    as_of: date,
+    amounts: Sequence[str] = REPORT_AMOUNTS,
+    months: Period | None = None,
 ) -> DataFrame:
-    """The report for the given postings, with everything else taken from the input folder."""
-    lines = materialise(revenue_lines(finance.monthly_totals_of(postings, inputs), *_entered_by_hand(inputs), amounts))
-    return revenue_report(lines, finance.trading_months_of(postings, lines, inputs), *_management(inputs), as_of)
+    """The report for the given postings, with everything else taken from the input folder.
+
+    ``months`` limits it to a period of whole months. Earlier postings then only show who had traded before.
+    """
+    reported = postings.where(months.holds("postingtime")) if months else postings
+    lines = revenue_lines(finance.monthly_totals_of(reported, inputs), *_entered_by_hand(inputs), amounts)
+    read_twice = [lines.where(months.holds("period_start")) if months else lines]
+    if months:
+        read_twice.append(finance.sales_by_month(postings.where(f"postingtime < {literal(months.first)}")))
+    lines, *earlier = run_together(inputs.spark, materialise, read_twice)
+    evidence = stack([project(lines, "period_start", "bid", "has_sales", is_positive="turnover > 0"), *earlier])
+    return revenue_report(lines, finance.trading_months_of(postings, evidence, inputs), *_management(inputs), as_of)
 
 
 def combined_revenue_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,4 +234,5 @@ def revenue_statement(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 
 def combined_revenue_ytd(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Report this year's months. A first trading month is still judged on the whole history."""
-    return combined_revenue_report(spark, data_dir, as_of).where(year_to_date(as_of).holds("period_start"))
+    inputs = Inputs(spark, data_dir)
+    return report_from_postings(inputs.table("postings"), inputs, as_of, months=year_to_date(as_of))

@@ -10,7 +10,8 @@ from tillbook.functions.periods import previous_month
 from tillbook.operators.columns import derive
 from tillbook.operators.compare import differing_rows
 from tillbook.plans.finance import financial_report_records
-from tillbook.plans.revenue import combined_revenue_report
+from tillbook.plans.revenue import report_from_postings
+from tillbook.sources.inputs import Inputs
 
 
 def _in_whole_numbers(report: DataFrame, rounding: str) -> DataFrame:
@@ -38,5 +39,6 @@ def compare_revenue_with_legacy(
     spark: SparkSession, data_dir: str, legacy_table: str, as_of: date = AS_OF
 ) -> DataFrame:
     """Audit last month's revenue report against a legacy version that is stored as Parquet."""
-    rebuilt = combined_revenue_report(spark, data_dir, as_of)
+    inputs = Inputs(spark, data_dir)
+    rebuilt = report_from_postings(inputs.table("postings"), inputs, as_of, months=previous_month(as_of))
     return audit_revenue_report(spark.read.parquet(legacy_table), rebuilt, as_of)

@@ -13,6 +13,7 @@ from tillbook.sources.deliveries import each_file_once, file_lines
 from tillbook.sources.inputs import Inputs
 
 FEED = "clearing"
+RECORDS = "clearing_records"
 REPORT_ID = "IP755120-AA"
 RECORD_LENGTH = 671
 
@@ -169,7 +170,9 @@ def decode_lines(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
 
 
 def clearing_records(inputs: Inputs, layout: Layout = LAYOUT) -> DataFrame:
-    """The masked records of all landed clearing files, without storing them."""
+    """The masked clearing records: the warehouse's if it has these fields, or else decoded from the landed files."""
+    if layout == LAYOUT and (stored := inputs.stored(RECORDS)):
+        return inputs.spark.read.parquet(stored.path).drop("load_run")
     return good(decode_lines(each_file_once(inputs.deliveries(FEED)), layout)).drop("line_length")
 
 

@@ -1,4 +1,4 @@
-"""Delivered text: files and mail bodies, one row each, with at least ``path`` and ``content``.
+"""Delivered text: files and mail bodies, one row each, with at least ``path``, ``received_at`` and ``content``.
 
 A feed grows by the number of its files, each of which fits in a row. So a file is the unit of
 work, and its lines can be numbered and windowed without ever leaving their task.

@@ -30,10 +30,14 @@ class Inputs:
         self.folder = Location(spark, folder)
         self._warehouse = Location(spark, warehouse) if warehouse else None
 
+    def stored(self, name: str) -> Location | None:
+        """Where the warehouse keeps a table, if one was named and holds it."""
+        return self._warehouse / name if self._warehouse and (self._warehouse / name).exists() else None
+
     def table(self, name: str) -> DataFrame:
         """An input table, read with its declared schema."""
-        if self._warehouse and (self._warehouse / name).exists():
-            return self._loaded(self._warehouse / name, StructType.fromDDL(SCHEMAS[name]))
+        if stored := self.stored(name):
+            return self._loaded(stored, StructType.fromDDL(SCHEMAS[name]))
         return self.spark.read.schema(SCHEMAS[name]).parquet((self.folder / f"{name}.parquet").path)
 
     def stream(self, name: str) -> DataFrame:
