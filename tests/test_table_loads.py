@@ -12,6 +12,7 @@ from tillbook.loading.strategies import ByDate, ById, ByTimestamp, Extent, Full
 from tillbook.loading.tables import load_table
 from tillbook.operators.columns import literal_rows
 from tillbook.sources.database import read_database_table
+from tillbook.sources.inputs import Inputs
 from tillbook.storage.mutable import MutableTable
 
 
@@ -90,6 +91,30 @@ def test_a_column_that_the_source_gains_is_null_in_older_rows(spark, warehouse):
     assert bag(stored, "id", "note") == Counter([(1, None), (900_000, None), (900_001, "new")])
 
 
+def test_a_table_can_change_from_full_to_incremental_loads(spark, warehouse):
+    load_table(numbered(spark, 1), warehouse, "target", Full())
+    for ids in ((1, 50_000), (1, 50_000, 50_001)):
+        load_table(numbered(spark, *ids), warehouse, "target", ById("id"))
+    assert runs_by_id(warehouse) == [(1, 2), (50_000, 3), (50_001, 3)]
+
+
+def test_reports_refuse_a_table_whose_load_was_cut_short(spark, warehouse, tmp_path):
+    data = input_folder(tmp_path / "in", merchants=[{"merchant_id": 1}])
+    source, inputs = Inputs(spark, data).table("merchants"), Inputs(spark, f"{warehouse.root.path},{data}")
+    load_table(source, warehouse, "merchants", Full())
+    with stopped_at(MutableTable, "_finish_swap"):
+        load_table(source, warehouse, "merchants", Full())
+    with pytest.raises(RuntimeError, match="half written"):
+        inputs.table("merchants")
+    load_table(source, warehouse, "merchants", Full())
+    assert inputs.table("merchants").count() == 1
+
+
+def test_an_input_folder_may_have_a_comma_in_its_name(spark, tmp_path):
+    data = input_folder(tmp_path / "north,south", merchants=[{"merchant_id": 1}])
+    assert Inputs(spark, data).table("merchants").count() == 1
+
+
 def test_partitions_grow_finer_with_the_table():
     year = (date(2023, 1, 1), date(2023, 12, 31))
     assert [ByDate("at").choose_grain(Extent(rows, *year)) for rows in (10**6, 10**11)] == ["month", "day"]

@@ -39,7 +39,7 @@ def load_table(
 
     Rows are stamped with ``load_run``: the given ``run``, or the next number. ``first`` and ``last``
     override the ends of an incremental range, for a backfill. ``rebuild`` copies the whole source
-    whatever the strategy, and chooses the partitions anew.
+    whatever the strategy, and chooses the partitions anew; so does the first incremental run after full ones.
     """
     target = MutableTable(warehouse, name)
     run = target.notes.get("run", 0) + 1 if run is None else run
@@ -53,6 +53,7 @@ def load_table(
         return LoadResult(name, strategy.name, before, before, written, written)
 
     before, last_partition = _size_and_end(target)
+    rebuild = rebuild or (before > 0 and "grain" not in target.notes)
     if before == 0 and not rebuild and extent.highest is not None:
         rows = rows.where(strategy.between(_or(first, strategy.start_from(extent)), _or(last, extent.highest)))
     if before == 0 or rebuild:

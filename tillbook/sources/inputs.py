@@ -9,6 +9,7 @@ from tillbook.sources.database import normalise, read_database_table
 from tillbook.sources.lookups import lookup_records
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.storage.files import Location
+from tillbook.storage.warehouse import Warehouse
 
 BROADCAST_LIMIT_BYTES = 4 * 2**20
 
@@ -25,14 +26,21 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         warehouse, _, folder = str(data_dir).rpartition(",")
+        if warehouse and not Location(spark, folder).exists():
+            warehouse, folder = "", data_dir
         self.spark = spark
         self.data_dir = data_dir
         self.folder = Location(spark, folder)
-        self._warehouse = Location(spark, warehouse) if warehouse else None
+        self._warehouse = Warehouse(spark, warehouse) if warehouse else None
 
     def stored(self, name: str) -> Location | None:
         """Where the warehouse keeps a table, if one was named and holds it."""
-        return self._warehouse / name if self._warehouse and (self._warehouse / name).exists() else None
+        if self._warehouse is None:
+            return None
+        if self._warehouse.is_half_written(name):
+            raise RuntimeError(f"the warehouse table {name} is half written; let its load finish, or run it again")
+        folder = self._warehouse.folder(name)
+        return folder if folder.exists() else None
 
     def table(self, name: str) -> DataFrame:
         """An input table, read with its declared schema."""

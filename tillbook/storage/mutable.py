@@ -74,11 +74,12 @@ class MutableTable:
             return self.read()
         aside = WorkFolder(self._warehouse.root, self._name)
         try:
-            emptied = self._partitions_left_empty(write_parquet(rows, aside), where)
+            emptied = self._partitions_left_empty(write_parquet(rows, aside / "rows"), where)
         except BaseException:
             aside.discard()
             raise
-        self._journal.record(**change, swap={"rows": aside.path, "whole": where is None, "emptied": emptied})
+        swap = {"rows": (aside / "rows").path, "whole": where is None, "emptied": emptied}
+        self._journal.record(**change, swap=swap)
         self._finish_swap()
         aside.discard()
         return self.read()
@@ -93,7 +94,7 @@ class MutableTable:
             self.replace(rows)
             return
         with work_folder(self._warehouse.root, self._name) as work:
-            rows = write_parquet(rows, work)
+            rows = write_parquet(rows, work / "rows")
             partitions = partitions_of(rows) if partitions is None else partitions
             if partitions:
                 touched = one_of(PARTITION, partitions)

@@ -28,6 +28,10 @@ class Warehouse:
         """The record of progress that a job or table keeps under its name."""
         return Journal(self.root / "_journals" / name)
 
+    def is_half_written(self, table: str) -> bool:
+        """Whether a job is changing the table, or stopped while it was."""
+        return (self.folder(table) / "_temporary").exists() or bool(self.journal(table).entry.get("swap"))
+
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored table. Naming the schema saves Spark a look at the files."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

@@ -63,7 +63,7 @@ def add_turnover(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
         totals.replace(_daily_totals(remember(sales)), batch=number)
         return
     with work_folder(warehouse.root, TURNOVER) as work:
-        sales = write_parquet(sales, work)
+        sales = write_parquet(sales, work / "sales")
         if months := partitions_of(sales):
             touched = one_of(PARTITION, months)
             counted = warehouse.read(COUNTED_SALES, f"datalakeid bigint, batch bigint, {PARTITION} date")
