@@ -7,9 +7,9 @@ from decimal import Decimal
 
 from tests.printouts import CARD_NUMBER, clearing_line, detail_record, reject_mail, settlement_report, summary_record
 from tests.support import bag, delivery, files, input_folder
-from tillbook.sources import clearing, rejects, settlement
+from tillbook.sources import clearing, deliveries, rejects, settlement
 from tillbook.sources.delimited import decode_records
-from tillbook.sources.deliveries import file_lines, read_folder
+from tillbook.sources.deliveries import each_piece_once, file_lines, read_folder
 
 
 def test_lines_are_numbered_whatever_their_ends(spark):
@@ -25,6 +25,15 @@ def test_lines_are_numbered_whatever_their_ends(spark):
     ]
 
 
+def test_cutting_a_file_into_pieces_changes_none_of_its_lines(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "PIECE_LENGTH", 4)
+    chance = random.Random(2)
+    whole = files(spark, {str(n): "".join(chance.choices(["a", "😀", "\n", "\r\n", "\r"], k=n)) for n in range(60)})
+    pieces = each_piece_once(whole.union(whole))
+    assert pieces.count() > 200
+    assert bag(file_lines(pieces, "path")) == bag(file_lines(whole, "path"))
+
+
 def test_a_folder_tree_is_read_with_relative_paths(spark, tmp_path):
     folder = tmp_path / "drop box"
     (folder / "sub").mkdir(parents=True)
@@ -86,7 +95,7 @@ def test_the_detailed_clearing_listing_covers_the_whole_record(spark, tmp_path):
     assert CARD_NUMBER not in str(record)
 
 
-def test_reports_open_and_close_as_when_read_line_by_line(spark):
+def test_reports_open_and_close_as_when_read_line_by_line(spark, monkeypatch):
     chance = random.Random(7)
     kinds = [
         "REPORT ID: A", "END OF A REPORT", "REPORT ID: B END OF B REPORT", "END OF REPORT", "CAUTION: REPORT ID:", " "
@@ -101,8 +110,10 @@ def test_reports_open_and_close_as_when_read_line_by_line(spark):
                 if len(report) > 1 and line in kinds[1:3]:
                     expected.update((path, n, report[0]) for n in report)
                     report = []
-    tagged = settlement.tag_lines(files(spark, {path: "\n".join(lines) for path, lines in contents.items()}))
-    assert bag(tagged, "path", "line_no", "report_line") == expected
+    monkeypatch.setattr(deliveries, "PIECE_LENGTH", 10)
+    whole = files(spark, {path: "\n".join(lines) for path, lines in contents.items()})
+    for units in (whole, settlement.report_pieces(whole)):
+        assert bag(settlement.tag_lines(units), "path", "line_no", "report_line") == expected
 
 
 def test_section_titles_agree_with_climbing_from_each_record(spark):

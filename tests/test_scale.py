@@ -6,13 +6,14 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_as_stated, bag, input_folder
+from tests.printouts import clearing_line
+from tests.support import assert_as_stated, bag, delivery, input_folder
 from tests.tangled import tangled_tables
 from tillbook.catalog import JOBS
 from tillbook.functions.periods import Period
 from tillbook.operators import joins
 from tillbook.operators.columns import literal_rows, summarise
-from tillbook.sources import inputs
+from tillbook.sources import deliveries, inputs
 
 REPORTS = (
     "financial_report_records",
@@ -124,6 +125,23 @@ def test_the_daily_mart_reads_the_postings_once(spark, sample_data, plan_of):
     assert plan.count("postings.parquet") == 1
 
 
-def test_settlement_lines_never_leave_the_task_that_holds_their_file(spark, sample_data, plan_of):
+def test_settlement_lines_never_leave_the_task_that_holds_their_piece(spark, sample_data, plan_of):
     plan = plan_of(JOBS["unbalanced_settlement_records"](spark, str(sample_data / "sf0.001")))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
+def test_one_large_file_is_decoded_by_many_tasks(cramped, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "PIECE_LENGTH", 5_000)
+    cramped.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    content = "\n".join(clearing_line(amount=n) for n in range(2_000))
+    data = input_folder(tmp_path, landed_files=[delivery("IP755120-AA.txt", content, "clearing")])
+    assert largest_share(JOBS["clearing_record_details"](cramped, data)) < 0.25
+
+
+@pytest.mark.parametrize("name", ["validate_clearing_files", "load_clearing_files", "load_settlement_details"])
+def test_a_load_is_the_same_when_every_file_is_cut_up(spark, sample_data, warehouse, monkeypatch, name):
+    monkeypatch.setattr(deliveries, "PIECE_LENGTH", 100)
+    data = str(sample_data / "sf0.01")
+    assert_as_stated(JOBS[name](spark, data, warehouse.root.path), name, data)
+    register = warehouse.read(f"{name.split('_')[1]}_loaded_files")
+    assert set(bag(register, "path").values()) == {1}

@@ -6,6 +6,7 @@ from tillbook.loading.ingest import FileLoad, Staging
 from tillbook.operators.columns import summarise
 from tillbook.sources.clearing import FEED, RECORDS, decode_lines
 from tillbook.sources.delimited import faults, good
+from tillbook.sources.deliveries import each_piece_once
 
 QUARANTINE = "clearing_quarantine"
 ARCHIVE = "clearing_archive"
@@ -25,7 +26,7 @@ def _decode(files: DataFrame, staging: Staging) -> dict[str, DataFrame]:
     }
 
 
-CLEARING_LOAD = FileLoad("clearing", (FEED,), _decode)
+CLEARING_LOAD = FileLoad("clearing", (FEED,), _decode, units=each_piece_once)
 
 
 def load_clearing_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

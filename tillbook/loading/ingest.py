@@ -16,7 +16,7 @@ from tillbook.functions.literals import literal, one_of
 from tillbook.operators.columns import project
 from tillbook.operators.joins import attach
 from tillbook.session import run_together
-from tillbook.sources.deliveries import each_file_once
+from tillbook.sources.deliveries import as_pieces, each_file_once
 from tillbook.sources.inputs import Inputs
 from tillbook.storage.csv_files import through_csv
 from tillbook.storage.files import Location, work_folder
@@ -39,14 +39,14 @@ class Staging:
         """Keep rows until the run ends, so that several tables can be fed from one decoding."""
         return write_parquet(rows, self.folder / label)
 
-    def spread(self, files: DataFrame) -> DataFrame:
-        """Hash the staged files by path over the whole cluster, for a decoder that works within each file.
+    def spread(self, files: DataFrame, *by: str) -> DataFrame:
+        """Hash the staged files or pieces over the whole cluster, for a decoder whose windows stay within each.
 
         The number of tasks is fixed here. Spark would go by the files' packed size, which is small
         beside the work of decoding them.
         """
         tasks = max(self.warehouse.spark.sparkContext.defaultParallelism, self.folder.size() // STAGED_BYTES_PER_TASK)
-        return files.repartition(tasks, "path")
+        return files.repartition(tasks, *by)
 
     def hold_as_csv(self, label: str, rows: DataFrame) -> DataFrame:
         """Keep rows as headed CSV until the run ends."""
@@ -59,12 +59,16 @@ class Staging:
 
 @dataclass(frozen=True)
 class FileLoad:
-    """One kind of load: which deliveries it takes, and how it turns their files into rows of tables."""
+    """One kind of load: which deliveries it takes, and how it turns their files into rows of tables.
+
+    ``units`` drops repeated deliveries, and gives ``decode`` either whole files or pieces of them.
+    """
 
     name: str
     feeds: tuple[str, ...]
     decode: Callable[[DataFrame, Staging], dict[str, DataFrame]]
     accepts: str = "true"
+    units: Callable[[DataFrame], DataFrame] = each_file_once
 
     @property
     def register(self) -> str:
@@ -94,8 +98,9 @@ class FileLoad:
             return
         with work_folder(warehouse.root, self.name) as folder:
             staging = Staging(warehouse, folder)
-            files = staging.hold("files", each_file_once(files))
-            tables = {**self.decode(files, staging), self.register: project(files, "path", "received_at")}
+            files = staging.hold("files", self.units(files))
+            arrivals = project(as_pieces(files).where("lines_before = 0"), "path", "received_at")
+            tables = {**self.decode(files, staging), self.register: arrivals}
             run_together(warehouse.spark, lambda name: warehouse.put(name, tables[name], load_run=run), tables)
         journal.record(run=run)
         _log.info("%s: run %d added to %s", self.name, run, ", ".join(tables))

@@ -24,7 +24,7 @@ def _store_messages(files: DataFrame, staging: Staging) -> dict[str, DataFrame]:
 
 
 def _decode_rejects(files: DataFrame, staging: Staging) -> dict[str, DataFrame]:
-    lines = staging.hold("lines", rejects.page_lines(staging.spread(files)))
+    lines = staging.hold("lines", rejects.page_lines(staging.spread(files, "path")))
     return {
         REJECT_REPORTS: rejects.rejected_messages(lines),
         REJECT_ERRORS: rejects.message_errors(lines),

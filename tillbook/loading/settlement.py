@@ -28,7 +28,7 @@ UPLOAD_PATTERNS = (
 
 
 def _decode(files: DataFrame, staging: Staging) -> dict[str, DataFrame]:
-    records = staging.hold("records", settlement.decode_records(staging.spread(files)))
+    records = staging.hold("records", settlement.decode_records(staging.spread(files, "path", "lines_before")))
     tables = {
         table: derive(settlement.report_table(records, report), loaded_at="localtimestamp()")
         for report, table in TABLES.items()
@@ -36,7 +36,7 @@ def _decode(files: DataFrame, staging: Staging) -> dict[str, DataFrame]:
     return {**tables, QUARANTINE: faults(records, "report_id")}
 
 
-SETTLEMENT_LOAD = FileLoad("settlement", settlement.FEEDS, _decode)
+SETTLEMENT_LOAD = FileLoad("settlement", settlement.FEEDS, _decode, units=settlement.report_pieces)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

@@ -11,7 +11,6 @@ from tillbook.operators.columns import derive, project, stack, summarise
 from tillbook.operators.spans import overlaps
 from tillbook.sources import settlement
 from tillbook.sources.delimited import faults
-from tillbook.sources.deliveries import each_file_once
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.sheets import SHEETS, decode_sheets, sheet_files
 
@@ -57,7 +56,7 @@ def euro_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unbalanced_settlement_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the settlement summary records that don't add up, as when an amount was lost in print."""
-    records = settlement.decode_records(each_file_once(Inputs(spark, data_dir).deliveries(*settlement.FEEDS)))
+    records = settlement.decode_records(settlement.report_pieces(Inputs(spark, data_dir).deliveries(*settlement.FEEDS)))
     return unbalanced_records(settlement.report_table(records, settlement.SUMMARY_REPORT))
 
 

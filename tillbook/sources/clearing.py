@@ -9,7 +9,7 @@ from tillbook.functions.parsing import parse_compact_date, parse_compact_time
 from tillbook.functions.text import masked_card_number, matches, strip
 from tillbook.operators.columns import derive, derive_once, project, summarise
 from tillbook.sources.delimited import good
-from tillbook.sources.deliveries import each_file_once, file_lines
+from tillbook.sources.deliveries import as_pieces, each_piece_once, file_lines
 from tillbook.sources.inputs import Inputs
 
 FEED = "clearing"
@@ -146,7 +146,8 @@ def decode_lines(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     card number could have slipped into any of them.
     """
     well_named = matches("substring_index(path, '/', -1)", rf"(?s){REPORT_ID}.*\.txt")
-    opened = project(files, "path", well_named=well_named, content=rf"IF({well_named}, content, '\n')")
+    named = derive(as_pieces(files), well_named=well_named).where("well_named OR lines_before = 0")
+    opened = derive(named, content=r"IF(well_named, content, '\n')")
     lines = file_lines(opened, "path", "well_named").where(f"NOT contains(text, {literal(REPORT_ID)})")
     cells = derive_once(derive(lines, record=strip("text")), cells=_cut_fields("record", layout))
     values = {name: _KINDS[kind][2](f"get(cells, {n})") for n, (name, (_, _, kind)) in enumerate(layout.items())}
@@ -173,7 +174,7 @@ def clearing_records(inputs: Inputs, layout: Layout = LAYOUT) -> DataFrame:
     """The masked clearing records: the warehouse's if it has these fields, or else decoded from the landed files."""
     if layout == LAYOUT and (stored := inputs.stored(RECORDS)):
         return inputs.spark.read.parquet(stored.path).drop("load_run")
-    return good(decode_lines(each_file_once(inputs.deliveries(FEED)), layout)).drop("line_length")
+    return good(decode_lines(each_piece_once(inputs.deliveries(FEED)), layout)).drop("line_length")
 
 
 def take_inventory(records: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
 """Delivered text: files and mail bodies, one row each, with at least ``path``, ``received_at`` and ``content``.
 
-A feed grows by the number of its files, each of which fits in a row. So a file is the unit of
-work, and its lines can be numbered and windowed without ever leaving their task.
+A feed grows by the number of its files, each of which fits in a row. A file, or a piece of a large
+one, is the unit of work, so its lines can be numbered and windowed without ever leaving their task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.literals import literal
-from tillbook.operators.columns import project
+from tillbook.operators.columns import derive, derive_once, project
 from tillbook.storage.files import Location
 
+# Longer files are cut into pieces of about this many characters.
+PIECE_LENGTH = 2**18
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -45,13 +48,39 @@ def each_file_once(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["path"])
 
 
+def each_piece_once(deliveries: DataFrame, boundary: str = r"\n") -> DataFrame:
+    """Like ``each_file_once``, but a large file is first cut into pieces, so that many tasks share its decoding.
+
+    A piece ends where the regular expression ``boundary`` does, which must be at a line's end.
+    ``lines_before`` counts the lines of the file's earlier pieces.
+    """
+    piece = literal(rf"(?s).{{1,{PIECE_LENGTH}}}.*?(?:{boundary}|\z)")
+    pieces = f"IF(octet_length(content) > {PIECE_LENGTH}, regexp_extract_all(content, {piece}, 0), array(content))"
+    running_lines = r"""aggregate(
+        slice(content, 1, size(content) - 1),
+        array(0),
+        (counts, piece) -> array_append(counts, element_at(counts, -1) + regexp_count(piece, '\n'))
+    )"""
+    others = [name for name in deliveries.columns if name != "content"]
+    numbered = derive_once(deliveries, content=pieces).selectExpr(
+        *others, f"inline_outer(arrays_zip({running_lines}, content)) AS (lines_before, content)"
+    )
+    return numbered.dropDuplicates(["path", "lines_before"])
+
+
+def as_pieces(files: DataFrame) -> DataFrame:
+    """Pieces as they are, and whole files as their own only piece."""
+    return files if "lines_before" in files.columns else derive(files, lines_before="0")
+
+
 def file_lines(files: DataFrame, *kept: str) -> DataFrame:
-    """One row per line: the ``kept`` columns, ``line_no`` from 1 and ``text`` without its line end.
+    """One row per line of the files or pieces: the ``kept`` columns, ``line_no`` from 1 and the bare ``text``.
 
     Lines end in LF or CRLF, and a final break starts no further line.
     """
-    split = project(files, *kept, _lines=r"split(replace(content, '\r\n', '\n'), '\n')")
-    sized = split.selectExpr("*", "size(_lines) AS _pieces")
+    first = "lines_before + 1" if "lines_before" in files.columns else "1"
+    split = project(files, *kept, _first=first, _lines=r"split(replace(content, '\r\n', '\n'), '\n')")
+    sized = split.selectExpr("*", "size(_lines) AS _size")
     # For an inner explode Spark adds a filter on the array's size, which would split every file again.
-    lines = sized.selectExpr(*kept, "_pieces", "posexplode_outer(_lines) AS (_index, text)")
-    return project(lines.where("_index + 1 < _pieces OR text != ''"), *kept, line_no="_index + 1", text="text")
+    lines = sized.selectExpr(*kept, "_first", "_size", "posexplode_outer(_lines) AS (_index, text)")
+    return project(lines.where("_index + 1 < _size OR text != ''"), *kept, line_no="_first + _index", text="text")

@@ -1,8 +1,8 @@
 """Visa's printed settlement reports VSS-110 to VSS-140, several of which come in one file.
 
 What a line means depends on the lines before it: which report is open, what its headers said,
-which sections it is indented under. All of that is worked out with windows inside a file, so
-decoding needs no join and no shuffle beyond the one that spreads the files.
+which sections it is indented under. All of that is worked out with windows inside a piece of a
+file, so decoding needs no join and no shuffle beyond the one that spreads the pieces.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from tillbook.functions.parsing import MONEY, parse_named_month_date, parse_prin
 from tillbook.functions.text import cut, indent, last_labelled, printed_columns, squeeze, strip
 from tillbook.operators.columns import derive, derive_once, project
 from tillbook.sources.delimited import good
-from tillbook.sources.deliveries import each_file_once, file_lines
+from tillbook.sources.deliveries import as_pieces, each_piece_once, file_lines
 from tillbook.sources.inputs import Inputs
 
 UPLOAD_FEED = "settlement_upload"
@@ -66,20 +66,28 @@ HEADERS = (*TEXT_HEADERS, *DATE_HEADERS)
 LEVELS = tuple(f"hierarchy_{level}" for level in range(1, 11))
 LONGEST_TITLE = 50
 
-_IN_FILE = "PARTITION BY path ORDER BY line_no"
-_SO_FAR = f"OVER ({_IN_FILE} ROWS UNBOUNDED PRECEDING)"
-_BEFORE = f"OVER ({_IN_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-_WHOLE_FILE = f"OVER ({_IN_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-_IN_REPORT = "PARTITION BY path, report_line ORDER BY line_no"
+# After an end line that is nothing else no report is open, so a file can be cut there.
+_AFTER_A_REPORT = r"\n(?![^\n]*(?:REPORT ID:|CAUTION:))[^\n]*END OF [^\n]* REPORT[^\n]*\n"
+
+_IN_PIECE = "PARTITION BY path, lines_before ORDER BY line_no"
+_SO_FAR = f"OVER ({_IN_PIECE} ROWS UNBOUNDED PRECEDING)"
+_BEFORE = f"OVER ({_IN_PIECE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_WHOLE_PIECE = f"OVER ({_IN_PIECE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+_IN_REPORT = "PARTITION BY path, lines_before, report_line ORDER BY line_no"
 _SO_FAR_IN_REPORT = f"OVER ({_IN_REPORT} ROWS UNBOUNDED PRECEDING)"
 _WHOLE_REPORT = f"OVER ({_IN_REPORT} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
 
+def report_pieces(deliveries: DataFrame) -> DataFrame:
+    """Each settlement file once, with large ones cut between their reports."""
+    return each_piece_once(deliveries, _AFTER_A_REPORT)
+
+
 def _report_lines(files: DataFrame) -> DataFrame:
     """The lines of finished reports, each with the ``report_line`` and ``report_id`` that opened it."""
-    lines = file_lines(files, "path").where(r"text RLIKE r'\S' AND NOT contains(text, 'CAUTION:')")
+    lines = file_lines(as_pieces(files), "path", "lines_before")
     marked = derive(
-        lines,
+        lines.where(r"text RLIKE r'\S' AND NOT contains(text, 'CAUTION:')"),
         opens="contains(text, 'REPORT ID:')",
         closes="contains(text, 'END OF ') AND text LIKE '%END OF % REPORT%'",
     )
@@ -92,7 +100,7 @@ def _report_lines(files: DataFrame) -> DataFrame:
         marked,
         report_line=f"max(IF({starts}, line_no, NULL)) {_SO_FAR}",
         report_id=rf"last(IF({starts}, regexp_extract(text, r'REPORT ID:\s*(\S*)'), NULL), true) {_SO_FAR}",
-        last_end=f"max(IF(was_open AND closes, line_no, NULL)) {_WHOLE_FILE}",
+        last_end=f"max(IF(was_open AND closes, line_no, NULL)) {_WHOLE_PIECE}",
     )
     return placed.where("(was_open OR opens) AND line_no <= last_end")
 
@@ -118,7 +126,8 @@ def tag_lines(files: DataFrame) -> DataFrame:
             ELSE 'record'
         END""",
     )
-    return project(tagged, "path", "line_no", "report_line", "report_id", indent=indent("text"), tag="tag", text="text")
+    place = ("path", "lines_before", "line_no", "report_line", "report_id")
+    return project(tagged, *place, indent=indent("text"), tag="tag", text="text")
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
@@ -194,12 +203,12 @@ def report_table(records: DataFrame, report: str) -> DataFrame:
 
 
 def _landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tag_lines(each_file_once(Inputs(spark, data_dir).deliveries(*FEEDS)))
+    return tag_lines(report_pieces(Inputs(spark, data_dir).deliveries(*FEEDS)))
 
 
 def settlement_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how every line of the settlement files was classified, to trace a decoding doubt."""
-    return _landed_lines(spark, data_dir).drop("text")
+    return _landed_lines(spark, data_dir).drop("lines_before", "text")
 
 
 def settlement_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
