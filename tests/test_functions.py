@@ -21,6 +21,10 @@ def test_literal_gives_back_its_value(spark, value):
     assert evaluate(spark, literal(value)) == value
 
 
+def test_a_literal_is_not_filled_in_from_the_settings(spark):
+    assert evaluate(spark, literal("\\${spark.master}")) == "\\${spark.master}"
+
+
 @pytest.mark.parametrize(
     ("data_type", "readings"),
     [

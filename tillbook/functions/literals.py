@@ -13,7 +13,8 @@ def literal(value: str | int | date | datetime | None) -> str:
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark fills in ${name} from its settings even between quotes, so that dollar sign is escaped too.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", r"\u0024{") + "'"
     return str(value)
 
 

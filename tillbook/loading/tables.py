@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.literals import literal, quoted
 from tillbook.loading.counts import log_source_count
-from tillbook.loading.strategies import Full, Incremental, Strategy
+from tillbook.loading.strategies import Extent, Full, Incremental, Strategy
 from tillbook.operators.columns import derive, stack
 from tillbook.sources.database import normalise
 from tillbook.storage.mutable import PARTITION, MutableTable
@@ -47,21 +47,15 @@ def load_table(
     extent = strategy.measure(rows)
     log_source_count(warehouse, name, run, extent.rows)
 
-    if isinstance(strategy, Full):
-        before = target.read().count() if target.exists else 0
-        written = target.replace(rows, run=run).count()
-        return LoadResult(name, strategy.name, before, before, written, written)
-
     before, last_partition = _size_and_end(target)
-    rebuild = rebuild or (before > 0 and "grain" not in target.notes)
-    if before == 0 and not rebuild and extent.highest is not None:
-        rows = rows.where(strategy.between(_or(first, strategy.start_from(extent)), _or(last, extent.highest)))
-    if before == 0 or rebuild:
-        grain = strategy.choose_grain(extent)
-        removed, written = before, target.replace(_partitioned(rows, strategy, grain), run=run, grain=grain).count()
+    if isinstance(strategy, Full):
+        removed, written = before, target.replace(rows, run=run).count()
+    elif rebuild or (before > 0 and last_partition is None):
+        removed, written = before, _refill(rows, extent, target, strategy, run)
+    elif before == 0:
+        removed, written = 0, _refill(_first_range(rows, extent, strategy, first, last), extent, target, strategy, run)
     else:
-        if first is None:
-            first = extent.lowest if last_partition is None else _resume_point(target, last_partition, strategy)
+        first = _resume_point(target, last_partition, strategy) if first is None else first
         removed, written = _reload_range(rows, target, strategy, run, first, _or(last, extent.highest))
     return LoadResult(name, strategy.name, before, removed, written, before - removed + written)
 
@@ -75,13 +69,26 @@ def _partitioned(rows: DataFrame, strategy: Incremental, grain: Any) -> DataFram
 
 
 def _size_and_end(target: MutableTable) -> tuple[int, Any]:
-    """The target's row count and its last partition, from the files' names and footers."""
+    """The target's row count and its last partition, if it has any, from the files' names and footers."""
     if not target.exists:
         return 0, None
     stored = target.read()
     return tuple(stored.selectExpr("count(*)", f"max({PARTITION})" if PARTITION in stored.columns else "NULL").first())
 
 
+def _first_range(rows: DataFrame, source: Extent, strategy: Incremental, first: Any, last: Any) -> DataFrame:
+    """The rows that an empty target starts with."""
+    if source.highest is None:
+        return rows
+    return rows.where(strategy.between(_or(first, strategy.start_from(source)), _or(last, source.highest)))
+
+
+def _refill(rows: DataFrame, source: Extent, target: MutableTable, strategy: Incremental, run: int) -> int:
+    """Make the rows the whole target, in partitions that suit the source's size; return how many they are."""
+    grain = strategy.choose_grain(source)
+    return target.replace(_partitioned(rows, strategy, grain), run=run, grain=grain).count()
+
+
 def _resume_point(target: MutableTable, last_partition: Any, strategy: Incremental) -> Any:
     """Where the next range starts. Only the last partition's rows are read."""
     newest = target.read().where(f"{PARTITION} = {literal(last_partition)}")

@@ -79,9 +79,11 @@ MART_AMOUNTS = (*FEE_MEASURES, "totalrevenue", "schemefeessale", "schemefeesnons
 # Turnover and interchange in the payment's own currency, and the amount and gross income of early settlements.
 FURTHER_AMOUNTS = ("turnover_in_currency", "interchange_in_currency", "esamount", "esgrossincome")
 
-_SPAN_KINDS = ("manager", "legal_entity")
 _MASTER_DATA = ("channel", "salesperson", "legal_entity")
 
+# The kind with few holders comes first, so that fewer rows meet the second.
+_SPAN_KINDS = ("legal_entity", "manager")
+
 
 def marked_up_captures(authorisations: DataFrame, captures: DataFrame) -> DataFrame:
     """The captures of sales that were paid out early for a markup, with their income net of it."""

@@ -182,7 +182,7 @@ def mastercard_quarterly_summary(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def mastercard_summary_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the Mastercard volumes by acquiring BIN, sales relationship and fee region, as the scheme bills them."""
+    """Split the Mastercard volumes by acquiring BIN, sales relationship, product subtype and fee region as well."""
     inputs = Inputs(spark, data_dir)
     lines = return_lines_of(with_listed_bin(inputs.table("postings"), inputs.lookup("bin_map")), inputs, BIN_KEYS)
     fee_region = "IF(jurisdiction IN ('INTRA_SEPA', 'INTRA_NON_SEPA'), 'INTER_EUROPEAN', jurisdiction)"

@@ -42,7 +42,9 @@ OUTPUTS = tuple(name for chain in CHAINS for name in chain)
 _log = logging.getLogger(__name__)
 
 
-def _builders(data_dir: str, warehouse: Warehouse, as_of: date) -> dict[str, Callable[[], DataFrame]]:
+def _builders(
+    data_dir: str, warehouse: Warehouse, as_of: date, visa_window: tuple[date, date]
+) -> dict[str, Callable[[], DataFrame]]:
     source = (warehouse.spark, data_dir)
     inputs = Inputs(*source)
 
@@ -59,7 +61,7 @@ def _builders(data_dir: str, warehouse: Warehouse, as_of: date) -> dict[str, Cal
         "mastercard_quarterly_summary": lambda: mastercard_return.mastercard_quarterly_summary(*source),
         "pricing_profitability": lambda: pricing.pricing_profitability(*source),
         "direct_daily_transactions": lambda: direct.direct_daily_transactions(*source),
-        "visa_quarterly_summary": lambda: visa_return.visa_quarterly_summary(*source),
+        "visa_quarterly_summary": lambda: visa_return.visa_quarterly_summary(*source, *visa_window),
         "chargeback_status_report": lambda: cases.chargeback_status_report(*source, as_of),
         "primary_managers_by_business": lambda: managers.primary_managers_by_business(*source),
     }
@@ -79,16 +81,18 @@ def refresh_reporting_tables(
     as_of: date = AS_OF,
     outputs: Sequence[str] = OUTPUTS,
     warehouse_dir: str | None = None,
+    visa_first_day: date = visa_return.FIRST_DAY,
+    visa_last_day: date = visa_return.LAST_DAY,
 ) -> DataFrame:
     """Rebuild the reporting tables, or the named ones and what they read, and return their row counts.
 
-    A run for the same date as one that stopped goes on from where that one was.
+    A run for the same dates as one that stopped goes on from where that one was.
     """
     chains = _chains_for(outputs)
     warehouse = Warehouse(spark, warehouse_dir)
-    builders = _builders(data_dir, warehouse, as_of)
+    builders = _builders(data_dir, warehouse, as_of, (visa_first_day, visa_last_day))
     journal = warehouse.journal("refresh_reporting_tables")
-    request = {"as_of": as_of.isoformat(), "data_dir": str(data_dir)}
+    request = [str(argument) for argument in (data_dir, as_of, visa_first_day, visa_last_day)]
     if journal.entry.get("running") != request:
         journal.record(running=request, built={})
     recording = threading.Lock()

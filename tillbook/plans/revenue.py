@@ -132,7 +132,10 @@ def revenue_report(
     partner_channels: DataFrame,
     as_of: date,
 ) -> DataFrame:
-    """Sum ``revenue_lines`` by month, business and account managers. The lines are read twice."""
+    """Sum ``revenue_lines`` by month, business and account managers. The lines are read twice.
+
+    ``trading_months`` lists each ``period_start`` and ``bid`` with turnover, over the whole history.
+    """
     months = [project(lines, "period_start", "bid"), project(trading_months, "period_start", "bid", has_traded="true")]
     dated = project(
         summarise(stack(months), ["period_start", "bid"], has_traded="bool_or(has_traded AND bid IS NOT NULL)"),
@@ -194,13 +197,19 @@ def report_from_postings(
 
     ``months`` limits it to a period of whole months. Earlier postings then only show who had traded before.
     """
-    reported = postings.where(months.holds("postingtime")) if months else postings
-    lines = revenue_lines(finance.monthly_totals_of(reported, inputs), *_entered_by_hand(inputs), amounts)
-    read_twice = [lines.where(months.holds("period_start")) if months else lines]
-    if months:
-        read_twice.append(finance.sales_by_month(postings.where(f"postingtime < {literal(months.first)}")))
-    lines, *earlier = run_together(inputs.spark, materialise, read_twice)
-    evidence = stack([project(lines, "period_start", "bid", "has_sales", is_positive="turnover > 0"), *earlier])
+
+    def lines_of(reported: DataFrame) -> DataFrame:
+        return revenue_lines(finance.monthly_totals_of(reported, inputs), *_entered_by_hand(inputs), amounts)
+
+    if months is None:
+        read_twice = [lines_of(postings)]
+    else:
+        read_twice = [
+            lines_of(postings.where(months.holds("postingtime"))).where(months.holds("period_start")),
+            finance.sales_by_month(postings.where(f"postingtime < {literal(months.first)}")),
+        ]
+    lines, *earlier_sales = run_together(inputs.spark, materialise, read_twice)
+    evidence = stack([project(lines, "period_start", "bid", "has_sales", is_positive="turnover > 0"), *earlier_sales])
     return revenue_report(lines, finance.trading_months_of(postings, evidence, inputs), *_management(inputs), as_of)
 
 
