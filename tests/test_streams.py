@@ -12,6 +12,7 @@ from tillbook.catalog import JOBS
 from tillbook.storage.files import Journal
 from tillbook.storage.mutable import MutableTable
 from tillbook.streaming import files, managers, postings
+from tillbook.streaming.runner import STATE_SETTINGS
 
 STREAMED_TABLES = {
     "stream_clearing_files": "landed_files",
@@ -75,3 +76,18 @@ def test_files_dropped_into_a_folder_are_loaded_once(spark, tmp_path):
         register = files.load_drop_folder(spark, str(tmp_path / "drop"), "mastercard_fees", str(tmp_path / "warehouse"))
     assert sorted(bag(register, "path", "load_run").elements()) == [("a.csv", 1), ("b.csv", 2)]
     assert spark.read.parquet(str(tmp_path / "warehouse" / "mastercard_fees")).count() == 2
+
+
+def test_a_case_finds_its_late_sale_from_state_on_disk_and_leaves_the_session_as_it_was(spark, tmp_path, warehouse):
+    def event(number, kind, **more):
+        return {"transaction_id": number, "event_type_id": kind, "transaction_time": datetime(2024, 5, number), **more}
+
+    def tracked():
+        return bag(JOBS["stream_chargeback_cases"](spark, data, warehouse.root.path), "sale_id", "mid", "event_count")
+
+    data = input_folder(tmp_path / "in", ledger_events=[event(2, 11, txn_first_id=1)])
+    assert tracked() == {(1, None, 1): 1}
+    add_rows(tmp_path / "in", "ledger_events", [event(1, 0, source_ref="7")])
+    assert tracked() == {(1, "7", 1): 1}
+    assert any(tmp_path.rglob("*.changelog"))
+    assert not STATE_SETTINGS.keys() & spark.conf.getAll.keys()

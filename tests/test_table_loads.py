@@ -11,7 +11,7 @@ from tillbook.loading.bulk import export_slices
 from tillbook.loading.strategies import ByDate, ById, ByTimestamp, Extent, Full
 from tillbook.loading.tables import load_table
 from tillbook.operators.columns import literal_rows
-from tillbook.sources.database import read_database_table
+from tillbook.sources.database import range_conditions, read_database_table
 from tillbook.sources.inputs import Inputs
 from tillbook.storage.mutable import MutableTable
 
@@ -163,24 +163,36 @@ def test_id_slices_include_the_highest_id_and_skip_empty_ranges(spark, warehouse
     assert len(list(Path(folder.path).glob("from_slice=*"))) == 3
 
 
+@pytest.mark.parametrize("connections", [1, 4, 500])
+@pytest.mark.parametrize(
+    "position", ["id - 7", "DATE '2024-01-01' + int(id)", "TIMESTAMP_NTZ '2024-03-10' + id * INTERVAL '100.5' SECOND"]
+)
+def test_the_ranges_of_a_database_table_hold_every_row_once(spark, position, connections):
+    rows = spark.range(100).selectExpr(f"IF(id = 50, NULL, {position}) AS position")
+    conditions = range_conditions("position", *rows.selectExpr("min(position)", "max(position)").first(), connections)
+    meets = rows.selectExpr(*conditions).collect()
+    assert {row.count(True) for row in meets} == {1}
+    assert max(column.count(True) for column in zip(*meets)) <= 100 / connections + 2
+
+
 def test_a_database_table_is_split_between_its_lowest_and_highest_id():
     session = MagicMock()
-    session.read.load.return_value.first.return_value = (7, 90)
-    read_database_table(session, "jdbc:example", "captures", split_by="id", connections=4, user="loader")
-    wanted = {
-        "dbtable": "captures", "partitionColumn": "id", "lowerBound": "7", "upperBound": "90", "numPartitions": "4"
-    }
-    assert session.read.load.call_args.kwargs.items() >= (wanted | {"user": "loader"}).items()
+    session.read.jdbc.return_value.first.return_value = (10, 40)
+    read_database_table(session, "jdbc:example", "captures", split_by="id", connections=3, user="loader")
+    request = session.read.jdbc.call_args
+    assert request.args == ("jdbc:example", "captures")
+    assert request.kwargs["predicates"] == ["(id < 20 OR id IS NULL)", "id >= 20 AND id < 30", "id >= 30"]
+    assert request.kwargs["properties"]["user"] == "loader"
 
 
 def test_a_database_source_is_split_by_each_tables_own_column():
     session = MagicMock()
-    session.read.load.return_value.first.return_value = (7, 90)
+    session.read.jdbc.return_value.first.return_value = (7, 90)
     read = daily.source_reader(session, "jdbc:example")
-    for table, column in (("captures", "transactioncaptureid"), ("merchants", None)):
-        read(table)
-        options = session.read.load.call_args.kwargs
-        assert (options["dbtable"], options.get("partitionColumn")) == (table, column)
+    read("captures")
+    assert all("transactioncaptureid" in condition for condition in session.read.jdbc.call_args.kwargs["predicates"])
+    read("merchants")
+    assert session.read.jdbc.call_args.kwargs["predicates"] is None
 
 
 def test_neighbouring_slices_share_a_folder_once_there_are_too_many(spark, warehouse, monkeypatch):

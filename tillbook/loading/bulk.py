@@ -62,7 +62,7 @@ def export_table(
 
     In place of a folder, ``data_dir`` may be the JDBC URL of the source database.
     """
-    folder = Warehouse(spark, output_dir).folder(table)
+    folder = Warehouse(spark, output_dir).folder(table.replace(".", "_"))
     source = read_source(spark, data_dir, table, id_column or time_column)
     exported = export_slices(source, folder, id_column=id_column, time_column=time_column)
     return summarise(exported, ["slice_no"], row_count="count(*)")

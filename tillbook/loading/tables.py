@@ -49,15 +49,17 @@ def load_table(
 
     before, last_partition = _size_and_end(target)
     if isinstance(strategy, Full):
-        removed, written = before, target.replace(rows, run=run).count()
+        target.replace(rows, run=run)
     elif rebuild or (before > 0 and last_partition is None):
-        removed, written = before, _refill(rows, extent, target, strategy, run)
+        _refill(rows, extent, target, strategy, run)
     elif before == 0:
-        removed, written = 0, _refill(_first_range(rows, extent, strategy, first, last), extent, target, strategy, run)
+        _refill(_first_range(rows, extent, strategy, first, last), extent, target, strategy, run)
     else:
         first = _resume_point(target, last_partition, strategy) if first is None else first
         removed, written = _reload_range(rows, target, strategy, run, first, _or(last, extent.highest))
-    return LoadResult(name, strategy.name, before, removed, written, before - removed + written)
+        return LoadResult(name, strategy.name, before, removed, written, target.read().count())
+    after = target.read().count()
+    return LoadResult(name, strategy.name, before, before, after, after)
 
 
 def _or(given: Any, default: Any) -> Any:
@@ -83,10 +85,10 @@ def _first_range(rows: DataFrame, source: Extent, strategy: Incremental, first:
     return rows.where(strategy.between(_or(first, strategy.start_from(source)), _or(last, source.highest)))
 
 
-def _refill(rows: DataFrame, source: Extent, target: MutableTable, strategy: Incremental, run: int) -> int:
-    """Make the rows the whole target, in partitions that suit the source's size; return how many they are."""
+def _refill(rows: DataFrame, source: Extent, target: MutableTable, strategy: Incremental, run: int) -> None:
+    """Make the rows the whole target, in partitions that suit the source's size."""
     grain = strategy.choose_grain(source)
-    return target.replace(_partitioned(rows, strategy, grain), run=run, grain=grain).count()
+    target.replace(_partitioned(rows, strategy, grain), run=run, grain=grain)
 
 
 def _resume_point(target: MutableTable, last_partition: Any, strategy: Incremental) -> Any:
@@ -108,5 +110,5 @@ def _reload_range(
     removed = stored.where(f"{touched} AND {in_range}").count()
     kept = stored.where(f"{touched} AND NOT ({in_range})")
     fresh = _partitioned(rows.where(in_range), strategy, grain)
-    reloaded = target.replace(stack([kept, fresh]), touched, run=run, grain=grain)
-    return removed, reloaded.where(f"{touched} AND {in_range}").count()
+    target.replace(stack([kept, fresh]), touched, run=run, grain=grain)
+    return removed, target.read().where(f"{touched} AND {in_range}").count()

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where the partitions of a join's smaller side fit in memory, the wide facts needn't be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Text that is yet to be decoded, and rows with many exact sums, are much work for their packed size.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The jobs add no jars to their session, so generated code needn't look for any.

@@ -1,5 +1,8 @@
 """Reading a table of the source database over JDBC."""
 
+from datetime import date, datetime
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType
 
@@ -7,6 +10,19 @@ from tillbook.functions.literals import quoted
 from tillbook.operators.columns import project
 
 
+def range_conditions(column: str, lowest: int | date, highest: int | date, ranges: int) -> list[str]:
+    """Conditions that divide a table evenly by an id, date or time column. Every row meets exactly one.
+
+    Spark can work these out itself for ids and dates, but not for times without a zone.
+    """
+    cuts = {lowest + (highest - lowest) * n // ranges for n in range(1, ranges)} or {lowest}
+    if isinstance(lowest, datetime):
+        cuts = {cut.replace(microsecond=0) for cut in cuts}
+    ends = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in sorted(cuts)]
+    between = [f"{column} >= {first} AND {column} < {beyond}" for first, beyond in pairwise(ends)]
+    return [f"({column} < {ends[0]} OR {column} IS NULL)", *between, f"{column} >= {ends[-1]}"]
+
+
 def read_database_table(
     spark: SparkSession, url: str, table: str, split_by: str | None = None, connections: int = 16, **options: str
 ) -> DataFrame:
@@ -15,16 +31,14 @@ def read_database_table(
     Times come without a time zone, as they are stored. Filters on the result are sent to the
     database, so an incremental load fetches only its range. ``options`` go to Spark's JDBC source.
     """
-
-    def read(**more: str) -> DataFrame:
-        return spark.read.load(format="jdbc", url=url, preferTimestampNTZ="true", fetchsize="10000", **options, **more)
-
+    properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **options}
+    conditions = None
     if split_by is not None:
-        lowest, highest = read(query=f"SELECT min({split_by}) lowest, max({split_by}) highest FROM {table}").first()
+        bounds = f"(SELECT min({split_by}) lowest, max({split_by}) highest FROM {table}) bounds"
+        lowest, highest = spark.read.jdbc(url, bounds, properties=properties).first()
         if lowest is not None:
-            ranges = {"partitionColumn": split_by, "lowerBound": str(lowest), "upperBound": str(highest)}
-            return read(dbtable=table, numPartitions=str(connections), **ranges)
-    return read(dbtable=table)
+            conditions = range_conditions(split_by, lowest, highest, connections)
+    return spark.read.jdbc(url, table, predicates=conditions, properties=properties)
 
 
 def normalise(source: DataFrame) -> DataFrame:

@@ -60,18 +60,17 @@ class MutableTable:
     def read(self) -> DataFrame:
         return self._warehouse.read(self._name, self._schema)
 
-    def replace(self, rows: DataFrame, where: str | None = None, **notes) -> DataFrame:
+    def replace(self, rows: DataFrame, where: str | None = None, **notes) -> None:
         """Make ``rows`` the content of the partitions that ``where`` selects, or of the whole table.
 
         The rows may be computed from the table itself. The notes are stored with the change.
-        Returns the whole table as read back.
         """
         rows = in_whole_files(rows)
         change = {"schema": rows.schema.jsonValue(), "notes": notes}
         if not self.exists:
             write_parquet(rows, self._folder, *_partition_columns(rows))
             self._journal.record(**change)
-            return self.read()
+            return
         aside = WorkFolder(self._warehouse.root, self._name)
         try:
             emptied = self._partitions_left_empty(write_parquet(rows, aside / "rows"), where)
@@ -82,7 +81,6 @@ class MutableTable:
         self._journal.record(**change, swap=swap)
         self._finish_swap()
         aside.discard()
-        return self.read()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], partitions: Sequence | None = None) -> None:
         """Put ``rows`` in place of all stored rows with the same keys, which must not be null.
