@@ -1,14 +1,18 @@
 """Each stream gets its rows shuffled and in several batches, and is cut short once on the way."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.printouts import clearing_line
 from tests.support import add_rows, assert_as_stated, bag, delivery, input_folder, stopped_at, table
 from tests.tangled import tangled_tables
 from tillbook.catalog import JOBS
+from tillbook.sources import inputs
 from tillbook.storage.files import Journal
 from tillbook.storage.mutable import MutableTable
 from tillbook.streaming import files, managers, postings
@@ -91,3 +95,47 @@ def test_a_case_finds_its_late_sale_from_state_on_disk_and_leaves_the_session_as
     assert tracked() == {(1, "7", 1): 1}
     assert any(tmp_path.rglob("*.changelog"))
     assert not STATE_SETTINGS.keys() & spark.conf.getAll.keys()
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(inputs, "MAX_BATCH_BYTES", 1)
+    rows = tangled_tables(seed=8)["postings"]
+    data = input_folder(tmp_path / "in", postings=rows[0::2])
+    add_rows(tmp_path / "in", "postings", rows[1::2])
+    assert_as_stated(postings.stream_daily_turnover(spark, data, warehouse.root.path), "stream_daily_turnover", data)
+    assert MutableTable(warehouse, postings.TURNOVER).notes["batch"] == 1
+
+
+def test_a_stream_with_an_interval_keeps_picking_up_rows(spark, tmp_path, warehouse):
+    data = input_folder(tmp_path / "in", landed_files=[delivery("first", "", "reject_mail")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(files.stream_mail_messages, spark, data, warehouse.root.path, "100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                later = table(spark, "landed_files", [delivery("second", "", "reject_mail")])
+                later.write.parquet(f"{data}/landed_files.parquet", "append")
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert bag(running.result(), "message_id") == {("first",): 1, ("second",): 1}
+
+
+@pytest.mark.parametrize(
+    ("feed", "stored", "statement"),
+    [
+        ("clearing", "clearing_records", "load_clearing_files"),
+        ("reject_mail", "reject_errors", "load_reject_errors"),
+        ("onboarding", "onboarding_phases", "load_onboarding_phases"),
+    ],
+)
+def test_plain_files_give_the_same_tables_as_landed_ones(spark, sample_data, tmp_path, feed, stored, statement):
+    data = sample_data / "sf0.001"
+    for landed in pq.read_table(data / "landed_files.parquet", filters=[("feed", "=", feed)]).to_pylist():
+        file = tmp_path / "drop" / landed["path"]
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(landed["content"].encode())
+    files.load_drop_folder(spark, str(tmp_path / "drop"), feed, str(tmp_path / "warehouse"))
+    assert_as_stated(spark.read.parquet(str(tmp_path / "warehouse" / stored)).drop("load_run"), statement, data)
