@@ -31,8 +31,7 @@ REPORTS = (
 )
 
 
-@pytest.fixture
-def cramped(spark, monkeypatch):
+def cramped_session(spark, monkeypatch):
     """A session in which nothing is small enough to broadcast and a few rows make a key hot."""
     monkeypatch.setattr(inputs, "BROADCAST_LIMIT_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
@@ -44,6 +43,26 @@ def cramped(spark, monkeypatch):
     return session
 
 
+@pytest.fixture
+def cramped(spark, monkeypatch):
+    return cramped_session(spark, monkeypatch)
+
+
+@pytest.fixture(scope="module")
+def cramped_reports(spark, tmp_path_factory):
+    """Each report, built in a cramped session and compared with its statement. A few run at a time."""
+    data = input_folder(tmp_path_factory.mktemp("tangled"), **tangled_tables(seed=7))
+
+    def compare(session, name):
+        report = JOBS[name](session, data)
+        assert_as_stated(report, name, data)
+        return report
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        session = cramped_session(spark, patch)
+        return {name: pool.submit(compare, session, name) for name in REPORTS}
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows):
@@ -92,11 +111,9 @@ def test_salting_changes_no_result(cramped):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_a_report_is_the_same_when_every_join_is_shuffled_and_salted(cramped, tmp_path, plan_of, name):
-    data = input_folder(tmp_path, **tangled_tables(seed=7))
-    report = JOBS[name](cramped, data)
+def test_a_report_is_the_same_when_every_join_is_shuffled_and_salted(cramped_reports, plan_of, name):
+    report = cramped_reports[name].result()
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan_of(report))
-    assert_as_stated(report, name, data)
 
 
 @pytest.mark.parametrize(
