@@ -1,20 +1,29 @@
 """Each operator applied to the whole of its table in an input folder, with a flat result per row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import contamination
+from tillbook.llm.extraction import extract_main_text
 from tillbook.llm.frames import word_count
+from tillbook.llm.languages import identify_languages, train_language_model
+from tillbook.llm.licenses import scan_licenses
 from tillbook.llm.mixing import Mix, cyclic_weights, mix_sources
 from tillbook.llm.near_duplicates import near_duplicates
+from tillbook.llm.pii import find_pii
+from tillbook.llm.pii_patterns import PATTERN_KINDS
+from tillbook.llm.quality import QualityModel, judge_quality, train_quality_model
 from tillbook.llm.sharding import assign_shards, write_shards
 from tillbook.llm.tables import read_table, read_texts
+from tillbook.llm.token_counts import count_tokens
+from tillbook.llm.vocabularies import load_vocabulary
 from tillbook.storage.scratch import materialise
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 NEAR_MATCH_SLOP = 2
+TOKEN_LIMIT = 1024
 
 
 def standard_mix(sized: DataFrame) -> Mix:
@@ -22,6 +31,16 @@ def standard_mix(sized: DataFrame) -> Mix:
     return mix_sources(sized, cyclic_weights(sized, SOURCE_WEIGHTS), MIX_BUDGET, MAX_EPOCHS)
 
 
+def labelled_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier, trained on the folder's documents and labels."""
+    return train_quality_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def _listed(spans: Column, name: str) -> Column:
+    """Spans as text: name:start:end, with commas between them."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[name], span["start"], span["end"])), ",")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the standard mix takes, beside its source's size and target."""
     sized = materialise(read_texts(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
@@ -33,6 +52,47 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_texts(spark, data_dir), width=2)
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license that each document states most fully (null if none), and where all its notices are."""
+    best = F.get("licenses", 0)
+    return scan_licenses(read_texts(spark, data_dir)).select(
+        "doc_id",
+        best["license"].alias("license"),
+        best["category"].alias("category"),
+        F.coalesce(best["coverage"], F.lit(0.0)).alias("coverage"),
+        F.array_contains("licenses.category", "restricted").alias("restricted"),
+        F.size("licenses").cast("long").alias("n_notices"),
+        _listed(F.col("licenses"), "license").alias("notices"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is longer than a context of 1,024 tokens."""
+    counts = count_tokens(read_texts(spark, data_dir), load_vocabulary(tokenizer))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, its probability of being good, and whether to keep it."""
+    docs = read_texts(spark, data_dir).select("doc_id", "text")
+    return judge_quality(docs, labelled_quality_model(spark, data_dir)).drop("text")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of what the checked patterns find."""
+    spans = F.col("spans")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"].isin(*kinds))
+
+    return find_pii(read_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(_listed(of_kinds(*PATTERN_KINDS), "kind"), 256).alias("base_sha256"),
+        _listed(spans, "kind").alias("spans"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats ten-word windows of the benchmark, and of which items."""
     found = contamination(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"), slop=NEAR_MATCH_SLOP)
@@ -53,3 +113,17 @@ def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     if output_dir:
         sharded = write_shards(sharded, output_dir)
     return sharded.select("doc_id", "n_bytes", "shard", "depth", "shard_bytes", "oversized")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(read_texts(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of them is held out of training, to measure accuracy on."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = train_language_model(read_table(spark, data_dir, "documents").where(~held_out))
+    docs = read_texts(spark, data_dir).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    return identify_languages(docs, model).drop("text")
