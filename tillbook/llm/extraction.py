@@ -20,8 +20,9 @@ from tillbook.llm.markup import HEADINGS, Block, Element, parse_page
 from tillbook.llm.page_templates import deduce_templates, host_of
 from tillbook.operators.joins import attach
 
+_RUNNING_TEXT = HEADINGS | {"p"}
 # Tags that make up the inside of an article, and never the article itself.
-_PARTS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre section table tbody thead tr ul".split())
+_PARTS = _RUNNING_TEXT | set("blockquote dd dl dt figcaption figure li ol pre section table tbody thead tr ul".split())
 # A slot counts so many times more beside the headline, and as many times less in a repeated record.
 _PLACE_FACTOR = 8
 # A slot is a menu if no more than this share of its characters lies outside links.
@@ -57,7 +58,7 @@ def _without_menus(blocks: list[Block]) -> list[Block]:
     spare = Counter()
     for block in blocks:
         spare[block.element.path] += block.prose - _MENU_PROSE * len(block.text)
-    return [block for block in blocks if spare[block.element.path] > 0 or block.element.tag in HEADINGS]
+    return [block for block in blocks if spare[block.element.path] > 0 or block.element.tag in _RUNNING_TEXT]
 
 
 def main_text(html: str, layout: Layout) -> str:

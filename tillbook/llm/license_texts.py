@@ -56,7 +56,13 @@ _NAMES = {
         "a Creative Commons Attribution-[NonCommercial-NoDerivatives 4].0 International License",
     ),
 }
-_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+_OPENINGS = (
+    "Licensed under",
+    "Released under",
+    "Distributed under",
+    "Licensed under the terms of",
+    "This work is licensed under",
+)
 
 _GNU_HEADER = """
     This program is free software: you can redistribute it and/or modify it under the terms of the {name} General

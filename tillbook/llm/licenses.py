@@ -2,6 +2,7 @@
 
 Words are runs of ASCII letters and digits, whatever their case, so line breaks, comment marks and
 punctuation don't matter. A template's coverage is the share of its words that align with a passage.
+The passage may have one word of its own for every four of the template.
 """
 
 import re
@@ -61,6 +62,7 @@ class _Wording:
         self.required = {offset for offset, (_, is_required) in enumerate(marked) if is_required}
         self.counts = Counter(self.words)
         self.needed = max(ceil(round(min_coverage * len(self.words), 6)), 1)
+        self.most_extra = len(self.words) // 4
         # A match holds each required word, and one of any words that outnumber those it may lack. Long ones are rare.
         by_length = sorted(self.required or range(len(self.words)), key=lambda offset: -len(self.words[offset]))
         self.seeds = by_length[: 1 if self.required else len(self.words) - self.needed + 1]
@@ -75,6 +77,8 @@ class _Wording:
         score, pairs = _densest(patience_align(passage, self.words))
         if len(pairs) < self.needed or not self.required <= {offset for _, offset in pairs}:
             return None
+        if pairs[-1][0] + 1 - pairs[0][0] > len(pairs) + self.most_extra:
+            return None
         missing, coverage = len(self.words) - len(pairs), len(pairs) / len(self.words)
         return _Match(score - missing, coverage, start + pairs[0][0], start + pairs[-1][0], self.template)
 
@@ -83,7 +87,7 @@ class _Wording:
         size = len(self.words)
         for start in sorted({place - offset for offset in self.seeds for place in places.get(self.words[offset], ())}):
             # Between two copies of itself, a short notice has no unique word unless the passage is cut tight.
-            for slack in (size // 4 + 2, 0):
+            for slack in (self.most_extra + 2, 0):
                 if match := self._align(words, max(start - slack, 0), start + size + slack):
                     yield match
 

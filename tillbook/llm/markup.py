@@ -142,8 +142,8 @@ class _Reader:
             self._pop()
         if tag not in _VOID:
             name, is_marked = _read_attributes(attributes) if attributes else ("", False)
-            # An article inside an article is a comment on it.
-            is_furniture = is_marked or tag in _FURNITURE_TAGS or tag == "article" and self._open[tag] > 0
+            is_comment = tag == "article" and self._open[tag] > 0
+            is_furniture = is_marked or is_comment or tag in _FURNITURE_TAGS or tag == "form"
             path = token_hash(f"<{tag} {name}", self.current.path)
             self.current = Element(tag, path, self.current, self._position(), is_furniture)
             self.page.elements.append(self.current)
