@@ -1,6 +1,6 @@
 """Lines of the schemes' files. All names and numbers, the card number too, are made up for the tests."""
 
-from tillbook.sources.clearing import LAYOUT, RECORD_LENGTH
+from tillbook.sources.clearing import FULL_LAYOUT, RECORD_LENGTH
 
 CARD_NUMBER = "9900071234567890"
 
@@ -19,7 +19,7 @@ def clearing_line(**fields: str | int) -> str:
     """A clearing record with the given fields; every other position holds a zero."""
     characters = ["0"] * RECORD_LENGTH
     for name, value in (_DEFAULTS | fields).items():
-        first, last, _ = LAYOUT[name]
+        first, last, _ = FULL_LAYOUT[name]
         width = last - first + 1
         characters[first - 1 : last] = f"{value:0{width}d}" if isinstance(value, int) else value.ljust(width)
     return "".join(characters)

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tillbook.expected import expected_sql
 from tillbook.operators.columns import literal_rows
 from tillbook.sources.schemas import SCHEMAS
+from tillbook.storage.files import WorkFolder
 
 
 class Stop(Exception):
@@ -39,6 +40,15 @@ def stopped_at(owner, name: str, when=lambda *args, **kwargs: True) -> Iterator[
         yield
 
 
+@contextmanager
+def killed_at(owner, name: str, when=lambda *args, **kwargs: True) -> Iterator[None]:
+    """Like ``stopped_at``, but as after a kill, no work folder is cleared."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(WorkFolder, "discard", lambda folder: None)
+        with stopped_at(owner, name, when):
+            yield
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """Rows of an input table; the columns that a row doesn't name are null."""
     columns = StructType.fromDDL(SCHEMAS[name]).names
@@ -64,6 +74,15 @@ def delivery(path: str, content: str, feed: str = "test") -> dict:
     return {"path": path, "feed": feed, "received_at": datetime(2024, 5, 1), "content": content}
 
 
+def lookups(**records: Iterable[str]) -> list[dict]:
+    """Rows of ``lookup_files`` from the CSV lines of each lookup."""
+    return [{"name": name, "content": "\n".join(["header", *lines])} for name, lines in records.items()]
+
+
+def sheet(feed: str, *lines: str, path: str | None = None) -> dict:
+    return delivery(path or f"{feed}.csv", "\n".join(["header", *lines]), feed)
+
+
 def files(spark: SparkSession, contents: dict[str, str], feed: str = "test") -> DataFrame:
     return table(spark, "landed_files", [delivery(path, content, feed) for path, content in contents.items()])
 

@@ -87,11 +87,13 @@ def test_the_detailed_clearing_listing_covers_the_whole_record(spark, tmp_path):
     spans = [*(field[:2] for field in clearing.LAYOUT.values()), *clearing.OTHER_FIELDS.values()]
     assert sorted(n for first, last in spans for n in range(first, last + 1)) == list(range(2, 672))
     chance, line = random.Random(3), list(clearing_line())
+    texts = {name: (first, last) for name, (first, last, kind) in clearing.FULL_LAYOUT.items() if kind == "free"}
     for first, last in clearing.OTHER_FIELDS.values():
         line[first - 1 : last] = chance.choices("ABCé商123", k=last - first + 1)
     folder = input_folder(tmp_path, landed_files=[delivery("IP755120-AA.txt", "".join(line), "clearing")] * 2)
     (record,) = clearing.clearing_record_details(spark, folder).collect()
-    assert all(record[name] == "".join(line[first - 1 : last]) for name, (first, last) in clearing.OTHER_FIELDS.items())
+    assert all(record[name] == "".join(line[first - 1 : last]) for name, (first, last) in texts.items())
+    assert [record[name] for name in clearing.OTHER_FIELDS if name not in texts] == [None] * 3
     assert CARD_NUMBER not in str(record)
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_as_stated, bag, leftovers, stated, stopped_at
+from tests.support import assert_as_stated, bag, killed_at, leftovers, stated, stopped_at
 from tillbook import cli
 from tillbook.catalog import JOBS
 from tillbook.loading import bulk, daily, sheets
@@ -15,6 +15,7 @@ from tillbook.operators.columns import literal_rows
 from tillbook.plans import exports, finance, refresh, revenue
 from tillbook.quality import audits, report
 from tillbook.sources.inputs import Inputs
+from tillbook.storage.files import Location
 
 
 @pytest.fixture
@@ -53,6 +54,14 @@ def test_each_day_has_one_named_file_and_a_rerun_touches_only_its_own(spark, dat
     assert sorted((tmp_path / names[-1]).read_text().splitlines()) == sorted(contents[names[-1]])
 
 
+def test_a_killed_export_leaves_no_drafts_once_it_is_repeated(spark, data, tmp_path):
+    with killed_at(Location, "move_to"):
+        exports.export_direct_transactions_day(spark, data, day=date(2024, 5, 19), output_dir=str(tmp_path))
+    assert leftovers(tmp_path) != []
+    exports.export_direct_transactions_day(spark, data, day=date(2024, 5, 19), output_dir=str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["transactions_2024-05-19.csv"]
+
+
 def test_a_stopped_refresh_goes_on_where_it_was(spark, data, warehouse):
     def run(output):
         return refresh.refresh_reporting_tables(spark, data, outputs=[output], warehouse_dir=warehouse.root.path)
@@ -154,7 +163,7 @@ def test_the_command_line_fails_on_request_when_a_check_finds_something(spark, d
 
 def test_reports_can_read_the_warehouse_that_the_loads_fill(spark, sample_data, warehouse):
     data, loaded = str(sample_data / "sf0.001"), warehouse.root.path
-    daily.sync_warehouse(spark, data, rebuild=True, warehouse_dir=loaded)
+    daily.sync_warehouse(spark, data, warehouse_dir=loaded)
     stored = sheets.load_manual_adjustments(spark, data, warehouse_dir=loaded)
     both = Inputs(spark, f"{loaded},{data}")
     assert all(loaded in file for file in both.table("postings").inputFiles())

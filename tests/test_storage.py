@@ -116,3 +116,15 @@ def test_a_source_that_fails_leaves_the_table_as_it_was(spark, warehouse):
     with pytest.raises(Exception, match="unreadable"):
         table.replace(spark.range(9).selectExpr("IF(id = 8, raise_error('unreadable'), id) AS id"))
     assert MutableTable(warehouse, "things").read().count() == 2
+
+
+def test_a_failed_rebuild_leaves_the_published_table_readable_and_a_failed_first_build_leaves_none(spark, warehouse):
+    failing = spark.range(9).selectExpr("IF(id = 8, raise_error('unreadable'), id) AS id")
+    with pytest.raises(Exception, match="unreadable"):
+        warehouse.replace("mart", failing)
+    assert warehouse.published("mart") is None
+    warehouse.replace("mart", spark.range(2))
+    with pytest.raises(Exception, match="unreadable"):
+        warehouse.replace("mart", failing)
+    assert bag(warehouse.published("mart")) == Counter([(0,), (1,)])
+    assert leftovers(warehouse.root.path) == []

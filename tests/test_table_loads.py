@@ -1,18 +1,19 @@
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
-from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import DataFrameReader
 
-from tests.support import add_rows, bag, input_folder, leftovers, stopped_at
-from tillbook.loading import bulk, counts, daily
+from tests.support import add_rows, bag, input_folder, killed_at, leftovers, stopped_at
+from tillbook.loading import counts, daily
 from tillbook.loading.bulk import export_slices
 from tillbook.loading.strategies import ByDate, ById, ByTimestamp, Extent, Full
 from tillbook.loading.tables import load_table
 from tillbook.operators.columns import literal_rows
-from tillbook.sources.database import range_conditions, read_database_table
+from tillbook.sources.database import DatabaseTable, range_conditions
 from tillbook.sources.inputs import Inputs
+from tillbook.storage.files import Journal, WorkFolder
 from tillbook.storage.mutable import MutableTable
 
 
@@ -84,6 +85,21 @@ def test_a_stopped_load_can_be_repeated(spark, warehouse, step):
     assert runs_by_id(warehouse) == [(1, 1), (2, 2), (3, 2), (900_000, 2)]
 
 
+@pytest.mark.parametrize(
+    "step",
+    [(Journal, "record"), (MutableTable, "_finish_swap"), (WorkFolder, "discard", WorkFolder.exists)],
+    ids=["before the swap", "in the swap", "after the swap"],
+)
+def test_a_killed_load_leaves_no_work_folder_once_it_is_repeated(spark, warehouse, step):
+    load_table(numbered(spark, 1, 2), warehouse, "target", ById("id"), run=1)
+    with killed_at(*step):
+        load_table(numbered(spark, 1, 2, 3), warehouse, "target", ById("id"), run=2)
+    assert leftovers(warehouse.root.path) != []
+    load_table(numbered(spark, 1, 2, 3), warehouse, "target", ById("id"), run=2)
+    assert runs_by_id(warehouse) == [(1, 1), (2, 2), (3, 2)]
+    assert leftovers(warehouse.root.path) == []
+
+
 def test_a_column_that_the_source_gains_is_null_in_older_rows(spark, warehouse):
     load_table(numbered(spark, 1, 900_000, 900_001), warehouse, "target", ById("id"), rebuild=True)
     load_table(numbered(spark, 900_001).selectExpr("id", "'new' AS note"), warehouse, "target", ById("id"))
@@ -127,12 +143,32 @@ def test_the_daily_job_reports_what_it_missed_until_a_backfill(spark, tmp_path):
 
     data = input_folder(tmp_path / "in", postings=[posting(1, "2024-05-10")], merchants=[{"merchant_id": 1}])
     target = str(tmp_path / "warehouse")
-    assert bag(daily.sync_warehouse(spark, data, warehouse_dir=target), "variance", "recent_variance") == {(0, 0): 5}
+    assert bag(daily.sync_warehouse(spark, data, warehouse_dir=target), "variance", "recent_variance") == {(0, 0): 8}
     add_rows(Path(data), "postings", [posting(2, "2023-05-21"), posting(3, "2023-05-22"), posting(4, "2024-05-11")])
     report = daily.sync_warehouse(spark, data, table="postings", warehouse_dir=target)
     assert bag(report) == {("postings", "date", 1, 1, 2, 2, -2, -1): 1}
     assert daily.backfill_table(spark, data, "postings", "2023-05-01", "2023-05-31", target).first().rows_after == 4
-    assert spark.read.parquet(f"{target}/{counts.RECENT_COUNTS}").count() == 5
+    assert spark.read.parquet(f"{target}/{counts.RECENT_COUNTS}").count() == 8
+
+
+def test_the_first_daily_run_copies_every_id_even_after_a_backfill(spark, tmp_path, warehouse):
+    ids = range(0, 36_000, 3)
+    data = input_folder(
+        tmp_path / "in",
+        captures=[{"transactioncaptureid": n} for n in ids],
+        authorisations=[{"principalid": n} for n in ids],
+    )
+    daily.backfill_table(spark, data, "authorisations", "30000", "30009", warehouse.root.path)
+    tables = ["captures:id:transactioncaptureid", "authorisations:id:principalid"]
+    for written in (12_000, 1):
+        report = daily.sync_warehouse(spark, data, warehouse_dir=warehouse.root.path, tables=tables)
+        assert bag(report, "rows_written", "rows_after", "variance") == {(written, 12_000, 0): 2}
+
+
+@pytest.mark.parametrize("declaration", ["refunds", "refunds:id", "refunds:hourly:at"])
+def test_a_declaration_must_name_a_known_strategy_and_its_column(declaration):
+    with pytest.raises(ValueError, match="TABLE:STRATEGY:COLUMN"):
+        daily.declared_tables([declaration])
 
 
 def test_daily_volume_needs_two_different_entries(spark):
@@ -159,8 +195,8 @@ def test_id_slices_include_the_highest_id_and_skip_empty_ranges(spark, warehouse
     folder = warehouse.folder("out")
     exported = export_slices(numbered(spark, -5, 9_994, 9_995, 39_995), folder, id_column="id")
     assert sorted(bag(exported)) == [(-5, 0), (9_994, 0), (9_995, 1), (39_995, 4)]
-    assert [file.read_text() for file in Path(folder.path).glob("from_slice=4/*.csv")] == ["id,slice_no\n39995,4\n"]
-    assert len(list(Path(folder.path).glob("from_slice=*"))) == 3
+    assert [file.read_text() for file in Path(folder.path).glob("slice_no=4/*.csv")] == ["id\n39995\n"]
+    assert len(list(Path(folder.path).glob("slice_no=*"))) == 3
 
 
 @pytest.mark.parametrize("connections", [1, 4, 500])
@@ -175,29 +211,60 @@ def test_the_ranges_of_a_database_table_hold_every_row_once(spark, position, con
     assert max(column.count(True) for column in zip(*meets)) <= 100 / connections + 2
 
 
-def test_a_database_table_is_split_between_its_lowest_and_highest_id():
-    session = MagicMock()
-    session.read.jdbc.return_value.first.return_value = (10, 40)
-    read_database_table(session, "jdbc:example", "captures", split_by="id", connections=3, user="loader")
-    request = session.read.jdbc.call_args
-    assert request.args == ("jdbc:example", "captures")
-    assert request.kwargs["predicates"] == ["(id < 20 OR id IS NULL)", "id >= 20 AND id < 30", "id >= 30"]
-    assert request.kwargs["properties"]["user"] == "loader"
+@pytest.fixture
+def database_requests(spark, monkeypatch):
+    """Answers JDBC reads from the session's views, and collects what was asked for."""
+    requests = []
 
+    def answer(reader, url, table, predicates=None, properties=None):
+        requests.append((table, predicates, properties))
+        return spark.sql(f"SELECT * FROM {table}")
 
-def test_a_database_source_is_split_by_each_tables_own_column():
-    session = MagicMock()
-    session.read.jdbc.return_value.first.return_value = (7, 90)
-    read = daily.source_reader(session, "jdbc:example")
-    read("captures")
-    assert all("transactioncaptureid" in condition for condition in session.read.jdbc.call_args.kwargs["predicates"])
-    read("merchants")
-    assert session.read.jdbc.call_args.kwargs["predicates"] is None
+    monkeypatch.setattr(DataFrameReader, "jdbc", answer)
+    return requests
 
 
-def test_neighbouring_slices_share_a_folder_once_there_are_too_many(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(bulk, "MAX_FOLDERS", 3)
+@pytest.mark.parametrize("strategy", [ById("id"), Full("id")])
+def test_a_database_table_is_split_between_its_lowest_and_highest_id(spark, warehouse, database_requests, strategy):
+    numbered(spark, 10, 25, 40).createOrReplaceTempView("things")
+    source = DatabaseTable(spark, "jdbc:example", "things", connections=3, options={"user": "loader"})
+    assert load_table(source, warehouse, "target", strategy, fill=True).rows_after == 3
+    table, predicates, properties = database_requests[-1]
+    assert (table, properties["user"]) == ("things", "loader")
+    assert predicates == ["(id < 20 OR id IS NULL)", "id >= 20 AND id < 30", "id >= 30"]
+
+
+def test_a_database_counts_for_itself_and_sends_one_day_over_all_connections(spark, warehouse, database_requests):
+    half_hours = {n: str(datetime(2024, 5, 1) + n * timedelta(minutes=30)) for n in range(480)}
+    timed(spark, half_hours).createOrReplaceTempView("refunds")
+    for _ in range(2):
+        database_requests.clear()
+        report = daily.sync_warehouse(spark, "jdbc:example", warehouse_dir=warehouse.root.path, tables=["refunds:date:at"])
+    assert bag(report) == {("refunds", "date", 480, 48, 48, 480, 0, 0): 1}
+    (predicates,) = (asked for table, asked, _ in database_requests if not table.startswith("(SELECT count(*)"))
+    last_day = spark.table("refunds").where("at >= '2024-05-10'")
+    assert last_day.selectExpr(*(f"count_if({condition})" for condition in predicates)).first() == (3,) * 16
+
+
+def slice_files(folder):
+    return {file.parent.name: sorted(file.read_text().splitlines()) for file in Path(folder.path).glob("*/*.csv")}
+
+
+def test_every_id_slice_has_its_own_folder_despite_an_outlier(spark, warehouse):
     folder = warehouse.folder("out")
-    exported = export_slices(spark.range(70), folder, id_column="id", ids_per_slice=10)
-    assert sorted(bag(exported)) == [(n, n // 10) for n in range(70)]
-    assert len(list(Path(folder.path).glob("from_slice=*"))) == 3
+    export_slices(spark.range(60_000).union(numbered(spark, 10**15)), folder, id_column="id")
+    sizes = {name: len(lines) - 1 for name, lines in slice_files(folder).items()}
+    assert sizes == {f"slice_no={n}": 10_000 for n in range(6)} | {f"slice_no={10**11}": 1}
+
+
+def test_every_hour_with_rows_has_its_own_folder_with_the_sources_columns(spark, warehouse):
+    times = {1: "2024-03-10 01:59:59.999999", 2: "2024-03-10 02:00:00.000000", 3: "2025-03-10 02:30:00.000000"}
+    export_slices(timed(spark, times), warehouse.folder("out"), time_column="at")
+    assert slice_files(warehouse.folder("out")) == {
+        f"slice_no={hours}": [f"{n},{times[n]}", "id,at"] for n, hours in ((1, 0), (2, 1), (3, 365 * 24 + 1))
+    }
+
+
+@pytest.mark.parametrize("column", [{"id_column": "id"}, {"time_column": "at"}])
+def test_an_empty_table_has_no_slices(spark, warehouse, column):
+    assert export_slices(timed(spark, {}), warehouse.folder("out"), **column).collect() == []

@@ -1,14 +1,13 @@
 """Exporting a whole source table to CSV in slices, for a first load elsewhere or a rebuild."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.literals import literal, quoted
 from tillbook.functions.periods import hour_number
+from tillbook.loading.strategies import Full
 from tillbook.operators.columns import derive, summarise
-from tillbook.sources.database import normalise
-from tillbook.sources.inputs import Inputs, read_source
+from tillbook.sources.database import SourceTable, as_source, normalise
+from tillbook.sources.inputs import Inputs, open_source
 from tillbook.storage.csv_files import through_csv
 from tillbook.storage.files import Location
 from tillbook.storage.scratch import output_folder
@@ -16,38 +15,35 @@ from tillbook.storage.warehouse import Warehouse
 
 IDS_PER_SLICE = 10_000
 
-# Quiet hours share a folder until it holds about this many rows, to spare the file system tiny files.
-ROWS_PER_FOLDER = 10_000
-
-# Beyond this many slices, neighbours share a folder too, so that listing the export stays cheap.
-MAX_FOLDERS = 50_000
+# Going by size, Spark would leave all the many files of a table up to so many rows to one task.
+_FEW_ROWS = 1_000_000
 
 
 def export_slices(
-    source: DataFrame,
+    source: SourceTable | DataFrame,
     folder: Location,
     *,
     id_column: str | None = None,
     time_column: str | None = None,
     ids_per_slice: int = IDS_PER_SLICE,
 ) -> DataFrame:
-    """Write every row with its ``slice_no``, by ranges of ids or by clock hours, and return the rows as read back.
+    """Write each range of ids or clock hour that has rows to a folder of its own, and return the rows as read back.
 
-    Slices count from 0 at the lowest id or the earliest hour. A subfolder is named after the first
-    slice that it can hold.
+    The folders are called ``slice_no=<n>``, counting from 0 at the lowest id or the earliest hour. The
+    files hold the source's columns only. A large slice has several files.
     """
     if (id_column is None) == (time_column is None):
         raise ValueError("name exactly one of id_column and time_column")
-    rows = normalise(source)
-    position, width = (quoted(id_column), ids_per_slice) if id_column else (hour_number(quoted(time_column)), 1)
-    count, lowest, highest = rows.selectExpr("count(*)", f"min({position})", f"max({position})").first()
-    slices = 1 if lowest is None else (highest - lowest) // width + 1
-    per_folder = ceil(slices * ROWS_PER_FOLDER / max(count, 1)) if time_column else 1
-    if count > MAX_FOLDERS:
-        per_folder = max(per_folder, ceil(slices / MAX_FOLDERS))
-    slice_no = f"((CAST({position} AS decimal(20,0)) - {literal(lowest)}) div {width})"
-    sliced = derive(rows, slice_no=slice_no, from_slice=f"{slice_no} div {per_folder} * {per_folder}")
-    return through_csv(sliced.hint("rebalance", "from_slice"), folder, "from_slice").drop("from_slice")
+    column, source = id_column or time_column, as_source(source)
+    count, lowest, highest = Full(column).measure(source)
+    rows = normalise(source.read(column, lowest, highest))
+    if id_column:
+        sliced = derive(rows, slice_no=f"(CAST({quoted(column)} AS decimal(20,0)) - {literal(lowest)}) div {ids_per_slice}")
+    else:
+        sliced = derive(rows, slice_no=f"{hour_number(quoted(column))} - {hour_number(literal(lowest))}")
+    cores = folder.spark.sparkContext.defaultParallelism
+    spread = sliced.repartition(cores, "slice_no") if count <= _FEW_ROWS else sliced.hint("rebalance", "slice_no")
+    return through_csv(spread, folder, "slice_no")
 
 
 def export_table(
@@ -63,8 +59,7 @@ def export_table(
     In place of a folder, ``data_dir`` may be the JDBC URL of the source database.
     """
     folder = Warehouse(spark, output_dir).folder(table.replace(".", "_"))
-    source = read_source(spark, data_dir, table, id_column or time_column)
-    exported = export_slices(source, folder, id_column=id_column, time_column=time_column)
+    exported = export_slices(open_source(spark, data_dir, table), folder, id_column=id_column, time_column=time_column)
     return summarise(exported, ["slice_no"], row_count="count(*)")
 
 

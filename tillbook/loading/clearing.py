@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.loading.ingest import FileLoad, Staging
 from tillbook.operators.columns import summarise
-from tillbook.sources.clearing import FEED, RECORDS, decode_lines
+from tillbook.sources.clearing import DETAILS, FEED, FULL_LAYOUT, RECORDS, decode_lines
 from tillbook.sources.delimited import faults, good
 from tillbook.sources.deliveries import each_piece_once
 
@@ -26,7 +26,12 @@ def _decode(files: DataFrame, staging: Staging) -> dict[str, DataFrame]:
     }
 
 
+def _decode_in_full(files: DataFrame, staging: Staging) -> dict[str, DataFrame]:
+    return {DETAILS: good(decode_lines(files, FULL_LAYOUT)).drop("line_length")}
+
+
 CLEARING_LOAD = FileLoad("clearing", (FEED,), _decode, units=each_piece_once)
+DETAILS_LOAD = FileLoad(DETAILS, (FEED,), _decode_in_full, units=each_piece_once)
 
 
 def load_clearing_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -39,3 +44,9 @@ def validate_clearing_files(spark: SparkSession, data_dir: str, warehouse_dir: s
     """Load new clearing files, and return the quarantine table: the files and lines that were set aside."""
     warehouse = CLEARING_LOAD.run_on_landed_files(spark, data_dir, warehouse_dir)
     return CLEARING_LOAD.loaded(warehouse, QUARANTINE).drop("load_run")
+
+
+def load_clearing_details(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load new clearing files with every field typed, for the reports that need more than the clearing table has."""
+    warehouse = DETAILS_LOAD.run_on_landed_files(spark, data_dir, warehouse_dir)
+    return DETAILS_LOAD.loaded(warehouse, DETAILS).drop("load_run")

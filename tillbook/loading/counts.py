@@ -9,6 +9,7 @@ from tillbook.functions.periods import DAY
 from tillbook.loading.strategies import ById, Full, Strategy
 from tillbook.operators.columns import project, stack, summarise
 from tillbook.operators.latest import latest_per_key
+from tillbook.sources.database import FrameTable, SourceTable
 from tillbook.storage.mutable import MutableTable
 from tillbook.storage.warehouse import Warehouse
 
@@ -33,6 +34,11 @@ def read_count_log(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(COUNT_LOG, "logged_at timestamp_ntz, record_count bigint, table_name string, load_run int")
 
 
+def latest_counts(warehouse: Warehouse) -> DataFrame:
+    """The last entry of each table in the count log."""
+    return latest_per_key(read_count_log(warehouse), ["table_name"], ["logged_at", "load_run"])
+
+
 def daily_volume(count_log: DataFrame, as_of: date) -> DataFrame:
     """Each table's new rows per day, between its newest count and its newest that is two weeks old."""
     old_enough = f"FILTER (WHERE logged_at <= {literal(as_of - SAMPLE_DAYS * DAY)})"
@@ -49,20 +55,22 @@ def daily_volume(count_log: DataFrame, as_of: date) -> DataFrame:
 
 
 def refresh_recent_counts(
-    source: DataFrame, warehouse: Warehouse, table: str, strategy: Strategy, count_log: DataFrame, as_of: date
+    source: SourceTable, warehouse: Warehouse, table: str, strategy: Strategy, count_log: DataFrame, as_of: date
 ) -> None:
     """Store one table's recent source and target counts, leaving the other tables' alone.
 
     A table without times has its window estimated from its daily volume in the count log.
     """
-    target = MutableTable(warehouse, table).read()
+    target, recent = FrameTable(MutableTable(warehouse, table).read()), None
     if not isinstance(strategy, Full):
         own_log = count_log.where(f"table_name = {literal(table)}")
         volume = daily_volume(own_log, as_of).first() if isinstance(strategy, ById) else None
         recent = strategy.recent(strategy.measure(target), as_of, RECENT_DAYS, volume.daily_rows if volume else None)
-        source, target = source.where(recent), target.where(recent)
-    both = stack([project(source, is_source="true"), project(target, is_source="false")])
-    counts = project(both, source_count="count_if(is_source)", target_count="count_if(NOT is_source)")
+    sides = {"source_count": source, "target_count": target}
+    both = stack(
+        project(side.summary(strategy.column, recent), **{name: "bigint(row_count)"}) for name, side in sides.items()
+    )
+    counts = summarise(both, [], **{name: f"max({name})" for name in sides})
     warehouse.put(RECENT_COUNTS, counts.selectExpr("*", f"{RECENT_DAYS} AS days"), table_name=table)
 
 
@@ -74,7 +82,7 @@ def read_recent_counts(warehouse: Warehouse) -> DataFrame:
 
 def completeness(warehouse: Warehouse) -> DataFrame:
     """One row per table in the count log. A negative variance means that the warehouse lacks rows."""
-    logged = latest_per_key(read_count_log(warehouse), ["table_name"], ["logged_at", "load_run"])
+    logged = latest_counts(warehouse)
     stored = stack(
         project(MutableTable(warehouse, table).read(), table_name=literal(table), target_count="count(*)")
         for (table,) in logged.select("table_name").collect()

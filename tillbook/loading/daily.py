@@ -1,30 +1,34 @@
 """The daily copy of the source database."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.defaults import AS_OF
 from tillbook.loading import counts
-from tillbook.loading.strategies import ByDate, ById, ByTimestamp, Full, Strategy
+from tillbook.loading.strategies import ByDate, ById, ByTimestamp, Full, Strategy, parse_declaration
 from tillbook.loading.tables import LoadResult, load_table
-from tillbook.operators.columns import literal_rows
+from tillbook.operators.columns import literal_rows, project
 from tillbook.session import run_together
-from tillbook.sources.inputs import read_source
+from tillbook.sources.database import SourceTable, as_source
+from tillbook.sources.inputs import open_source
 from tillbook.storage.warehouse import Warehouse
 
 SOURCE_TABLES: dict[str, Strategy] = {
     "postings": ByDate("postingtime"),
     "ledger_events": ByTimestamp("transaction_time"),
+    "fx_rates": ByTimestamp("rate_date"),
+    "authorisations": ById("principalid"),
     "captures": ById("transactioncaptureid"),
-    "merchants": Full(),
-    "stores": Full(),
+    "merchants": Full("merchant_id"),
+    "stores": Full("store_id"),
+    "business_history": Full("bid"),
 }
 
 # Gives a source table by name.
-SourceReader = Callable[[str], DataFrame]
+SourceReader = Callable[[str], SourceTable | DataFrame]
 
 _RESULT_SCHEMA = """
     table_name string, strategy string, rows_before bigint, rows_removed bigint, rows_written bigint, rows_after bigint
@@ -33,20 +37,17 @@ _RESULT_SCHEMA = """
 _log = logging.getLogger(__name__)
 
 
-def _strategy_of(table: str) -> Strategy:
-    if table not in SOURCE_TABLES:
-        raise ValueError(f"unknown source table {table!r}; known are {', '.join(SOURCE_TABLES)}")
-    return SOURCE_TABLES[table]
+def declared_tables(declarations: Sequence[str] = (), only: str | None = None) -> dict[str, Strategy]:
+    """The declared tables, or without declarations the platform's own; and of these all, or just one."""
+    tables = dict(map(parse_declaration, declarations)) or SOURCE_TABLES
+    if only is not None and only not in tables:
+        raise ValueError(f"unknown source table {only!r}; declared are {', '.join(tables)}")
+    return tables if only is None else {only: tables[only]}
 
 
 def source_reader(spark: SparkSession, source: str) -> SourceReader:
-    """Read source tables from a folder, or from a database in ranges of each table's own column."""
-
-    def read(table: str) -> DataFrame:
-        strategy = _strategy_of(table)
-        return read_source(spark, source, table, None if isinstance(strategy, Full) else strategy.column)
-
-    return read
+    """Open source tables in a folder, or in the database that a JDBC URL names."""
+    return lambda table: open_source(spark, source, table)
 
 
 def load_tables(
@@ -55,17 +56,27 @@ def load_tables(
     tables: Mapping[str, Strategy] = SOURCE_TABLES,
     run: int | None = None,
     rebuild: bool = False,
+    fill: bool = True,
 ) -> DataFrame:
-    """Load the tables side by side, and return the account of each."""
+    """Load the tables side by side, and return the account of each. The options are those of ``load_table``."""
 
     def load(name: str) -> LoadResult:
-        result = load_table(read(name), warehouse, name, tables[name], run=run, rebuild=rebuild)
+        result = load_table(read(name), warehouse, name, tables[name], run=run, rebuild=rebuild, fill=fill)
         _log.info("%s: replaced %d rows with %d", name, result.rows_removed, result.rows_written)
         return result
 
     return literal_rows(warehouse.spark, run_together(warehouse.spark, load, tables), _RESULT_SCHEMA)
 
 
+def sync_tables(
+    read: SourceReader, warehouse: Warehouse, tables: Mapping[str, Strategy] = SOURCE_TABLES, rebuild: bool = False
+) -> DataFrame:
+    """Fill each table or bring it up to date, and lay the account of the run beside the source's own count."""
+    moved = load_tables(read, warehouse, tables, rebuild=rebuild)
+    logged = project(counts.latest_counts(warehouse), "table_name", "load_run", source_count="record_count")
+    return moved.join(logged, "table_name").selectExpr("*", "rows_after - source_count AS variance")
+
+
 def recount_tables(
     read: SourceReader,
     warehouse: Warehouse,
@@ -76,7 +87,7 @@ def recount_tables(
     """Refresh the tables' recent counts, and return the stored counts of all tables."""
 
     def recount(name: str) -> None:
-        counts.refresh_recent_counts(read(name), warehouse, name, tables[name], count_log, as_of)
+        counts.refresh_recent_counts(as_source(read(name)), warehouse, name, tables[name], count_log, as_of)
 
     run_together(warehouse.spark, recount, tables)
     return counts.read_recent_counts(warehouse)
@@ -89,23 +100,32 @@ def sync_warehouse(
     table: str | None = None,
     rebuild: bool = False,
     warehouse_dir: str | None = None,
+    tables: Sequence[str] = (),
 ) -> DataFrame:
     """Load all source tables, or just one, and report for each what was moved and what is still missing.
 
-    In place of a folder, ``data_dir`` may be the JDBC URL of the source database.
+    The first run copies each table whole, and later ones go on by its strategy. ``tables`` declares
+    other tables than the platform's own, as in ``refunds:id:refund_id``. In place of a folder,
+    ``data_dir`` may be the JDBC URL of the source database.
     """
-    tables = SOURCE_TABLES if table is None else {table: _strategy_of(table)}
+    chosen = declared_tables(tables, table)
     read, warehouse = source_reader(spark, data_dir), Warehouse(spark, warehouse_dir)
-    moved = load_tables(read, warehouse, tables, rebuild=rebuild)
-    recount_tables(read, warehouse, counts.read_count_log(warehouse), as_of, tables)
-    return moved.join(counts.completeness(warehouse).select("table_name", "variance", "recent_variance"), "table_name")
+    moved = sync_tables(read, warehouse, chosen, rebuild).drop("load_run", "source_count")
+    recent = recount_tables(read, warehouse, counts.read_count_log(warehouse), as_of, chosen)
+    return moved.join(project(recent, "table_name", recent_variance="target_count - source_count"), "table_name")
 
 
 def backfill_table(
-    spark: SparkSession, data_dir: str, table: str, first: str, last: str, warehouse_dir: str
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    first: str,
+    last: str,
+    warehouse_dir: str,
+    tables: Sequence[str] = (),
 ) -> DataFrame:
     """Reload a range of days, times or ids of one table, to fetch rows that reached the source too late."""
-    strategy = _strategy_of(table)
+    strategy = declared_tables(tables, table)[table]
     if isinstance(strategy, Full):
         raise ValueError(f"{table} is loaded whole and has no ranges")
     source, warehouse = source_reader(spark, data_dir)(table), Warehouse(spark, warehouse_dir)

@@ -2,8 +2,8 @@
 
 A run copies the files that are new into a staging folder of its own, so that all its tables see
 the same files. It puts its rows into each table under its run number, clears the staging folder,
-and only then counts as done. A run that stopped has its number used again, which replaces
-whatever it left. The delivered files themselves are never touched.
+and only then counts as done. A run that stopped is taken up again under the same number, so it
+replaces its own rows and clears its own staging folder. The delivered files themselves are never touched.
 """
 
 import logging
@@ -92,16 +92,16 @@ class FileLoad:
         """Load those of the deliveries whose paths haven't been loaded before."""
         journal = warehouse.journal(self.register)
         run = journal.entry.get("run", 0) + 1
-        files = self.offered(deliveries) if run == 1 else self._not_yet_loaded(self.offered(deliveries), warehouse)
-        if files is None:
-            _log.info("%s: no new files", self.name)
-            return
-        with work_folder(warehouse.root, self.name) as folder:
+        with work_folder(warehouse.root, self.name, run) as folder:
+            files = self.offered(deliveries) if run == 1 else self._not_yet_loaded(self.offered(deliveries), warehouse)
+            if files is None:
+                _log.info("%s: no new files", self.name)
+                return
             staging = Staging(warehouse, folder)
             files = staging.hold("files", self.units(files))
             arrivals = project(as_pieces(files).where("lines_before = 0"), "path", "received_at")
             tables = {**self.decode(files, staging), self.register: arrivals}
-            run_together(warehouse.spark, lambda name: warehouse.put(name, tables[name], load_run=run), tables)
+            run_together(warehouse.spark, lambda name: warehouse.put_run(name, tables[name], self.register, run), tables)
         journal.record(run=run)
         _log.info("%s: run %d added to %s", self.name, run, ", ".join(tables))
 
@@ -111,7 +111,7 @@ class FileLoad:
         self.run(Inputs(spark, data_dir).table("landed_files"), warehouse)
         return warehouse
 
-    def loaded(self, warehouse: Warehouse, table: str) -> DataFrame:
+    def loaded(self, warehouse: Warehouse, table: str, schema: str | None = None) -> DataFrame:
         """The rows that finished runs have put into a table, each with its ``load_run``."""
         finished = warehouse.journal(self.register).entry.get("run", 0)
-        return warehouse.read(table).where(f"load_run <= {finished}")
+        return warehouse.read(table, schema).where(f"load_run <= {finished}")

@@ -25,6 +25,7 @@ UPLOAD_PATTERNS = (
     r"agent_b/upload/EP747-INT-\d{6}\.TXT",
     r"agent_b/upload/EP747-EU-INT-\d{6}\.TXT",
 )
+IS_DAILY_REPORT = matches("path", "|".join(UPLOAD_PATTERNS))
 
 
 def _decode(files: DataFrame, staging: Staging) -> dict[str, DataFrame]:
@@ -80,6 +81,5 @@ def import_settlement_uploads(
     feed = settlement.UPLOAD_FEED
     uploads = read_folder(spark, upload_dir, feed) if upload_dir else Inputs(spark, data_dir).deliveries(feed)
     warehouse = Warehouse(spark, warehouse_dir)
-    is_daily_report = matches("path", "|".join(UPLOAD_PATTERNS))
-    SETTLEMENT_LOAD.run(uploads.where(is_daily_report), warehouse)
-    return control_totals(warehouse).where(is_daily_report).drop("load_run")
+    SETTLEMENT_LOAD.run(uploads.where(IS_DAILY_REPORT), warehouse)
+    return control_totals(warehouse).where(IS_DAILY_REPORT).drop("load_run")

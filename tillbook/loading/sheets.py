@@ -36,11 +36,16 @@ def adjustment_load(created_at: datetime) -> FileLoad:
     """The load of adjustment sheets as one upload, which supersedes older ones for the periods that it holds."""
 
     def stamp(records: DataFrame, staging: Staging) -> DataFrame:
-        return records.selectExpr(f"{literal(created_at)} AS created_at", *SHEETS["adjustments"])
+        return records.selectExpr(f"{literal(created_at)} AS created_at", *SHEETS["adjustments"], "path")
 
     return sheet_load("adjustments", "adjustments", stamp)
 
 
+def take_over_adjustments(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Open the warehouse's adjustments with the earlier ones, which come from no file."""
+    warehouse.put_once("adjustments", derive(inputs.table("adjustments"), path="string(NULL)"), load_run=0)
+
+
 def tidy_applications(records: DataFrame) -> DataFrame:
     """Onboarding records without the blanks that the service pads its text with."""
     texts = (name for name, kind in SHEETS["onboarding"].items() if kind == "string")
@@ -66,6 +71,7 @@ def _stage_phases(records: DataFrame, staging: Staging) -> DataFrame:
 
 VISA_FEE_LOAD = sheet_load("visa_fees", "visa_fees")
 MASTERCARD_FEE_LOAD = sheet_load("mastercard_fees", "mastercard_fees")
+NON_SALE_FEE_LOAD = sheet_load("non_sale_fees", "non_sale_fees")
 APPLICATION_LOAD = sheet_load("onboarding_applications", "onboarding", _stage_applications)
 PHASE_LOAD = sheet_load("onboarding_phases", "onboarding", _stage_phases)
 
@@ -100,5 +106,5 @@ def load_manual_adjustments(
     """Add finance's new sheets to the earlier adjustments, stamped with the given day and time, and return them all."""
     warehouse = Warehouse(spark, warehouse_dir)
     load = adjustment_load(datetime.combine(as_of, at))
-    warehouse.put_once(load.name, Inputs(spark, data_dir).table("adjustments"), load_run=0)
-    return _load(load, spark, data_dir, warehouse.root.path)
+    take_over_adjustments(Inputs(spark, data_dir), warehouse)
+    return _load(load, spark, data_dir, warehouse.root.path).drop("path")

@@ -36,13 +36,14 @@ def take_snapshot(merchants: DataFrame, warehouse: Warehouse, taken_at: datetime
     """
     filename = f"{taken_at:%Y%m%dT%H%M%S}.csv"
     archived = warehouse.folder(ARCHIVE) / filename
-    if archived.exists():
-        return
+    snapshot = int(f"{taken_at:%Y%m%d%H%M%S}")
     stamps = (f"{literal(taken_at)} AS loaded_at", f"{literal(filename)} AS filename")
-    with work_folder(warehouse.root, LOG) as staging:
+    with work_folder(warehouse.root, LOG, snapshot) as staging:
+        if archived.exists():
+            return
         staged = through_csv(merchants.selectExpr(*stamps, "merchant_id AS bid", *_COPIED), staging / filename)
         numbered = project(staged, *staged.columns, id=f"{_highest_id(warehouse) + 1} + monotonically_increasing_id()")
-        warehouse.put(LOG, numbered, snapshot=int(f"{taken_at:%Y%m%d%H%M%S}"))
+        warehouse.put(LOG, numbered, snapshot=snapshot)
         (staging / filename).move_to(archived)
 
 

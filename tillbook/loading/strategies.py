@@ -7,13 +7,12 @@ are missed; the completeness check shows them, and a load with an explicit range
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, time
 from typing import Any, ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame
-
-from tillbook.functions.literals import literal, quoted
-from tillbook.functions.periods import Period, day_of, month_start, since_days_ago
+from tillbook.functions.literals import quoted
+from tillbook.functions.periods import DAY, day_of, month_start
+from tillbook.sources.database import Bounds, SourceTable, within
 
 # A partition should fill a file of a good size. A table with fewer rows a day is partitioned by month.
 ROWS_PER_PARTITION = 500_000
@@ -34,12 +33,17 @@ class Extent(NamedTuple):
 
 @dataclass(frozen=True)
 class Full:
-    """Replace the whole table on every run."""
+    """Replace the whole table on every run. Given an id or time ``column``, a database is read in ranges of it."""
+
+    column: str | None = None
 
     name: ClassVar[str] = "full"
 
-    def measure(self, rows: DataFrame) -> Extent:
-        return Extent(rows.count())
+    def measure(self, source: SourceTable) -> Extent:
+        return Extent(*source.summary(self.column).selectExpr("bigint(row_count)", "lowest", "highest").first())
+
+    def span(self, first: Any, last: Any) -> tuple[Any, Any]:
+        return first, last
 
 
 @dataclass(frozen=True)
@@ -51,13 +55,21 @@ class Incremental(ABC):
     name: ClassVar[str]
     position_type: ClassVar[str]
 
-    def measure(self, rows: DataFrame) -> Extent:
-        ends = (f"CAST({end}({quoted(self.column)}) AS {self.position_type})" for end in ("min", "max"))
-        return Extent(*rows.selectExpr("count(*)", *ends).first())
+    def measure(self, source: SourceTable) -> Extent:
+        ends = (f"CAST({end} AS {self.position_type})" for end in ("lowest", "highest"))
+        return Extent(*source.summary(self.column).selectExpr("bigint(row_count)", *ends).first())
+
+    def bounds(self, first: Any, last: Any) -> Bounds:
+        """A range, both ends included."""
+        return {">=": first, "<=": last}
 
     def between(self, first: Any, last: Any) -> str:
-        """The condition for a range, both ends included."""
-        return f"{quoted(self.column)} >= {literal(first)} AND {quoted(self.column)} <= {literal(last)}"
+        """The condition for a range."""
+        return within(quoted(self.column), self.bounds(first, last))
+
+    def span(self, first: Any, last: Any) -> tuple[Any, Any]:
+        """The ends of a range, fine enough to divide it among many connections."""
+        return first, last
 
     def resume_from(self, highest_stored: Any) -> Any:
         """Where the range starts if the target has rows."""
@@ -80,8 +92,8 @@ class Incremental(ABC):
         """The partition of a value of the column. It never falls as the value rises."""
 
     @abstractmethod
-    def recent(self, target: Extent, as_of: date, days: int, daily_rows: int | None) -> str:
-        """The condition for the last ``days`` days' rows, as far as the target should have them."""
+    def recent(self, target: Extent, as_of: date, days: int, daily_rows: int | None) -> Bounds:
+        """The range of the last ``days`` days' rows, as far as the target should have them."""
 
 
 class _ByTime(Incremental):
@@ -102,11 +114,14 @@ class ByDate(_ByTime):
     def parse(self, text: str) -> date:
         return date.fromisoformat(text)
 
-    def between(self, first: date, last: date) -> str:
-        return Period(first, last).holds(quoted(self.column))
+    def bounds(self, first: date, last: date) -> Bounds:
+        return {">=": first, "<": last + DAY}
 
-    def recent(self, target: Extent, as_of: date, days: int, daily_rows: int | None) -> str:
-        return since_days_ago(as_of, days).holds(quoted(self.column))
+    def span(self, first: date | None, last: date | None) -> tuple[Any, Any]:
+        return (None, None) if first is None else (datetime.combine(first, time()), datetime.combine(last + DAY, time()))
+
+    def recent(self, target: Extent, as_of: date, days: int, daily_rows: int | None) -> Bounds:
+        return {">=": as_of - days * DAY}
 
 
 class ByTimestamp(_ByTime):
@@ -121,8 +136,8 @@ class ByTimestamp(_ByTime):
     def resume_from(self, highest_stored: datetime) -> datetime:
         return highest_stored.replace(minute=0, second=0, microsecond=0)
 
-    def recent(self, target: Extent, as_of: date, days: int, daily_rows: int | None) -> str:
-        return self.between(since_days_ago(as_of, days).first, target.highest)
+    def recent(self, target: Extent, as_of: date, days: int, daily_rows: int | None) -> Bounds:
+        return self.bounds(as_of - days * DAY, target.highest)
 
 
 @dataclass(frozen=True)
@@ -148,9 +163,21 @@ class ById(Incremental):
     def partition(self, value: str, grain: int) -> str:
         return f"({value} div {grain})"
 
-    def recent(self, target: Extent, as_of: date, days: int, daily_rows: int | None) -> str:
+    def recent(self, target: Extent, as_of: date, days: int, daily_rows: int | None) -> Bounds:
         can_estimate = daily_rows and target.highest is not None
-        return self.between(target.highest - days * daily_rows if can_estimate else target.lowest, target.highest)
+        return self.bounds(target.highest - days * daily_rows if can_estimate else target.lowest, target.highest)
 
 
 Strategy = Full | Incremental
+
+_BY_NAME = {strategy.name: strategy for strategy in (Full, ByDate, ByTimestamp, ById)}
+
+
+def parse_declaration(declaration: str) -> tuple[str, Strategy]:
+    """A table's name and strategy from text such as ``postings:date:postingtime`` or ``merchants:full``."""
+    match declaration.split(":"):
+        case [table, Full.name]:
+            return table, Full()
+        case [table, strategy, column] if strategy in _BY_NAME:
+            return table, _BY_NAME[strategy](column)
+    raise ValueError(f"{declaration!r} is not TABLE:STRATEGY:COLUMN with one of {', '.join(_BY_NAME)}")

@@ -8,7 +8,7 @@ from tillbook.functions.literals import literal, quoted
 from tillbook.loading.counts import log_source_count
 from tillbook.loading.strategies import Extent, Full, Incremental, Strategy
 from tillbook.operators.columns import derive, stack
-from tillbook.sources.database import normalise
+from tillbook.sources.database import FrameTable, SourceTable, as_source, normalise
 from tillbook.storage.mutable import PARTITION, MutableTable
 from tillbook.storage.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ class LoadResult(NamedTuple):
 
 
 def load_table(
-    source: DataFrame,
+    source: SourceTable | DataFrame,
     warehouse: Warehouse,
     name: str,
     strategy: Strategy,
@@ -34,30 +34,41 @@ def load_table(
     first: Any = None,
     last: Any = None,
     rebuild: bool = False,
+    fill: bool = False,
 ) -> LoadResult:
     """Bring the warehouse table ``name`` up to date, and log the source's row count.
 
     Rows are stamped with ``load_run``: the given ``run``, or the next number. ``first`` and ``last``
     override the ends of an incremental range, for a backfill. ``rebuild`` copies the whole source
     whatever the strategy, and chooses the partitions anew; so does the first incremental run after full ones.
+    With ``fill``, a target that is empty or has never received the whole source receives it now.
     """
     target = MutableTable(warehouse, name)
     run = target.notes.get("run", 0) + 1 if run is None else run
-    rows = derive(normalise(source), load_run=f"int({run})")
-    extent = strategy.measure(rows)
+    source = as_source(source)
+    extent = strategy.measure(source)
     log_source_count(warehouse, name, run, extent.rows)
 
+    def fetch(lowest: Any, highest: Any) -> DataFrame:
+        return derive(normalise(source.read(strategy.column, *strategy.span(lowest, highest))), load_run=f"int({run})")
+
     before, last_partition = _size_and_end(target)
+    last, is_filled = _or(last, extent.highest), target.notes.get("filled", False)
     if isinstance(strategy, Full):
-        target.replace(rows, run=run)
-    elif rebuild or (before > 0 and last_partition is None):
-        _refill(rows, extent, target, strategy, run)
-    elif before == 0:
-        _refill(_first_range(rows, extent, strategy, first, last), extent, target, strategy, run)
+        target.replace(fetch(extent.lowest, extent.highest), run=run, filled=True)
+    elif rebuild or (last_partition is None if before else fill or extent.highest is None):
+        _refill(fetch(extent.lowest, extent.highest), extent, target, strategy, run=run, filled=True)
+    elif not before:
+        first = _or(first, strategy.start_from(extent))
+        _refill(fetch(first, last).where(strategy.between(first, last)), extent, target, strategy, run=run)
     else:
+        if first is None and fill and not is_filled:
+            first, is_filled = extent.lowest, True
         first = _resume_point(target, last_partition, strategy) if first is None else first
-        removed, written = _reload_range(rows, target, strategy, run, first, _or(last, extent.highest))
-        return LoadResult(name, strategy.name, before, removed, written, target.read().count())
+        if last is None or first > last:
+            return LoadResult(name, strategy.name, before, 0, 0, before)
+        removed, written = _reload_range(fetch(first, last), target, strategy, first, last, run=run, filled=is_filled)
+        return LoadResult(name, strategy.name, before, removed, written, before - removed + written)
     after = target.read().count()
     return LoadResult(name, strategy.name, before, before, after, after)
 
@@ -78,31 +89,22 @@ def _size_and_end(target: MutableTable) -> tuple[int, Any]:
     return tuple(stored.selectExpr("count(*)", f"max({PARTITION})" if PARTITION in stored.columns else "NULL").first())
 
 
-def _first_range(rows: DataFrame, source: Extent, strategy: Incremental, first: Any, last: Any) -> DataFrame:
-    """The rows that an empty target starts with."""
-    if source.highest is None:
-        return rows
-    return rows.where(strategy.between(_or(first, strategy.start_from(source)), _or(last, source.highest)))
-
-
-def _refill(rows: DataFrame, source: Extent, target: MutableTable, strategy: Incremental, run: int) -> None:
+def _refill(rows: DataFrame, source: Extent, target: MutableTable, strategy: Incremental, **notes) -> None:
     """Make the rows the whole target, in partitions that suit the source's size."""
     grain = strategy.choose_grain(source)
-    target.replace(_partitioned(rows, strategy, grain), run=run, grain=grain)
+    target.replace(_partitioned(rows, strategy, grain), **notes, grain=grain)
 
 
 def _resume_point(target: MutableTable, last_partition: Any, strategy: Incremental) -> Any:
     """Where the next range starts. Only the last partition's rows are read."""
     newest = target.read().where(f"{PARTITION} = {literal(last_partition)}")
-    return strategy.resume_from(strategy.measure(newest).highest)
+    return strategy.resume_from(strategy.measure(FrameTable(newest)).highest)
 
 
 def _reload_range(
-    rows: DataFrame, target: MutableTable, strategy: Incremental, run: int, first: Any, last: Any
+    rows: DataFrame, target: MutableTable, strategy: Incremental, first: Any, last: Any, **notes
 ) -> tuple[int, int]:
     """Replace the target's rows in the range with the source's; return how many went and how many came."""
-    if first is None or last is None or first > last:
-        return 0, 0
     stored, grain = target.read(), target.notes["grain"]
     in_range = strategy.between(first, last)
     lowest, highest = (strategy.partition(literal(end), grain) for end in (first, last))
@@ -110,5 +112,5 @@ def _reload_range(
     removed = stored.where(f"{touched} AND {in_range}").count()
     kept = stored.where(f"{touched} AND NOT ({in_range})")
     fresh = _partitioned(rows.where(in_range), strategy, grain)
-    target.replace(stack([kept, fresh]), touched, run=run, grain=grain)
+    target.replace(stack([kept, fresh]), touched, **notes, grain=grain)
     return removed, target.read().where(f"{touched} AND {in_range}").count()

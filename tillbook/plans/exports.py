@@ -46,7 +46,7 @@ def export_days(report: DataFrame, day_column: str, period: Period, folder: Loca
     """
     rows = derive(report.where(period.holds(day_column)), day=day_column)
     files = []
-    with work_folder(folder, prefix) as drafts:
+    with work_folder(folder, prefix, int(f"{period.first:%Y%m%d}{period.last:%Y%m%d}")) as drafts:
         write_csv(rows.repartition("day"), drafts, "day", maxRecordsPerFile="0")
         for day in period.days():
             draft = (drafts / f"day={day}").last_match("part-*.csv")

@@ -14,8 +14,10 @@ from tillbook.sources.inputs import Inputs
 
 FEED = "clearing"
 RECORDS = "clearing_records"
+DETAILS = "clearing_details"
 REPORT_ID = "IP755120-AA"
 RECORD_LENGTH = 671
+IS_WELL_NAMED = matches("substring_index(path, '/', -1)", rf"(?s){REPORT_ID}.*\.txt")
 
 # The record layout: each field's first and last character position, and how it is read.
 LAYOUT = {
@@ -43,7 +45,7 @@ LAYOUT = {
     "trace_id": (527, 541, "code"),
 }
 
-# The rest of the record, which the clearing table leaves out. Each is kept as printed, without its padding.
+# The rest of the record, which only the table of details holds. Text is kept as printed, without its padding.
 OTHER_FIELDS = {
     "message_type": (13, 16),
     "reconciliation_amount": (54, 65),
@@ -89,7 +91,7 @@ OTHER_FIELDS = {
     "settlement_service_level": (473, 473),
     "settlement_service_id": (474, 483),
     "exchange_rate_class": (484, 484),
-    "reconciliation_day": (485, 490),
+    "reconciliation_date": (485, 490),
     "reconciliation_cycle": (491, 492),
     "settlement_cycle": (499, 500),
     "reconciliation_currency": (504, 506),
@@ -101,7 +103,16 @@ OTHER_FIELDS = {
     "conversion_rate": (665, 670),
     "conversion_indicator": (671, 671),
 }
-FULL_LAYOUT = LAYOUT | {name: (first, last, "padded") for name, (first, last) in OTHER_FIELDS.items()}
+# These are null if they can't be read, so that both tables hold the same records.
+_TYPED_FIELDS = {
+    "reconciliation_amount": "optional_bigint",
+    "fee_reconciliation_amount": "optional_bigint",
+    "reconciliation_date": "optional_date",
+}
+FULL_LAYOUT = LAYOUT | {name: (*place, _TYPED_FIELDS.get(name, "free")) for name, place in OTHER_FIELDS.items()}
+
+# No card number is shorter.
+_CARD_DIGITS = 12
 
 # Values of fee_code.
 SALE_FEE = 19
@@ -111,11 +122,14 @@ REFUND_FEE = 29
 _KINDS = {
     "code": (".", ".", lambda text: text),
     "padded": (".", ".", lambda text: f"trim({text})"),
+    "free": (".", ".", lambda text: f"trim({text})"),
     "card_number": (".", ".", masked_card_number),
     "int": (r"[-\d]", r"\d", lambda text: f"try_cast({text} AS int)"),
     "bigint": (r"[-\d]", r"\d", lambda text: f"try_cast({text} AS bigint)"),
     "date": (r"\d", r"\d", parse_compact_date),
     "time": (r"\d", r"\d", parse_compact_time),
+    "optional_bigint": (".", ".", lambda text: f"try_cast({text} AS bigint)"),
+    "optional_date": (".", ".", parse_compact_date),
 }
 
 Layout = Mapping[str, tuple[int, int, str]]
@@ -138,6 +152,12 @@ def _cut_fields(record: str, layout: Layout) -> str:
     return rf"split(regexp_replace({record}, {literal(pattern)}, {literal(one_per_line)}), '\n')"
 
 
+def _without(card_number: str, text: str) -> str:
+    """The text with the card number masked, in case a sender has repeated it there."""
+    masked = f"replace({text}, {card_number}, {masked_card_number(card_number)})"
+    return f"IF(length({card_number}) >= {_CARD_DIGITS}, {masked}, {text})"
+
+
 def decode_lines(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     """One row per line that isn't a header or trailer: its place, its fields, ``fault`` and ``line_length``.
 
@@ -145,12 +165,14 @@ def decode_lines(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     single row, with line 0 and fault 'name'. Faulty rows have no fields: in a shifted line, the
     card number could have slipped into any of them.
     """
-    well_named = matches("substring_index(path, '/', -1)", rf"(?s){REPORT_ID}.*\.txt")
-    named = derive(as_pieces(files), well_named=well_named).where("well_named OR lines_before = 0")
+    named = derive(as_pieces(files), well_named=IS_WELL_NAMED).where("well_named OR lines_before = 0")
     opened = derive(named, content=r"IF(well_named, content, '\n')")
     lines = file_lines(opened, "path", "well_named").where(f"NOT contains(text, {literal(REPORT_ID)})")
     cells = derive_once(derive(lines, record=strip("text")), cells=_cut_fields("record", layout))
     values = {name: _KINDS[kind][2](f"get(cells, {n})") for n, (name, (_, _, kind)) in enumerate(layout.items())}
+    card = f"trim(get(cells, {list(layout).index('masked_pan')}))"
+    roomy = [name for name, (first, last, kind) in layout.items() if kind == "free" and last - first + 1 >= _CARD_DIGITS]
+    values |= {name: _without(card, values[name]) for name in roomy}
     times = {name: values[name] for name, (_, _, kind) in layout.items() if kind in ("date", "time")}
     judged = derive_once(
         derive(cells, **times),
@@ -172,8 +194,9 @@ def decode_lines(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
 
 def clearing_records(inputs: Inputs, layout: Layout = LAYOUT) -> DataFrame:
     """The masked clearing records: the warehouse's if it has these fields, or else decoded from the landed files."""
-    if layout == LAYOUT and (stored := inputs.stored(RECORDS)):
-        return inputs.spark.read.parquet(stored.path).drop("load_run")
+    stored = inputs.stored(RECORDS if layout == LAYOUT else DETAILS)
+    if stored is not None:
+        return project(stored, "path", "line_no", *layout)
     return good(decode_lines(each_piece_once(inputs.deliveries(FEED)), layout)).drop("line_length")
 
 
@@ -189,6 +212,9 @@ def clearing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return take_inventory(clearing_records(Inputs(spark, data_dir)))
 
 
-def clearing_record_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the clearing records with every one of their fields, for looking into a single payment."""
-    return clearing_records(Inputs(spark, data_dir), FULL_LAYOUT)
+def clearing_record_details(
+    spark: SparkSession, data_dir: str, arn: str | None = None, path: str | None = None
+) -> DataFrame:
+    """List every field of the clearing records: those of one payment, of one file, or of all."""
+    asked = [f"{name} = {literal(value)}" for name, value in (("arn", arn), ("path", path)) if value is not None]
+    return clearing_records(Inputs(spark, data_dir), FULL_LAYOUT).where(" AND ".join(asked) or "true")

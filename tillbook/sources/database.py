@@ -1,14 +1,30 @@
-"""Reading a table of the source database over JDBC."""
+"""Source tables: those of the database, read over JDBC, and DataFrames that stand in for them."""
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType
 
-from tillbook.functions.literals import quoted
+from tillbook.functions.literals import literal, quoted
 from tillbook.operators.columns import project
 
+# A range of a column's values, as the value that each comparison is made with: {">=": 1, "<": 9}.
+Bounds = Mapping[str, Any]
+
+
+def within(column: str, bounds: Bounds, as_sql: Callable[[Any], str] = literal) -> str:
+    """The condition that a column lies within bounds."""
+    return " AND ".join(f"{column} {comparison} {as_sql(value)}" for comparison, value in bounds.items()) or "1 = 1"
+
+
+def _plain(value: int | date | None) -> str:
+    """A literal that any database reads."""
+    return f"'{value}'" if isinstance(value, date) else literal(value)
+
 
 def range_conditions(column: str, lowest: int | date, highest: int | date, ranges: int) -> list[str]:
     """Conditions that divide a table evenly by an id, date or time column. Every row meets exactly one.
@@ -18,27 +34,63 @@ def range_conditions(column: str, lowest: int | date, highest: int | date, range
     cuts = {lowest + (highest - lowest) * n // ranges for n in range(1, ranges)} or {lowest}
     if isinstance(lowest, datetime):
         cuts = {cut.replace(microsecond=0) for cut in cuts}
-    ends = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in sorted(cuts)]
+    ends = [_plain(cut) for cut in sorted(cuts)]
     between = [f"{column} >= {first} AND {column} < {beyond}" for first, beyond in pairwise(ends)]
     return [f"({column} < {ends[0]} OR {column} IS NULL)", *between, f"{column} >= {ends[-1]}"]
 
 
-def read_database_table(
-    spark: SparkSession, url: str, table: str, split_by: str | None = None, connections: int = 16, **options: str
-) -> DataFrame:
-    """A database table, read in ranges of the id or time column ``split_by`` if one is given.
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table of the source database. ``options`` go to Spark's JDBC source."""
 
-    Times come without a time zone, as they are stored. Filters on the result are sent to the
-    database, so an incremental load fetches only its range. ``options`` go to Spark's JDBC source.
-    """
-    properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **options}
-    conditions = None
-    if split_by is not None:
-        bounds = f"(SELECT min({split_by}) lowest, max({split_by}) highest FROM {table}) bounds"
-        lowest, highest = spark.read.jdbc(url, bounds, properties=properties).first()
-        if lowest is not None:
-            conditions = range_conditions(split_by, lowest, highest, connections)
-    return spark.read.jdbc(url, table, predicates=conditions, properties=properties)
+    spark: SparkSession
+    url: str
+    name: str
+    connections: int = 16
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def _properties(self) -> dict[str, str]:
+        return {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
+
+    def summary(self, column: str | None, bounds: Bounds | None = None) -> DataFrame:
+        """The row_count and a column's lowest and highest value. The database works them out and sends one row."""
+        count = "count_big(*)" if self.url.startswith("jdbc:sqlserver") else "count(*)"
+        ends = f"min({column}) lowest, max({column}) highest" if column else "0 lowest, 0 highest"
+        query = f"SELECT {count} row_count, {ends} FROM {self.name} WHERE {within(column, bounds or {}, _plain)}"
+        return self.spark.read.jdbc(self.url, f"({query}) summary", properties=self._properties)
+
+    def read(self, column: str | None, lowest: Any, highest: Any) -> DataFrame:
+        """The table, with the rows from ``lowest`` to ``highest`` of a column divided among the connections.
+
+        Times come without a time zone, as they are stored. Filters on the result are sent to the
+        database, so an incremental load fetches only its range, and on all connections at once.
+        """
+        is_divisible = column is not None and lowest is not None
+        conditions = range_conditions(column, lowest, highest, self.connections) if is_divisible else None
+        return self.spark.read.jdbc(self.url, self.name, predicates=conditions, properties=self._properties)
+
+
+@dataclass(frozen=True)
+class FrameTable:
+    """Rows that Spark reads and divides by itself, behind the interface of a ``DatabaseTable``."""
+
+    rows: DataFrame
+
+    def summary(self, column: str | None, bounds: Bounds | None = None) -> DataFrame:
+        value = quoted(column) if column else "0"
+        wanted = self.rows.where(within(value, bounds or {}))
+        return project(wanted, row_count="count(*)", lowest=f"min({value})", highest=f"max({value})")
+
+    def read(self, column: str | None, lowest: Any, highest: Any) -> DataFrame:
+        return self.rows
+
+
+SourceTable = DatabaseTable | FrameTable
+
+
+def as_source(source: SourceTable | DataFrame) -> SourceTable:
+    return FrameTable(source) if isinstance(source, DataFrame) else source
 
 
 def normalise(source: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.literals import one_of
-from tillbook.sources.database import normalise, read_database_table
+from tillbook.sources.database import DatabaseTable, FrameTable, SourceTable, normalise
 from tillbook.sources.lookups import lookup_records
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.storage.files import Location
@@ -33,19 +33,17 @@ class Inputs:
         self.folder = Location(spark, folder)
         self._warehouse = Warehouse(spark, warehouse) if warehouse else None
 
-    def stored(self, name: str) -> Location | None:
-        """Where the warehouse keeps a table, if one was named and holds it."""
-        if self._warehouse is None:
-            return None
-        if self._warehouse.is_half_written(name):
-            raise RuntimeError(f"the warehouse table {name} is half written; let its load finish, or run it again")
-        folder = self._warehouse.folder(name)
-        return folder if folder.exists() else None
+    def stored(self, name: str, schema: StructType | None = None) -> DataFrame | None:
+        """A table of the warehouse, if one was named and has published it."""
+        return self._warehouse.published(name, schema) if self._warehouse else None
 
     def table(self, name: str) -> DataFrame:
-        """An input table, read with its declared schema."""
-        if stored := self.stored(name):
-            return self._loaded(stored, StructType.fromDDL(SCHEMAS[name]))
+        """An input table in its declared schema. A warehouse's copy has its flags as booleans again."""
+        if self._warehouse:
+            declared = StructType.fromDDL(SCHEMAS[name])
+            stored = self.stored(name, normalise(self.spark.createDataFrame([], declared)).schema)
+            if stored is not None:
+                return stored.select(*(stored[field.name].cast(field.dataType) for field in declared))
         return self.spark.read.schema(SCHEMAS[name]).parquet((self.folder / f"{name}.parquet").path)
 
     def stream(self, name: str) -> DataFrame:
@@ -60,8 +58,11 @@ class Inputs:
 
     def lookup(self, name: str) -> DataFrame:
         """A hand-kept lookup as a typed table, ready to be joined."""
-        records = lookup_records(self.table("lookup_files"), name).drop("line_no")
-        return self._broadcast_if_small(records, "lookup_files")
+        return self.numbered_lookup(name).drop("line_no")
+
+    def numbered_lookup(self, name: str) -> DataFrame:
+        """A lookup with each record's ``line_no``, for rules that go by the order of its file."""
+        return self._broadcast_if_small(lookup_records(self.table("lookup_files"), name), "lookup_files")
 
     def fx_rates(self) -> DataFrame:
         """The daily exchange rates, ready to be joined."""
@@ -72,20 +73,17 @@ class Inputs:
         for name in SCHEMAS:
             self.table(name).createOrReplaceTempView(name)
 
-    def _loaded(self, folder: Location, declared: StructType) -> DataFrame:
-        """A warehouse table in its source's shape: flags are booleans again, and the load's own columns are gone."""
-        stored = normalise(self.spark.createDataFrame([], declared)).schema
-        rows = self.spark.read.schema(stored).parquet(folder.path)
-        return rows.select(*(rows[field.name].cast(field.dataType) for field in declared))
-
     def _broadcast_if_small(self, rows: DataFrame, table: str) -> DataFrame:
         """Ask for a broadcast while the table's files are small; beyond that, the planner shuffles it."""
         is_small = (self.folder / f"{table}.parquet").size() <= BROADCAST_LIMIT_BYTES
         return F.broadcast(rows) if is_small else rows
 
 
-def read_source(spark: SparkSession, source: str, table: str, split_by: str | None = None) -> DataFrame:
-    """A table of an input folder or, if ``source`` is a JDBC URL, of the database, in ranges of ``split_by``."""
+def open_source(spark: SparkSession, source: str, table: str) -> SourceTable:
+    """Any table of an input folder or, if ``source`` is a JDBC URL, of the database."""
     if str(source).startswith("jdbc:"):
-        return read_database_table(spark, source, table, split_by)
-    return Inputs(spark, source).table(table)
+        return DatabaseTable(spark, source, table)
+    inputs = Inputs(spark, source)
+    if table in SCHEMAS:
+        return FrameTable(inputs.table(table))
+    return FrameTable(spark.read.parquet((inputs.folder / f"{table}.parquet").path))

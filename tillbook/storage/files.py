@@ -75,10 +75,14 @@ class Location:
 
 
 class WorkFolder(Location):
-    """A new folder with a name of its own. It is the only thing that the library ever deletes."""
+    """A folder that one run of a job makes for itself. It is the only thing that the library ever deletes.
 
-    def __init__(self, parent: Location, label: str):
-        super().__init__(parent.spark, f"{parent.path}/_{label}-{uuid.uuid4().hex}")
+    A run that can be stopped and taken up again gives its number as ``run``. It then comes back to
+    its own folder, writes over it and clears it, so a kill strands nothing.
+    """
+
+    def __init__(self, parent: Location, label: str, run: int | None = None):
+        super().__init__(parent.spark, f"{parent.path}/_{label}-{uuid.uuid4().hex if run is None else int(run)}")
 
     def discard(self) -> None:
         system, path = self._resolve()
@@ -86,9 +90,9 @@ class WorkFolder(Location):
 
 
 @contextmanager
-def work_folder(parent: Location, label: str) -> Iterator[WorkFolder]:
+def work_folder(parent: Location, label: str, run: int | None = None) -> Iterator[WorkFolder]:
     """A folder for intermediate files, which goes when the block ends, even by an error."""
-    folder = WorkFolder(parent, label)
+    folder = WorkFolder(parent, label, run)
     try:
         yield folder
     finally:

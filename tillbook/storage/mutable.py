@@ -1,4 +1,4 @@
-"""Changing part of a Parquet table, in a way that a stop cannot spoil.
+"""Changing a Parquet table or part of it, in a way that a stop cannot spoil.
 
 Spark's dynamic partition overwrite swaps partitions one after the other, and the rows that a
 partition keeps exist nowhere else. So the new partitions are first written aside and noted in a
@@ -6,15 +6,18 @@ journal. Whoever opens the table next finishes a swap that was cut short.
 """
 
 from collections.abc import Sequence
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tillbook.functions.literals import one_of
 from tillbook.operators.columns import project, stack, summarise
-from tillbook.storage.files import WorkFolder, work_folder
+from tillbook.storage.files import WorkFolder
 from tillbook.storage.scratch import write_parquet
-from tillbook.storage.warehouse import Warehouse
+
+if TYPE_CHECKING:
+    from tillbook.storage.warehouse import Warehouse
 
 PARTITION = "part"
 
@@ -36,7 +39,7 @@ def in_whole_files(rows: DataFrame) -> DataFrame:
 class MutableTable:
     """A warehouse table that is partitioned by its column ``part``, if its rows have one."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: "Warehouse", name: str):
         self._warehouse = warehouse
         self._name = name
         self._folder = warehouse.folder(name)
@@ -66,37 +69,53 @@ class MutableTable:
         The rows may be computed from the table itself. The notes are stored with the change.
         """
         rows = in_whole_files(rows)
-        change = {"schema": rows.schema.jsonValue(), "notes": notes}
-        if not self.exists:
-            write_parquet(rows, self._folder, *_partition_columns(rows))
-            self._journal.record(**change)
-            return
-        aside = WorkFolder(self._warehouse.root, self._name)
+        change = {"change": self._last_change + 1, "schema": rows.schema.jsonValue(), "notes": notes}
+        aside, swap = self._begin_change(), None
         try:
-            emptied = self._partitions_left_empty(write_parquet(rows, aside / "rows"), where)
+            if self._folder.exists():
+                emptied = self._partitions_left_empty(write_parquet(rows, aside / "rows"), where)
+                swap = {"rows": (aside / "rows").path, "whole": where is None, "emptied": emptied}
+            else:
+                write_parquet(rows, aside / "rows", *_partition_columns(rows))
+                (aside / "rows").move_to(self._folder)
         except BaseException:
             aside.discard()
             raise
-        swap = {"rows": (aside / "rows").path, "whole": where is None, "emptied": emptied}
         self._journal.record(**change, swap=swap)
-        self._finish_swap()
-        aside.discard()
+        if swap:
+            self._finish_swap()
+        else:
+            aside.discard()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], partitions: Sequence | None = None) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], partitions: Sequence | None = None, **notes) -> None:
         """Put ``rows`` in place of all stored rows with the same keys, which must not be null.
 
         Only the partitions of ``rows`` are read and rewritten. If a key can move between
         partitions, name all ``partitions`` involved.
         """
         if not self.exists:
-            self.replace(rows)
+            self.replace(rows, **notes)
             return
-        with work_folder(self._warehouse.root, self._name) as work:
-            rows = write_parquet(rows, work / "rows")
-            partitions = partitions_of(rows) if partitions is None else partitions
-            if partitions:
-                touched = one_of(PARTITION, partitions)
-                self.replace(stack([rows, self.read().where(touched).join(rows, list(keys), "left_anti")]), touched)
+        aside = self._begin_change()
+        rows = write_parquet(rows, aside / "arrived")
+        partitions = partitions_of(rows) if partitions is None else partitions
+        if not partitions:
+            aside.discard()
+            return
+        touched = one_of(PARTITION, partitions)
+        self.replace(stack([rows, self.read().where(touched).join(rows, list(keys), "left_anti")]), touched, **notes)
+
+    @property
+    def _last_change(self) -> int:
+        return self._journal.entry.get("change", 0)
+
+    def _aside(self, change: int) -> WorkFolder:
+        return WorkFolder(self._warehouse.root, f"{self._name}-change", change)
+
+    def _begin_change(self) -> WorkFolder:
+        """The next change's folder. The last change is brought to its end first, if it stopped short of clearing up."""
+        self._aside(self._last_change).discard()
+        return self._aside(self._last_change + 1)
 
     def _partitions_left_empty(self, rows: DataFrame, where: str | None) -> list[str]:
         if where is None:
@@ -113,3 +132,4 @@ class MutableTable:
         for value in swap["emptied"]:
             write_parquet(rows.drop(PARTITION).where("false"), self._folder / f"{PARTITION}={value}")
         self._journal.record(swap=None)
+        self._aside(self._last_change).discard()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.storage.files import Journal, Location
+from tillbook.storage.mutable import MutableTable
 from tillbook.storage.scratch import output_folder, write_parquet
 
 
@@ -30,16 +31,37 @@ class Warehouse:
 
     def is_half_written(self, table: str) -> bool:
         """Whether a job is changing the table, or stopped while it was."""
-        return (self.folder(table) / "_temporary").exists() or bool(self.journal(table).entry.get("swap"))
+        is_being_put = any(self.folder(table).last_match(pattern) for pattern in ("_temporary", "*/_temporary"))
+        return is_being_put or bool(self.journal(table).entry.get("swap"))
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored table. Naming the schema saves Spark a look at the files."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.folder(table).path)
 
+    def published(self, table: str, schema: StructType | None = None) -> DataFrame | None:
+        """A table as other jobs may see it, with the rows of finished runs only; None if no run has finished."""
+        folder = self.folder(table)
+        if load := self.journal(f"{table}_load").entry.get("journal"):
+            finished = self.journal(load).entry.get("run", 0)
+            has_rows = finished > 0 or (folder / "load_run=0").exists()
+            return self.read(table, schema).where(f"load_run <= {finished}") if has_rows else None
+        if self.is_half_written(table):
+            raise RuntimeError(f"the warehouse table {table} is half written; let its load finish, or run it again")
+        return self.read(table, schema) if folder.exists() else None
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return it as read back."""
-        return write_parquet(rows, self.folder(table))
+        """Make ``rows`` the whole table, and return it as read back. If they can't be computed, the old rows stay."""
+        stored = MutableTable(self, table)
+        stored.replace(rows)
+        return stored.read()
+
+    def put_run(self, table: str, rows: DataFrame, journal: str, run: int) -> None:
+        """Put rows under a ``load_run``. They are published once the named journal records that ``run``."""
+        load = self.journal(f"{table}_load")
+        if not load.entry:
+            load.record(journal=journal)
+        self.put(table, rows, load_run=run)
 
     def put(self, table: str, rows: DataFrame, /, *partition_by: str, **labels: str | int) -> DataFrame:
         """Add rows to a table under labels, such as ``load_run=7``, and return them as read back.
