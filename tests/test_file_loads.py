@@ -7,13 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.printouts import CARD_NUMBER, clearing_line, detail_record, settlement_report, summary_record
-from tests.support import add_rows, bag, delivery, files, input_folder, leftovers, stopped_at, table
-from tillbook.loading import clearing, mail, sheets, snapshots
+from tests.support import add_rows, bag, delivery, files, input_folder, killed_at, leftovers, sheet, stopped_at, table
+from tillbook.loading import clearing, feeds, mail, sheets, snapshots
 from tillbook.loading.settlement import import_settlement_uploads
+from tillbook.sources.clearing import clearing_file_inventory, clearing_record_details
 from tillbook.storage.files import Journal, Location
 from tillbook.storage.warehouse import Warehouse
 
 
+def everything_in(warehouse):
+    return "".join(str(pq.ParquetFile(file).read().to_pylist()) for file in Path(warehouse.root.path).rglob("*.parquet"))
+
+
 @pytest.mark.parametrize(
     "stop",
     [(Journal, "record"), (Warehouse, "put", lambda _, table, *args, **labels: table == mail.BODIES)],
@@ -38,12 +43,72 @@ def test_each_message_is_stored_once_despite_stops_and_redelivery(spark, warehou
 def test_no_card_number_is_left_anywhere_in_the_warehouse(spark, warehouse):
     contents = {"IP755120-AA.txt": f"{clearing_line()}\n{clearing_line()[:50]}", "misnamed.txt": clearing_line()}
     clearing.CLEARING_LOAD.run(files(spark, contents, "clearing"), warehouse)
-    stored = "".join(str(pq.read_table(file).to_pylist()) for file in Path(warehouse.root.path).rglob("*.parquet"))
+    stored = everything_in(warehouse)
     assert "990007**********" in stored
     assert CARD_NUMBER[6:] not in stored
     assert bag(warehouse.read(clearing.ARCHIVE)) == bag(warehouse.read(clearing.RECORDS))
 
 
+def test_a_killed_run_is_unseen_by_reports_and_its_repeat_clears_the_card_numbers(spark, tmp_path, warehouse):
+    data = input_folder(tmp_path / "in", landed_files=[delivery("IP755120-AA.1.txt", clearing_line(), "clearing")])
+
+    def inventory():
+        return sorted(bag(clearing_file_inventory(spark, f"{warehouse.root.path},{data}"), "path"))
+
+    clearing.load_clearing_files(spark, data, warehouse.root.path)
+    add_rows(Path(data), "landed_files", [delivery("IP755120-AA.2.txt", clearing_line(), "clearing")])
+    with killed_at(Journal, "record"):
+        clearing.load_clearing_files(spark, data, warehouse.root.path)
+    assert leftovers(warehouse.root.path) != []
+    assert inventory() == [("IP755120-AA.1.txt",)]
+    clearing.load_clearing_files(spark, data, warehouse.root.path)
+    assert inventory() == [("IP755120-AA.1.txt",), ("IP755120-AA.2.txt",)]
+    assert leftovers(warehouse.root.path) == []
+    assert CARD_NUMBER[6:] not in everything_in(warehouse)
+
+
+def test_the_full_clearing_record_is_stored_typed_and_looked_up_without_its_file(spark, tmp_path, warehouse):
+    amounts = {"reconciliation_amount": 1250, "fee_reconciliation_amount": -7, "reconciliation_date": "240229"}
+    lines = [clearing_line(arn="1" * 23, free_text=f"card {CARD_NUMBER}", **amounts), clearing_line(arn="2" * 23)]
+    data = input_folder(tmp_path / "in", landed_files=[delivery("IP755120-AA.txt", "\n".join(lines), "clearing")])
+    assert clearing.load_clearing_details(spark, data, warehouse.root.path).count() == 2
+    assert CARD_NUMBER[6:] not in everything_in(warehouse)
+    found = clearing_record_details(spark, f"{warehouse.root.path},{input_folder(tmp_path / 'empty')}", arn="1" * 23)
+    assert bag(found, *amounts, "free_text") == {(1250, -7, date(2024, 2, 29), "card 990007**********"): 1}
+
+
+def test_the_daily_import_accounts_for_every_file_once_despite_a_kill(spark, tmp_path, warehouse):
+    landed = [
+        delivery("IP755120-AA.txt", f"{clearing_line()}\n{clearing_line()}\ncut", "clearing"),
+        delivery("misnamed.txt", clearing_line(), "clearing"),
+        sheet("non_sale_fees", "2024,1,7,1.00,2.00", "2024,January,7,1.00,2.00"),
+        sheet("adjustments", ",fx,2,,1.00,"),
+        delivery("empty.csv", "", "adjustments"),
+        delivery("stray", "text", "unknown"),
+    ]
+    data = input_folder(tmp_path / "in", landed_files=landed * 2)
+
+    def run(*chosen):
+        return bag(feeds.import_landed_feeds(spark, data, chosen, warehouse_dir=warehouse.root.path).drop("feed"))
+
+    assert run("non_sale_fees") == {("non_sale_fees.csv", 1, True, 1, 1): 1}
+    with killed_at(Warehouse, "put", lambda _, table, *args, **labels: table in (clearing.ARCHIVE, "adjustments_archive")):
+        run()
+    assert feeds.read_register(warehouse).count() == 1
+    for _ in range(2):
+        assert sorted(run().elements()) == [
+            ("IP755120-AA.txt", 2, True, 2, 1),
+            ("adjustments.csv", 2, True, 1, 0),
+            ("empty.csv", 2, True, 0, 0),
+            ("misnamed.txt", 2, False, 0, 0),
+            ("non_sale_fees.csv", 1, True, 1, 1),
+            ("stray", 2, False, 0, 0),
+        ]
+    assert bag(warehouse.published("adjustments"), "bid", "path") == {(2, "adjustments.csv"): 1}
+    assert leftovers(warehouse.root.path) == []
+    assert CARD_NUMBER[6:] not in everything_in(warehouse)
+
+
 def test_uploads_are_picked_by_path_and_left_in_place(spark, tmp_path):
     content = settlement_report("VSS-110", summary_record("A")) + settlement_report("VSS-140", detail_record("B"))
     wanted = ["agent_a/upload/EP747_20240501.txt", "agent_b/upload/EP747-EU-INT-240501.TXT"]
@@ -60,14 +125,14 @@ def test_uploads_are_picked_by_path_and_left_in_place(spark, tmp_path):
 
 
 def test_adjustment_uploads_pile_up_and_faulty_lines_are_quarantined(spark, tmp_path, warehouse):
-    def sheet(name, *lines):
-        return delivery(name, "\n".join(["header", *lines]), "adjustments")
+    def upload(name, *lines):
+        return sheet("adjustments", *lines, path=name)
 
     earlier = {"created_at": datetime(2024, 1, 1), "bid": 1}
-    landed = [sheet("a.csv", ",fx,2,,1.00,", ",fx,two,,1.00,"), sheet("a.tmp", ",fx,9,,1.00,")]
+    landed = [upload("a.csv", ",fx,2,,1.00,", ",fx,two,,1.00,"), upload("a.tmp", ",fx,9,,1.00,")]
     data = input_folder(tmp_path / "in", adjustments=[earlier, earlier], landed_files=landed)
     sheets.load_manual_adjustments(spark, data, date(2024, 5, 1), warehouse_dir=warehouse.root.path)
-    add_rows(Path(data), "landed_files", [sheet("b.csv", ",fx,3,,1.00,")])
+    add_rows(Path(data), "landed_files", [upload("b.csv", ",fx,3,,1.00,")])
     stored = sheets.load_manual_adjustments(spark, data, date(2024, 5, 2), warehouse_dir=warehouse.root.path)
     stamps = {(1, datetime(2024, 1, 1)): 2, (2, datetime(2024, 5, 1, 9)): 1, (3, datetime(2024, 5, 2, 9)): 1}
     assert bag(stored, "bid", "created_at") == stamps
