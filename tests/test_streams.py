@@ -15,8 +15,7 @@ from tillbook.catalog import JOBS
 from tillbook.sources import inputs
 from tillbook.storage.files import Journal
 from tillbook.storage.mutable import MutableTable
-from tillbook.streaming import files, managers, postings
-from tillbook.streaming.runner import STATE_SETTINGS
+from tillbook.streaming import cases, files, managers, postings
 
 STREAMED_TABLES = {
     "stream_clearing_files": "landed_files",
@@ -82,19 +81,45 @@ def test_files_dropped_into_a_folder_are_loaded_once(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "warehouse" / "mastercard_fees")).count() == 2
 
 
-def test_a_case_finds_its_late_sale_from_state_on_disk_and_leaves_the_session_as_it_was(spark, tmp_path, warehouse):
+def test_only_cases_are_tracked_and_each_finds_its_sale_whenever_that_arrives(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(cases, "SALES_PER_PARTITION", 100)
+
     def event(number, kind, **more):
-        return {"transaction_id": number, "event_type_id": kind, "transaction_time": datetime(2024, 5, number), **more}
+        return {"transaction_id": number, "event_type_id": kind, "transaction_time": datetime(2024, 5, 1), **more}
+
+    def track(number, *events):
+        cases.track_cases(cases.sales_and_case_events(table(spark, "ledger_events", events)), number, warehouse)
+        return MutableTable(warehouse, cases.CASES).read()
+
+    sales = [event(n, 0, source_ref=str(n)) for n in range(500)]
+    tracked = track(0, *sales, event(900, 11, txn_first_id=7), event(901, 11, txn_first_id=650))
+    assert sorted(bag(tracked, "sale_id", "mid")) == [(7, "7"), (650, None)]
+    settled = {file for file in tracked.inputFiles() if "part=0" in file} | {*warehouse.read(cases.SALES).inputFiles()}
+    for _ in range(2):
+        tracked = track(1, event(650, 0, source_ref="late"), event(902, 11, txn_first_id=321))
+    assert sorted(bag(tracked, "sale_id", "mid", "event_count")) == [(7, "7", 1), (321, "321", 1), (650, "late", 1)]
+    assert settled <= {*tracked.inputFiles(), *warehouse.read(cases.SALES).inputFiles()}
 
-    def tracked():
-        return bag(JOBS["stream_chargeback_cases"](spark, data, warehouse.root.path), "sale_id", "mid", "event_count")
 
-    data = input_folder(tmp_path / "in", ledger_events=[event(2, 11, txn_first_id=1)])
-    assert tracked() == {(1, None, 1): 1}
-    add_rows(tmp_path / "in", "ledger_events", [event(1, 0, source_ref="7")])
-    assert tracked() == {(1, "7", 1): 1}
-    assert any(tmp_path.rglob("*.changelog"))
-    assert not STATE_SETTINGS.keys() & spark.conf.getAll.keys()
+def test_small_batches_leave_the_latest_postings_files_alone_until_they_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(postings, "MAX_PENDING_BATCHES", 2)
+
+    def merge(number, **months):
+        rows = [
+            {"transactionid": name, "datalakeid": month, "postingtime": datetime(2023, month, 1)}
+            for name, month in months.items()
+        ]
+        postings.merge_latest(postings.transaction_states(table(spark, "postings", rows)), number, warehouse)
+        latest = sorted(bag(postings.read_latest(warehouse), "transactionid", "datalakeid").elements())
+        return [month for _, month in latest], set(MutableTable(warehouse, postings.LATEST).read().inputFiles())
+
+    _, first_files = merge(0, a=1, b=2, c=3, d=4, e=5)
+    assert merge(1, a=9, f=9) == ([9, 2, 3, 4, 5, 9], first_files)
+    assert merge(2, a=8, e=1) == ([9, 2, 3, 4, 5, 9], first_files)
+    months, merged_files = merge(3, f=10)
+    assert (months, len(first_files & merged_files)) == ([9, 2, 3, 4, 5, 10], 3)
+    assert MutableTable(warehouse, postings.LATEST).read().count() == 6
+    assert merge(4, b=11) == ([9, 11, 3, 4, 5, 10], merged_files)
 
 
 def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, warehouse, monkeypatch):

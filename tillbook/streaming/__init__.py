@@ -1,8 +1,7 @@
 """Tables that are kept current from streams.
 
 Nothing is ever too late for these tables, so there are no watermarks, and what a stream has to
-remember is kept on disk. Where the stored rows are themselves that memory, a batch is merged into
-the partitions that it touches. Chargeback cases look up sales of any age, and use Spark's state store.
+remember is kept in the warehouse. A batch is appended, or merged into the partitions that it touches.
 
 Every batch handler can be repeated without effect, which with Spark's checkpoint makes the results
 independent of order, batch boundaries and restarts.

@@ -1,48 +1,82 @@
-"""The current stage of every chargeback case, from the ledger as it grows."""
+"""The current stage of every chargeback case, from the ledger as it grows.
+
+Few sales are ever charged back. So only the cases are kept up to date; the sales are merely
+appended to a table that is partitioned by ranges of ids, in which a case looks its own up.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.literals import one_of
 from tillbook.functions.payments import CHARGEBACK_STAGES, SALE_EVENT
-from tillbook.operators.columns import derive, summarise
+from tillbook.operators.columns import derive, project, stack, summarise
 from tillbook.sources.inputs import Inputs
-from tillbook.storage.mutable import PARTITION, MutableTable
+from tillbook.storage.files import work_folder
+from tillbook.storage.mutable import PARTITION, MutableTable, in_whole_files, partitions_of
+from tillbook.storage.scratch import write_parquet
 from tillbook.storage.warehouse import Warehouse
-from tillbook.streaming.runner import consume, id_partition
+from tillbook.streaming.runner import consume, id_partition, with_keys_of
 
 CASES = "chargeback_cases"
+SALES = "chargeback_sales"
 SALES_PER_PARTITION = 100_000_000
 
 
-def case_progress(ledger: DataFrame) -> DataFrame:
-    """One row per charged-back sale, with its latest case event. The ledger may be a table or a stream.
-
-    On a stream, Spark keeps one small entry of state for every sale, because its chargeback may
-    come months later or may have come first.
-    """
-    is_sale = f"event_type_id = {SALE_EVENT}"
-    of_sale, of_stages = f"FILTER (WHERE {is_sale})", f"FILTER (WHERE NOT {is_sale})"
-    events = derive(
+def sales_and_case_events(ledger: DataFrame) -> DataFrame:
+    """The ledger's sales and chargeback stages, each with the ``sale_id`` that it belongs to."""
+    events = project(
         ledger.where(one_of("event_type_id", (SALE_EVENT, *CHARGEBACK_STAGES.values()))),
-        sale_id=f"IF({is_sale}, transaction_id, txn_first_id)",
+        *("transaction_id", "event_type_id", "transaction_time", "source_ref", "amount_minor_units"),
+        sale_id=f"IF(event_type_id = {SALE_EVENT}, transaction_id, txn_first_id)",
     )
-    cases = summarise(
-        events.where("sale_id IS NOT NULL"),
-        ["sale_id"],
-        mid=f"max(source_ref) {of_sale}",
-        sale_minor_units=f"max(amount_minor_units) {of_sale}",
-        event_count=f"count(*) {of_stages}",
-        opened_at=f"min(transaction_time) FILTER (WHERE event_type_id = {CHARGEBACK_STAGES['chargeback']})",
-        last_event_type=f"max_by(event_type_id, struct(transaction_time, transaction_id)) {of_stages}",
-        last_event_time=f"max(transaction_time) {of_stages}",
+    return derive(events.where("sale_id IS NOT NULL"), **{PARTITION: id_partition("sale_id", SALES_PER_PARTITION)})
+
+
+def _as_cases(events: DataFrame) -> DataFrame:
+    """Each case event as a case that has had no other."""
+    return project(
+        events.where(f"event_type_id != {SALE_EVENT}"),
+        "sale_id",
+        PARTITION,
+        event_count="1L",
+        opened_at=f"IF(event_type_id = {CHARGEBACK_STAGES['chargeback']}, transaction_time, NULL)",
+        last_event_type="event_type_id",
+        last_event_time="transaction_time",
+        last_event_id="transaction_id",
     )
-    return cases.where("opened_at IS NOT NULL")
 
 
-def store_cases(changed: DataFrame, number: int, warehouse: Warehouse) -> None:
-    """Upsert the cases that a batch of events has opened or moved on."""
-    placed = derive(changed, **{PARTITION: id_partition("sale_id", SALES_PER_PARTITION)})
-    MutableTable(warehouse, CASES).upsert(placed, ["sale_id"])
+def _merged(cases: DataFrame) -> DataFrame:
+    last = "max(struct(last_event_time, last_event_id, last_event_type))"
+    return summarise(
+        cases,
+        ["sale_id", PARTITION],
+        event_count="sum(event_count)",
+        opened_at="min(opened_at)",
+        **{name: f"{last}.{name}" for name in ("last_event_type", "last_event_time", "last_event_id")},
+    )
+
+
+def _of_same_sales(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored rows of the sales that the arrived rows name. Other partitions aren't read."""
+    return with_keys_of(stored.where(one_of(PARTITION, partitions_of(arrived) or [None])), arrived, "sale_id")
+
+
+def track_cases(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
+    """Store a batch's sales, and upsert the cases that it opens, moves on or brings the sale of."""
+    cases = MutableTable(warehouse, CASES)
+    with work_folder(warehouse.root, CASES, number) as work:
+        if cases.notes.get("batch", -1) >= number:
+            return
+        sales = batch.where(f"event_type_id = {SALE_EVENT}")
+        sales = project(sales, "sale_id", PARTITION, mid="source_ref", sale_minor_units="amount_minor_units")
+        sales = warehouse.put(SALES, in_whole_files(sales), PARTITION, batch=number)
+        changed = write_parquet(_merged(_as_cases(batch)), work / "news")
+        if cases.exists:
+            earlier = _of_same_sales(cases.read(), stack([changed, sales]))
+            changed = write_parquet(_merged(stack([earlier, changed])), work / "changed")
+        their_sales = _of_same_sales(warehouse.read(SALES, sales.schema), changed)
+        details = summarise(their_sales, ["sale_id"], mid="max(mid)", sale_minor_units="max(sale_minor_units)")
+        cases.upsert(details.join(changed, "sale_id", "right"), ["sale_id"], batch=number)
 
 
 def stream_chargeback_cases(
@@ -50,5 +84,6 @@ def stream_chargeback_cases(
 ) -> DataFrame:
     """Follow the ledger, and return each charged-back sale with its latest case event."""
     warehouse = Warehouse(spark, warehouse_dir)
-    consume(case_progress(Inputs(spark, data_dir).stream("ledger_events")), warehouse, CASES, store_cases, every)
-    return MutableTable(warehouse, CASES).read().drop(PARTITION)
+    events = sales_and_case_events(Inputs(spark, data_dir).stream("ledger_events"))
+    consume(events, warehouse, CASES, track_cases, every)
+    return MutableTable(warehouse, CASES).read().where("opened_at IS NOT NULL").drop(PARTITION, "last_event_id")

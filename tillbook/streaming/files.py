@@ -9,7 +9,7 @@ from tillbook.loading.settlement import SETTLEMENT_LOAD
 from tillbook.loading.sheets import APPLICATION_LOAD, MASTERCARD_FEE_LOAD, PHASE_LOAD, VISA_FEE_LOAD
 from tillbook.operators.columns import summarise
 from tillbook.sources.deliveries import watch_folder
-from tillbook.sources.inputs import Inputs
+from tillbook.sources.inputs import MAX_BATCH_BYTES, Inputs
 from tillbook.storage.warehouse import Warehouse
 from tillbook.streaming.runner import BatchHandler, consume
 
@@ -74,5 +74,6 @@ def load_drop_folder(
     if feed not in FEED_LOADS:
         raise ValueError(f"unknown feed {feed!r}; known are {', '.join(FEED_LOADS)}")
     warehouse, loads = Warehouse(spark, warehouse_dir), FEED_LOADS[feed]
-    consume(watch_folder(spark, data_dir, feed), warehouse, f"{feed}_folder", loading_with(*loads), every)
+    dropped = watch_folder(spark, data_dir, feed, maxBytesPerTrigger=str(MAX_BATCH_BYTES))
+    consume(dropped, warehouse, f"{feed}_folder", loading_with(*loads), every)
     return loads[0].loaded(warehouse, loads[0].register)

@@ -7,6 +7,7 @@ from tillbook.functions.money import as_total, or_zero
 from tillbook.functions.payments import IS_TURNOVER, NEWEST_POSTING
 from tillbook.functions.periods import day_of, month_start
 from tillbook.operators.columns import project, stack, summarise
+from tillbook.operators.joins import attach
 from tillbook.operators.latest import latest_per_key
 from tillbook.sources.inputs import Inputs
 from tillbook.storage.files import work_folder
@@ -18,6 +19,10 @@ from tillbook.streaming.runner import consume, with_keys_of
 TURNOVER = "daily_turnover"
 COUNTED_SALES = "daily_turnover_sales"
 LATEST = "latest_postings"
+LATEST_CHANGES = "latest_postings_changes"
+
+# So many batches wait beside the table of latest postings before they are merged into it.
+MAX_PENDING_BATCHES = 32
 
 _STATE = ("transactionid", "datalakeid", "postingtime", "transactiontype", "transactionstatus", "transactionamountgbp")
 
@@ -52,18 +57,17 @@ def add_turnover(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
     Copies of a posting have the same time, so only the months in the batch are searched for them.
     """
     totals = MutableTable(warehouse, TURNOVER)
-    if totals.notes.get("batch", -1) >= number:
-        return
-    sales = batch.distinct()
 
     def remember(rows: DataFrame) -> DataFrame:
         return warehouse.put(COUNTED_SALES, in_whole_files(rows), PARTITION, batch=number)
 
     if not totals.exists:
-        totals.replace(_daily_totals(remember(sales)), batch=number)
+        totals.replace(_daily_totals(remember(batch.distinct())), batch=number)
         return
-    with work_folder(warehouse.root, TURNOVER) as work:
-        sales = write_parquet(sales, work / "sales")
+    with work_folder(warehouse.root, TURNOVER, number) as work:
+        if totals.notes["batch"] >= number:
+            return
+        sales = write_parquet(batch.distinct(), work / "sales")
         if months := partitions_of(sales):
             touched = one_of(PARTITION, months)
             counted = warehouse.read(COUNTED_SALES, f"datalakeid bigint, batch bigint, {PARTITION} date")
@@ -77,21 +81,48 @@ def transaction_states(postings: DataFrame) -> DataFrame:
     return project(postings.where("transactionid IS NOT NULL"), *_STATE, **{PARTITION: month_start("postingtime")})
 
 
+def _newest(*states: DataFrame) -> DataFrame:
+    return latest_per_key(stack(states), ["transactionid"], NEWEST_POSTING)
+
+
+def _pending_changes(warehouse: Warehouse, table: MutableTable) -> list[DataFrame]:
+    """The states that wait to be merged, if there are any."""
+    pending = warehouse.journal(LATEST_CHANGES).entry.get("pending", 0)
+    if not pending:
+        return []
+    return [warehouse.read(LATEST_CHANGES, table.read().schema).where(f"slot <= {pending}").drop("slot")]
+
+
 def merge_latest(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
     """Upsert a batch of ``transaction_states``, except where the stored posting is the newer one.
 
-    The table is partitioned by posting month, so a batch rewrites recent months only.
+    A transaction's earlier state may lie in any month, so finding it means searching them all. A batch
+    therefore only writes its own winners beside the table, and many batches are merged in with one search.
+    A state that is merged twice changes nothing.
     """
-    table = MutableTable(warehouse, LATEST)
-    arrived = latest_per_key(batch, ["transactionid"], NEWEST_POSTING)
+    table, journal = MutableTable(warehouse, LATEST), warehouse.journal(LATEST_CHANGES)
+    slot = journal.entry.get("pending", 0) + 1
     if not table.exists:
-        table.replace(arrived)
-        return
-    with work_folder(warehouse.root, LATEST) as work:
-        arrived = write_parquet(arrived, work / "arrived")
-        rivals = stack([arrived, write_parquet(with_keys_of(table.read(), arrived, "transactionid"), work / "stored")])
-        winners = latest_per_key(rivals, ["transactionid"], NEWEST_POSTING)
-        table.upsert(winners, ["transactionid"], partitions_of(rivals))
+        table.replace(_newest(batch))
+    elif slot <= MAX_PENDING_BATCHES:
+        warehouse.put(LATEST_CHANGES, _newest(batch), slot=slot)
+        journal.record(pending=slot)
+    else:
+        with work_folder(warehouse.root, LATEST, number) as work:
+            arrived = write_parquet(_newest(batch, *_pending_changes(warehouse, table)), work / "arrived")
+            stored = write_parquet(with_keys_of(table.read(), arrived, "transactionid"), work / "stored")
+            table.upsert(_newest(arrived, stored), ["transactionid"], partitions_of(stack([arrived, stored])))
+        journal.record(pending=0)
+
+
+def read_latest(warehouse: Warehouse) -> DataFrame:
+    """Each transaction's latest posting: the stored table with the pending changes applied."""
+    table = MutableTable(warehouse, LATEST)
+    rows = table.read()
+    for changes in _pending_changes(warehouse, table):
+        changed, others = (attach(rows, changes, "transactionid", how) for how in ("left_semi", "left_anti"))
+        rows = stack([others, _newest(changed, changes)])
+    return rows.drop(PARTITION)
 
 
 def stream_daily_turnover(
@@ -109,4 +140,4 @@ def stream_latest_postings(
     """Follow the postings, and return the latest one of each transaction."""
     warehouse = Warehouse(spark, warehouse_dir)
     consume(transaction_states(Inputs(spark, data_dir).stream("postings")), warehouse, LATEST, merge_latest, every)
-    return MutableTable(warehouse, LATEST).read().drop(PARTITION)
+    return read_latest(warehouse)

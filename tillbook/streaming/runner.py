@@ -1,10 +1,8 @@
 """Feeding a stream to a batch handler."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillbook.functions.literals import literal
 from tillbook.operators.joins import attach
@@ -14,31 +12,6 @@ BatchHandler = Callable[[DataFrame, int, Warehouse], None]
 
 MAX_ID_PARTITIONS = 1024
 
-# State that never expires doesn't fit on the heap, where Spark keeps it by default.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-_starting = threading.Lock()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query that starts in the block keeps them."""
-    with _starting:
-        left_open = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in left_open:
-            spark.conf.set(name, STATE_SETTINGS[name])
-        try:
-            yield
-        finally:
-            for name in left_open:
-                spark.conf.unset(name)
-
 
 def consume(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, every: str | None = None) -> None:
     """Handle all that has arrived since the last call and return; or, given an interval, keep running.
@@ -48,9 +21,7 @@ def consume(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHan
     """
     writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, number, warehouse))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
-        query = writer.start(outputMode="update", checkpointLocation=(warehouse.root / "_checkpoints" / name).path)
-    query.awaitTermination()
+    writer.start(checkpointLocation=(warehouse.root / "_checkpoints" / name).path).awaitTermination()
 
 
 def id_partition(column: str, ids_per_partition: int) -> str:
