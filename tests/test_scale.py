@@ -14,6 +14,7 @@ from tillbook.catalog import JOBS
 from tillbook.functions.periods import Period
 from tillbook.operators import joins
 from tillbook.operators.columns import literal_rows, summarise
+from tillbook.plans import reconciliation
 from tillbook.sources import deliveries, inputs
 
 REPORTS = (
@@ -132,6 +133,27 @@ def test_a_reporting_period_reaches_the_scan(spark, sample_data, plan_of, name,
     assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({column},", plan)
 
 
+def test_a_months_reconciliation_is_given_only_the_rows_that_its_references_lead_to(spark, sample_data, monkeypatch):
+    data, sizes = str(sample_data / "sf0.01"), []
+    original = reconciliation.reconcile
+
+    def measured(*tables):
+        sizes.append([rows.count() for rows in tables[:5]])
+        return original(*tables)
+
+    monkeypatch.setattr(reconciliation, "reconcile", measured)
+    reconciliation.interchange_reconciliation_month_to_date(spark, data)
+    reconciliation.interchange_reconciliation_grouped(spark, data)
+    assert all(month < history / 5 for month, history in zip(*sizes))
+
+
+@pytest.mark.parametrize("most_keys", [0, 10])
+def test_a_period_with_too_many_keys_to_broadcast_is_reconciled_all_the_same(spark, tmp_path, monkeypatch, most_keys):
+    monkeypatch.setattr(joins, "MAX_KEY_SET", most_keys)
+    name, data = "interchange_reconciliation_last_90_days", input_folder(tmp_path, **tangled_tables(seed=9))
+    assert_as_stated(JOBS[name](spark, data), name, data)
+
+
 def test_the_day_of_a_partner_file_reaches_the_scan(spark, sample_data, plan_of):
     report = JOBS["direct_daily_transactions"](spark, str(sample_data / "sf0.001"))
     plan = plan_of(report.where(Period(date(2024, 5, 19), date(2024, 5, 19)).holds("transaction_date")))

@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.literals import quoted, translate
 from tillbook.operators.columns import summarise
+from tillbook.storage.scratch import materialise
 
 # A key with more rows than this is hot, and is salted into pieces of about this size.
 ROWS_PER_SALT = 200_000
@@ -23,6 +25,9 @@ MAX_HOT_KEYS = 100
 _TRACKED_KEYS = 1_000
 _MAX_SKETCHES = 4_096
 
+# So many 64-bit hashes may be broadcast to narrow a table.
+MAX_KEY_SET = 8_000_000
+
 _NO_FEWER_PARTITIONS = 2**31 - 1
 _COPIES_PER_ARRAY = 4096
 
@@ -71,6 +76,25 @@ def attach_many(rows: DataFrame, many: DataFrame, key: str, may_be_hot: bool = T
     return attach(asking, dealt, [key, "_salt"]).where(f"_found OR {salts} = 1").drop("_salt", "_found")
 
 
+def key_set(rows: DataFrame, column: str) -> DataFrame | None:
+    """A column's values, null included, for ``narrowed``; None if they are too many to broadcast."""
+    hashes = materialise(rows.selectExpr(f"xxhash64({quoted(column)}) AS hash").distinct())
+    return hashes if hashes.count() <= MAX_KEY_SET else None
+
+
+def narrowed(rows: DataFrame, **key_sets: DataFrame | None) -> DataFrame:
+    """At least the rows in which any of the named columns has a value of its ``key_set``. Nothing is shuffled.
+
+    If a set was too large, all rows stay: shuffling them to find the wanted ones would save nothing.
+    """
+    if any(hashes is None for hashes in key_sets.values()):
+        return rows
+    flagged = rows
+    for column, hashes in key_sets.items():
+        flagged = flagged.join(F.broadcast(hashes.toDF(f"_{column}")), F.xxhash64(column) == F.col(f"_{column}"), "left")
+    return flagged.where(" OR ".join(f"_{column} IS NOT NULL" for column in key_sets)).select(*rows.columns)
+
+
 def counted(rows: DataFrame, copies: str) -> DataFrame:
     """The distinct rows, with the number of times each occurred in the column ``copies``."""
     return summarise(rows, rows.columns, **{copies: "count(*)"})

@@ -16,7 +16,7 @@ from tillbook.functions.money import as_total, from_minor_units, or_zero, quotie
 from tillbook.functions.payments import NEWEST_POSTING, SALES, is_settled
 from tillbook.functions.periods import Period, day_of, month_of, since_days_ago
 from tillbook.operators.columns import derive, derive_once, project, stack, summarise
-from tillbook.operators.joins import attach, attach_many, counted, hot_keys, repeated
+from tillbook.operators.joins import attach, attach_many, counted, hot_keys, key_set, narrowed, repeated
 from tillbook.operators.latest import latest_per_key
 from tillbook.session import run_together
 from tillbook.sources.clearing import FULL_LAYOUT, REFUND_FEE, SALE_FEE, clearing_records
@@ -24,6 +24,8 @@ from tillbook.sources.inputs import Inputs
 from tillbook.storage.scratch import materialise
 
 IS_RECONCILABLE = is_settled((*SALES, "Refund"), scheme="Mastercard")
+_IS_SALE = "lower(transactiontype) = 'sale'"
+_IS_REFUND = "lower(transactiontype) = 'refund' AND arn IS NOT NULL"
 
 # Smaller differences in the amount and in the fee are put down to rounding.
 AMOUNT_TOLERANCE = "1"
@@ -106,15 +108,13 @@ def criteria_and_charges(postings: DataFrame, captures: DataFrame, authorisation
 def sales_of_refunds(postings: DataFrame) -> DataFrame:
     """One row per refund reference, with the latest sale of the payment that it refunds, if any."""
     sales = project(
-        postings.where("lower(transactiontype) = 'sale'"),
+        postings.where(_IS_SALE),
         "tran_first_ref",
         "datalakeid",
         sale_arn="arn",
         sale_time="postingtime",
     )
-    refunds = project(
-        postings.where("lower(transactiontype) = 'refund' AND arn IS NOT NULL"), "tran_first_ref", refund_arn="arn"
-    )
+    refunds = project(postings.where(_IS_REFUND), "tran_first_ref", refund_arn="arn")
     newest = ["sale_time", "datalakeid"]
     candidates = attach(refunds, latest_per_key(sales, ["tran_first_ref"], newest), "tran_first_ref")
     chosen = latest_per_key(candidates.drop("tran_first_ref"), ["refund_arn"], newest)
@@ -193,11 +193,15 @@ def reconcile(
         currency_codes, currency_code="try_cast(numeric_code AS int)", clearing_currency="alphabetic_code"
     )
 
+    ids = ["datalakeid"] if set(RECORD_PLACE) <= set(records.columns) else []
     rows = postings.where(is_reported)
-    rows = project(rows, "datalakeid", "transactionid", "arn", *POSTED_COLUMNS, posted_on=day_of("postingtime"))
+    rows = project(rows, *ids, "transactionid", "arn", *POSTED_COLUMNS, posted_on=day_of("postingtime"))
     rows = attach(rows, project(captured, "transactionid", "productid", "afs", "captures"), "transactionid")
-    rows = attach(rows, tiers, "transactionid")
-    rows = attach_many(rows, cleared, "arn", may_be_hot=bool(hot_keys(records, "arn")))
+    rows = derive(attach(rows, tiers, "transactionid"), postings="coalesce(captures, 1) * coalesce(authorisations, 1)")
+    rows = rows.drop("transactionid", "captures", "authorisations")
+    if may_be_hot := bool(hot_keys(records, "arn")):
+        rows = summarise(rows, rows.drop("postings").columns, postings="sum(postings)")
+    rows = attach_many(rows, cleared, "arn", may_be_hot)
     return derive(
         rows.join(currencies, "currency_code", "left"),
         business_days="datediff(business_date, posted_on)",
@@ -209,7 +213,7 @@ def reconcile(
                 AND abs(interchange - clearing_fee) < {FEE_TOLERANCE} THEN 'ROUNDING'
             ELSE 'OTHERS'
         END""",
-        copies="coalesce(copies, 1) * coalesce(captures, 1) * coalesce(authorisations, 1)",
+        copies="coalesce(copies, 1) * postings",
     )
 
 
@@ -273,15 +277,47 @@ def unaccounted_records(records: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def _reconciled(records: DataFrame, inputs: Inputs, period: Period | None = None) -> DataFrame:
+def _reconciled(records: DataFrame, inputs: Inputs) -> DataFrame:
     postings, captures, authorisations = map(inputs.table, ("postings", "captures", "authorisations"))
     records, refunds = run_together(inputs.spark, materialise, [records, sales_of_refunds(postings)])
-    return reconcile(postings, records, refunds, captures, authorisations, inputs.lookup("currency_codes"), period)
+    return reconcile(postings, records, refunds, captures, authorisations, inputs.lookup("currency_codes"))
+
+
+def _refunds_around(postings: DataFrame, arns: DataFrame | None) -> DataFrame:
+    """The ``sales_of_refunds`` whose refund or sale has a reference in the key set, from postings of any age."""
+    refunds = postings.where(_IS_REFUND)
+    payments = key_set(narrowed(postings, arn=arns), "tran_first_ref")
+    related = narrowed(refunds, arn=key_set(narrowed(refunds, tran_first_ref=payments), "arn"))
+    sales = narrowed(postings.where(_IS_SALE), tran_first_ref=key_set(related, "tran_first_ref"))
+    return sales_of_refunds(stack([related, sales]))
+
+
+def _reconciled_in(period: Period, records: DataFrame, inputs: Inputs) -> DataFrame:
+    """Matches may lie anywhere in the history, but only the rows that the period's references lead to are shuffled."""
+    references = ("transactionid", "principalid", "arn", "tran_first_ref")
+    postings = project(inputs.table("postings"), *references, *NEWEST_POSTING, *POSTED_COLUMNS, "scheme", "transactionstatus")
+    reported = postings.where(f"{period.holds('postingtime')} AND {IS_RECONCILABLE}")
+    own_arns, transactions = run_together(inputs.spark, lambda key: key_set(reported, key), ["arn", "transactionid"])
+    refunds = materialise(sales_of_refunds(postings) if own_arns is None else _refunds_around(postings, own_arns))
+    arns = key_set(stack([project(reported, "arn"), project(refunds, arn="sale_arn")]), "arn")
+    postings = narrowed(postings, arn=arns, transactionid=transactions)
+    payments = key_set(postings, "principalid")
+    return reconcile(
+        postings,
+        materialise(counted_records(narrowed(records, arn=arns))),
+        refunds,
+        narrowed(inputs.table("captures"), principalid=payments),
+        narrowed(inputs.table("authorisations"), principalid=payments, transactionid=transactions),
+        inputs.lookup("currency_codes"),
+        period,
+    )
 
 
 def variances_of(records: DataFrame, inputs: Inputs, period: Period | None = None) -> DataFrame:
     """The grouped reconciliation of the given clearing records, with everything else taken from the input folder."""
-    return variances(_reconciled(counted_records(records), inputs, period))
+    if period is None:
+        return variances(_reconciled(counted_records(records), inputs))
+    return variances(_reconciled_in(period, records, inputs))
 
 
 def _grouped(inputs: Inputs, period: Period | None = None) -> DataFrame:
