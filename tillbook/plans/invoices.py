@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.literals import literal, one_of, translate
-from tillbook.functions.money import converted, or_zero
+from tillbook.functions.money import as_total, converted, or_zero
 from tillbook.functions.periods import month_start
 from tillbook.operators.columns import derive, project, stack, summarise
 from tillbook.operators.rates import with_rate
@@ -20,15 +20,44 @@ OWN_PROCESSOR = "north"
 COLLECTED_IN_SETTLEMENT = "gcms"
 
 
+def _with_parties(lines: DataFrame, bin_map: DataFrame) -> DataFrame:
+    """Visa invoice lines with their BIN map records. What the map leaves open falls to the account's own company."""
+    same_bin = F.expr("invoice_account = listed_account AND coalesce(mapping, entity_id) = bin")
+    company = translate("invoice_account", OWN_ACCOUNTS)
+    return derive(
+        lines.join(bin_map.withColumnRenamed("invoice_account", "listed_account"), same_bin, "left"),
+        product=f"coalesce(product, IF({one_of('invoice_account', OWN_ACCOUNTS)}, {literal(OWN_PRODUCT)}, NULL))",
+        processor=f"coalesce(processor, {company})",
+        settlement_entity=f"coalesce(settlement_entity, {company})",
+    )
+
+
+def fee_collections(lines: DataFrame, bin_map: DataFrame) -> DataFrame:
+    """Visa invoice lines summed in their own currency, each once. Of several BIN map records, the first counts."""
+    first_listed = {name: f"min_by({name}, line_no)" for name in ("product", "processor", "settlement_entity")}
+    bins = summarise(bin_map, ["invoice_account", "bin"], **first_listed, listings="count(*)")
+    phrase = "IF(lower(current_or_previous) = 'current billing', 'Next Collection', 'Previously Collected')"
+    described = derive(
+        _with_parties(lines, bins),
+        billing_currency="upper(billing_currency)",
+        reporting_summary=f"product || ' - ' || {phrase} || ' - ' || settlement_entity",
+    )
+    totals = summarise(
+        described,
+        ["invoice_date", "invoice_account", "billing_currency", "reporting_summary"],
+        line_count="count(*)",
+        ambiguous_lines="count_if(listings > 1)",
+        **{name: as_total(or_zero(f"sum({name})")) for name in ("total", "tax")},
+    )
+    return derive(totals, combined_amount=as_total("total + tax"))
+
+
 def analyse_visa_invoices(
     lines: DataFrame, bin_map: DataFrame, billing_events: DataFrame, rates: DataFrame
 ) -> DataFrame:
-    """Visa invoice lines in pounds. What the BIN map leaves open falls to the account's own company."""
-    same_bin = F.expr("invoice_account = listed_account AND coalesce(mapping, entity_id) = bin")
-    rows = lines.join(bin_map.withColumnRenamed("invoice_account", "listed_account"), same_bin, "left")
-    rows = rows.join(billing_events.withColumnRenamed("event_id", "billing_line"), "billing_line", "left")
-    company = translate("invoice_account", OWN_ACCOUNTS)
-    payer = f"coalesce(settlement_entity, {company})"
+    """Visa invoice lines in pounds, once for each match in the lookups and rates."""
+    events = billing_events.withColumnRenamed("event_id", "billing_line")
+    rows = _with_parties(lines, bin_map).join(events, "billing_line", "left")
     return project(
         with_rate(rows, rates, "billing_currency", "GBP", "invoice_date"),
         "path",
@@ -39,14 +68,10 @@ def analyse_visa_invoices(
         cost_gbp=converted(or_zero("total"), "rate"),
         vat_gbp=converted(or_zero("tax"), "rate"),
         bin="coalesce(bin, entity_id)",
-        product=f"coalesce(product, IF({one_of('invoice_account', OWN_ACCOUNTS)}, {literal(OWN_PRODUCT)}, NULL))",
-        processor=f"coalesce(processor, {company})",
-        settlement_entity=payer,
-        billing_cycle="billing_cycle",
-        recovery="recovery",
-        settlement_status=f"""CASE lower(current_or_previous)
-            WHEN 'current billing' THEN 'To be collected from ' || {payer}
-            WHEN 'previously collected' THEN 'Previous Collected from ' || {payer}
+        **{name: name for name in ("product", "processor", "settlement_entity", "billing_cycle", "recovery")},
+        settlement_status="""CASE lower(current_or_previous)
+            WHEN 'current billing' THEN 'To be collected from ' || settlement_entity
+            WHEN 'previously collected' THEN 'Previous Collected from ' || settlement_entity
             ELSE 'Check'
         END""",
     )
@@ -81,7 +106,8 @@ def analyse_mastercard_invoices(
 def monthly_fees(visa: DataFrame, mastercard: DataFrame) -> DataFrame:
     """Both schemes' analysed invoice lines, summed by month, product, processor and the way they are settled.
 
-    ``unpriced_lines`` counts the lines that had no exchange rate and so add nothing to the amounts.
+    Every line counts once. One that matches several rates or lookup records is among the ``ambiguous_lines``, and
+    takes the highest rate and then the last assignment in name order. ``unpriced_lines`` had no rate and add nothing.
     """
     assigned_to = ("product", "processor", "recovery")
     way_of_payment = """
@@ -98,10 +124,13 @@ def monthly_fees(visa: DataFrame, mastercard: DataFrame) -> DataFrame:
             cost_gbp="service_gbp",
         ),
     ]
+    reading = f"max(struct(rate, {', '.join(assigned_to)}, settlement, period_start, cost_gbp, vat_gbp))"
+    once = summarise(stack(lines), ["scheme", "path", "line_no"], readings="count(*)", reading=reading)
     return summarise(
-        stack(lines),
+        once.select("scheme", "readings", "reading.*"),
         ["period_start", "scheme", *assigned_to, "settlement"],
         line_count="count(*)",
+        ambiguous_lines="count_if(readings > 1)",
         unpriced_lines="count_if(rate IS NULL)",
         cost_gbp=or_zero("sum(cost_gbp)"),
         vat_gbp=or_zero("sum(vat_gbp)"),
@@ -115,6 +144,12 @@ def visa_invoice_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyse_visa_invoices(sheet_records(inputs, "visa_fees"), *lookups, inputs.fx_rates())
 
 
+def visa_fee_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what Visa will collect or has collected, tax included, by invoice day, account, currency and party."""
+    inputs = Inputs(spark, data_dir)
+    return fee_collections(sheet_records(inputs, "visa_fees"), inputs.numbered_lookup("bin_map"))
+
+
 def mastercard_invoice_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report Mastercard's fees in pounds, with the product, the processor and the way each is paid."""
     inputs = Inputs(spark, data_dir)

@@ -1,13 +1,13 @@
 """The quarterly return to Mastercard: acquiring volumes and the size of the acceptance network."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.defaults import AS_OF
-from tillbook.functions.literals import classify, one_of
+from tillbook.functions.literals import classify, literal, one_of
 from tillbook.functions.money import converted
 from tillbook.functions.payments import (
     CLOSED_STORE,
@@ -34,6 +34,10 @@ REPORTING_ACQUIRER = 10
 DOMESTIC = "Domestic Interchange Acquiring"
 WITHIN_REGION = "International Acquiring Within Region"
 OUTSIDE_REGION = "International Acquiring Outside of Region"
+REPORTING_BUCKET = classify("jurisdiction", {DOMESTIC: ["Domestic"], WITHIN_REGION: ["INTRA_SEPA"]}, OUTSIDE_REGION)
+
+# The member number (ICA) under which a company files its Maestro (true) and its other (false) volumes.
+ICAS = {("north", False): "70131", ("north", True): "70393", ("south", False): "70262"}
 
 LINE_COLUMNS = (
     *returns.POSTING,
@@ -72,19 +76,22 @@ SUMMARY_KEYS = (
 BIN_KEYS = ("acquirer_bin", "merchantcountrycode", "relationship", "productsubtype")
 
 
-def reportable_postings(
-    postings: DataFrame, classes: DataFrame, jurisdictions: DataFrame, rates: DataFrame
-) -> DataFrame:
-    """Settled Mastercard trade with its euro amount, card presence and jurisdiction.
-
-    A posting is left out if its class, either of its countries or its day's rate isn't listed.
-    """
+def covered_postings(postings: DataFrame, classes: DataFrame, jurisdictions: DataFrame) -> DataFrame:
+    """Settled Mastercard trade whose class and both of whose countries are listed, with what the lists say."""
     purchases = project(
         classes.where(f"trans_class_id != {CREDIT_TRANSFER_CLASS}"), "trans_class_id", transactionclass="description"
     )
     rows = postings.where(IS_REPORTED).join(purchases, "transactionclass")
     for country, in_sepa in zip(returns.COUNTRIES, ("merchant_in_sepa", "issuer_in_sepa")):
         rows = rows.join(project(jurisdictions.where("mc"), **{country: "country_name", in_sepa: "sepa"}), country)
+    return rows
+
+
+def reportable_postings(
+    postings: DataFrame, classes: DataFrame, jurisdictions: DataFrame, rates: DataFrame
+) -> DataFrame:
+    """The ``covered_postings`` whose day's rate is listed, with their euro amount, card presence and jurisdiction."""
+    rows = covered_postings(postings, classes, jurisdictions)
     return derive(
         with_rate(rows, rates, "transactioncurrency", "EUR", "postingtime", exact_case=True, how="inner"),
         amount_eur=converted("transactionamount", "rate"),
@@ -112,8 +119,25 @@ def return_lines(payments: DataFrame, products: DataFrame, further: Sequence[str
 
 def return_summary(lines: DataFrame, further: Sequence[str] = ()) -> DataFrame:
     """The lines summed by month, reporting bucket, product and any ``further`` columns."""
-    bucket = classify("jurisdiction", {DOMESTIC: ["Domestic"], WITHIN_REGION: ["INTRA_SEPA"]}, OUTSIDE_REGION)
-    return returns.monthly_volumes(derive(lines, reporting_bucket=bucket), [*SUMMARY_KEYS, *further])
+    return returns.monthly_volumes(derive(lines, reporting_bucket=REPORTING_BUCKET), [*SUMMARY_KEYS, *further])
+
+
+def volumes_by_ica(lines: DataFrame, icas: Mapping[tuple[str, bool], str]) -> DataFrame:
+    """Lines with ``is_maestro`` summed by quarter and member number, which is null where ``icas`` has none."""
+    filed_under = (
+        f"IF(lower(legal_entity) = {literal(entity.lower())} AND is_maestro = {is_maestro}, {literal(ica)}, NULL)"
+        for (entity, is_maestro), ica in icas.items()
+    )
+    keys = {
+        "posting_year": "year(postingtime)",
+        "posting_quarter": "quarter(postingtime)",
+        "ica": f"coalesce({', '.join([*filed_under, 'string(NULL)'])})",
+        "reporting_bucket": REPORTING_BUCKET,
+        "consumer_commercial": "consumer_commercial",
+        "debit_credit": "debit_credit",
+        "is_refund": "lower(transactiontype) <=> 'refund'",
+    }
+    return summarise(derive(lines, **keys), keys, **returns.VOLUMES)
 
 
 def with_listed_bin(postings: DataFrame, bin_map: DataFrame) -> DataFrame:
@@ -189,6 +213,14 @@ def mastercard_summary_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(return_summary(lines, BIN_KEYS), fee_region=fee_region)
 
 
+def mastercard_return_by_ica(
+    spark: SparkSession, data_dir: str, icas: Mapping[tuple[str, bool], str] = ICAS
+) -> DataFrame:
+    """Assign each quarter's Mastercard volumes to the member number under which they are filed."""
+    inputs = Inputs(spark, data_dir)
+    return volumes_by_ica(return_lines_of(inputs.table("postings"), inputs, ["is_maestro"]), icas)
+
+
 def mastercard_acceptance_counts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Count last quarter's active, new and lost merchants and locations, and the counter terminals."""
     tables = map(Inputs(spark, data_dir).table, ("postings", "stores", "merchants"))

@@ -33,6 +33,11 @@ POSTING = ("postingtime", "transactionid", "transactiontype", "transactionstatus
 COUNTRIES = ("merchantcountry", "cardissuecountry")
 PAYMENT_DETAILS = ("productid", "afs", "legal_entity")
 CASHBACK = ("cashback_currency", "cashback_value")
+VOLUMES = {
+    "transaction_count": "count(transactionid)",
+    "amount_gbp": "sum(transactionamountgbp)",
+    "amount_eur": "sum(amount_eur)",
+}
 
 
 def cashbacks(authorisations: DataFrame, currency_codes: DataFrame) -> DataFrame:
@@ -59,14 +64,7 @@ def with_payment_details(
 def monthly_volumes(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count and sum a return's lines by quarter, month and ``keys``. Refunds stay positive."""
     periods = {f"posting_{part}": f"{part}(postingtime)" for part in ("year", "quarter", "month")}
-    return summarise(
-        derive(lines, **periods),
-        [*periods, *keys],
-        transaction_count="count(transactionid)",
-        amount_gbp="sum(transactionamountgbp)",
-        amount_eur="sum(amount_eur)",
-        cashback_value="sum(cashback_value)",
-    )
+    return summarise(derive(lines, **periods), [*periods, *keys], **VOLUMES, cashback_value="sum(cashback_value)")
 
 
 def live_store_terminals(stores: DataFrame, merchants: DataFrame) -> DataFrame:

@@ -5,25 +5,46 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.literals import literal
 from tillbook.functions.money import as_total, or_zero
 from tillbook.functions.parsing import MONEY, parse_printed_number
-from tillbook.functions.payments import IS_SETTLED
 from tillbook.functions.periods import day_of
 from tillbook.operators.columns import derive, project, stack, summarise
 from tillbook.operators.spans import overlaps
+from tillbook.plans import mastercard_return, scheme_returns, visa_return
 from tillbook.sources import settlement
 from tillbook.sources.delimited import faults
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.sheets import SHEETS, decode_sheets, sheet_files
 
 
-def rate_gaps(postings: DataFrame, rates: DataFrame) -> DataFrame:
-    """The days and currencies of settled postings that don't have exactly one euro rate, and what is at stake."""
-    settled = project(
-        postings.where(IS_SETTLED), "transactionamountgbp", day=day_of("postingtime"), currency="transactioncurrency"
+def rate_gaps(postings: DataFrame, classes: DataFrame, jurisdictions: DataFrame, rates: DataFrame) -> DataFrame:
+    """The days and currencies whose payments a scheme return would misstate, with the ``problem`` and what is at stake.
+
+    ``rates`` counts the different euro rates listed, of which null is one. With several, both returns count a payment
+    once for each. With none, Mastercard's drops it. Where the only one is empty, it has no euro amount.
+    """
+    terms = ("scheme", "transactiontype", "transactionstatus", "transactionclass", *scheme_returns.COUNTRIES)
+    payments = derive(postings, day=day_of("postingtime"), currency="transactioncurrency")
+    trade = summarise(
+        payments.where(f"({visa_return.IS_REPORTED}) OR ({mastercard_return.IS_REPORTED})"),
+        ["day", "currency", *terms],
+        posting_count="count(*)",
+        amount_gbp="sum(transactionamountgbp)",
+    )
+    # A class or country that is listed twice must not double what is at stake.
+    covered = mastercard_return.covered_postings(trade, classes, jurisdictions).select(*trade.columns).distinct()
+    needed = summarise(
+        stack([trade.where(visa_return.IS_REPORTED), covered]),
+        ["day", "currency"],
+        posting_count="sum(posting_count)",
+        amount_gbp=as_total("sum(amount_gbp)"),
     )
-    needed = summarise(settled, ["day", "currency"], posting_count="count(*)", amount_gbp="sum(transactionamountgbp)")
     quotes = project(rates.where("upper(to_currency) = 'EUR'"), "rate", day="rate_date", currency="from_currency")
-    offered = summarise(quotes, ["day", "currency"], rates="count(DISTINCT rate)")
-    return derive(needed.join(offered, ["day", "currency"], "left"), rates=or_zero("rates")).where("rates != 1")
+    offered = summarise(quotes.distinct(), ["day", "currency"], rates="count(*)", filled="count(rate)")
+    judged = derive(
+        needed.join(offered, ["day", "currency"], "left"),
+        rates=or_zero("rates"),
+        problem="CASE WHEN rates IS NULL THEN 'MISSING' WHEN rates > 1 THEN 'CONFLICTING' WHEN filled = 0 THEN 'EMPTY' END",
+    )
+    return judged.where("problem IS NOT NULL").drop("filled")
 
 
 def unbalanced_records(summary: DataFrame) -> DataFrame:
@@ -51,7 +72,8 @@ def overlapping_history_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def euro_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing and conflicting euro rates, which drop or double payments in the scheme returns."""
     inputs = Inputs(spark, data_dir)
-    return rate_gaps(inputs.table("postings"), inputs.table("fx_rates"))
+    lookups = map(inputs.lookup, ("transaction_classes", "jurisdictions"))
+    return rate_gaps(inputs.table("postings"), *lookups, inputs.table("fx_rates"))
 
 
 def unbalanced_settlement_records(spark: SparkSession, data_dir: str) -> DataFrame:
