@@ -24,8 +24,9 @@ CREDIT_TRANSFER_CLASS = 6
 RETAILER = 6
 PAYMENT_FACILITATOR = 15
 
-# Ledger event types: the sale, and the stages of the two kinds of case that can follow it.
+# Ledger event types: the sale, its refund, and the stages of the two kinds of case that can follow it.
 SALE_EVENT = 0
+REFUND_EVENT = 1
 CHARGEBACK_STAGES = {"chargeback": 11, "representment": 13, "second_chargeback": 61, "reversal": 12}
 DISPUTE_STAGES = {"dispute": 71, "response": 73, "pre_arbitration": 74, "reversal": 77, "arbitration": 79}
 
