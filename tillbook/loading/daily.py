@@ -73,7 +73,8 @@ def sync_tables(
 ) -> DataFrame:
     """Fill each table or bring it up to date, and lay the account of the run beside the source's own count."""
     moved = load_tables(read, warehouse, tables, rebuild=rebuild)
-    logged = project(counts.latest_counts(warehouse), "table_name", "load_run", source_count="record_count")
+    entries = project(counts.latest_counts(warehouse), "table_name", "load_run", "record_count").collect()
+    logged = literal_rows(warehouse.spark, entries, "table_name string, load_run int, source_count bigint")
     return moved.join(logged, "table_name").selectExpr("*", "rows_after - source_count AS variance")
 
 
