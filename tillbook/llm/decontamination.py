@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import document_key, lookup_table, packed, unpacked
+from tillbook.llm.frames import document_key, lookup_table, packed, unpacked, with_texts
 from tillbook.operators.joins import attach
 from tillbook.storage.scratch import materialise
 
@@ -75,9 +75,8 @@ class PositionalIndex:
             raise ValueError("slop must be from 0 to 63, and at least one posting list is needed")
         plans = materialise(self._rarest_terms(phrases, rarest).withColumn("plan", F.monotonically_increasing_id()))
         starts = attach(self._intersect(plans, slop, rarest), plans.select("plan", "phrase"), "plan", "inner")
-        candidates = starts.groupBy("doc").agg(F.collect_list(F.struct("phrase", "start")).alias("candidates"))
-        texts = self.docs.select(document_key().alias("doc"), "text")
-        return _confirm(attach(texts, lookup_table(candidates), "doc", "inner"), slop).distinct()
+        by_document = starts.groupBy("doc").agg(F.collect_list(F.struct("phrase", "start")).alias("candidates"))
+        return _confirm(with_texts(materialise(by_document), self.docs), slop).distinct()
 
     def _rarest_terms(self, phrases: DataFrame, rarest: int) -> DataFrame:
         """Each distinct phrase with its rarest terms, unless one of its terms occurs nowhere."""

@@ -39,6 +39,15 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
+def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add ``text`` to stored rows that name a ``doc`` by its key, once for each row of ``docs`` with that key.
+
+    The keys alone pick the texts first. They are far smaller than the rows, and mostly spare the other texts a shuffle.
+    """
+    keyed = docs.select(document_key().alias("doc"), "text")
+    return attach(attach(keyed, lookup_table(rows.select("doc")), "doc", "left_semi"), rows, "doc", "inner")
+
+
 def with_offsets(rows: DataFrame, size: Column, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``offset``, the sum of ``size`` over the earlier rows of the same group.
 
