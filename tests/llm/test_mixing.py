@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpora import cluttered, documents, runs_python, sample_rows, words_of
 from tests.support import bag
 from tillbook.llm.jobs import source_mix
-from tillbook.llm.mixing import BLOCK_SIZE, apportion, capped_targets, cyclic_weights, mix_sources
+from tillbook.llm.mixing import apportion, capped_targets, cyclic_weights, mix_sources
 
 SIZED = "doc_id long, source string, size long"
 WEIGHTS = "source string, weight double"
@@ -49,7 +49,7 @@ def test_pieces_fill_each_shards_quotas_and_add_up_to_what_is_taken(spark):
     random = Random(1)
     rows = [(n, "hot" if n % 3 else random.choice(["x", "y", None]), random.randrange(90)) for n in range(400)]
     weights = documents(spark, [("hot", 6.0), ("x", 1.0), ("y", 0.5), (None, 1.0)], WEIGHTS)
-    mix = mix_sources(documents(spark, rows, SIZED), weights, 1.5, 3, block_size=8, blocks_per_shard=100)
+    mix = mix_sources(documents(spark, rows, SIZED), weights, 1.5, 3, block_size=8, shard_size=800)
     by_shard, by_document = Counter(), Counter()
     for piece in mix.pieces().collect():
         assert 0 <= piece.start < piece.end <= rows[piece.doc_id][2]
@@ -71,7 +71,8 @@ def test_the_seed_decides_the_selection_and_the_layout_of_the_input_does_not(spa
 
 
 def test_odd_rows_each_keep_a_row(spark):
-    rows = [(1, "a", 10)] * 4 + [(None, "a", None), (None, "a", -3), (2, "unweighted", 40), (3, None, 0), (4, "z", 10**9)]
+    rows = [(1, "a", 10)] * 4 + [(None, "a", None), (None, "a", -3)]
+    rows += [(2, "unweighted", 40), (3, None, 0), (4, "z", 10**9)]
     weights = documents(spark, [("a", 1.0), ("a", 2.0), ("z", None), (None, 1.0), ("absent", 9.0)], WEIGHTS)
     mixed = mix_sources(cluttered(documents(spark, rows, SIZED)), weights, 25e-9, 2, block_size=5).documents
     assert bag(mixed, "doc_id", "size", "taken", "group") == Counter(
@@ -80,6 +81,12 @@ def test_odd_rows_each_keep_a_row(spark):
     )
 
 
+def test_a_tiny_source_beside_a_large_one_still_gets_its_target(spark):
+    docs = documents(spark, [(1, "a", 3), (2, "b", 5_000_000)], SIZED)
+    mix = mix_sources(docs, cyclic_weights(docs, [1]), 1, 2)
+    assert sorted(bag(mix.documents, "doc_id", "target", "taken")) == [(1, 6, 6), (2, 4_999_997, 4_999_997)]
+
+
 def test_no_documents_give_an_empty_mix(spark):
     docs = documents(spark, [], SIZED)
     mix = mix_sources(docs, cyclic_weights(docs, [1]))
@@ -100,4 +107,4 @@ def test_the_standard_mix_of_the_sample_meets_its_targets(spark, sample_data):
     for (source, size, target), weight in zip(sources, (5, 2, 1) * 9):
         assert size == sum(row.size for row in rows if row.source == source)
         assert target == pytest.approx(min(2 * size, weight * per_weight))
-        assert abs(sum(row.taken for row in rows if row.source == source) - target) <= BLOCK_SIZE
+        assert abs(sum(row.taken for row in rows if row.source == source) - target) <= 8

@@ -18,8 +18,10 @@ from tillbook.llm.frames import lookup_table, packed, unpacked, with_offsets
 from tillbook.operators.joins import attach
 from tillbook.storage.scratch import materialise
 
-BLOCK_SIZE = 32
-BLOCKS_PER_SHARD = 2**15
+SHARD_SIZE = 2**20
+MAX_BLOCK_SIZE = 1024
+# Blocks are made smaller until the smallest target has so many, which keeps every source close to its target.
+MIN_BLOCKS = 256
 
 _SHARDS_PER_ARRAY = 1024
 
@@ -97,6 +99,11 @@ def capped_targets(sources: DataFrame, tokens: float, max_epochs: int) -> DataFr
         per_weight = raised
 
 
+def _fitting_block(targets: DataFrame) -> int:
+    smallest = targets.where("target > 0").select(F.min("target")).first()[0] or 0
+    return min(2 ** max(int(smallest / MIN_BLOCKS).bit_length() - 1, 0), MAX_BLOCK_SIZE)
+
+
 def apportion(targets: DataFrame, block_size: int, blocks_per_shard: int) -> DataFrame:
     """The quotas (shard, source, first_block, blocks) for rows of source and target. Ties go to the first source.
 
@@ -139,18 +146,19 @@ def mix_sources(
     weights: DataFrame,
     budget: float = 1.0,
     max_epochs: int = 1,
-    block_size: int = BLOCK_SIZE,
-    blocks_per_shard: int = BLOCKS_PER_SHARD,
+    block_size: int | None = None,
+    shard_size: int = SHARD_SIZE,
     seed: int = 0,
 ) -> Mix:
     """Plan a mix of ``budget`` times the tokens of ``docs`` (doc_id, source, size) by ``weights`` (source, weight).
 
+    Sizes are in tokens. Without a ``block_size``, it is the largest power of two that suits the smallest target.
     No document is taken more than ``max_epochs`` times, so a capped source may leave its last block short.
     Null is a source like any other. A source without a positive weight gives nothing, and repeated
     weights add up. A null or negative size counts as 0. Every row is a document, whether its id is null
     or repeated. Other columns are carried along, unless the result has their name. No rows give no rows.
     """
-    if budget < 0 or min(max_epochs, block_size, blocks_per_shard) < 1:
+    if budget < 0 or min(max_epochs, shard_size, 1 if block_size is None else block_size) < 1:
         raise ValueError("the budget can't be negative, and epochs, blocks and shards must be at least 1")
     # Inside a struct, a null source joins like any other value.
     group = F.struct("source")
@@ -163,6 +171,8 @@ def mix_sources(
     tokens, most_rows = sources.selectExpr("nvl(sum(source_size), 0)", "nvl(max(rows), 0)").first()
 
     targets = capped_targets(sources, budget * tokens, max_epochs)
+    block_size = block_size or min(_fitting_block(targets), shard_size)
+    blocks_per_shard = ceil(shard_size / block_size)
     quotas = materialise(apportion(targets.select("group.source", "target"), block_size, blocks_per_shard))
     grants = quotas.groupBy(group.alias("group")).agg((F.sum("blocks") * block_size).alias("granted"))
     plans = targets.join(grants, "group", "left").selectExpr(
