@@ -24,11 +24,11 @@ def article(number: int) -> list[str]:
 def unmarked_page(number: int) -> str:
     """A page in which no tag or name says what is article, menu, advert, notice or comment."""
     title, *paragraphs = article(number)
-    remarks = "".join(f"<div class=r><div class=u>u{n}</div><p>{prose(n + number, 50)}</div>" for n in range(number % 4))
+    remarks = (f"<div class=r><div class=u>u{n}</div><p>{prose(n + number, 50)}</div>" for n in range(number % 4))
     return f"""<html><body><div class=a><ul><li>Home<li>World<li>Sport</ul></div><div class=b>{prose(number, 30)}</div>
         <div class=c><h2>{title}</h2>{"".join(f"<p>{text}</p>" for text in paragraphs)}
         {"<div class=d>Only this week: half price.</div>" * (number % 3 == 0)}<p>Thank you for reading.</p></div>
-        <div class=e>{remarks}</div><div class=f>{prose(0, 200)}</div>"""
+        <div class=e>{"".join(remarks)}</div><div class=f>{prose(0, 200)}</div>"""
 
 
 @pytest.fixture(scope="module")
@@ -42,11 +42,22 @@ def test_the_template_alone_separates_the_article_from_the_rest(site):
     assert main_text(unmarked_page(3), Layout.parse(None)) != "\n".join(article(3))
 
 
+def test_a_heading_in_the_page_header_is_the_headline_only_if_it_varies(spark):
+    rows = [
+        (n, f"http://{host}/", f"<header><h1>{title}</h1></header><div><p>{prose(n, 9)}")
+        for n in range(6)
+        for host, title in (("titled.example", f"Title {n}"), ("named.example", "The Site"))
+    ]
+    assert bag(extract_main_text(documents(spark, rows, PAGES)), "text") == Counter(
+        (title + prose(n, 9),) for n in range(6) for title in (f"Title {n}\n", "")
+    )
+
+
 def test_classes_nest_into_the_template(site):
     (template,) = deduce_templates(site).collect()
     (root,) = (each for each in template.classes if each.parent is None)
     assert (template.host, root.pages, len(root.texts)) == ("news.example", 24, 5)
-    inner = [(each.pages, each.repeats, len(each.tags), len(each.texts)) for each in template.classes if each is not root]
+    inner = [(each.pages, each.repeats, len(each.tags), len(each.texts)) for each in template.classes if each.parent]
     offer, remarks, menu_items, paragraphs = (8, False, 1, 1), (18, True, 3, 0), (24, True, 1, 0), (24, True, 1, 0)
     assert sorted(inner) == [offer, remarks, menu_items, paragraphs]
     assert {each.parent for each in template.classes} == {None, root.id}
@@ -61,8 +72,9 @@ def test_classes_nest_into_the_template(site):
         ("<header><h1>Site</h1></header><article><header><h1>T</h1><p>by X</header><p>body</article>", "T\nbody"),
         ("<article><p>body <span class=ad>buy</span>on<aside>no</aside><article><p>a long remark</article>", "body on"),
         ("<article><p>body</p><form><p>Sign up now</p></form><div hidden>no</div><div class='x comments'>no", "body"),
-        ("<form><div class=has-sidebar><main><h1>T</h1><p>the body</main><div id=sideBar2>no</div></div>", "T\nthe body"),
-        ("<div><a href=/>Home</a></div><div><h1>T</h1><div class=l>lead</div><div class=t><p>the long body", "T\nlead\nthe long body"),
+        ("<form><div class=has-sidebar><main><h1>T</h1><p>the body</main><div id=sideBar2>no", "T\nthe body"),
+        ("<a href=/>Home</a><div><h1>T</h1><div class=c1>lead</div><div class=c2><p>the body", "T\nlead\nthe body"),
+        ("<table><tr><td>in brief<td><h1>T</h1>one<br>line<br> <br>another<td>buy</table>", "T\none line\nanother"),
         ("<article><section><h2>A</h2><p>long one</section><section><h2>B</h2><p>b</section>", "A\nlong one\nB\nb"),
         ("<article><h1><a href=/t>T</a></h1><p><a href=/s>only a link</a></article>", "T\nonly a link"),
         ("<nav>menu</nav><div class=ad>buy</div><article></article><footer>c</footer>", ""),
@@ -87,7 +99,8 @@ def test_odd_rows(spark):
         ((2, "http://a.example", ""), ""),
         ((3, "http://a.example", f"<p>{long}"), long),
     ]
-    found = extract_main_text(cluttered(documents(spark, [page for page, _ in cases], PAGES)).selectExpr("*", "1 AS text"))
+    pages = cluttered(documents(spark, [page for page, _ in cases], PAGES))
+    found = extract_main_text(pages.selectExpr("*", "1 AS text"))
     assert bag(found, "page_id", "url", "text", "host") == Counter((*page[:2], text, "extra") for page, text in cases)
     assert extract_main_text(documents(spark, [], PAGES)).collect() == []
 

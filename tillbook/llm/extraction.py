@@ -1,13 +1,14 @@
 """Extracting the main text of web pages from the slots of their host's template.
 
-The template's own texts go first. Of the slots that remain, the one that holds the most prose across
-the host is the article's body, unless it is one of many records such as comments. The element around
-it that occurs once per page is the article.
+The template's own texts go first. Of the slots that remain, those that hold the most prose across
+the host are the article's body, unless they are in one of many records such as comments. The element around
+them that occurs once per page is the article.
 """
 
 import json
 from collections import Counter
 from collections.abc import Callable
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -61,18 +62,21 @@ def _without_menus(blocks: list[Block]) -> list[Block]:
     return [block for block in blocks if spare[block.element.path] > 0 or block.element.tag in _RUNNING_TEXT]
 
 
+def _headline(blocks: list[Block], data: list[Block], layout: Layout) -> Block | None:
+    """The first top heading of the data, or else one in a header that the template shows to change from page to page."""
+    varying = (block for block in blocks if block.element.path in layout.prose and block.token not in layout.fixed)
+    return next((block for block in chain(data, varying) if block.element.tag == "h1"), None)
+
+
 def main_text(html: str, layout: Layout) -> str:
     """One page's article, a line per block. Where the layout doesn't know a slot, the page speaks for itself."""
     elements, blocks = parse_page(html)
     data = _without_menus([each for each in blocks if not each.element.is_furniture and each.token not in layout.fixed])
     if not data:
         return ""
-    times, prose = Counter(element.path for element in elements), Counter()
-    for block in data:
-        prose[block.element.path] += block.prose
-
-    headline = next((block for block in data if block.element.tag == "h1"), None)
+    headline = _headline(blocks, data, layout)
     around_headline = set(headline.element.lineage()) - {elements[0]} if headline else set()
+    times = Counter(element.path for element in elements)
 
     def is_single(element: Element) -> bool:
         return element in around_headline or not layout.repeats.get(element.path, times[element.path] > 1)
@@ -81,19 +85,26 @@ def main_text(html: str, layout: Layout) -> str:
     boxes = _containers(elements, lambda element: element.tag not in _PARTS)
     singles = _containers(elements, lambda element: element.tag not in _PARTS and is_single(element))
 
+    in_slots, in_boxes = Counter(), Counter()
+    for block in data:
+        in_slots[boxes[block.element].path, block.element.path] += block.prose
+    for (box, slot), prose in in_slots.items():
+        in_boxes[box] += layout.prose.get(slot, prose)
+
     def weight(block: Block) -> tuple[float, int]:
-        path, box, article = block.element.path, boxes[block.element], articles[block.element]
+        box, article = boxes[block.element], articles[block.element]
         is_central = box in around_headline or article.parent and is_single(article)
         factor = _PLACE_FACTOR if is_central else 1 if is_single(box) else 1 / _PLACE_FACTOR
-        return layout.prose.get(path, prose[path]) * factor, block.prose
+        return in_boxes[box.path] * factor, block.prose
 
-    body = max(data, key=weight)
+    body = max((block for block in data if block is not headline), key=weight, default=headline)
     region = articles[body.element] if articles[body.element].parent else singles[body.element]
     inside = _containers(elements, lambda element: element is region)
     # A headline above the region belongs to the article, and so does the lead that follows it in a common element.
     common = next((element for element in region.lineage() if element in around_headline), None)
-    lead = range(headline.position, body.position if common else headline.position + 1) if headline else ()
-    return "\n".join(block.text for block in data if inside[block.element] is region or block.position in lead)
+    lead = range(headline.position, body.position) if common else ()
+    chosen = {block for block in data if inside[block.element] is region or block.position in lead} | {headline}
+    return "\n".join(block.text for block in blocks if block in chosen)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:

@@ -31,9 +31,10 @@ _CLOSES = {
 # Tags, and words in a class, id or role, by which a page itself says that something is not its article.
 _FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "header", "menu", "nav", "select"}
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sidebar social sponsor sponsored subscribe".split()
+    "ad adbox ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer gdpr header "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies "
+    "reply responses share sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
 _MARKUP = re.compile(
@@ -45,7 +46,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED_NAME = re.compile(r"[a-zA-Z0-9]*[0-9][a-zA-Z][a-zA-Z0-9]*")
+_GENERATED_NAME = re.compile(r"(?<![a-zA-Z0-9])(?=[a-zA-Z]*+[0-9]++[a-zA-Z])[a-zA-Z0-9]+")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]+|[0-9]{3,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -90,20 +92,24 @@ def token_hash(text: str, path: int = 0) -> int:
 
 def _read_attributes(source: str) -> tuple[str, bool]:
     """An element's name without the numbers that vary from page to page, and whether it is hidden or furniture."""
+    if not source:
+        return "", False
     found = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
     names = [*found.get("class", "").split(), *found.get("id", "").split(), *found.get("role", "").split()]
-    words = [[word.lower() for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", name[:80]))] for name in names]
+    words = map(str.lower, _NAME_WORD.findall(_GENERATED_NAME.sub("", " ".join(names))))
     is_hidden = "hidden" in found or bool(_INVISIBLE.search(found.get("style", "")))
-    return "-".join(words[0] if words else ()), is_hidden or any(_FURNITURE_WORDS.intersection(name) for name in words)
+    return _SERIAL_NUMBER.sub("", names[0]) if names else "", is_hidden or not _FURNITURE_WORDS.isdisjoint(words)
 
 
 class _Reader:
+    """Follows a page's tags and texts. One line break is a blank, and an empty line ends the block."""
+
     def __init__(self):
         self.current = Element("", 0, None, 0)
         self.page = Page([self.current], [])
         self._open = Counter()
         self._parts: list[str] = []
-        self._linked, self._in_link = 0, False
+        self._linked, self._in_link, self._line_is_empty = 0, False, True
         self._muted_tag, self._muted_depth = "", 0
 
     def _position(self) -> int:
@@ -113,6 +119,7 @@ class _Reader:
         if not self._muted_depth:
             self._parts.append(unescape(text))
             self._linked += len(self._parts[-1].strip()) if self._in_link else 0
+            self._line_is_empty &= not text.strip()
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
@@ -124,12 +131,15 @@ class _Reader:
     def inline(self, tag: str, is_end: bool, attributes: str) -> None:
         if self._muted_depth:
             self._muted_depth += (-1 if is_end else 1) * (tag == self._muted_tag)
-        elif tag in _VOID:
-            self._parts.append(" " * (tag == "br"))
-        elif not is_end and (tag in _FURNITURE_TAGS or tag != "a" and attributes and _read_attributes(attributes)[1]):
-            self._muted_tag, self._muted_depth = tag, 1
+        elif tag == "br" and self._line_is_empty:
+            self.end_block()
+        elif tag == "br":
+            self._parts.append(" ")
+            self._line_is_empty = True
         elif tag == "a":
             self._in_link = not is_end and "href" in attributes.lower()
+        elif not is_end and tag not in _VOID and (tag in _FURNITURE_TAGS or _read_attributes(attributes)[1]):
+            self._muted_tag, self._muted_depth = tag, 1
 
     def _pop(self) -> str:
         tag, self.current = self.current.tag, self.current.parent
@@ -141,7 +151,7 @@ class _Reader:
         while self.current.tag in _CLOSES.get(tag, ("p",)):
             self._pop()
         if tag not in _VOID:
-            name, is_marked = _read_attributes(attributes) if attributes else ("", False)
+            name, is_marked = _read_attributes(attributes)
             is_comment = tag == "article" and self._open[tag] > 0
             is_furniture = is_marked or is_comment or tag in _FURNITURE_TAGS or tag == "form"
             path = token_hash(f"<{tag} {name}", self.current.path)
@@ -169,7 +179,8 @@ def _settle_furniture(page: Page) -> None:
     article_headers, in_article = set(), set()
     for element in page.elements[1:]:
         parent = element.parent
-        is_wrapper = element in holds_article and element.tag not in _FURNITURE_TAGS and 2 * prose[element] > prose[None]
+        has_most_prose = 2 * prose[element] > prose[page.elements[0]]
+        is_wrapper = has_most_prose and element in holds_article and element.tag not in _FURNITURE_TAGS
         if element.tag in ("article", "main") or parent in in_article:
             in_article.add(element)
         if parent in article_headers or element in holds_article and parent in in_article and not parent.is_furniture:
