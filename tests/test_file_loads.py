@@ -16,7 +16,8 @@ from tillbook.storage.warehouse import Warehouse
 
 
 def everything_in(warehouse):
-    return "".join(str(pq.ParquetFile(file).read().to_pylist()) for file in Path(warehouse.root.path).rglob("*.parquet"))
+    stored = Path(warehouse.root.path).rglob("*.parquet")
+    return "".join(str(pq.ParquetFile(file).read().to_pylist()) for file in stored)
 
 
 @pytest.mark.parametrize(
@@ -92,7 +93,7 @@ def test_the_daily_import_accounts_for_every_file_once_despite_a_kill(spark, tmp
         return bag(feeds.import_landed_feeds(spark, data, chosen, warehouse_dir=warehouse.root.path).drop("feed"))
 
     assert run("non_sale_fees") == {("non_sale_fees.csv", 1, True, 1, 1): 1}
-    with killed_at(Warehouse, "put", lambda _, table, *args, **labels: table in (clearing.ARCHIVE, "adjustments_archive")):
+    with killed_at(Warehouse, "put", lambda _, table, *args, **labels: table.endswith("_archive")):
         run()
     assert feeds.read_register(warehouse).count() == 1
     for _ in range(2):

@@ -86,7 +86,8 @@ def test_a_dispute_is_lost_unless_it_is_reversed_in_sixty_days(spark):
 
 
 def test_card_categories(run):
-    cards = [("VI", "D", "F", ""), ("VI", "D", "F", "X"), ("MC", "C", None, None), ("AM", "C", "A", None), ("vi", "D", "F", "")]
+    cards = [("VI", "D", "F", ""), ("VI", "D", "F", "X"), ("MC", "C", None, None)]
+    cards += [("AM", "C", "A", None), ("vi", "D", "F", "")]
     columns = ("principalid", "scheme", "afs", "productid", "productsubtype")
     found = run(
         "card_categories",
@@ -107,7 +108,8 @@ def test_the_margin_of_a_sale_with_two_captures(run):
         captures=[{"principalid": 1, **{name: Decimal(value) for name, value in terms.items()}}] * 2,
         fx_rates=[rate("EUR", "GBP", "0.9")],
     ).collect()
-    assert (row.secure_flag, row.income_variable, row.income_fixed_fee_gbp) == ("SEC", Decimal("0.015"), Decimal("0.05"))
+    price_point = row.secure_flag, row.income_variable, row.income_fixed_fee_gbp
+    assert price_point == ("SEC", Decimal("0.015"), Decimal("0.05"))
     assert (row.transaction_count, row.turnover, row.total_revenue, row.interchange_fee) == (2, 200, 10, 2)
     chain = row.scheme_fees, row.fee_revenue, row.markup_revenue, row.net_revenue, row.msc_margin
     assert chain == tuple(map(Decimal, ("1.5", "0.2", "0.6", "6", "5.2")))
@@ -214,7 +216,9 @@ def test_every_jurisdiction(run, scheme, routes):
     postings = [traded(n, scheme, route, transactionid=route) for n, (route, _) in enumerate(expected)]
     tables = {"postings": postings, "lookup_files": RETURN_LOOKUPS, "fx_rates": [rate("GBP", "EUR", "1.2")]}
     lines = run(f"{scheme.lower()}_quarterly_lines", **tables)
-    assert bag(lines, "transactionid", "jurisdiction", "amount_eur") == Counter((*line, 12) for line in expected if line[1])
+    assert bag(lines, "transactionid", "jurisdiction", "amount_eur") == Counter(
+        (route, jurisdiction, 12) for route, jurisdiction in expected if jurisdiction
+    )
 
 
 def test_rate_gaps_are_those_that_the_returns_suffer_from(run):
@@ -293,7 +297,10 @@ def test_mastercard_acceptance_counts(run):
 
 def test_visa_acceptance_counts_take_a_companys_equal_counts_once(run):
     assert sorted(bag(run("visa_acceptance_counts", **NETWORK), "metric_no", "north", "south")) == [
-        (1, 1, None), *((n, 3, None) for n in (2, 3, 4)), *((n, 2, None) for n in (5, 6, 7, 8)), (9, None, 1), (10, None, 1)
+        (1, 1, None),
+        *((n, 3, None) for n in (2, 3, 4)),
+        *((n, 2, None) for n in (5, 6, 7, 8)),
+        *((n, None, 1) for n in (9, 10)),
     ]
 
 
@@ -346,7 +353,8 @@ def test_this_months_refund_is_matched_through_a_sale_of_last_year(run):
 def test_each_outcome_of_comparing_the_ledger_with_the_postings(run):
     postings = [sale(n) for n in (1, 1, 2, 3, 4, 5)] + [sale(6, transactiontype="refund"), sale(7, None)]
     postings.append(sale(8, transactionid="T5", transactionstatus="Declined"))
-    bookings = [(1, 0, 1000), (2, 0, 1001), (3, 0, 1000), (3, 1, 250), (5, 0, 1000), (6, 1, 1000), (7, 0, 5), (4, 11, 1)]
+    bookings = [(1, 0, 1000), (2, 0, 1001), (3, 0, 1000), (3, 1, 250)]
+    bookings += [(4, 11, 1), (5, 0, 1000), (6, 1, 1000), (7, 0, 5)]
     ledger = [
         {"transaction_id": n, "external_ref": f"T{payment}", "event_type_id": kind, "amount_minor_units": pence}
         for n, (payment, kind, pence) in enumerate(bookings)
@@ -363,8 +371,9 @@ def test_each_outcome_of_comparing_the_ledger_with_the_postings(run):
 
 
 def test_a_run_over_the_dispute_limit_ends_at_the_limit_or_with_an_empty_month(run):
-    months = {(2023, 11): (1, 1), (2023, 12): (0, 1), (2024, 1): (3, 2), (2024, 2): (2, 1), (2024, 3): (1, 1), (2024, 5): (0, 1)}
-    kinds = [(month, kind) for month, (sales, disputes) in months.items() for kind in ["Sale"] * sales + ["dispute"] * disputes]
+    months = [(2023, 11), (2023, 12), (2024, 1), (2024, 2), (2024, 3), (2024, 5)]
+    counts = zip(months, [1, 0, 3, 2, 1, 0], [1, 1, 2, 1, 1, 1])
+    kinds = [(month, kind) for month, sales, disputes in counts for kind in ["Sale"] * sales + ["dispute"] * disputes]
     postings = [sale(n, transactiontype=kind, postingtime=datetime(*month, 9)) for n, (month, kind) in enumerate(kinds)]
     ratios = run("merchant_dispute_ratios", 5_000, postings=postings * 2).orderBy("period_start").collect()
     assert [row.dispute_ratio for row in ratios] == [1, None, 2 / 3, 0.5, 1, None]
@@ -376,8 +385,9 @@ def test_the_funnel_follows_each_applications_latest_line_in_time_order(run):
         starts = ["" if minute is None else f"2024-03-10 02:{minute:02d}:00" for minute in minutes]
         return ",".join([name, "Shop", "Web", "", "", *starts, *[""] * (8 - len(starts))])
 
-    lines = [application("A", 0), application("A", 0, 1), application("B", 0, 5, 3), application("C", 7, 7), application("D")]
-    funnel = run("onboarding_funnel", landed_files=[sheet("onboarding", *lines, application("", 0, 9))])
+    lines = [application("A", 0), application("A", 0, 1), application("B", 0, 5, 3), application("C", 7, 7)]
+    lines += [application("D"), application("", 0, 9)]
+    funnel = run("onboarding_funnel", landed_files=[sheet("onboarding", *lines)])
     assert sorted(bag(funnel)) == [
         (date(2024, 3, 1), "Web", "awaiting_documents", 3, 1, 1, 120, 120),
         (date(2024, 3, 1), "Web", "initiated", 3, 3, 0, None, None),

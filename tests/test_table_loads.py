@@ -239,7 +239,9 @@ def test_a_database_counts_for_itself_and_sends_one_day_over_all_connections(spa
     timed(spark, half_hours).createOrReplaceTempView("refunds")
     for _ in range(2):
         database_requests.clear()
-        report = daily.sync_warehouse(spark, "jdbc:example", warehouse_dir=warehouse.root.path, tables=["refunds:date:at"])
+        report = daily.sync_warehouse(
+            spark, "jdbc:example", warehouse_dir=warehouse.root.path, tables=["refunds:date:at"]
+        )
     assert bag(report) == {("refunds", "date", 480, 48, 48, 480, 0, 0): 1}
     (predicates,) = (asked for table, asked, _ in database_requests if not table.startswith("(SELECT count(*)"))
     last_day = spark.table("refunds").where("at >= '2024-05-10'")

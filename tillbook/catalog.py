@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Iterator
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,13 +13,21 @@ Job = Callable[..., DataFrame]
 _PACKAGES = ("loading", "sources", "plans", "quality", "streaming")
 
 
-def _jobs_of(package_name: str) -> Iterator[Job]:
-    package = import_module(f"tillbook.{package_name}")
-    for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-        for name, member in vars(import_module(found.name)).items():
-            is_own = inspect.isfunction(member) and member.__module__ == found.name and not name.startswith("_")
-            if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                yield member
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs that some modules define."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
 
 
-JOBS: dict[str, Job] = {job.__name__: job for package in _PACKAGES for job in _jobs_of(package)}
+def _modules() -> Iterator[ModuleType]:
+    for package in (import_module(f"tillbook.{name}") for name in _PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield import_module(found.name)
+
+
+JOBS = jobs_in(*_modules())

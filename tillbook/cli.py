@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time
 from types import UnionType
 
@@ -41,24 +41,26 @@ def _add_job(commands, name: str, job: Job, now: datetime) -> None:
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if nothing is saved")
 
 
-def build_parser(now: datetime) -> argparse.ArgumentParser:
+def build_parser(now: datetime, jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job. The as-of date and the time of day default to ``now``."""
-    parser = argparse.ArgumentParser(prog="tillbook", description="Run one of the acquirer's data jobs.")
+    parser = argparse.ArgumentParser(prog="tillbook", description="Run one data job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job, now)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Job] = JOBS
+) -> None:
     """Run the job that the arguments name, and save or show its result."""
-    options = vars(build_parser(datetime.now()).parse_args(arguments))
+    options = vars(build_parser(datetime.now(), jobs).parse_args(arguments))
     job, save, show, fail_if = (options.pop(name) for name in ("job", "save", "show", "fail_if"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
     spark = spark or build_session()
     with tidy_scratch():
-        result = JOBS[job](spark, **options)
+        result = jobs[job](spark, **options)
         if save:
             result.write.parquet(save)
             result = spark.read.parquet(save)

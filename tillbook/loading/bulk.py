@@ -38,10 +38,10 @@ def export_slices(
     count, lowest, highest = Full(column).measure(source)
     rows = normalise(source.read(column, lowest, highest))
     if id_column:
-        sliced = derive(rows, slice_no=f"(CAST({quoted(column)} AS decimal(20,0)) - {literal(lowest)}) div {ids_per_slice}")
+        slice_no = f"(CAST({quoted(column)} AS decimal(20,0)) - {literal(lowest)}) div {ids_per_slice}"
     else:
-        sliced = derive(rows, slice_no=f"{hour_number(quoted(column))} - {hour_number(literal(lowest))}")
-    cores = folder.spark.sparkContext.defaultParallelism
+        slice_no = f"{hour_number(quoted(column))} - {hour_number(literal(lowest))}"
+    sliced, cores = derive(rows, slice_no=slice_no), folder.spark.sparkContext.defaultParallelism
     spread = sliced.repartition(cores, "slice_no") if count <= _FEW_ROWS else sliced.hint("rebalance", "slice_no")
     return through_csv(spread, folder, "slice_no")
 

@@ -101,7 +101,7 @@ class FileLoad:
             files = staging.hold("files", self.units(files))
             arrivals = project(as_pieces(files).where("lines_before = 0"), "path", "received_at")
             tables = {**self.decode(files, staging), self.register: arrivals}
-            run_together(warehouse.spark, lambda name: warehouse.put_run(name, tables[name], self.register, run), tables)
+            run_together(warehouse.spark, lambda table: warehouse.put_run(*table, self.register, run), tables.items())
         journal.record(run=run)
         _log.info("%s: run %d added to %s", self.name, run, ", ".join(tables))
 

@@ -118,7 +118,9 @@ class ByDate(_ByTime):
         return {">=": first, "<": last + DAY}
 
     def span(self, first: date | None, last: date | None) -> tuple[Any, Any]:
-        return (None, None) if first is None else (datetime.combine(first, time()), datetime.combine(last + DAY, time()))
+        if first is None:
+            return None, None
+        return datetime.combine(first, time()), datetime.combine(last + DAY, time())
 
     def recent(self, target: Extent, as_of: date, days: int, daily_rows: int | None) -> Bounds:
         return {">=": as_of - days * DAY}

@@ -91,7 +91,8 @@ def narrowed(rows: DataFrame, **key_sets: DataFrame | None) -> DataFrame:
         return rows
     flagged = rows
     for column, hashes in key_sets.items():
-        flagged = flagged.join(F.broadcast(hashes.toDF(f"_{column}")), F.xxhash64(column) == F.col(f"_{column}"), "left")
+        is_wanted = F.xxhash64(column) == F.col(f"_{column}")
+        flagged = flagged.join(F.broadcast(hashes.toDF(f"_{column}")), is_wanted, "left")
     return flagged.where(" OR ".join(f"_{column} IS NOT NULL" for column in key_sets)).select(*rows.columns)
 
 

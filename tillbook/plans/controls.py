@@ -15,8 +15,8 @@ DISPUTE_LIMIT_BASIS_POINTS = 100
 
 
 def _current_states(postings: DataFrame, *columns: str) -> DataFrame:
-    kept = ("transactionid", *NEWEST_POSTING, "transactiontype", "transactionstatus", *columns)
-    return latest_per_key(project(postings.where("transactionid IS NOT NULL"), *kept), ["transactionid"], NEWEST_POSTING)
+    states = project(postings, "transactionid", *NEWEST_POSTING, "transactiontype", "transactionstatus", *columns)
+    return latest_per_key(states.where("transactionid IS NOT NULL"), ["transactionid"], NEWEST_POSTING)
 
 
 def ledger_agreement(postings: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -55,8 +55,9 @@ def dispute_ratios(postings: DataFrame, limit_basis_points: int = DISPUTE_LIMIT_
     """Sales and disputes per business, scheme and month, and for how many months in a row it is over the limit."""
     is_sale, is_dispute = is_settled(SALES), one_of_any_case("transactiontype", ("Chargeback", "Dispute"))
     states = _current_states(postings, "businessid", "scheme", "transactionamountgbp")
+    counted = states.where(f"({is_sale}) OR {is_dispute}")
     months = summarise(
-        derive(states.where(f"({is_sale}) OR {is_dispute}"), scheme="lower(scheme)", period_start=month_start("postingtime")),
+        derive(counted, scheme="lower(scheme)", period_start=month_start("postingtime")),
         ["businessid", "scheme", "period_start"],
         sale_count=f"count_if({is_sale})",
         turnover=as_total(or_zero(f"sum(transactionamountgbp) FILTER (WHERE {is_sale})")),

@@ -42,7 +42,11 @@ def rate_gaps(postings: DataFrame, classes: DataFrame, jurisdictions: DataFrame,
     judged = derive(
         needed.join(offered, ["day", "currency"], "left"),
         rates=or_zero("rates"),
-        problem="CASE WHEN rates IS NULL THEN 'MISSING' WHEN rates > 1 THEN 'CONFLICTING' WHEN filled = 0 THEN 'EMPTY' END",
+        problem="""CASE
+            WHEN rates IS NULL THEN 'MISSING'
+            WHEN rates > 1 THEN 'CONFLICTING'
+            WHEN filled = 0 THEN 'EMPTY'
+        END""",
     )
     return judged.where("problem IS NOT NULL").drop("filled")
 

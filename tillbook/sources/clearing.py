@@ -171,8 +171,8 @@ def decode_lines(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     cells = derive_once(derive(lines, record=strip("text")), cells=_cut_fields("record", layout))
     values = {name: _KINDS[kind][2](f"get(cells, {n})") for n, (name, (_, _, kind)) in enumerate(layout.items())}
     card = f"trim(get(cells, {list(layout).index('masked_pan')}))"
-    roomy = [name for name, (first, last, kind) in layout.items() if kind == "free" and last - first + 1 >= _CARD_DIGITS]
-    values |= {name: _without(card, values[name]) for name in roomy}
+    widths = {name: last - first + 1 for name, (first, last, kind) in layout.items() if kind == "free"}
+    values |= {name: _without(card, values[name]) for name, width in widths.items() if width >= _CARD_DIGITS}
     times = {name: values[name] for name, (_, _, kind) in layout.items() if kind in ("date", "time")}
     judged = derive_once(
         derive(cells, **times),
