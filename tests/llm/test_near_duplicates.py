@@ -24,7 +24,7 @@ def by_all_pairs(rows: list[tuple], width: int) -> Counter:
         if shared and 100 * shared >= 80 * (len(sets[one]) + len(sets[other]) - shared):
             for member in (merged := groups[one] | groups[other]):
                 groups[member] = merged
-    firsts = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    firsts = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
     return Counter((row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, firsts))
 
 

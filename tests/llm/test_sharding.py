@@ -15,8 +15,8 @@ def split_recursively(entries: list[tuple[int, int]], limit: int, depth: int = 0
     total = sum(size for _, size in entries)
     if total <= limit or len({value for value, _ in entries}) == 1:
         return [(depth, prefix, total, len(entries))] if entries else []
-    halves = ([entry for entry in entries if entry[0] >> (HASH_BITS - depth - 1) & 1 == bit] for bit in (0, 1))
-    return [leaf for bit, half in enumerate(halves) for leaf in split_recursively(half, limit, depth + 1, 2 * prefix + bit)]
+    halves = [[entry for entry in entries if entry[0] >> (HASH_BITS - depth - 1) & 1 == bit] for bit in (0, 1)]
+    return [leaf for bit in (0, 1) for leaf in split_recursively(halves[bit], limit, depth + 1, 2 * prefix + bit)]
 
 
 def test_exactly_the_oversized_buckets_split(spark):
@@ -39,7 +39,8 @@ def test_every_shard_fits_unless_it_is_a_single_text(spark):
     assert all(row.shard_bytes == loads[row.shard] and row.hash == "extra" for row in found)
     assert {row.doc_id for row in found if row.oversized} == {907, 908}
     assert all(load <= 2_000 or members[shard] == 1 for shard, load in loads.items())
-    assert sorted(members[shard] for shard in {row.shard for row in found if row.text == rows[-1][1]}) == [62, 66, 66, 66]
+    overflow_pages = {row.shard for row in found if row.text == rows[-1][1]}
+    assert sorted(map(members.get, overflow_pages)) == [62, 66, 66, 66]
 
 
 def test_documents_move_only_into_halves_of_their_shard_when_the_corpus_grows(spark):

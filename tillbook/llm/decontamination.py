@@ -123,7 +123,8 @@ def _confirm(texts: DataFrame, slop: int) -> DataFrame:
     opening = "filter(candidates, c -> get(words, c.start) = c.phrase[0])"
     # Passing through a generator keeps the optimiser from splitting the text again for every candidate.
     split = texts.select("doc", "candidates", F.explode_outer(F.array(_words("text"))).alias("words"))
-    read = split.selectExpr("doc", f"inline_outer(transform({opening}, c -> struct(c.phrase, c.start, {walk} AS gaps)))")
+    readings = f"transform({opening}, c -> struct(c.phrase, c.start, {walk} AS gaps))"
+    read = split.selectExpr("doc", f"inline_outer({readings})")
     return read.where("gaps IS NOT NULL").selectExpr(
         "doc", "phrase", "start", "start + size(phrase) + gaps AS end", "gaps"
     )

@@ -31,9 +31,9 @@ def standard_mix(sized: DataFrame) -> Mix:
     return mix_sources(sized, cyclic_weights(sized, SOURCE_WEIGHTS), MIX_BUDGET, MAX_EPOCHS)
 
 
-def labelled_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+def labelled_quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """The quality classifier, trained on the folder's documents and labels."""
-    return train_quality_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return train_quality_model(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
 
 
 def _listed(spans: Column, name: str) -> Column:
@@ -48,7 +48,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, by 80% of their word pairs, and whether it is the one to keep."""
+    """Each document's group of near copies, by four fifths of their word pairs, and whether it is the one to keep."""
     return near_duplicates(read_texts(spark, data_dir), width=2)
 
 

@@ -9,7 +9,7 @@ field is decoded on the stretches around those, wherever they lie in the text.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import chain, groupby
 from typing import NamedTuple
@@ -28,11 +28,12 @@ KINDS = PATTERN_KINDS + LEARNED_KINDS
 MADE_UP_EXAMPLES = 5_000
 
 _CONTEXT_CHARACTERS = 40
-_CAPITAL = "[A-ZÀ-ÖØ-Þ]"
+_LEAD_TOKENS = 4
 _AFTER_WORD_OR_TITLE = r"(?:(?<=[\w,:] .)|(?<=\b[A-Z]\. .)|(?<=[DM][rs]\. .)|(?<=Mrs\. .|Sra\. .|rof\. .))"
-_TRIGGER = re.compile(rf"[0-9{_CAPITAL[1:-1]}](?:(?<=[0-9])|{_AFTER_WORD_OR_TITLE}[a-zß-ÿ])\w*")
+_TRIGGER = re.compile(rf"[0-9A-ZÀ-ÖØ-Þ](?:(?<=[0-9])|{_AFTER_WORD_OR_TITLE}[a-zß-ÿ])\w*")
 _TOKEN = re.compile(r"\([0-9]+\)|\w+(?:[-./'’]\w+)*|\S|\n")
 _RUN = re.compile(r"[0-9]+|[^\W0-9_]+")
+_KEY_LIKE = re.compile(r"[\w-]{16,}")
 _LISTED = {word: name for name, words in WORD_LISTS.items() for word in words}
 
 
@@ -57,7 +58,7 @@ def _token(text: str) -> _Token:
         shape = text if len(text) == 1 else "Aa" if text[0].isupper() else "a"
         return _Token(text.lower(), shape, shape, 0, shape == "Aa")
     shape = _RUN.sub(lambda run: str(len(run[0])) if run[0].isdigit() else "A" if run[0].isupper() else "a", text)
-    is_random = len(text) >= 16 and "a" in shape and len(shape) >= 6 and text.replace("_", "").replace("-", "").isalnum()
+    is_random = "a" in shape and len(shape) >= 6 and _KEY_LIKE.fullmatch(text)
     return _Token("9", "random", "random", 0, True) if is_random else _Token("9", shape, "9", digits, True)
 
 
@@ -86,7 +87,7 @@ def _span_features(before: tuple[_Token, ...], span: tuple[_Token, ...], after:
 def _lattice(text: str, start: int, stop: int) -> tuple[list[tuple[int, int]], Lattice | None]:
     """The places of a stretch's tokens, and its candidates: spans that begin and end on a number or a capital."""
     places = [token.span() for token in _TOKEN.finditer(text, start, stop)]
-    tokens = (_EDGE,) * 4 + tuple(_token(text[first:end]) for first, end in places) + (_EDGE,)
+    tokens = (_EDGE,) * _LEAD_TOKENS + tuple(_token(text[first:end]) for first, end in places) + (_EDGE,)
     bounds = [number for number, token in enumerate(tokens) if token.can_bound]
     spans = [
         (first, last + 1)
@@ -96,12 +97,14 @@ def _lattice(text: str, start: int, stop: int) -> tuple[list[tuple[int, int]], L
     ]
     if not spans:
         return places, None
-    slots = (_span_features(tokens[first - 4 : first], tokens[first:end], tokens[end]) for first, end in spans)
+    slots = (
+        _span_features(tokens[first - _LEAD_TOKENS : first], tokens[first:end], tokens[end]) for first, end in spans
+    )
     features = np.fromiter(chain.from_iterable(slots), np.int32).reshape(len(spans), -1)
     firsts, ends = np.array(spans).T
     # Tokens before the first candidate and after the last one are outside in every labelling.
     lattice = Lattice(bounds[-1] + 1 - bounds[0], firsts - bounds[0], ends - firsts, features)
-    return places[bounds[0] - 4 :], lattice
+    return places[bounds[0] - _LEAD_TOKENS :], lattice
 
 
 def _stretches(text: str) -> Iterator[tuple[int, int]]:
@@ -143,20 +146,25 @@ def default_pii_model() -> SemiMarkovCrf:
     return train_pii_model(made_up_passages(MADE_UP_EXAMPLES))
 
 
-def _replaced(text: str, spans: Iterable[Span], blank: bool) -> str:
-    """The text with each span blanked out, or replaced by its kind in brackets. Overlapping spans go as one."""
-    parts, done = [], 0
+def _replaced(text: str, spans: Iterable[Span], mask: Callable[[str, int], str]) -> str:
+    """The text with each span replaced by a mask for its kind and length. Overlapping spans go as the first of them."""
+    merged: list[list] = []
     for kind, start, end in sorted(spans, key=lambda span: span[1]):
-        if end > done:
-            parts += [text[done:start], " " * (end - max(start, done)) if blank else f"[{kind.upper()}]" * (start >= done)]
-            done = end
+        if merged and start < merged[-1][2]:
+            merged[-1][2] = max(merged[-1][2], end)
+        else:
+            merged.append([kind, start, end])
+    parts, done = [], 0
+    for kind, start, end in merged:
+        parts += [text[done:start], mask(kind, end - start)]
+        done = end
     return "".join([*parts, text[done:]])
 
 
 def personal_spans(text: str, model: SemiMarkovCrf) -> list[Span]:
     """All spans of one text, by start and then in the order of ``KINDS``."""
     spans = pattern_spans(text)
-    rest = _replaced(text, spans, blank=True)
+    rest = _replaced(text, spans, lambda _, length: " " * length)
     for start, stop in _stretches(rest):
         places, lattice = _lattice(rest, start, stop)
         for first, length, label in model.decode(lattice) if lattice else ():
@@ -182,6 +190,6 @@ def redact_pii(docs: DataFrame, model: SemiMarkovCrf | None = None) -> DataFrame
 
     def redact(raw: bytes) -> tuple[str]:
         text = raw.decode(errors="replace")
-        return (_replaced(text, personal_spans(text, model), blank=False),)
+        return (_replaced(text, personal_spans(text, model), lambda kind, _: f"[{kind.upper()}]"),)
 
     return annotate(docs, redact, "text string")

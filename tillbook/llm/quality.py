@@ -88,7 +88,8 @@ def train_quality_model(
     Without examples of both kinds nothing can be learned: every text then gets 0.5, and the rules alone decide.
     """
     rated = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
-    strata = training_sample(attach(rated, docs.select("doc_id").distinct(), "doc_id", "left_semi"), max_rows, max_bytes, docs)
+    known = attach(rated, docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    strata = training_sample(known, max_rows, max_bytes, docs)
     if len(strata) < 2:
         return QualityModel(np.zeros(_DIMENSION + 1, np.float32))
     good, bad = (
