@@ -57,7 +57,8 @@ def test_classes_nest_into_the_template(site):
     (template,) = deduce_templates(site).collect()
     (root,) = (each for each in template.classes if each.parent is None)
     assert (template.host, root.pages, len(root.texts)) == ("news.example", 24, 5)
-    inner = [(each.pages, each.repeats, len(each.tags), len(each.texts)) for each in template.classes if each.parent]
+    nested = (each for each in template.classes if each.parent == root.id)
+    inner = [(each.pages, each.repeats, len(each.tags), len(each.texts)) for each in nested]
     offer, remarks, menu_items, paragraphs = (8, False, 1, 1), (18, True, 3, 0), (24, True, 1, 0), (24, True, 1, 0)
     assert sorted(inner) == [offer, remarks, menu_items, paragraphs]
     assert {each.parent for each in template.classes} == {None, root.id}
