@@ -26,8 +26,9 @@ from tillbook.storage.scratch import materialise
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-# A tile holds two blocks of about so many shingles.
+# A tile holds two blocks of about so many shingles. Small sets count as larger, which bounds its rows as well.
 BLOCK_SHINGLES = 2**18
+_LEAST_SHINGLES = 512
 
 
 def _is_similar(shared, sizes, percent: int):
@@ -35,12 +36,16 @@ def _is_similar(shared, sizes, percent: int):
     return 100 * shared >= percent * (sizes - shared)
 
 
+def _shuffle_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """An inner join that is never a broadcast, so that no fingerprints or links gather on one machine."""
+    return attach(rows, other.hint("merge"), key, "inner")
+
+
 def _spokes(nodes: DataFrame) -> DataFrame:
     """Bucket, hub and node, for every node of a bucket but its hub, which is its lowest."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     spans = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    hubs = lookup_table(spans.where("hub < last").drop("last"))
-    return attach(members, hubs, "bucket", "inner").where("node != hub")
+    return _shuffle_join(members, spans.where("hub < last").drop("last"), "bucket").where("node != hub")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, edges: DataFrame, width: int) -> DataFrame:
@@ -54,8 +59,8 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, edges: DataFrame, width: int)
 
 def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The edges, as a and b, whose full sets are similar."""
-    with_hub = attach(edges, sets.selectExpr("node AS hub", "shingles AS hub_shingles"), "hub", "inner")
-    both = attach(with_hub, sets, "node", "inner")
+    with_hub = _shuffle_join(edges, sets.selectExpr("node AS hub", "shingles AS hub_shingles"), "hub")
+    both = _shuffle_join(with_hub, sets, "node")
     shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("hub_shingles")
     return both.where(_is_similar(shared, sizes, percent)).selectExpr("hub AS a", "node AS b")
@@ -78,9 +83,10 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
 
     The circle's own component, usually most of it, fills blocks of its own that needn't meet each other.
     """
+    volume = f"sum(greatest(n_shingles, {_LEAST_SHINGLES}))"
     blocks = members.groupBy("circle").agg(
-        F.expr(f"ceil(sum(n_shingles) FILTER (WHERE component != circle) / {block_shingles}) AS loose"),
-        F.expr(f"ceil(sum(n_shingles) FILTER (WHERE component = circle) / {block_shingles}) AS linked"),
+        F.expr(f"ceil({volume} FILTER (WHERE component != circle) / {block_shingles}) AS loose"),
+        F.expr(f"ceil({volume} FILTER (WHERE component = circle) / {block_shingles}) AS linked"),
     )
     block = "IF(component = circle, loose + pmod(xxhash64(node), linked), pmod(xxhash64(node), loose)) AS block"
     partner = "explode(sequence(0L, IF(component = circle, loose, loose + linked) - 1)) AS partner"
@@ -124,7 +130,7 @@ def _remaining_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFra
         pairs = np.array(list(found), np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    filled = attach(tiles, sets, "node", "inner").drop("node")
+    filled = _shuffle_join(tiles, sets, "node").drop("node")
     return filled.groupBy("circle", "low", "high").applyInArrow(link_tile, "a long, b long")
 
 
