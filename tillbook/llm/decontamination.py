@@ -149,7 +149,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
     ``n_hit`` counts the words inside exact matches, and ``item_ids`` names their items, as sorted strings.
     ``near_item_ids`` are the items that match only with up to ``slop`` words put in. Null and empty texts
     have no words, on either side. An item without an id causes hits but isn't named. Null or repeated
-    doc_ids keep their own rows, other columns are ignored, and an empty benchmark hits nothing.
+    doc_ids keep their own rows, other columns are ignored, an empty benchmark hits nothing, and no rows give none.
     """
     index, matches = find_passages(docs, benchmark, width, slop)
     hits = matches.groupBy("doc").agg(

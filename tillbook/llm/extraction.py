@@ -113,8 +113,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     References are decoded, white space within a block becomes one blank, and blocks are joined by line breaks.
     The ``templates`` are deduced from the pages unless they are given. A page without a host, or of a host
     with too few different pages, is judged by its own structure. A null page or one without an article gives
-    the empty text. Of slots that weigh the same, the first wins. Other columns are carried along, unless they
-    are called ``text``.
+    the empty text. Of slots that weigh the same, the first wins. Repeated pages each keep their row and their
+    text, and no rows give no rows. Other columns are carried along, unless they are called ``text``.
     """
     templates = deduce_templates(pages) if templates is None else templates
     layouts = lookup_table(templates.select("host", F.to_json(F.struct("classes", "slots")).alias("template")))

@@ -143,6 +143,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score runs from 0 to 1 and rises with the margins of both steps. A text that is null or has no letter
     is "und" with score 0, and so is every text if the model has learned no language. An exact tie goes to
-    the first label in code point order. Other columns are carried along, unless the result has their name.
+    the first label in code point order. Each row is judged alone, so repeated rows agree and no rows give no rows.
+    Other columns are carried along, unless the result has their name.
     """
     return annotate(docs, model.identify, "lang_pred string, score double, family string")

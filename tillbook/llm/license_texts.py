@@ -24,9 +24,11 @@ _NAMES = {
     "MPL-2.0": ("copyleft", "the [Mozilla] Public License, v. [2].0"),
     "GPL-2.0": ("copyleft", "the [GNU] General Public License, version [2]"),
     "GPL-3.0": ("copyleft", "the [GNU] General Public License, version [3]"),
+    "LGPL-2.0": ("copyleft", "the GNU [Library] General Public License, version [2]"),
     "LGPL-2.1": ("copyleft", "the GNU [Lesser] General Public License, version [2.1]"),
     "LGPL-3.0": ("copyleft", "the GNU [Lesser] General Public License, version [3]"),
     "AGPL-3.0": ("copyleft", "the GNU [Affero] General Public License, version [3]"),
+    "GFDL-1.3": ("copyleft", "the GNU Free [Documentation] License, Version [1.3]"),
     "CC0-1.0": ("public_domain", "[CC0] 1.0"),
     "Unlicense": ("public_domain", "the [Unlicense]"),
     "CC-BY-4.0": ("permissive", "[CC BY 4].0", "a Creative Commons [Attribution 4].0 International License"),
@@ -100,9 +102,14 @@ _GRANTS = {
     "MPL-2.0": """
         This Source Code Form is subject to the terms of the [Mozilla] Public License, v. [2].0. If a copy of the MPL
         was not distributed with this file, You can obtain one at""",
+    "GFDL-1.3": """
+        Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+        [Documentation] License, Version [1.3] or any later version published by the Free Software Foundation""",
+    "CC0-1.0": "Creative Commons Legal Code [CC0] 1.0 Universal",
     "Unlicense": "This is free and [unencumbered] software released into the public domain.",
     "GPL-2.0": _GNU_HEADER.format(name="GNU", version="2"),
     "GPL-3.0": _GNU_HEADER.format(name="GNU", version="3"),
+    "LGPL-2.0": _GNU_HEADER.format(name="GNU [Library]", version="2"),
     "LGPL-2.1": _GNU_HEADER.format(name="GNU [Lesser]", version="2.1"),
     "LGPL-3.0": _GNU_HEADER.format(name="GNU [Lesser]", version="3"),
     "AGPL-3.0": _GNU_HEADER.format(name="GNU [Affero]", version="3"),
@@ -115,6 +122,7 @@ TEMPLATES = (
         for name in names
         for opening in _OPENINGS
     ),
+    *(Template(name, category, f"[SPDX]-License-Identifier: [{name}]") for name, (category, *_) in _NAMES.items()),
     *(Template(identifier, _NAMES[identifier][0], text) for identifier, text in _GRANTS.items()),
     Template("LicenseRef-All-Rights-Reserved", "restricted", "[All rights reserved]"),
 )

@@ -132,8 +132,8 @@ def scan_licenses(
 
     Each has license, category, coverage, and start and end in code points (end exclusive). The best match comes
     first: the most aligned words less the missing and extra ones, then the earliest, then by identifier.
-    Of overlapping matches only the best counts. Null and empty texts state none. Other columns are
-    carried along, unless they are called ``licenses``.
+    Of overlapping matches only the best counts. Null and empty texts state none. Each row is read alone, so
+    repeated rows agree and no rows give no rows. Other columns are carried along, unless they are called ``licenses``.
     """
     scanner = LicenseScanner(templates, min_coverage)
     return annotate(docs, lambda text: (scanner.scan(text.decode(errors="replace")),), _COLUMNS)

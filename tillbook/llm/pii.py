@@ -176,8 +176,8 @@ def find_pii(docs: DataFrame, model: SemiMarkovCrf | None = None) -> DataFrame:
     """Every row of ``docs`` with the ``spans`` of personal data in its whole ``text``. Nothing is shuffled.
 
     A span has kind, start and end (code points, end exclusive). The field only adds spans of its own kinds,
-    and never changes those of the patterns. Null and empty texts have none. Other columns are carried
-    along, unless they are called ``spans``.
+    and never changes those of the patterns. Null and empty texts have none. Each row is read alone, so repeated
+    rows agree and no rows give no rows. Other columns are carried along, unless they are called ``spans``.
     """
     model = model or default_pii_model()
     columns = "spans array<struct<kind: string, start: long, end: long>>"

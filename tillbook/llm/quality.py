@@ -32,6 +32,7 @@ TRAINING_BYTES = 16 * 2**20
 
 _BITS = 17
 _DIMENSION = 2 * 2**_BITS
+_DITTO = 1
 _FOLDS = 3
 _COST = 30.0
 
@@ -42,7 +43,10 @@ _COLUMNS = (
 
 
 def _features(characters: str, hashes: np.ndarray) -> Features:
-    of_words, of_characters = ngram_features(hashes, 2, _BITS), ngram_features(code_points(characters), 3, _BITS)
+    """A word that repeats the one before it counts as a ditto mark, so that stuttering looks alike in any words."""
+    words = hashes.copy()
+    words[1:][hashes[1:] == hashes[:-1]] = _DITTO
+    of_words, of_characters = ngram_features(words, 2, _BITS), ngram_features(code_points(characters), 3, _BITS)
     indices = np.concatenate([of_words.indices, of_characters.indices + 2**_BITS])
     return Features(indices, np.concatenate([of_words.values, of_characters.values]))
 
@@ -118,7 +122,8 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     with a word that equal an earlier one) and n_repeat_words (words in 8-word windows that occur twice or more).
     ``base_failed`` marks texts of under 20 words or over 30% of such repeats. The others are ``kept`` if their
     ``probability`` is at least 0.5, with the ``grade`` high from 0.9 on and else medium; the rest is low.
-    A null text is empty, and so fails. Other columns are carried along, unless the result has their name.
+    A null text is empty, and so fails. Each row is judged alone, so repeated rows agree and no rows give no rows.
+    Other columns are carried along, unless the result has their name.
     """
     return annotate(docs, model.examine, _COLUMNS)
 

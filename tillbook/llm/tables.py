@@ -1,6 +1,7 @@
 """The corpus tables of an input folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.storage.files import Location
 
@@ -8,15 +9,19 @@ from tillbook.storage.files import Location
 _SMALL_FILE_BYTES = 64 * 2**20
 
 
+def _place(spark: SparkSession, data_dir: str, name: str) -> Location:
+    return Location(spark, data_dir) / f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder ``<name>.parquet``."""
-    return spark.read.parquet((Location(spark, data_dir) / f"{name}.parquet").path)
+    """The Parquet file or folder ``<name>.parquet``. A column of nulls that was written without a type is text."""
+    rows = spark.read.parquet(_place(spark, data_dir, name).path)
+    return rows.withColumns({column: F.lit(None).cast("string") for column, kind in rows.dtypes if kind == "void"})
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table that is much work per row. If it is one small file, its rows are dealt out to all cores."""
-    table = Location(spark, data_dir) / f"{name}.parquet"
-    rows = spark.read.parquet(table.path)
-    if table.size() <= _SMALL_FILE_BYTES and len(rows.inputFiles()) == 1:
+    rows = read_table(spark, data_dir, name)
+    if _place(spark, data_dir, name).size() <= _SMALL_FILE_BYTES and len(rows.inputFiles()) == 1:
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
