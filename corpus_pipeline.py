@@ -2,6 +2,8 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
 checkpoint folder and read back, so a lost executor never costs more than part of one stage.
+
+All stages read whole texts, carry any further columns along unchanged, and give no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +20,37 @@ from tillbook.storage.scratch import materialise
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules or the classifier reject."""
+    """Drop the documents that the quality rules or the classifier reject, null and empty ones among them."""
     return drop_low_quality(docs, labelled_quality_model(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents linked by 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of the documents linked by 80% of their five-word shingles, keep the one with the smallest id.
+
+    A null id comes last, a repeated row stays once, and blank texts are linked with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Null and empty texts match nothing on either side, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, so that each source has its target's share of the words."""
+    """Leave out or repeat whole documents, so that each source has its target's share of the words.
+
+    Null is a source like any other, every row counts as a document, and one without words is left out.
+    """
     sized = materialise(packed(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=word_count("text")))
     return unpacked(standard_mix(sized).whole_documents())
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's shard."""
+    """Add each row's shard. A null text has no bytes, and a text over the byte limit gets a shard to itself."""
     return assign_shards(docs)
 
 
