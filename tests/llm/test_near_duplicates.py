@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpora import ODD_ROWS, ascii_lower, cluttered, documents, prose, sample_rows, words_of
 from tests.support import bag
+from tillbook.llm import near_duplicates as module
 from tillbook.llm.components import connected_components
 from tillbook.llm.jobs import near_duplicate_groups
 from tillbook.llm.minhash import OnePermutationHasher, band_shape
@@ -44,6 +45,19 @@ def test_a_crowd_around_the_threshold_loses_no_link(spark, width, block_shingles
     assert bag(near_duplicates(documents(spark, rows), width, block_shingles=block_shingles)) == expected
 
 
+def test_documents_that_only_share_a_long_passage_never_meet_in_tiles(spark, monkeypatch):
+    tiled, original = [], module._tiles
+
+    def counting(members, block_shingles):
+        tiled.append(members.count())
+        return original(members, block_shingles)
+
+    monkeypatch.setattr(module, "_tiles", counting)
+    rows = [(n, f"{prose(0, 100)} {prose(1 + n, 16)}") for n in range(600)]
+    assert all(row.kept for row in near_duplicates(documents(spark, rows), block_shingles=2_000).collect())
+    assert tiled[0] < len(rows) / 10
+
+
 def test_chains_the_exact_threshold_and_odd_rows(spark):
     words = [f"t{n}" for n in range(400)]
     chain = [(100 + 37 * step % 40, " ".join(words[5 * step : 5 * step + 60])) for step in range(40)]

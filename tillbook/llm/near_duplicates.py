@@ -28,7 +28,9 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # A tile holds two blocks of about so many shingles. Small sets count as larger, which bounds its rows as well.
 BLOCK_SHINGLES = 2**18
-_LEAST_SHINGLES = 512
+_VOLUME = "sum(greatest(n_shingles, 512))"
+# From so many blocks on, thinning a circle out is cheaper than sending each of its sets to that many tiles.
+_CROWDED_BLOCKS = 8
 
 
 def _is_similar(shared, sizes, percent: int):
@@ -78,19 +80,40 @@ def _unsettled(spokes: DataFrame, components: DataFrame) -> DataFrame:
     return in_circles.select("circle", "node", "component").distinct()
 
 
+def _without_loners(members: DataFrame, sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """The members less those of crowded circles that provably link with no other.
+
+    Documents that only share a long passage crowd its buckets, and would all have to meet in tiles. But a
+    shingle that a single node holds adds to no intersection, and counting those takes linear work.
+    """
+    circles = members.groupBy("circle").agg(
+        F.expr(f"{_VOLUME} FILTER (WHERE component != circle) AS loose"), F.min("n_shingles").alias("smallest")
+    )
+    crowded = circles.where(F.col("loose") > _CROWDED_BLOCKS * block_shingles).drop("loose")
+    if crowded.isEmpty():
+        return members
+    held = _shuffle_join(attach(members, crowded, "circle", "left_semi"), sets, "node")
+    holders = held.select("circle", "node", F.explode("shingles").alias("shingle")).groupBy("circle", "shingle")
+    sole = holders.agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+    counted = attach(members, sole.groupBy("circle", "node").agg(F.count("*").alias("own")), ["circle", "node"])
+    may_link = _is_similar(F.col("n_shingles") - F.col("own"), F.col("n_shingles") + F.col("smallest"), percent)
+    left = attach(counted, crowded, "circle").where(F.coalesce(may_link, F.lit(True)))
+    return materialise(left.select(*members.columns))
+
+
 def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """Deal each circle into blocks, and send each block to the tiles (low, high) in which it meets another.
 
     The circle's own component, usually most of it, fills blocks of its own that needn't meet each other.
     """
-    volume = f"sum(greatest(n_shingles, {_LEAST_SHINGLES}))"
     blocks = members.groupBy("circle").agg(
-        F.expr(f"ceil({volume} FILTER (WHERE component != circle) / {block_shingles}) AS loose"),
-        F.expr(f"ceil({volume} FILTER (WHERE component = circle) / {block_shingles}) AS linked"),
+        F.expr(f"ceil({_VOLUME} FILTER (WHERE component != circle) / {block_shingles}) AS loose"),
+        F.expr(f"ceil(nvl({_VOLUME} FILTER (WHERE component = circle), 1) / {block_shingles}) AS linked"),
     )
     block = "IF(component = circle, loose + pmod(xxhash64(node), linked), pmod(xxhash64(node), loose)) AS block"
     partner = "explode(sequence(0L, IF(component = circle, loose, loose + linked) - 1)) AS partner"
-    dealt = attach(members, blocks, "circle", "inner").selectExpr("*", block).selectExpr("*", partner)
+    open_members = attach(members, blocks.where("loose > 0"), "circle", "inner")
+    dealt = open_members.selectExpr("*", block).selectExpr("*", partner)
     # A block's nodes meet each other in any of its tiles.
     return dealt.where("block != partner").selectExpr(
         "circle", "least(block, partner) AS low", "greatest(block, partner) AS high", "node", "component"
@@ -154,7 +177,8 @@ def _group(docs: DataFrame, width: int, percent: int, block_shingles: int) -> Da
     starred = connected_components(_confirmed(edges, sets, percent))
 
     unsettled = materialise(attach(_unsettled(spokes, starred), nodes.select("node", "n_shingles"), "node", "inner"))
-    merged = connected_components(_remaining_links(_tiles(unsettled, block_shingles), sets, percent))
+    tiles = _tiles(_without_loners(unsettled, sets, percent, block_shingles), block_shingles)
+    merged = connected_components(_remaining_links(tiles, sets, percent))
 
     labelled = to_roots(nodes.selectExpr("digest", "doc", "node AS component"), "component", starred)
     labelled = to_roots(labelled, "component", merged)
