@@ -1,5 +1,6 @@
 import itertools
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 
 from tests.support import Stop, bag, leftovers, stopped_at
 from tillbook.operators.columns import literal_rows
+from tillbook.session import run_together
 from tillbook.storage.csv_files import through_csv
 from tillbook.storage.files import Journal, work_folder
 from tillbook.storage.mutable import MutableTable
@@ -47,6 +49,14 @@ def test_tidying_removes_only_the_copies_made_in_its_block(spark):
     assert earlier.count() == 3
 
 
+def test_tidying_takes_the_copies_of_its_own_side_jobs_and_leaves_those_of_other_threads(spark):
+    with ThreadPoolExecutor(1) as elsewhere, tidy_scratch():
+        foreign = elsewhere.submit(materialise, spark.range(3)).result()
+        (own,) = run_together(spark, materialise, [spark.range(3)])
+    assert not any(Path(urlparse(file).path).exists() for file in own.inputFiles())
+    assert foreign.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from tillbook.storage.files import Location, WorkFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
-_materialised: list[WorkFolder] = []
+_to_tidy: ContextVar[list[WorkFolder]] = ContextVar("to_tidy")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -50,19 +51,21 @@ def materialise(rows: DataFrame) -> DataFrame:
     That cuts the lineage in a way that survives lost executors, and gives the planner a true size.
     """
     folder = WorkFolder(Location(rows.sparkSession, _shared_folder(rows.sparkSession)), "rows")
-    _materialised.append(folder)
+    _to_tidy.get([]).append(folder)
     return write_parquet(rows, folder / "rows")
 
 
 @contextmanager
 def tidy_scratch() -> Iterator[None]:
-    """Delete, when the block ends, the copies that this process has materialised during it.
+    """Delete, when the block ends, the copies that were materialised in it. Other threads keep theirs.
 
     Results that were built in the block must be written or shown in it.
     """
-    earlier = len(_materialised)
+    folders: list[WorkFolder] = []
+    scope = _to_tidy.set(folders)
     try:
         yield
     finally:
-        while len(_materialised) > earlier:
-            _materialised.pop().discard()
+        _to_tidy.reset(scope)
+        for folder in folders:
+            folder.discard()
