@@ -1,7 +1,8 @@
 """From raw documents to sharded training data: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
-checkpoint folder and read back, so a lost executor never costs more than part of one stage.
+checkpoint folder and read back, so a lost executor never costs more than part of one stage. The
+stage's own intermediate tables are then deleted.
 
 All stages read whole texts, carry any further columns along unchanged, and give no rows for no rows.
 """
@@ -16,7 +17,7 @@ from tillbook.llm.near_duplicates import drop_near_duplicates
 from tillbook.llm.quality import drop_low_quality
 from tillbook.llm.sharding import assign_shards
 from tillbook.llm.tables import read_table, read_texts
-from tillbook.storage.scratch import materialise
+from tillbook.storage.scratch import materialise, scratch_folder, tidy_scratch, write_parquet
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, and return the training rows with their shards."""
-    docs = read_texts(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+    docs, results = read_texts(spark, sf_dir), scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with tidy_scratch():
+            docs = write_parquet(stage(spark, docs, sf_dir), results / name)
     return docs
