@@ -29,7 +29,7 @@ ODD_ROWS = [
     (903, " \t\r\n\v\f"),
     (904, "One"),
     (905, "oNE"),
-    (906, "É é İ K \U0001f600 a b c\x1cd\x00e 商品"),
+    (906, "É é İ \u212a \U0001f600 a\xa0b\u2028c\x1cd\x00e 商品"),
     (907, prose(1, 60_000)),
     (908, "x" * 200_000),
     *[(909, "a repeated row of several words")] * 3,

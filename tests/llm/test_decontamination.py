@@ -42,7 +42,7 @@ def test_hits_are_those_of_sliding_every_window_over_every_text(spark):
         (3, " ".join(long.split()[20:])),
         (4, "just three\nWORDS; just three just three words"),
         (5, "la " * 3_000),
-        (6, "É i̇ É İ"),
+        (6, "É i\u0307 É İ"),
         (7, prose(8, 40_000) + " " + long),
     ]
     found = contamination(cluttered(documents(spark, rows)), cluttered(documents(spark, items, ITEMS))).collect()

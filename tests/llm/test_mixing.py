@@ -40,7 +40,7 @@ def test_the_excess_of_capped_sources_is_shared_again_until_none_is_above(spark)
 
 
 def test_weights_go_round_in_code_point_order_with_null_last(spark):
-    names = ["", "B", "a", "src10", "src2", "￿", "\U0001f600", None]
+    names = ["", "B", "a", "src10", "src2", "\uffff", "\U0001f600", None]
     docs = documents(spark, [(1, name, 1) for name in reversed(names * 2)], SIZED)
     assert bag(cyclic_weights(docs, (5, 2, 1))) == Counter(zip(names, (5, 2, 1) * 3))
 

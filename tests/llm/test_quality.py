@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpora import ODD_ROWS, cluttered, documents, prose, sample_rows, words_of
 from tests.support import bag
+from tillbook.llm import linear
 from tillbook.llm.jobs import document_quality
 from tillbook.llm.linear import platt_scaling
 from tillbook.llm.quality import drop_low_quality, judge_quality, train_quality_model
@@ -68,6 +69,14 @@ def test_held_out_documents_are_judged_as_labelled(spark, sample_data):
     assert np.mean([(row.probability - row.quality) ** 2 for row in judged]) <= 0.03
 
 
+@pytest.mark.parametrize("length", [99, 100, 101, 102, 1_000])
+def test_hashing_a_text_in_blocks_loses_no_n_gram(monkeypatch, length):
+    symbols = linear.code_points(prose(1, 300)[:length])
+    at_once = linear.ngram_features(symbols, 4, 12)
+    monkeypatch.setattr(linear, "_BLOCK_SYMBOLS", 50)
+    assert all(map(np.array_equal, linear.ngram_features(symbols, 4, 12), at_once))
+
+
 def test_calibration_recovers_the_true_odds():
     random = np.random.default_rng(1)
     margins = random.normal(size=20_000)

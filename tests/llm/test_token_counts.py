@@ -14,8 +14,9 @@ from tillbook.llm.jobs import document_token_counts
 from tillbook.llm.token_counts import count_tokens, pre_token_table
 from tillbook.llm.vocabularies import DEFAULT_FILE, load_vocabulary
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0 　▁'.-", "  ", "'s", "'LL", "'re", "word", "É", "é", "42", "½"]
-FRAGMENTS += ["商品", "\U0001f600", "\U00031350", "Ᲊ", "<|endoftext|>", "<|startoftext|>", "<|endof", "<s>", "\x00"]
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u2028\u3000▁'.-", "  ", "'s", "'LL", "'re", "word", "É", "é", "42", "½"]
+FRAGMENTS += ["商品", "\U0001f600", "\U00031350", "\u1c89"]
+FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "<|endof", "<s>", "\x00"]
 
 
 def tokenizer_file(name: str) -> Path:

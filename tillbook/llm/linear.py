@@ -10,6 +10,9 @@ from tillbook.llm.hashing import scramble, tally
 
 EPOCHS = 6
 
+# A long text is hashed in blocks, so that the memory needed doesn't grow with it.
+_BLOCK_SYMBOLS = 2**16
+
 
 class Features(NamedTuple):
     """A sparse vector. No index occurs twice."""
@@ -23,17 +26,27 @@ class Features(NamedTuple):
 
 
 def code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _slots(symbols: np.ndarray, start: int, longest: int, bits: int) -> np.ndarray:
+    """The hashes of the n-grams that begin in one block of the symbols."""
+    block = symbols[start : start + _BLOCK_SYMBOLS + longest - 1].astype(np.uint64)
+    grams = [scramble(block)]
+    for step in range(1, longest):
+        grams.append(scramble(grams[-1][:-1] + block[step:]))
+    return (np.concatenate([hashes[:_BLOCK_SYMBOLS] for hashes in grams]) >> np.uint64(64 - bits)).astype(np.int32)
 
 
 def ngram_features(symbols: np.ndarray, longest: int, bits: int) -> Features:
     """All n-grams up to a length, hashed to ``bits`` bits. Values are roots of shares, so the vector has length 1."""
-    grams = [scramble(symbols)]
-    for step in range(1, longest):
-        grams.append(scramble(grams[-1][:-1] + symbols[step:]))
-    slots = (np.concatenate(grams) >> np.uint64(64 - bits)).astype(np.int32)
-    indices, counts = tally(slots)
-    return Features(indices, np.sqrt(counts.astype(np.float32) / max(len(slots), 1)))
+    if len(symbols) <= _BLOCK_SYMBOLS:
+        indices, counts = tally(_slots(symbols, 0, longest, bits))
+    else:
+        blocks = (_slots(symbols, start, longest, bits) for start in range(0, len(symbols), _BLOCK_SYMBOLS))
+        by_slot = sum(np.bincount(slots, minlength=2**bits) for slots in blocks)
+        indices, counts = by_slot.nonzero()[0], by_slot[by_slot > 0]
+    return Features(indices, np.sqrt(counts.astype(np.float32) / max(int(counts.sum()), 1)))
 
 
 def sigmoid(value: float) -> float:

@@ -11,7 +11,7 @@ field is decoded on the stretches around those, wherever they lie in the text.
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import chain, groupby
+from itertools import groupby
 from typing import NamedTuple
 from zlib import crc32
 
@@ -29,6 +29,7 @@ MADE_UP_EXAMPLES = 5_000
 
 _CONTEXT_CHARACTERS = 40
 _LEAD_TOKENS = 4
+_BLOCK_TOKENS = 2048
 _AFTER_WORD_OR_TITLE = r"(?:(?<=[\w,:] .)|(?<=\b[A-Z]\. .)|(?<=[DM][rs]\. .)|(?<=Mrs\. .|Sra\. .|rof\. .))"
 _TRIGGER = re.compile(rf"[0-9A-ZÀ-ÖØ-Þ](?:(?<=[0-9])|{_AFTER_WORD_OR_TITLE}[a-zß-ÿ])\w*")
 _TOKEN = re.compile(r"\([0-9]+\)|\w+(?:[-./'’]\w+)*|\S|\n")
@@ -62,7 +63,7 @@ def _token(text: str) -> _Token:
     return _Token("9", "random", "random", 0, True) if is_random else _Token("9", shape, "9", digits, True)
 
 
-def _span_features(before: tuple[_Token, ...], span: tuple[_Token, ...], after: _Token) -> tuple[int, ...]:
+def _span_features(before: tuple[_Token, ...], span: tuple[_Token, ...], after: _Token = _EDGE) -> tuple[int, ...]:
     """The feature slots of one candidate."""
     *_, earlier, cue = "", "", *(token.word for token in before if token.word[:1].isalnum())
     shape = " ".join(token.shape for token in span)
@@ -75,7 +76,7 @@ def _span_features(before: tuple[_Token, ...], span: tuple[_Token, ...], after:
         f"digits {sum(token.digits for token in span)} in {outline}",
         f"ends {span[0].shape} {span[-1].shape}",
         f"inner {sorted({token.shape for token in span if not token.can_bound})}",
-        f"opens {before[-1].outline} {span[0].outline}",
+        f"opens {(before[-1] if before else _EDGE).outline} {span[0].outline}",
         f"closes {span[-1].outline} {after.outline}",
         f"cue {cue}",
         f"cue {cue} for {outline}",
@@ -84,27 +85,46 @@ def _span_features(before: tuple[_Token, ...], span: tuple[_Token, ...], after:
     return tuple(crc32(feature.encode()) % FEATURE_SLOTS for feature in features)
 
 
-def _lattice(text: str, start: int, stop: int) -> tuple[list[tuple[int, int]], Lattice | None]:
-    """The places of a stretch's tokens, and its candidates: spans that begin and end on a number or a capital."""
-    places = [token.span() for token in _TOKEN.finditer(text, start, stop)]
-    tokens = (_EDGE,) * _LEAD_TOKENS + tuple(_token(text[first:end]) for first, end in places) + (_EDGE,)
-    bounds = [number for number, token in enumerate(tokens) if token.can_bound]
+def _tokens(text: str, start: int, stop: int) -> tuple[list[tuple[int, int]], tuple[_Token, ...]]:
+    """The places of a stretch's tokens, and the tokens."""
+    places, describe = [token.span() for token in _TOKEN.finditer(text, start, stop)], cache(_token)
+    return places, tuple(describe(text[first:end]) for first, end in places)
+
+
+def _lattice(tokens: tuple[_Token, ...], start: int, stop: int) -> tuple[int, Lattice | None]:
+    """The candidates among some tokens, which begin and end on a number or a capital, and the first one's place.
+
+    Tokens before the first candidate and after the last are outside in every labelling, and are left out.
+    """
+    bounds = [number for number, token in enumerate(tokens[start:stop], start) if token.can_bound]
+    if not bounds:
+        return start, None
     spans = [
         (first, last + 1)
         for number, first in enumerate(bounds)
         for last in bounds[number : number + MAX_TOKENS]
         if last - first < MAX_TOKENS
     ]
-    if not spans:
-        return places, None
-    slots = (
-        _span_features(tokens[first - _LEAD_TOKENS : first], tokens[first:end], tokens[end]) for first, end in spans
-    )
-    features = np.fromiter(chain.from_iterable(slots), np.int32).reshape(len(spans), -1)
+    slots_of = cache(_span_features)
+    features = [
+        slots_of(tokens[max(first - _LEAD_TOKENS, 0) : first], tokens[first:end], *tokens[end : end + 1])
+        for first, end in spans
+    ]
     firsts, ends = np.array(spans).T
-    # Tokens before the first candidate and after the last one are outside in every labelling.
-    lattice = Lattice(bounds[-1] + 1 - bounds[0], firsts - bounds[0], ends - firsts, features)
-    return places[bounds[0] - _LEAD_TOKENS :], lattice
+    return bounds[0], Lattice(bounds[-1] + 1 - bounds[0], firsts - bounds[0], ends - firsts, np.array(features))
+
+
+def _entities(text: str, start: int, stop: int, model: SemiMarkovCrf) -> Iterator[Span]:
+    """Decode a stretch. A long one goes block by block, each with a view well beyond its end, to bound the memory."""
+    places, tokens = _tokens(text, start, stop)
+    done = 0
+    while done < len(tokens):
+        offset, lattice = _lattice(tokens, done, done + _BLOCK_TOKENS + 8 * MAX_TOKENS)
+        block_end = done = done + _BLOCK_TOKENS
+        for first, length, label in model.decode(lattice) if lattice else ():
+            if (first := offset + first) < block_end:
+                yield LEARNED_KINDS[label - 1], places[first][0], places[first + length - 1][1]
+                done = max(done, first + length)
 
 
 def _stretches(text: str) -> Iterator[tuple[int, int]]:
@@ -127,11 +147,12 @@ def train_pii_model(passages: Iterable[tuple[str, Iterable[Span]]]) -> SemiMarko
     """
     examples = []
     for text, spans in passages:
-        places, lattice = _lattice(text, 0, len(text))
+        places, tokens = _tokens(text, 0, len(text))
+        offset, lattice = _lattice(tokens, 0, len(tokens))
         if lattice is None:
             continue
         candidates = {
-            (places[first][0], places[first + length - 1][1]): (first, length)
+            (places[offset + first][0], places[offset + first + length - 1][1]): (first, length)
             for first, length in zip(lattice.starts.tolist(), lattice.lengths.tolist())
         }
         marked = [(candidates.get((start, end)), LEARNED_KINDS.index(kind) + 1) for kind, start, end in spans]
@@ -166,9 +187,7 @@ def personal_spans(text: str, model: SemiMarkovCrf) -> list[Span]:
     spans = pattern_spans(text)
     rest = _replaced(text, spans, lambda _, length: " " * length)
     for start, stop in _stretches(rest):
-        places, lattice = _lattice(rest, start, stop)
-        for first, length, label in model.decode(lattice) if lattice else ():
-            spans.append((LEARNED_KINDS[label - 1], places[first][0], places[first + length - 1][1]))
+        spans += _entities(rest, start, stop, model)
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

@@ -16,7 +16,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # The characters with Unicode's White_Space property.
-_WHITE = r"\t-\r \x85\xa0  -     　"
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 Splitter = Callable[[str], list[str]]
 
