@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ FREQUENT_BYTES = 32 * 2**20
 # What a pre-token costs in a Python dictionary besides its characters.
 _ENTRY_BYTES = 90
 # A task passes its counts on when it has seen so many distinct pre-tokens.
-_MAX_COUNTED = 2**19
+_MAX_COUNTED = 2**18
 
 
 def _frequencies(docs: DataFrame, split: Splitter) -> DataFrame:
@@ -41,16 +42,30 @@ def _frequencies(docs: DataFrame, split: Splitter) -> DataFrame:
             if len(seen) >= _MAX_COUNTED:
                 yield as_batch(seen)
                 seen.clear()
+                pa.default_memory_pool().release_unused()
         yield as_batch(seen)
 
     partial = docs.select(utf8("text").alias("text")).mapInArrow(count, "pre_token string, frequency long")
     return partial.groupBy("pre_token").agg(F.sum("frequency").alias("frequency"))
 
 
+class _Shipped:
+    """A function in the form that a broadcast can carry. It arrives as the function itself."""
+
+    def __init__(self, function: Callable):
+        self._pickled = cloudpickle.dumps(function)
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (self._pickled,)
+
+
 def _with_pieces(pre_tokens: DataFrame, pieces: Callable[[str], int]) -> DataFrame:
+    # As a broadcast, the tokenizer's model is built once per worker and not once per task.
+    model = pre_tokens.sparkSession.sparkContext.broadcast(_Shipped(pieces))
+
     @F.arrow_udf("long")
     def count_pieces(batch: pa.Array) -> pa.Array:
-        return pa.array(map(pieces, batch.to_pylist()), pa.int64())
+        return pa.array(map(model.value, batch.to_pylist()), pa.int64())
 
     return pre_tokens.withColumn("pieces", count_pieces("pre_token"))
 
