@@ -78,6 +78,10 @@ def test_classes_nest_into_the_template(site):
         ("<table><tr><td>in brief<td><h1>T</h1>one<br>line<br> <br>another<td>buy</table>", "T\none line\nanother"),
         ("<article><section><h2>A</h2><p>long one</section><section><h2>B</h2><p>b</section>", "A\nlong one\nB\nb"),
         ("<article><h1><a href=/t>T</a></h1><p><a href=/s>only a link</a></article>", "T\nonly a link"),
+        ("<article class='post has-comments tag-cookies'><h2>T</h2><p>body</article>", "T\nbody"),
+        ("<div class=page-with-sidebar><div class=text><h2>T</h2><p>the body</div><div class=sidebar>no", "T\nthe body"),
+        ("<article><header><h2>T</h2><p>by X</header><p>body<h3 class=sub-header>A</h3><p>a", "T\nbody\nA\na"),
+        ("<article><p>body<aside><header><h2>no</h2></header></aside><video>Can't play this.</video>", "body"),
         ("<nav>menu</nav><div class=ad>buy</div><article></article><footer>c</footer>", ""),
     ],
 )

@@ -29,7 +29,7 @@ _CLOSES = {
 }
 
 # Tags, and words in a class, id or role, by which a page itself says that something is not its article.
-_FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "header", "menu", "nav", "select"}
+_FURNITURE_TAGS = set("aside audio button canvas dialog footer header menu nav object select video".split())
 _FURNITURE_WORDS = set(
     "ad adbox ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer gdpr header "
@@ -47,6 +47,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED_NAME = re.compile(r"(?<![a-zA-Z0-9])(?=[a-zA-Z]*+[0-9]++[a-zA-Z])[a-zA-Z0-9]+")
+# A name such as has-sidebar or tag-cookies says what goes with an element, and not what it is.
+_QUALIFIER = re.compile(r"(?<![a-zA-Z])(?:has|with|without|no|tag|category)[-_A-Z]\S*")
 _SERIAL_NUMBER = re.compile(r"[-_][0-9]+|[0-9]{3,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -90,13 +92,15 @@ def token_hash(text: str, path: int = 0) -> int:
     return xxh3_64_intdigest(text.encode(), path) >> 1
 
 
-def _read_attributes(source: str) -> tuple[str, bool]:
+def _read_attributes(tag: str, source: str) -> tuple[str, bool]:
     """An element's name without the numbers that vary from page to page, and whether it is hidden or furniture."""
     if not source:
         return "", False
     found = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
     names = [*found.get("class", "").split(), *found.get("id", "").split(), *found.get("role", "").split()]
-    words = map(str.lower, _NAME_WORD.findall(_GENERATED_NAME.sub("", " ".join(names))))
+    words = set(map(str.lower, _NAME_WORD.findall(_GENERATED_NAME.sub("", _QUALIFIER.sub("", " ".join(names))))))
+    if tag in HEADINGS:
+        words.discard("header")
     is_hidden = "hidden" in found or bool(_INVISIBLE.search(found.get("style", "")))
     return _SERIAL_NUMBER.sub("", names[0]) if names else "", is_hidden or not _FURNITURE_WORDS.isdisjoint(words)
 
@@ -138,7 +142,7 @@ class _Reader:
             self._line_is_empty = True
         elif tag == "a":
             self._in_link = not is_end and "href" in attributes.lower()
-        elif not is_end and tag not in _VOID and (tag in _FURNITURE_TAGS or _read_attributes(attributes)[1]):
+        elif not is_end and tag not in _VOID and (tag in _FURNITURE_TAGS or _read_attributes(tag, attributes)[1]):
             self._muted_tag, self._muted_depth = tag, 1
 
     def _pop(self) -> str:
@@ -151,7 +155,7 @@ class _Reader:
         while self.current.tag in _CLOSES.get(tag, ("p",)):
             self._pop()
         if tag not in _VOID:
-            name, is_marked = _read_attributes(attributes)
+            name, is_marked = _read_attributes(tag, attributes)
             is_comment = tag == "article" and self._open[tag] > 0
             is_furniture = is_marked or is_comment or tag in _FURNITURE_TAGS or tag == "form"
             path = token_hash(f"<{tag} {name}", self.current.path)
@@ -168,7 +172,7 @@ class _Reader:
 
 
 def _settle_furniture(page: Page) -> None:
-    """Pass furniture marks down, except from a wrapper of the article and to the headline in an article's header."""
+    """Pass furniture marks down, except from a wrapper of the article and to the headings in an article's headers."""
     prose, holds_article = Counter(), set()
     for block in page.blocks:
         prose[block.element] += block.prose
@@ -186,7 +190,9 @@ def _settle_furniture(page: Page) -> None:
         if parent in article_headers or element in holds_article and parent in in_article and not parent.is_furniture:
             article_headers.add(element)
         is_headline = element.tag == "h1" and element in article_headers
-        element.is_furniture = (parent.is_furniture or element.is_furniture and not is_wrapper) and not is_headline
+        opens_section = parent.tag == "header" and parent.parent in in_article and not parent.parent.is_furniture
+        inherits = parent.is_furniture and not (opens_section and element.tag in HEADINGS)
+        element.is_furniture = (inherits or element.is_furniture and not is_wrapper) and not is_headline
 
 
 def parse_page(html: str) -> Page:
