@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.money import as_total, or_zero, weighted_sum
 from tillbook.operators.columns import derive, project, summarise
-from tillbook.operators.joins import attach
+from tillbook.operators.joins import attach, attach_many, hot_keys
 from tillbook.operators.rates import with_rate
 from tillbook.sources.inputs import Inputs
 
@@ -72,8 +72,9 @@ def profitability(
         is_secure="protocolversion IS NOT NULL",
     )
     charges = summarise(captures, ["principalid", *_PRICE_TERMS], captures="count(*)", markups="sum(markupamountgbp)")
+    with_cards = attach(postings.drop("transactionfeegbp"), cards, "principalid")
     lines = derive(
-        attach(attach(postings.drop("transactionfeegbp"), cards, "principalid"), charges, "principalid"),
+        attach_many(with_cards, charges, "principalid", may_be_hot=bool(hot_keys(captures, "principalid"))),
         year="year(postingtime)",
         month="month(postingtime)",
         secure_flag="IF(is_secure, 'SEC', 'NONSEC')",

@@ -16,7 +16,7 @@ from tillbook.functions.payments import (
 )
 from tillbook.functions.text import cut
 from tillbook.operators.columns import derive, project, summarise
-from tillbook.operators.joins import attach
+from tillbook.operators.joins import attach, attach_many, hot_keys
 from tillbook.sources.inputs import Inputs
 
 CARD_PRESENCE = f"""CASE
@@ -58,7 +58,8 @@ def with_payment_details(
     """Add each posting's card product and funding source, its acquiring company and its cashback."""
     rows = attach(postings, project(authorisations, "principalid", "productid", "productsubtype", "afs"), "principalid")
     rows = attach(rows, project(merchants, "legal_entity", businessid="merchant_id"), "businessid")
-    return attach(rows, cashbacks(authorisations, currency_codes).drop("principalid").distinct(), "transactionid")
+    cash = cashbacks(authorisations, currency_codes).drop("principalid")
+    return attach_many(rows, cash.distinct(), "transactionid", may_be_hot=bool(hot_keys(cash, "transactionid")))
 
 
 def monthly_volumes(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
