@@ -1,7 +1,7 @@
 """Finding and masking personal data.
 
 Checked patterns find what its form gives away. A semi-Markov conditional random field then reads
-the rest for names, addresses, dates of birth, numbers and secrets. It scores whole candidate spans
+the rest for names, addresses, dates of birth, numbers, devices and secrets. It scores whole candidate spans
 by their shape, digits, length and surroundings, and picks boundaries and kinds in one best labelling.
 
 Every such entity holds a digit or a capitalised word that doesn't merely open a sentence, so the
@@ -9,7 +9,7 @@ field is decoded on the stretches around those, wherever they lie in the text.
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import groupby
 from typing import NamedTuple
@@ -23,7 +23,7 @@ from tillbook.llm.pii_examples import WORD_LISTS, made_up_passages
 from tillbook.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from tillbook.llm.semi_markov import FEATURE_SLOTS, MAX_TOKENS, Lattice, SemiMarkovCrf
 
-LEARNED_KINDS = ("person", "address", "birth_date", "id_number", "local_phone", "account", "secret")
+LEARNED_KINDS = ("person", "address", "birth_date", "id_number", "local_phone", "account", "secret", "device")
 KINDS = PATTERN_KINDS + LEARNED_KINDS
 MADE_UP_EXAMPLES = 5_000
 
@@ -32,9 +32,12 @@ _LEAD_TOKENS = 4
 _BLOCK_TOKENS = 2048
 _AFTER_WORD_OR_TITLE = r"(?:(?<=[\w,:] .)|(?<=\b[A-Z]\. .)|(?<=[DM][rs]\. .)|(?<=Mrs\. .|Sra\. .|rof\. .))"
 _TRIGGER = re.compile(rf"[0-9A-ZÀ-ÖØ-Þ](?:(?<=[0-9])|{_AFTER_WORD_OR_TITLE}[a-zß-ÿ])\w*")
-_TOKEN = re.compile(r"\([0-9]+\)|\w+(?:[-./'’]\w+)*|\S|\n")
+_HEX_GROUPS = re.compile(r"[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}\b")
+_TOKEN = re.compile(rf"\([0-9]+\)|{_HEX_GROUPS.pattern}|\w+(?:[-./'’]\w+)*|\S|\n")
 _RUN = re.compile(r"[0-9]+|[^\W0-9_]+")
 _KEY_LIKE = re.compile(r"[\w-]{16,}")
+# The prefixes by which well-known services mark the access keys that they issue.
+_ISSUED_KEY = re.compile(r"(?:AIza|AKIA|ASIA|gh[oprsu]_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-)[\w-]{16,}")
 _LISTED = {word: name for name, words in WORD_LISTS.items() for word in words}
 
 
@@ -51,6 +54,8 @@ _EDGE = _Token("", "", "", 0, False)
 
 def _token(text: str) -> _Token:
     """A token's exact shape, such as 3-2-4 for runs of digits, and its rough outline."""
+    if _HEX_GROUPS.fullmatch(text):
+        return _Token("9", re.sub("[^:]+", "h", text), "h::h" if "::" in text else "h:h", 0, True)
     if text.isalpha():
         shape = _LISTED.get(text) or ("a" if not text[0].isupper() else "A" * len(text[:2]) if text.isupper() else "Aa")
         return _Token(text.lower(), shape, shape, 0, shape != "a")
@@ -58,6 +63,8 @@ def _token(text: str) -> _Token:
     if not digits:
         shape = text if len(text) == 1 else "Aa" if text[0].isupper() else "a"
         return _Token(text.lower(), shape, shape, 0, shape == "Aa")
+    if _ISSUED_KEY.fullmatch(text):
+        return _Token("9", "issued", "issued", 0, True)
     shape = _RUN.sub(lambda run: str(len(run[0])) if run[0].isdigit() else "A" if run[0].isupper() else "a", text)
     is_random = "a" in shape and len(shape) >= 6 and _KEY_LIKE.fullmatch(text)
     return _Token("9", "random", "random", 0, True) if is_random else _Token("9", shape, "9", digits, True)
@@ -127,15 +134,15 @@ def _entities(text: str, start: int, stop: int, model: SemiMarkovCrf) -> Iterato
                 done = max(done, first + length)
 
 
-def _stretches(text: str) -> Iterator[tuple[int, int]]:
-    """The parts of a text that may hold an entity, with their context. They don't overlap."""
+def _stretches(text: str, first: int, end: int) -> Iterator[tuple[int, int]]:
+    """The parts between two places of a text that may hold an entity, with their context. They don't overlap."""
     start = stop = None
-    for trigger in _TRIGGER.finditer(text):
+    for trigger in _TRIGGER.finditer(text, first, end):
         if stop is not None and trigger.start() - _CONTEXT_CHARACTERS > stop:
             yield start, stop
             start = None
-        start = max(trigger.start() - _CONTEXT_CHARACTERS, 0) if start is None else start
-        stop = trigger.end() + _CONTEXT_CHARACTERS
+        start = max(trigger.start() - _CONTEXT_CHARACTERS, first) if start is None else start
+        stop = min(trigger.end() + _CONTEXT_CHARACTERS, end)
     if stop is not None:
         yield start, stop
 
@@ -167,28 +174,22 @@ def default_pii_model() -> SemiMarkovCrf:
     return train_pii_model(made_up_passages(MADE_UP_EXAMPLES))
 
 
-def _replaced(text: str, spans: Iterable[Span], mask: Callable[[str, int], str]) -> str:
-    """The text with each span replaced by a mask for its kind and length. Overlapping spans go as the first of them."""
-    merged: list[list] = []
+def _gaps(spans: Iterable[Span], length: int) -> Iterator[tuple[int, int, str | None]]:
+    """The parts of a text outside the spans, each with the kind that follows. Overlapping spans go as the first."""
+    done = 0
     for kind, start, end in sorted(spans, key=lambda span: span[1]):
-        if merged and start < merged[-1][2]:
-            merged[-1][2] = max(merged[-1][2], end)
-        else:
-            merged.append([kind, start, end])
-    parts, done = [], 0
-    for kind, start, end in merged:
-        parts += [text[done:start], mask(kind, end - start)]
-        done = end
-    return "".join([*parts, text[done:]])
+        if start >= done:
+            yield done, start, kind
+        done = max(done, end)
+    yield done, length, None
 
 
 def personal_spans(text: str, model: SemiMarkovCrf) -> list[Span]:
-    """All spans of one text, by start and then in the order of ``KINDS``."""
-    spans = pattern_spans(text)
-    rest = _replaced(text, spans, lambda _, length: " " * length)
-    for start, stop in _stretches(rest):
-        spans += _entities(rest, start, stop, model)
-    return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
+    """All spans of one text, by start and then in the order of ``KINDS``. No learned one overlaps a pattern's."""
+    checked = pattern_spans(text)
+    stretches = (stretch for first, end, _ in _gaps(checked, len(text)) for stretch in _stretches(text, first, end))
+    learned = [span for start, stop in stretches for span in _entities(text, start, stop, model)]
+    return sorted(checked + learned, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
 def find_pii(docs: DataFrame, model: SemiMarkovCrf | None = None) -> DataFrame:
@@ -209,6 +210,7 @@ def redact_pii(docs: DataFrame, model: SemiMarkovCrf | None = None) -> DataFrame
 
     def redact(raw: bytes) -> tuple[str]:
         text = raw.decode(errors="replace")
-        return (_replaced(text, personal_spans(text, model), lambda kind, _: f"[{kind.upper()}]"),)
+        gaps = _gaps(personal_spans(text, model), len(text))
+        return ("".join(text[first:end] + (f"[{kind.upper()}]" if kind else "") for first, end, kind in gaps),)
 
     return annotate(docs, redact, "text string")

@@ -25,8 +25,9 @@ WORD_LISTS = {
 }
 
 # Each kind's forms, and the words that come before them; an empty cue means that the form speaks for itself.
-# In a form, 9 is a digit, @ a capital, and a name in braces a word from a list or a random string.
+# In a form, 9 is a digit, % a hex digit, @ a capital, and a name in braces a word from a list or a random string.
 _DATES = "99/99/9999|9999-99-99|99.99.9999|99 {month} 9999|9 {month} 9999|{month} 99, 9999|{month} 9, 9999"
+_WORDS_WITH_DIGITS = "{word}9|{word}99|{word}999|{name}9|{name}99|{name}9999|{word}9{word}"
 _RECIPES = (
     ("person", "{given} {name}|{given} {name}|{given} {given} {name}|{given} @. {name}", "||||by|from|contact|Dear"),
     ("person", "{name}|{name} {name}|{given}", "Mr.|Mrs.|Ms.|Dr.|Prof.|Mr|Herr|Frau|Mme|Sra.|my name is"),
@@ -41,6 +42,12 @@ _RECIPES = (
     ("account", "9999999999999999|9999999999999999|9999 9999 9999 9999|9999-9999-9999-9999", "|||card|card number"),
     ("account", "99999999|9999999999|999999999999", "account|account number|account no.|Konto"),
     ("secret", "{hex}|{key}", 'token = "|api_key = "|secret: "|token=|password:|password =|key:|Bearer|secret'),
+    ("secret", "ghp_{key}9|sk-{key}9", '||||the key|use|token=|key = "'),
+    ("secret", _WORDS_WITH_DIGITS, 'password:|password =|password is|password = "|passwd:|pwd:|Passwort:'),
+    ("device", "%%:%%:%%:%%:%%:%%|9%%%:%%%:%%%%:%:%%%%:%%%%:%%%:%%%%", "|||MAC|address|host|from"),
+    ("device", "%%9%::%|9%%%:%%%::%%|9%%%:%%%::%%%%:%|9%%%:%%%:%%::%%%%:%%%:%%|%%9%::%%:%%%:%%%%:%", "|||host|from"),
+    (None, "99:99:99|9:99:99|99:99:99:99|9:9:9", "|||at|from|time"),
+    (None, _WORDS_WITH_DIGITS, "||||the|is|in|use|model:|name ="),
     (None, "{hex}", "||commit|sha256|checksum:|revision|md5"),
     (None, _DATES, "|||on|since|published|updated on|am|le|el"),
     (None, "9999999999999999|999999999999|9999999999|999999999|99999999", "order|order number|tracking|invoice|ref"),
@@ -50,7 +57,7 @@ _RECIPES = (
     (None, "{name}|{name} {name}|{name} {name} {name}|{name} {name} {name} {name} {name}", "|||the|in|by|from|is|of"),
     (None, "{name}. {name}|{name}, {name}|@@@ {name} {name}|{name} {name}|{name} {street}|{via}|@ {name}", "||the|at"),
 )
-_PLACEHOLDER = re.compile(r"[9@]|\{(\w+)\}")
+_PLACEHOLDER = re.compile(r"[9%@]|\{(\w+)\}")
 
 
 def _value(form: str, random: Random) -> str:
@@ -58,8 +65,12 @@ def _value(form: str, random: Random) -> str:
         match placeholder[1] or placeholder[0]:
             case "9":
                 return random.choice(digits)
+            case "%":
+                return random.choice(digits + "abcdef")
             case "@":
                 return random.choice(ascii_uppercase)
+            case "word":
+                return _word(random)
             case "name":
                 return _word(random).capitalize()
             case "hex":
