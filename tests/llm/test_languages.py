@@ -38,6 +38,16 @@ def test_close_relatives_are_told_apart_within_their_family(spark):
     assert undecided.score < min(row.score for row in found)
 
 
+def test_variants_of_a_language_join_its_family(spark):
+    tags = {"da": "DA", "no": "no-NO", "sv": "sv_FI", "it": "xx-Latn", "xx": "xx-Cyrl"}
+    rows = [(n, speech(language, n), tags[language]) for n, language in enumerate([*SYLLABLES] * 50)]
+    model = train_language_model(documents(spark, rows[:200], LABELLED))
+    assert {family.name: family.languages for family in model.families} == {
+        "germanic": ("DA", "no-NO", "sv_FI"), "xx": ("xx-Cyrl", "xx-Latn")
+    }
+    assert all(model.identify(text.encode())[0] == tag for _, text, tag in rows[200:])
+
+
 def test_odd_rows(spark):
     rows = [(*row, "en") for row in ODD_ROWS] + [(1, "12 + ½ _ \U0001f600", "fr"), (2, "商", None), (3, "ñu ñu", "es")]
     docs = cluttered(documents(spark, rows, LABELLED))

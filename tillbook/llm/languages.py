@@ -20,7 +20,7 @@ from tillbook.llm.samples import training_sample
 
 UNDETERMINED = "und"
 
-# ISO 639-1 codes by language family. Any other label is a family of its own.
+# ISO 639-1 codes by language family. Any other language is a family of its own, with its variants such as zh-Hant.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
     "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
@@ -125,7 +125,8 @@ def train_language_model(
     family_of = {language: name for name, languages in families.items() for language in languages}
     members: dict[str, list[str]] = {}
     for language in examples:
-        members.setdefault(family_of.get(language, language), []).append(language)
+        code = re.split("[-_]", language)[0].lower()
+        members.setdefault(family_of.get(language) or family_of.get(code, code), []).append(language)
 
     def pooled(languages: Iterable[str]) -> list[Features]:
         return [example for language in sorted(languages) for example in examples[language]]
