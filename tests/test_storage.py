@@ -13,7 +13,7 @@ from tests.support import Stop, bag, leftovers, stopped_at
 from tillbook.operators.columns import literal_rows
 from tillbook.session import run_together
 from tillbook.storage.csv_files import through_csv
-from tillbook.storage.files import Journal, work_folder
+from tillbook.storage.files import Journal, Location, work_folder
 from tillbook.storage.mutable import MutableTable
 from tillbook.storage.scratch import CHECKPOINT_SETTING, materialise, scratch_folder, tidy_scratch
 
@@ -138,3 +138,18 @@ def test_a_failed_rebuild_leaves_the_published_table_readable_and_a_failed_first
         warehouse.replace("mart", failing)
     assert bag(warehouse.published("mart")) == Counter([(0,), (1,)])
     assert leftovers(warehouse.root.path) == []
+
+
+def test_a_journal_finds_its_last_entry_without_listing_its_folder(warehouse, monkeypatch):
+    journal = warehouse.journal("long")
+    monkeypatch.delattr(Location, "last_match")
+    for run in range(1, 19):
+        journal.record(run=run)
+        assert warehouse.journal("long").entry == {"run": run, "number": run}
+
+
+def test_a_journal_goes_on_when_its_oldest_entries_are_gone(warehouse):
+    folder = warehouse.root / "thinned"
+    (folder / "0000000007.json").write_text('{"run": 3, "number": 7}')
+    Journal(folder).record()
+    assert Journal(folder).entry == {"run": 3, "number": 8}

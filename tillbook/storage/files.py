@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -107,13 +108,31 @@ class Journal:
 
     def __init__(self, folder: Location):
         self._folder = folder
-        last = folder.last_match("[0-9]*.json")
+        last = self._last_file()
         self.entry: dict = json.loads(last.read_text()) if last else {}
 
+    def _file(self, number: int) -> Location:
+        return self._folder / f"{number:010d}.json"
+
+    def _is_missing(self, number: int) -> bool:
+        return not self._file(number).exists()
+
+    def _last_file(self) -> Location | None:
+        """Entries are numbered without gaps, so a few probes find the last, however long a stream has run.
+
+        The folder is listed only if it lacks the first entry: when it is new, or its oldest entries were archived.
+        """
+        if self._is_missing(1):
+            return self._folder.last_match("[0-9]*.json")
+        present = 1
+        while not self._is_missing(2 * present):
+            present *= 2
+        return self._file(bisect_left(range(2 * present), True, present + 1, key=self._is_missing) - 1)
+
     def record(self, **changes) -> None:
         """Add an entry: the last one with some values changed."""
         entry = {**self.entry, **changes, "number": self.entry.get("number", 0) + 1}
         draft = self._folder / f"_draft-{uuid.uuid4().hex}"
         draft.write_text(json.dumps(entry))
-        draft.move_to(self._folder / f"{entry['number']:010d}.json")
+        draft.move_to(self._file(entry["number"]))
         self.entry = entry
