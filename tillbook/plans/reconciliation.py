@@ -192,16 +192,20 @@ def reconcile(
     currencies = project(
         currency_codes, currency_code="try_cast(numeric_code AS int)", clearing_currency="alphabetic_code"
     )
+    has_hot_payment, has_hot_arn = run_together(
+        postings.sparkSession, lambda side: bool(hot_keys(*side)), [(authorisations, "transactionid"), (records, "arn")]
+    )
 
     ids = ["datalakeid"] if set(RECORD_PLACE) <= set(records.columns) else []
     rows = postings.where(is_reported)
     rows = project(rows, *ids, "transactionid", "arn", *POSTED_COLUMNS, posted_on=day_of("postingtime"))
     rows = attach(rows, project(captured, "transactionid", "productid", "afs", "captures"), "transactionid")
-    rows = derive(attach(rows, tiers, "transactionid"), postings="coalesce(captures, 1) * coalesce(authorisations, 1)")
+    rows = attach_many(rows, tiers, "transactionid", has_hot_payment)
+    rows = derive(rows, postings="coalesce(captures, 1) * coalesce(authorisations, 1)")
     rows = rows.drop("transactionid", "captures", "authorisations")
-    if may_be_hot := bool(hot_keys(records, "arn")):
+    if has_hot_arn:
         rows = summarise(rows, rows.drop("postings").columns, postings="sum(postings)")
-    rows = attach_many(rows, cleared, "arn", may_be_hot)
+    rows = attach_many(rows, cleared, "arn", has_hot_arn)
     return derive(
         rows.join(currencies, "currency_code", "left"),
         business_days="datediff(business_date, posted_on)",
