@@ -10,7 +10,7 @@ from tests.llm.corpora import cluttered, documents, prose, sample_rows
 from tests.support import bag
 from tillbook.llm.extraction import Layout, extract_main_text, main_text
 from tillbook.llm.jobs import page_texts
-from tillbook.llm.page_templates import deduce_templates
+from tillbook.llm.page_templates import deduce_templates, page_tokens, template_parts, templates_by_layout
 
 PAGES = "page_id long, url string, html string"
 QUOTED = "A sentence that every other article quotes."
@@ -42,6 +42,31 @@ def test_the_template_alone_separates_the_article_from_the_rest(site):
     assert main_text(unmarked_page(3), Layout.parse(None)) != "\n".join(article(3))
 
 
+def host_with_layouts(spark, sizes: list[int]):
+    """One host with so many pages of each of several layouts, which differ in all their class names."""
+    rows = [
+        (n, "http://news.example/", unmarked_page(n).replace("class=", f"class={'z' * layout}"))
+        for layout, size in enumerate(sizes)
+        for n in range(1000 * layout + 1, 1000 * layout + 1 + size)
+    ]
+    return documents(spark, rows, PAGES), Counter((n, "\n".join(article(n))) for n, _, _ in rows)
+
+
+@pytest.mark.parametrize("sizes", [[24, 600], [24] * 6])
+def test_a_layout_has_a_template_however_small_its_share_of_the_host(spark, sizes):
+    pages, expected = host_with_layouts(spark, sizes)
+    assert bag(extract_main_text(pages), "page_id", "text") == expected
+
+
+def test_a_page_gets_only_the_classes_of_its_own_layout(spark):
+    pages, expected = host_with_layouts(spark, [24] * 6)
+    tokens = page_tokens(pages)
+    tags = bag(tokens.where("NOT is_text"), "layout", "token")
+    given = templates_by_layout(tokens, template_parts(tokens)).collect()
+    assert {(row.layout, tag) for row in given for each in row.classes for tag in each.tags} == set(tags)
+    assert bag(extract_main_text(pages, deduce_templates(pages)), "page_id", "text") == expected
+
+
 def test_a_heading_in_the_page_header_is_the_headline_only_if_it_varies(spark):
     rows = [
         (n, f"http://{host}/", f"<header><h1>{title}</h1></header><div><p>{prose(n, 9)}")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.batches import utf8
 from tillbook.llm.frames import lookup_table, packed, unpacked
 from tillbook.llm.markup import HEADINGS, Block, Element, parse_page
-from tillbook.llm.page_templates import deduce_templates, host_of
+from tillbook.llm.page_templates import host_of, layout_key, page_tokens, template_parts, templates_by_layout
 from tillbook.operators.joins import attach
 
 _RUNNING_TEXT = HEADINGS | {"p"}
@@ -116,8 +116,14 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     the empty text. Of slots that weigh the same, the first wins. Repeated pages each keep their row and their
     text, and no rows give no rows. Other columns are carried along, unless they are called ``text``.
     """
-    templates = deduce_templates(pages) if templates is None else templates
-    layouts = lookup_table(templates.select("host", F.to_json(F.struct("classes", "slots")).alias("template")))
+    tokens = page_tokens(pages)
+    own = templates_by_layout(tokens, template_parts(tokens) if templates is None else templates)
+    layouts = lookup_table(own.select("host", "layout", F.to_json(F.struct("classes", "slots")).alias("template")))
+
+    # Reading a page once more for its layout spares it a shuffle to meet its stored tokens.
+    @F.arrow_udf("long")
+    def layout_of(htmls: pa.Array) -> pa.Array:
+        return pa.array([layout_key(parse_page(html.as_py().decode(errors="replace"))) for html in htmls], pa.int64())
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array, own_templates: pa.Array) -> pa.Array:
@@ -127,5 +133,5 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
             texts.append(main_text(html.as_py().decode(errors="replace"), layout))
         return pa.array(texts, pa.string())
 
-    rows = attach(packed(pages, host=host_of("url")), layouts, "host")
+    rows = attach(packed(pages, host=host_of("url"), layout=layout_of(utf8("html"))), layouts, ["host", "layout"])
     return unpacked(rows.withColumn("text", extract(utf8("row.html"), "template")), "text")

@@ -6,7 +6,8 @@ part of the template, and form a class. The classes that are frequent, ordered a
 template. Whatever other text lies in their elements is data: it fills the template's slots.
 
 A vector is never built. A sum of hashes stands for it, so the pages of a host, however many, only meet
-in a partial aggregation.
+in a partial aggregation. Nor does extraction gather a host's whole template: classes are nested among
+those on the same pages, and a page gets only the classes of its own layout.
 """
 
 from collections.abc import Iterator
@@ -19,16 +20,16 @@ from pyspark.sql.types import StructType
 
 from tillbook.llm.alignment import longest_increasing
 from tillbook.llm.batches import annotate
-from tillbook.llm.markup import parse_page, token_hash
+from tillbook.llm.markup import Page, parse_page, token_hash
 from tillbook.operators.joins import attach
 from tillbook.storage.scratch import materialise
 
-# A class must be on so many of a host's pages. The share also bounds a template, to five times an average page.
+# A class must be on so many of a host's pages, however many others the host has.
 MIN_PAGES = 5
-MIN_SHARE = 0.2
 
 _OCCURRENCES = """
     content long,
+    layout long,
     tokens array<struct<token: long, parent: long, is_text: boolean, position: int, times: int, prose: long>>
 """
 _TEMPLATE = """
@@ -43,8 +44,13 @@ def host_of(url: str) -> Column:
     return F.coalesce(F.lower(host), F.lit(""))
 
 
-def _occurrences(html: bytes) -> tuple[int, list[tuple]]:
-    """A hash of a page's own text, and its distinct tokens."""
+def layout_key(page: Page) -> int:
+    """A hash that pages share if they have tags in the same roles."""
+    return token_hash(str(sorted({element.path for element in page.elements})))
+
+
+def _occurrences(html: bytes) -> tuple[int, int, list[tuple]]:
+    """A hash of a page's own text, its layout, and its distinct tokens."""
     page = parse_page(html.decode(errors="replace"))
     tokens: dict[int, list] = {}
     for element in page.elements if page.blocks else ():
@@ -56,18 +62,24 @@ def _occurrences(html: bytes) -> tuple[int, list[tuple]]:
         own[5] += block.prose
         tokens[block.element.path][5] += block.prose
     content = "\n".join(block.text for block in page.blocks if not block.element.is_furniture)
-    return token_hash(content), list(map(tuple, tokens.values()))
+    return token_hash(content), layout_key(page), list(map(tuple, tokens.values()))
+
+
+def page_tokens(pages: DataFrame) -> DataFrame:
+    """A stored row for each distinct token of each page that has a host."""
+    keyed = pages.select(host_of("url").alias("host"), F.xxhash64("html").alias("page"), F.col("html").alias("text"))
+    found = materialise(annotate(keyed.where("host != ''"), _occurrences, _OCCURRENCES).drop("text"))
+    return found.select("host", "page", "content", "layout", F.inline("tokens"))
 
 
-def equivalence_classes(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Host, pages, times (occurrences of each token in all) and tokens, for each frequent class.
+def equivalence_classes(tokens: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """Host, page_set (a hash), pages, times (occurrences of each token in all) and tokens, for each frequent class.
 
     Tokens that only copies of one page share don't count, since nothing shows that they aren't its data.
+    Classes without a tag are left out, as they can be no part of a template.
     """
-    keyed = pages.select(host_of("url").alias("host"), F.xxhash64("html").alias("page"), F.col("html").alias("text"))
-    found = annotate(keyed.where("host != ''"), _occurrences, _OCCURRENCES)
-    tokens = found.select("host", "page", "content", F.inline_outer("tokens")).where("token IS NOT NULL")
     vectors = tokens.groupBy("host", "token", "parent", "is_text").agg(
+        F.expr("sum(hash(page)) AS page_set"),
         F.expr("sum(hash(page, times)) AS vector"),
         F.expr("count(*) AS pages"),
         F.expr("sum(times) AS times"),
@@ -77,12 +89,11 @@ def equivalence_classes(pages: DataFrame, min_pages: int = MIN_PAGES, min_share:
         F.expr("max_by(position, page) AS last_position"),
         F.expr("min(content) < max(content) AS is_shared"),
     )
-    shared = materialise(vectors.where(f"is_shared AND pages >= {min_pages}"))
-    roots = shared.where("parent IS NULL").selectExpr("host", "pages AS host_pages")
-    frequent = attach(shared, roots, "host", "inner").where(F.col("pages") >= F.col("host_pages") * min_share)
+    frequent = vectors.where(f"is_shared AND pages >= {min_pages}")
     member = F.struct("mean_position", "token", "parent", "is_text", "prose", "first_position", "last_position")
-    classes = frequent.groupBy("host", "vector", "pages", "times")
-    return classes.agg(F.sort_array(F.collect_list(member)).alias("tokens")).drop("vector")
+    by_vector = frequent.groupBy("host", "page_set", "vector", "pages", "times")
+    classes = by_vector.agg(F.sort_array(F.collect_list(member)).alias("tokens")).drop("vector")
+    return classes.where(F.array_contains("tokens.is_text", False))
 
 
 def _in_order(tokens: list[dict]) -> list[dict]:
@@ -93,7 +104,7 @@ def _in_order(tokens: list[dict]) -> list[dict]:
 
 
 def _nest(classes: list[dict]) -> dict:
-    """One host's valid classes, each inside its parent, and the prose per page that is left in each slot.
+    """The valid ones of some classes, each inside its parent, and the prose per page that is left in each slot.
 
     A class needs a tag, and its texts must lie inside its own tags. Words that merely turn up on the
     same pages, such as a sentence that many articles quote, are therefore no part of the template.
@@ -126,15 +137,44 @@ def _nest(classes: list[dict]) -> dict:
     return {"classes": valid, "slots": slots}
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Host, classes and slots, for each host of ``pages`` (url, html) that has enough different pages."""
+def _nested(classes: DataFrame, *by: str) -> DataFrame:
+    """Host, classes and slots, for each group of a host's classes."""
     schema = StructType.fromDDL(_TEMPLATE)
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def nest(hosts: pa.Array) -> pa.Array:
-        return pa.array([_nest(classes.as_py()) for classes in hosts], arrow_type)
+    def nest(groups: pa.Array) -> pa.Array:
+        return pa.array([_nest(group.as_py()) for group in groups], arrow_type)
 
-    by_host = equivalence_classes(pages, min_pages, min_share).groupBy("host")
-    gathered = by_host.agg(F.sort_array(F.collect_list(F.struct("tokens", "pages", "times"))).alias("classes"))
+    grouped = classes.groupBy("host", *by)
+    gathered = grouped.agg(F.sort_array(F.collect_list(F.struct("tokens", "pages", "times"))).alias("classes"))
     return gathered.select("host", nest("classes").alias("template")).select("host", "template.*")
+
+
+def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """Host, classes and slots, for each host of ``pages`` (url, html) that has enough different pages."""
+    return _nested(equivalence_classes(page_tokens(pages), min_pages))
+
+
+def template_parts(tokens: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """The same templates, cut into a row for each set of pages. No row has more tokens than one of its pages.
+
+    The tags between a text and a tag of its class are on just the same pages as these, so a part has all it
+    takes to tell its texts from data. Only a parent that lies in another part is not named.
+    """
+    return _nested(equivalence_classes(tokens, min_pages), "page_set")
+
+
+def templates_by_layout(tokens: DataFrame, templates: DataFrame) -> DataFrame:
+    """Host, layout, classes and slots: what whole templates, or their parts, say of the tags of each layout."""
+    templates = materialise(templates)
+    tags = tokens.where("NOT is_text").selectExpr("host", "layout", "token AS path").distinct()
+    classes = templates.selectExpr("host", "explode(classes) AS class").withColumn("id", F.col("class.id"))
+    members = classes.selectExpr("host", "id", "explode(class.tags) AS path")
+    used = attach(tags, members, ["host", "path"], "inner").select("host", "layout", "id").distinct()
+    slots = templates.selectExpr("host", "explode(slots) AS slot").withColumn("path", F.col("slot.path"))
+    own_classes = attach(used, classes, ["host", "id"], "inner")
+    own = own_classes.unionByName(attach(tags, slots, ["host", "path"], "inner"), allowMissingColumns=True)
+    return own.groupBy("host", "layout").agg(
+        F.collect_list("class").alias("classes"), F.collect_list("slot").alias("slots")
+    )
