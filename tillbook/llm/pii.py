@@ -4,14 +4,13 @@ Checked patterns find what its form gives away. A semi-Markov conditional random
 the rest for names, addresses, dates of birth, numbers, devices and secrets. It scores whole candidate spans
 by their shape, digits, length and surroundings, and picks boundaries and kinds in one best labelling.
 
-Every such entity holds a digit or a capitalised word that doesn't merely open a sentence, so the
-field is decoded on the stretches around those, wherever they lie in the text.
+The field is decoded on all of the text that the patterns leave. Its candidates begin and end on a number or a capital.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import groupby
+from itertools import groupby, islice
 from typing import NamedTuple
 from zlib import crc32
 
@@ -19,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tillbook.llm.batches import annotate
-from tillbook.llm.pii_examples import WORD_LISTS, made_up_passages
+from tillbook.llm.pii_examples import ABBREVIATED_CUES, WORD_LISTS, made_up_passages
 from tillbook.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from tillbook.llm.semi_markov import FEATURE_SLOTS, MAX_TOKENS, Lattice, SemiMarkovCrf
 
@@ -27,11 +26,11 @@ LEARNED_KINDS = ("person", "address", "birth_date", "id_number", "local_phone",
 KINDS = PATTERN_KINDS + LEARNED_KINDS
 MADE_UP_EXAMPLES = 5_000
 
-_CONTEXT_CHARACTERS = 40
 _LEAD_TOKENS = 4
 _BLOCK_TOKENS = 2048
-_AFTER_WORD_OR_TITLE = r"(?:(?<=[\w,:] .)|(?<=\b[A-Z]\. .)|(?<=[DM][rs]\. .)|(?<=Mrs\. .|Sra\. .|rof\. .))"
-_TRIGGER = re.compile(rf"[0-9A-ZÀ-ÖØ-Þ](?:(?<=[0-9])|{_AFTER_WORD_OR_TITLE}[a-zß-ÿ])\w*")
+_CACHED_FORMS = 2**13
+_CACHED_WORDS = 2**16
+_CACHED_KEY_LENGTH = 32
 _HEX_GROUPS = re.compile(r"[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}\b")
 _TOKEN = re.compile(rf"\([0-9]+\)|{_HEX_GROUPS.pattern}|\w+(?:[-./'’]\w+)*|\S|\n")
 _RUN = re.compile(r"[0-9]+|[^\W0-9_]+")
@@ -52,6 +51,22 @@ class _Token(NamedTuple):
 _EDGE = _Token("", "", "", 0, False)
 
 
+class _Memo(dict):
+    """A function's results for recent short arguments. Unlike an ``lru_cache``, it can travel with a task."""
+
+    def __init__(self, function: Callable, size: int):
+        self._function, self._size = function, size
+
+    def __missing__(self, key: str | tuple) -> tuple:
+        if len(self) >= self._size:
+            self.clear()
+        result = self._function(key)
+        return self.setdefault(key, result) if len(key) <= _CACHED_KEY_LENGTH else result
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self._function, self._size)
+
+
 def _token(text: str) -> _Token:
     """A token's exact shape, such as 3-2-4 for runs of digits, and its rough outline."""
     if _HEX_GROUPS.fullmatch(text):
@@ -70,12 +85,17 @@ def _token(text: str) -> _Token:
     return _Token("9", "random", "random", 0, True) if is_random else _Token("9", shape, "9", digits, True)
 
 
-def _span_features(before: tuple[_Token, ...], span: tuple[_Token, ...], after: _Token = _EDGE) -> tuple[int, ...]:
-    """The feature slots of one candidate."""
-    *_, earlier, cue = "", "", *(token.word for token in before if token.word[:1].isalnum())
+def _slots(*features: str) -> tuple[int, ...]:
+    return tuple([crc32(feature.encode()) % FEATURE_SLOTS for feature in features])
+
+
+def _form_features(wordless: tuple) -> tuple[str, tuple[int, ...]]:
+    """A candidate's outline and the slots that depend on no word, which very many candidates share."""
+    before, after, *forms = wordless
+    span = [_Token("", *form) for form in forms]
     shape = " ".join(token.shape for token in span)
     outline = " ".join(part for part, _ in groupby(token.outline for token in span))
-    features = (
+    return outline, _slots(
         "bias",
         f"tokens {len(span)}",
         f"shape {shape}",
@@ -83,19 +103,37 @@ def _span_features(before: tuple[_Token, ...], span: tuple[_Token, ...], after:
         f"digits {sum(token.digits for token in span)} in {outline}",
         f"ends {span[0].shape} {span[-1].shape}",
         f"inner {sorted({token.shape for token in span if not token.can_bound})}",
-        f"opens {(before[-1] if before else _EDGE).outline} {span[0].outline}",
-        f"closes {span[-1].outline} {after.outline}",
-        f"cue {cue}",
-        f"cue {cue} for {outline}",
-        f"cues {earlier} {cue}",
+        f"opens {before} {span[0].outline}",
+        f"closes {span[-1].outline} {after}",
     )
-    return tuple(crc32(feature.encode()) % FEATURE_SLOTS for feature in features)
 
 
-def _tokens(text: str, start: int, stop: int) -> tuple[list[tuple[int, int]], tuple[_Token, ...]]:
-    """The places of a stretch's tokens, and the tokens."""
-    places, describe = [token.span() for token in _TOKEN.finditer(text, start, stop)], cache(_token)
-    return places, tuple(describe(text[first:end]) for first, end in places)
+_KNOWN_TOKENS = _Memo(_token, _CACHED_WORDS)
+_KNOWN_FORMS = _Memo(_form_features, _CACHED_FORMS)
+
+
+def _cues(before: tuple[_Token, ...], first: _Token) -> tuple[str, str]:
+    """The two words that lead up to a candidate. The end of one sentence doesn't introduce the words of the next."""
+    earlier = cue = ""
+    for token in before:
+        if token.word[:1].isalnum():
+            earlier, cue = cue, token.word
+        elif token.word in (".", "!", "?") and cue not in ABBREVIATED_CUES and first.word[:1].isalpha():
+            earlier = cue = ""
+    return earlier, cue
+
+
+def _span_features(before: tuple[_Token, ...], span: tuple[_Token, ...], after: _Token = _EDGE) -> tuple[int, ...]:
+    """The feature slots of one candidate."""
+    earlier, cue = _cues(before, span[0])
+    previous = before[-1] if before else _EDGE
+    outline, of_form = _KNOWN_FORMS[previous.outline, after.outline, *[token[1:] for token in span]]
+    return of_form + _slots(f"cue {cue}", f"cue {cue} for {outline}", f"cues {earlier} {cue}")
+
+
+def _tokens(text: str, start: int, stop: int) -> tuple[_Token, ...]:
+    """The tokens between two places of a text."""
+    return tuple(map(_KNOWN_TOKENS.__getitem__, _TOKEN.findall(text, start, stop)))
 
 
 def _lattice(tokens: tuple[_Token, ...], start: int, stop: int) -> tuple[int, Lattice | None]:
@@ -112,9 +150,8 @@ def _lattice(tokens: tuple[_Token, ...], start: int, stop: int) -> tuple[int, La
         for last in bounds[number : number + MAX_TOKENS]
         if last - first < MAX_TOKENS
     ]
-    slots_of = cache(_span_features)
     features = [
-        slots_of(tokens[max(first - _LEAD_TOKENS, 0) : first], tokens[first:end], *tokens[end : end + 1])
+        _span_features(tokens[max(first - _LEAD_TOKENS, 0) : first], tokens[first:end], *tokens[end : end + 1])
         for first, end in spans
     ]
     firsts, ends = np.array(spans).T
@@ -123,28 +160,17 @@ def _lattice(tokens: tuple[_Token, ...], start: int, stop: int) -> tuple[int, La
 
 def _entities(text: str, start: int, stop: int, model: SemiMarkovCrf) -> Iterator[Span]:
     """Decode a stretch. A long one goes block by block, each with a view well beyond its end, to bound the memory."""
-    places, tokens = _tokens(text, start, stop)
-    done = 0
+    tokens, places = _tokens(text, start, stop), _TOKEN.finditer(text, start, stop)
+    done = placed = 0
     while done < len(tokens):
         offset, lattice = _lattice(tokens, done, done + _BLOCK_TOKENS + 8 * MAX_TOKENS)
         block_end = done = done + _BLOCK_TOKENS
         for first, length, label in model.decode(lattice) if lattice else ():
             if (first := offset + first) < block_end:
-                yield LEARNED_KINDS[label - 1], places[first][0], places[first + length - 1][1]
-                done = max(done, first + length)
-
-
-def _stretches(text: str, first: int, end: int) -> Iterator[tuple[int, int]]:
-    """The parts between two places of a text that may hold an entity, with their context. They don't overlap."""
-    start = stop = None
-    for trigger in _TRIGGER.finditer(text, first, end):
-        if stop is not None and trigger.start() - _CONTEXT_CHARACTERS > stop:
-            yield start, stop
-            start = None
-        start = max(trigger.start() - _CONTEXT_CHARACTERS, first) if start is None else start
-        stop = min(trigger.end() + _CONTEXT_CHARACTERS, end)
-    if stop is not None:
-        yield start, stop
+                own = list(islice(places, first - placed, first + length - placed))
+                yield LEARNED_KINDS[label - 1], own[0].start(), own[-1].end()
+                placed = first + length
+                done = max(done, placed)
 
 
 def train_pii_model(passages: Iterable[tuple[str, Iterable[Span]]]) -> SemiMarkovCrf:
@@ -154,7 +180,7 @@ def train_pii_model(passages: Iterable[tuple[str, Iterable[Span]]]) -> SemiMarko
     """
     examples = []
     for text, spans in passages:
-        places, tokens = _tokens(text, 0, len(text))
+        tokens, places = _tokens(text, 0, len(text)), [token.span() for token in _TOKEN.finditer(text)]
         offset, lattice = _lattice(tokens, 0, len(tokens))
         if lattice is None:
             continue
@@ -187,8 +213,7 @@ def _gaps(spans: Iterable[Span], length: int) -> Iterator[tuple[int, int, str |
 def personal_spans(text: str, model: SemiMarkovCrf) -> list[Span]:
     """All spans of one text, by start and then in the order of ``KINDS``. No learned one overlaps a pattern's."""
     checked = pattern_spans(text)
-    stretches = (stretch for first, end, _ in _gaps(checked, len(text)) for stretch in _stretches(text, first, end))
-    learned = [span for start, stop in stretches for span in _entities(text, start, stop, model)]
+    learned = [span for first, end, _ in _gaps(checked, len(text)) for span in _entities(text, first, end, model)]
     return sorted(checked + learned, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

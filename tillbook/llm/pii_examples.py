@@ -31,6 +31,7 @@ _WORDS_WITH_DIGITS = "{word}9|{word}99|{word}999|{name}9|{name}99|{name}9999|{wo
 _RECIPES = (
     ("person", "{given} {name}|{given} {name}|{given} {given} {name}|{given} @. {name}", "||||by|from|contact|Dear"),
     ("person", "{name}|{name} {name}|{given}", "Mr.|Mrs.|Ms.|Dr.|Prof.|Mr|Herr|Frau|Mme|Sra.|my name is"),
+    ("person", "{name}|{name} {name}|{given}", "my name is|My name is|her name is|his name is|their name is"),
     ("address", "99 {name} {street}|9 {name} {street}|999 {name} {street}|9999 {name} {name} {street}", "||lives at"),
     ("address", "99 {via} {name}|9 {via} {name} {name}|{via} {name} 99|{via} {name} 9", "||address:|adresse"),
     ("birth_date", _DATES, "born on|born|date of birth:|DOB:|geboren am|né le|nacido el"),
@@ -57,6 +58,8 @@ _RECIPES = (
     (None, "{name}|{name} {name}|{name} {name} {name}|{name} {name} {name} {name} {name}", "|||the|in|by|from|is|of"),
     (None, "{name}. {name}|{name}, {name}|@@@ {name} {name}|{name} {name}|{name} {street}|{via}|@ {name}", "||the|at"),
 )
+# The cues whose full stop ends no sentence.
+ABBREVIATED_CUES = {word.lower() for *_, cues in _RECIPES for word in re.findall(r"(\w+)\.", cues)}
 _PLACEHOLDER = re.compile(r"[9%@]|\{(\w+)\}")
 
 
@@ -101,6 +104,8 @@ def made_up_passages(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
             if kind:
                 spans.append((kind, len(text), len(text) + len(value)))
             after = random.choice((" ", " ", ", ", ". ", "! "))
-            follower = _word(random).capitalize() if after in (". ", "! ") else _word(random)
+            # A number may stand between two sentences, with no full stop of its own.
+            opens_sentence = after in (". ", "! ") or value[-1].isdigit() and random.random() < 0.25
+            follower = _word(random).capitalize() if opens_sentence else _word(random)
             text += value + '"' * cue.endswith('"') + after + follower + " "
         yield text if random.random() < 0.8 else text.rsplit(" ", 2)[0], spans

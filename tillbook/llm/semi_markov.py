@@ -19,6 +19,7 @@ FEATURE_SLOTS = 2**16
 _EPOCHS = 5
 _BATCH = 64
 _LEARNING_RATE = 0.3
+_ROUNDING = 1e-4
 
 # The first token, the number of tokens, and the label.
 Segment = tuple[int, int, int]
@@ -76,8 +77,30 @@ class SemiMarkovCrf:
         scores[:, :, 0, OUTSIDE] = 0
         return scores
 
+    def _contenders(self, lattice: Lattice) -> np.ndarray:
+        """Which candidates can be in a best labelling.
+
+        One can't if outside tokens in its place score more, whatever its label and those of its neighbours.
+        """
+        steps = self.transitions
+        gains = (steps - steps[:, OUTSIDE, None]).max(axis=0) + (steps - steps[OUTSIDE]).max(axis=1)
+        gains[OUTSIDE] = -np.inf
+        at_best = (self.weights[lattice.features].sum(axis=1) + gains).max(axis=1)
+        return at_best >= (lattice.lengths - 1) * steps[OUTSIDE, OUTSIDE] - _ROUNDING
+
     def decode(self, lattice: Lattice) -> list[Segment]:
         """The entities of the best labelling, whose boundaries and labels are chosen together."""
+        kept = self._contenders(lattice)
+        if not kept.any():
+            return []
+        starts, lengths = lattice.starts[kept], lattice.lengths[kept]
+        # A run of tokens that no contender covers is outside in any case, so its first token stands for it all.
+        places = np.unique(starts[:, None] + np.minimum(np.arange(MAX_TOKENS + 1), lengths[:, None]))
+        shortened = Lattice(len(places) - 1, places.searchsorted(starts), lengths, lattice.features[kept])
+        return [(int(places[start]), length, label) for start, length, label in self.viterbi(shortened)]
+
+    def viterbi(self, lattice: Lattice) -> list[Segment]:
+        """The same entities, by a step for every token."""
         scores = self.scores([lattice])[0]
         best = np.full((len(scores) + MAX_TOKENS + 1, len(self.transitions)), -np.inf)
         best[0, OUTSIDE] = 0
