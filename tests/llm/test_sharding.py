@@ -56,6 +56,18 @@ def test_no_documents_give_no_shards(spark):
     assert assign_shards(documents(spark, [])).collect() == []
 
 
+def test_shards_are_written_to_the_checkpoint_folder_unless_another_is_named(spark, sample_data, tmp_path):
+    folder = sample_data / "sf0.001"
+    result = document_shards(spark, str(folder))
+    (file,) = result.inputFiles()
+    assert spark.conf.get("spark.checkpoint.dir") in file and "/shard=b/" in file
+    original = spark.read.parquet(str(folder / "documents.parquet"))
+    assert bag(spark.read.parquet(file), *original.columns) == bag(original)
+    assert bag(result, "doc_id") == bag(original, "doc_id")
+    original.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    assert document_shards(spark, str(tmp_path)).collect() == []
+
+
 def test_shards_are_written_as_one_file_each_and_never_over_others(spark, sample_data, tmp_path):
     folder, target = sample_data / "sf0.001", tmp_path / "shards"
     shards = {row.shard for row in document_shards(spark, str(folder), str(target)).collect()}

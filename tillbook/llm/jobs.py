@@ -17,7 +17,7 @@ from tillbook.llm.sharding import assign_shards, write_shards
 from tillbook.llm.tables import read_table, read_texts
 from tillbook.llm.token_counts import count_tokens
 from tillbook.llm.vocabularies import load_vocabulary
-from tillbook.storage.scratch import materialise
+from tillbook.storage.scratch import materialise, output_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
@@ -108,10 +108,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each document's shard. Given a new folder as ``output_dir``, the shards are also written there."""
-    sharded = assign_shards(read_table(spark, data_dir, "documents"))
-    if output_dir:
-        sharded = write_shards(sharded, output_dir)
+    """Each document's shard, as written to the new folder ``output_dir``, or else to a scratch folder."""
+    folder = output_folder(spark, output_dir, "shards")
+    sharded = write_shards(assign_shards(read_table(spark, data_dir, "documents")), folder.path)
     return sharded.select("doc_id", "n_bytes", "shard", "depth", "shard_bytes", "oversized")
 
 
