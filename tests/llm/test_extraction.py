@@ -78,6 +78,18 @@ def test_a_heading_in_the_page_header_is_the_headline_only_if_it_varies(spark):
     )
 
 
+def test_a_class_is_split_if_its_order_differs_on_any_one_page(spark):
+    notices = ["<div class=x>One notice.</div>", "<div class=y>Another notice.</div>"]
+    rows = [
+        (n, f"http://h{odd}.example/", f"<div><p>{prose(n, 30)}</p>" + "".join(notices[:: -1 if n == odd else 1]))
+        for odd in range(8)
+        for n in range(8)
+    ]
+    pages = documents(spark, rows, PAGES)
+    assert [[len(each.texts) for each in row.classes] for row in deduce_templates(pages).collect()] == [[1, 1]] * 8
+    assert bag(extract_main_text(pages), "text") == Counter((prose(n, 30),) for n, _, _ in rows)
+
+
 def test_classes_nest_into_the_template(site):
     (template,) = deduce_templates(site).collect()
     (root,) = (each for each in template.classes if each.parent is None)

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.llm.alignment import longest_increasing
 from tillbook.llm.batches import annotate
+from tillbook.llm.frames import lookup_table
 from tillbook.llm.markup import Page, parse_page, token_hash
 from tillbook.operators.joins import attach
 from tillbook.storage.scratch import materialise
@@ -72,11 +73,31 @@ def page_tokens(pages: DataFrame) -> DataFrame:
     return found.select("host", "page", "content", "layout", F.inline("tokens"))
 
 
+def _strays(tokens: DataFrame, classes: DataFrame) -> DataFrame:
+    """Host, id and strays: the tokens without which a class has its usual order on every one of its pages."""
+
+    def misplaced(found: list[dict]) -> list[int]:
+        in_order = set(longest_increasing([token["position"] for token in found]))
+        return [token["token"] for number, token in enumerate(found) if number not in in_order]
+
+    @F.arrow_udf("array<long>")
+    def misplaced_on(pages: pa.Array) -> pa.Array:
+        return pa.array([misplaced(found.as_py()) for found in pages], pa.list_(pa.int64()))
+
+    members = lookup_table(classes.selectExpr("host", "id", "posexplode(tokens.token) AS (rank, token)"))
+    by_page = attach(tokens, members, ["host", "token"], "inner").groupBy("host", "page", "id")
+    placed = by_page.agg(F.expr("sort_array(collect_set(struct(rank, position, token))) AS found"))
+    disordered = placed.where("found.position != sort_array(found.position)")
+    strays = disordered.select("host", "id", F.explode_outer(misplaced_on("found")).alias("token"))
+    return strays.groupBy("host", "id").agg(F.collect_set("token").alias("strays"))
+
+
 def equivalence_classes(tokens: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """Host, page_set (a hash), pages, times (occurrences of each token in all) and tokens, for each frequent class.
 
     Tokens that only copies of one page share don't count, since nothing shows that they aren't its data.
-    Classes without a tag are left out, as they can be no part of a template.
+    Classes without a tag are left out, as they can be no part of a template. ``strays`` names the tokens that
+    break the class's order on any page, and is null if none does.
     """
     vectors = tokens.groupBy("host", "token", "parent", "is_text").agg(
         F.expr("sum(hash(page)) AS page_set"),
@@ -85,22 +106,31 @@ def equivalence_classes(tokens: DataFrame, min_pages: int = MIN_PAGES) -> DataFr
         F.expr("sum(times) AS times"),
         F.expr("sum(prose) AS prose"),
         F.expr("avg(position) AS mean_position"),
-        F.expr("min_by(position, page) AS first_position"),
-        F.expr("max_by(position, page) AS last_position"),
         F.expr("min(content) < max(content) AS is_shared"),
     )
     frequent = vectors.where(f"is_shared AND pages >= {min_pages}")
-    member = F.struct("mean_position", "token", "parent", "is_text", "prose", "first_position", "last_position")
+    member = F.struct("mean_position", "token", "parent", "is_text", "prose")
     by_vector = frequent.groupBy("host", "page_set", "vector", "pages", "times")
     classes = by_vector.agg(F.sort_array(F.collect_list(member)).alias("tokens")).drop("vector")
-    return classes.where(F.array_contains("tokens.is_text", False))
+    has_tag = F.array_contains("tokens.is_text", False)
+    tagged = materialise(classes.where(has_tag).selectExpr("*", "tokens[0].token AS id"))
+    return attach(tagged, _strays(tokens, tagged), ["host", "id"]).drop("id")
+
 
+def _in_order(tokens: list[dict], strays: set[int]) -> list[list[dict]]:
+    """A class, broken into classes that are ordered on all its pages.
 
-def _in_order(tokens: list[dict]) -> list[dict]:
-    """The most tokens of a class whose order on average is also their order on two of its pages."""
-    for witness in ("first_position", "last_position"):
-        tokens = [tokens[number] for number in longest_increasing([token[witness] for token in tokens])]
-    return tokens
+    A stray tag keeps its first stray text, which it always precedes, so a notice that moves about stays template.
+    """
+    steady, moving = [], {}
+    for token in tokens:
+        if token["token"] not in strays:
+            steady.append(token)
+        elif not token["is_text"]:
+            moving[token["token"]] = [token]
+        elif len(moving.get(token["parent"], ())) == 1:
+            moving[token["parent"]].append(token)
+    return [part for part in (steady, *moving.values()) if part]
 
 
 def _nest(classes: list[dict]) -> dict:
@@ -110,7 +140,7 @@ def _nest(classes: list[dict]) -> dict:
     same pages, such as a sentence that many articles quote, are therefore no part of the template.
     """
     tags = {token["token"]: token for each in classes for token in each["tokens"] if not token["is_text"]}
-    ordered = [(each, _in_order(each["tokens"])) for each in classes]
+    ordered = [(each, part) for each in classes for part in _in_order(each["tokens"], set(each["strays"] or ()))]
     class_of = {token["token"]: tokens[0]["token"] for _, tokens in ordered for token in tokens}
 
     def enclosing(token: dict) -> Iterator[int]:
@@ -147,7 +177,7 @@ def _nested(classes: DataFrame, *by: str) -> DataFrame:
         return pa.array([_nest(group.as_py()) for group in groups], arrow_type)
 
     grouped = classes.groupBy("host", *by)
-    gathered = grouped.agg(F.sort_array(F.collect_list(F.struct("tokens", "pages", "times"))).alias("classes"))
+    gathered = grouped.agg(F.expr("sort_array(collect_list(struct(tokens, pages, times, strays))) AS classes"))
     return gathered.select("host", nest("classes").alias("template")).select("host", "template.*")
 
 
