@@ -80,6 +80,12 @@ def largest_share(rows):
     return max(tasks.values()) / tasks.total()
 
 
+def shuffled_columns(plan):
+    """For each shuffle of a formatted plan, the names of the columns that it moves."""
+    shuffles = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in shuffles]
+
+
 def lopsided(session):
     """Rows of which a third have the key 0."""
     session.conf.set("spark.sql.shuffle.partitions", "32")
@@ -112,6 +118,43 @@ def test_salting_changes_no_result(cramped):
     assert bag(joins.attach_many(rows, many.where("false"), "k"), "v") == {(None,): 5}
 
 
+@pytest.mark.parametrize("may_be_hot", [False, True])
+def test_pairing_the_matches_first_changes_no_result(cramped, may_be_hot):
+    rows, other, many = (
+        literal_rows(cramped, [(key, n) for n, key in enumerate(keys)], f"k int, {column} int")
+        for column, keys in (("a", [1, 1, 2, 3, 4, None]), ("b", [1, 1, 2, 5, None]), ("c", [1, 1, 3, 3, 6, None]))
+    )
+    expected = rows.join(other, "k", "left").join(many, "k", "left")
+    assert bag(joins.attach_both(rows, other, many, "k", may_be_hot)) == bag(expected)
+
+
+def test_postings_meet_their_cards_and_charges_in_one_shuffle(cramped, tmp_path, monkeypatch, plan_of):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10_000)
+    name, data = "pricing_profitability", input_folder(tmp_path, **tangled_tables(seed=7))
+    report = JOBS[name](cramped, data)
+    assert sum("transactionamountgbp" in columns for columns in shuffled_columns(plan_of(report))) == 1
+    assert_as_stated(report, name, data)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "financial_report_records",
+        "interchange_reconciliation_grouped",
+        "pricing_profitability",
+        "direct_daily_transactions",
+        "mastercard_quarterly_summary",
+        "visa_quarterly_summary",
+    ],
+)
+def test_a_postings_descriptions_are_never_shuffled_one_by_one(spark, tmp_path, plan_of, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffles = shuffled_columns(plan_of(JOBS[name](session, input_folder(tmp_path, **tangled_tables(seed=7)))))
+    assert shuffles
+    assert not {"businessname", "merchantcountry", "mcc"} & set().union(*shuffles)
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_is_the_same_when_every_join_is_shuffled_and_salted(cramped_reports, plan_of, name):
     report = cramped_reports[name].result()

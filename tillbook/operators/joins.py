@@ -76,6 +76,18 @@ def attach_many(rows: DataFrame, many: DataFrame, key: str, may_be_hot: bool = T
     return attach(asking, dealt, [key, "_salt"]).where(f"_found OR {salts} = 1").drop("_salt", "_found")
 
 
+def attach_both(rows: DataFrame, other: DataFrame, many: DataFrame, key: str, may_be_hot: bool = True) -> DataFrame:
+    """``attach`` and then ``attach_many`` by the same key, for rows that are much wider than their matches.
+
+    The matches are paired first, so that the rows are shuffled once. That takes a full join, which
+    Spark cannot split, so it is done only if no key of ``many`` is hot.
+    """
+    if may_be_hot:
+        return attach_many(attach(rows, other, key), many, key)
+    has_key = f"{quoted(key)} IS NOT NULL"
+    return attach(rows, other.where(has_key).join(many.where(has_key), key, "full"), key)
+
+
 def key_set(rows: DataFrame, column: str) -> DataFrame | None:
     """A column's values, null included, for ``narrowed``; None if they are too many to broadcast."""
     hashes = materialise(rows.selectExpr(f"xxhash64({quoted(column)}) AS hash").distinct())

@@ -10,7 +10,8 @@ from tillbook.functions.payments import LIVE_STORE, LIVE_TERMINAL, TRADING, is_s
 from tillbook.functions.periods import Period, day_of
 from tillbook.functions.text import comma_joined
 from tillbook.operators.columns import derive, project, summarise
-from tillbook.operators.joins import attach, counted
+from tillbook.operators.joins import attach, attach_both, counted
+from tillbook.operators.packing import packed, packed_totals, texts_among, unpacked
 from tillbook.plans.payouts import newest_payees, settlement_currencies
 from tillbook.sources.inputs import Inputs
 
@@ -68,20 +69,20 @@ def daily_transactions(postings: DataFrame, currencies: DataFrame, proprietors:
     """Daily totals of direct card-not-present trade per store, taxis excepted."""
     trade = postings.where(f"{IS_DIRECT_TRADE} AND lower(product) = 'cnp' AND mcc != {literal(TAXI_MCC)}")
     paid_in = counted(project(currencies, "settlement_currency", transactionid="external_ref"), "events")
-    lines = derive(
-        attach(trade, paid_in, "transactionid"), transaction_date=day_of("postingtime"), weight="coalesce(events, 1)"
-    )
-    totals = summarise(
+    texts = texts_among(trade, DAILY_KEYS)
+    dated = packed(derive(trade, transaction_date=day_of("postingtime")), texts)
+    lines = derive(attach(dated, paid_in, "transactionid"), weight="coalesce(events, 1)")
+    totals = packed_totals(
         lines,
-        [key for key in DAILY_KEYS if key not in _STORE_FACTS],
+        [key for key in DAILY_KEYS if key not in (*texts, *_STORE_FACTS)],
         transaction_count="sum(IF(transactionid IS NULL, 0, weight))",
         amount=as_total(weighted_sum("transactionamount")),
         amount_gbp=as_total(weighted_sum("transactionamountgbp")),
     )
     recent = postings.where(ACTIVITY_PERIOD.holds("postingtime"))
-    totals = attach(totals, summarise(recent, ["mid"], last_activity_date=day_of("max(postingtime)")), "mid")
-    totals = attach(totals, proprietors.withColumnRenamed("store_id", "mid"), "mid")
-    return project(totals, *DAILY_KEYS, "transaction_count", "amount", "amount_gbp")
+    activity = summarise(recent, ["mid"], last_activity_date=day_of("max(postingtime)"))
+    totals = attach_both(totals, activity, proprietors.withColumnRenamed("store_id", "mid"), "mid", may_be_hot=False)
+    return project(unpacked(totals, texts), *DAILY_KEYS, "transaction_count", "amount", "amount_gbp")
 
 
 def merchant_profiles(postings: DataFrame, merchants: DataFrame, payees: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 A posting counts once for every early-settlement line, card type and history span that it matches.
 Lines and spans are carried as weights instead of copies. Postings are summed before they meet
 their stores and spans, so a very large merchant reaches those joins as a few rows per day.
+Their many text keys are packed before the first shuffle and unpacked after the last.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from tillbook.functions.payments import DECLINED, IS_TURNOVER, SALE_AUTHORISATIO
 from tillbook.functions.periods import day_of, month_start
 from tillbook.operators.columns import derive, project, stack, summarise
 from tillbook.operators.joins import attach
+from tillbook.operators.packing import packed, packed_totals, texts_among, unpacked
 from tillbook.plans.managers import with_holders
 from tillbook.sources.inputs import Inputs
 
@@ -106,8 +108,19 @@ def with_fee_measures(postings: DataFrame) -> DataFrame:
     return derive(postings, in_scope=f"IF({IS_TURNOVER}, 1, 0)", **FEE_MEASURES)
 
 
-def _posting_totals(postings: DataFrame, marked_up: DataFrame, card_types: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The mart's measures by ``keys``, as if every posting matched one span of each kind."""
+def _posting_lines(postings: DataFrame, card_types: DataFrame) -> DataFrame:
+    """Each posting with its day and its fee measures, once for every card type that it matches."""
+    cards = card_types.withColumnRenamed("card_name", "cardproduct")
+    return derive(
+        with_fee_measures(postings.join(cards, "cardproduct", "left")),
+        transactiondate=day_of("postingtime"),
+        credit_debit="coalesce(credit_debit, '')",
+        consumer_commercial="coalesce(consumer_commercial, '')",
+    )
+
+
+def _with_early_settlement(lines: DataFrame, marked_up: DataFrame) -> DataFrame:
+    """Add the sums of each payment's early-settlement lines, and their number as the ``weight``."""
     early = summarise(
         marked_up,
         ["transactionid"],
@@ -117,18 +130,13 @@ def _posting_totals(postings: DataFrame, marked_up: DataFrame, card_types: DataF
         early_amount="sum(authamountgbp)",
         early_gross_income="sum(totalincomegbp)",
     )
-    cards = card_types.withColumnRenamed("card_name", "cardproduct")
-    lines = derive(
-        with_fee_measures(attach(postings, early, "transactionid").join(cards, "cardproduct", "left")),
-        transactiondate=day_of("postingtime"),
-        weight="coalesce(early_lines, 1)",
-        credit_debit="coalesce(credit_debit, '')",
-        consumer_commercial="coalesce(consumer_commercial, '')",
-    )
+    return derive(attach(lines, early, "transactionid"), weight="coalesce(early_lines, 1)")
+
+
+def _mart_measures() -> dict[str, str]:
+    """The mart's measures of weighted lines, as if every line matched one span of each kind."""
     mean_margin = quotient(or_zero(weighted_sum("customergppercent")), "sum(weight)")
-    return summarise(
-        lines,
-        keys,
+    return dict(
         transactioncount="sum(in_scope * weight)",
         **{name: weighted_sum(name) for name in FEE_MEASURES},
         totalrevenue=weighted_sum("totalrevenuegbp"),
@@ -155,12 +163,16 @@ def daily_mart(
     amounts: Sequence[str] = MART_AMOUNTS,
 ) -> DataFrame:
     """One row per day, business, store, kind of card and responsible manager."""
-    totals = _posting_totals(postings, marked_up, card_types, [key for key in MART_KEYS if key not in _MASTER_DATA])
+    lines = _posting_lines(postings, card_types)
+    keys = [key for key in MART_KEYS if key not in _MASTER_DATA]
+    texts = texts_among(lines, keys)
+    lines = _with_early_settlement(packed(lines, texts), marked_up)
+    totals = packed_totals(lines, [key for key in keys if key not in texts], **_mart_measures())
     located = totals.join(project(stores, "channel", mid="store_id"), "mid", "left")
     named = derive(history, holder="IF(kind = 'manager', coalesce(holder, ''), holder)")
     held = with_holders(located, "transactiondate", named, *_SPAN_KINDS)
     return project(
-        derive(held, channel="coalesce(channel, '')", salesperson="coalesce(manager, '')"),
+        derive(unpacked(held, texts), channel="coalesce(channel, '')", salesperson="coalesce(manager, '')"),
         *MART_KEYS,
         transactioncount="transactioncount * weight",
         **{name: as_total(weighted(name)) for name in amounts},
@@ -198,7 +210,8 @@ def postings_by_month(
     Here ``has_sales`` says whether any posting has positive turnover. Only the number of spans on a
     day matters to the sums, so their holders are ignored.
     """
-    days = _posting_totals(postings, marked_up, card_types, ["businessid", "transactiondate"])
+    lines = _with_early_settlement(_posting_lines(postings, card_types), marked_up)
+    days = summarise(lines, ["businessid", "transactiondate"], **_mart_measures())
     return _by_month(with_holders(days, "transactiondate", derive(history, holder="''"), *_SPAN_KINDS))
 
 

@@ -20,6 +20,7 @@ from tillbook.functions.payments import (
 from tillbook.functions.periods import Period, previous_quarter
 from tillbook.operators.columns import derive, project, stack, summarise
 from tillbook.operators.joins import attach
+from tillbook.operators.packing import distinct_packed
 from tillbook.operators.rates import with_rate
 from tillbook.plans import scheme_returns as returns
 from tillbook.sources.inputs import Inputs
@@ -114,7 +115,7 @@ def return_lines(payments: DataFrame, products: DataFrame, further: Sequence[str
         debit_credit="IF(upper(debit_or_credit) = 'DEBIT', 'DEBIT', 'CREDIT')",
         maestro_flag="IF(is_maestro, 'MAESTRO', '')",
     )
-    return project(classified, *LINE_COLUMNS, *further).distinct()
+    return distinct_packed(project(classified, *LINE_COLUMNS, *further))
 
 
 def return_summary(lines: DataFrame, further: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.money import as_total, or_zero, weighted_sum
 from tillbook.operators.columns import derive, project, summarise
-from tillbook.operators.joins import attach, attach_many, hot_keys
+from tillbook.operators.joins import attach, attach_both, hot_keys
+from tillbook.operators.packing import packed, packed_totals, texts_among, unpacked
 from tillbook.operators.rates import with_rate
 from tillbook.sources.inputs import Inputs
 
@@ -71,12 +72,16 @@ def profitability(
         "rate",
         is_secure="protocolversion IS NOT NULL",
     )
+    has_hot_payment = bool(hot_keys(captures, "principalid"))
+    captures = captures.where("principalid IS NOT NULL")
+    if not has_hot_payment:
+        # One shuffle then serves both the grouping and the pairing with the cards.
+        captures = captures.repartition("principalid")
     charges = summarise(captures, ["principalid", *_PRICE_TERMS], captures="count(*)", markups="sum(markupamountgbp)")
-    with_cards = attach(postings.drop("transactionfeegbp"), cards, "principalid")
+    texts = texts_among(postings, REPORT_KEYS)
+    dated = derive(postings.drop("transactionfeegbp"), year="year(postingtime)", month="month(postingtime)")
     lines = derive(
-        attach_many(with_cards, charges, "principalid", may_be_hot=bool(hot_keys(captures, "principalid"))),
-        year="year(postingtime)",
-        month="month(postingtime)",
+        attach_both(packed(dated, texts), cards, charges, "principalid", has_hot_payment),
         secure_flag="IF(is_secure, 'SEC', 'NONSEC')",
         income_variable=f"CAST({or_zero('incomevariable')} * 0.01 AS decimal(11,6))",
         income_fixed_fee_gbp=f"CAST({or_zero('incomefixedfee')} * rate AS decimal(18,2))",
@@ -89,9 +94,9 @@ def profitability(
     def total(amount: str) -> str:
         return as_total(or_zero(weighted_sum(amount)))
 
-    totals = summarise(
+    totals = packed_totals(
         lines,
-        [key for key in REPORT_KEYS if key != "superpartner"],
+        [key for key in REPORT_KEYS if key not in (*texts, "superpartner")],
         transaction_count="sum(weight)",
         turnover=total("transactionamountgbp"),
         total_revenue=total("incomeamountgbp"),
@@ -103,7 +108,7 @@ def profitability(
     fee_revenue = "transaction_fee_gbp * transaction_count"
     net_revenue = "total_revenue - interchange_fee - sale_fees - 2 * non_sale_fees"
     return project(
-        attach(totals, project(merchants, "superpartner", businessid="merchant_id"), "businessid"),
+        unpacked(attach(totals, project(merchants, "superpartner", businessid="merchant_id"), "businessid"), texts),
         *REPORT_KEYS,
         "transaction_count",
         "turnover",

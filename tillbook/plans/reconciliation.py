@@ -18,6 +18,7 @@ from tillbook.functions.periods import Period, day_of, month_of, since_days_ago
 from tillbook.operators.columns import derive, derive_once, project, stack, summarise
 from tillbook.operators.joins import attach, attach_many, counted, hot_keys, key_set, narrowed, repeated
 from tillbook.operators.latest import latest_per_key
+from tillbook.operators.packing import packed, summarise_packed, texts_among, unpacked
 from tillbook.session import run_together
 from tillbook.sources.clearing import FULL_LAYOUT, REFUND_FEE, SALE_FEE, clearing_records
 from tillbook.sources.inputs import Inputs
@@ -116,7 +117,10 @@ def sales_of_refunds(postings: DataFrame) -> DataFrame:
     )
     refunds = project(postings.where(_IS_REFUND), "tran_first_ref", refund_arn="arn")
     newest = ["sale_time", "datalakeid"]
-    candidates = attach(refunds, latest_per_key(sales, ["tran_first_ref"], newest), "tran_first_ref")
+    # Most sales are never refunded. They drop out in the tasks that grouped them, and aren't shuffled again.
+    refunded = refunds.select("tran_first_ref").distinct()
+    latest_sales = latest_per_key(sales, ["tran_first_ref"], newest).join(refunded, "tran_first_ref")
+    candidates = attach(refunds, latest_sales, "tran_first_ref")
     chosen = latest_per_key(candidates.drop("tran_first_ref"), ["refund_arn"], newest)
     return project(chosen, "refund_arn", "sale_arn", "sale_time")
 
@@ -199,6 +203,8 @@ def reconcile(
     ids = ["datalakeid"] if set(RECORD_PLACE) <= set(records.columns) else []
     rows = postings.where(is_reported)
     rows = project(rows, *ids, "transactionid", "arn", *POSTED_COLUMNS, posted_on=day_of("postingtime"))
+    texts = texts_among(rows, POSTED_COLUMNS)
+    rows = packed(rows, texts)
     rows = attach(rows, project(captured, "transactionid", "productid", "afs", "captures"), "transactionid")
     rows = attach_many(rows, tiers, "transactionid", has_hot_payment)
     rows = derive(rows, postings="coalesce(captures, 1) * coalesce(authorisations, 1)")
@@ -207,7 +213,7 @@ def reconcile(
         rows = summarise(rows, rows.drop("postings").columns, postings="sum(postings)")
     rows = attach_many(rows, cleared, "arn", has_hot_arn)
     return derive(
-        rows.join(currencies, "currency_code", "left"),
+        unpacked(rows.join(currencies, "currency_code", "left"), texts),
         business_days="datediff(business_date, posted_on)",
         settlement_days="datediff(settlement_date, posted_on)",
         reason=f"""CASE
@@ -231,7 +237,7 @@ def variances(reconciled: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFr
         return f"IF({cleared} = 0, 1, {posted} - {cleared})"
 
     in_pounds = {name: quotient(f"{name} * transactionamountgbp", "transactionamount") for name in CLEARED_AMOUNTS}
-    totals = summarise(
+    totals = summarise_packed(
         derive_once(reconciled, is_cleared="clearing_amount IS NOT NULL", **in_pounds),
         keys,
         posting_count="sum(IF(transactionamount IS NULL, 0, copies))",

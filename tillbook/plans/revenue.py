@@ -12,6 +12,7 @@ from tillbook.functions.money import as_total, or_zero, weighted_sum
 from tillbook.functions.periods import Period, month_start, year_to_date
 from tillbook.operators.columns import derive, project, stack, summarise
 from tillbook.operators.joins import attach, repeated
+from tillbook.operators.packing import summarise_packed
 from tillbook.operators.spans import with_spans_on
 from tillbook.plans import adjustments, finance
 from tillbook.plans.managers import with_holders
@@ -168,7 +169,7 @@ def revenue_report(
         is_first_trading_month="IF(period_start = first_month, 'Yes', 'No')",
     )
     totals = {name: as_total(weighted_sum(name)) for name in lines.columns if name in STATEMENT_AMOUNTS}
-    return summarise(labelled, REPORT_KEYS, transaction_count="sum(transaction_count * weight)", **totals)
+    return summarise_packed(labelled, REPORT_KEYS, transaction_count="sum(transaction_count * weight)", **totals)
 
 
 def _entered_by_hand(inputs: Inputs) -> tuple[DataFrame, DataFrame]:

@@ -15,8 +15,9 @@ from tillbook.functions.payments import (
     SALE_AUTHORISATION,
 )
 from tillbook.functions.text import cut
-from tillbook.operators.columns import derive, project, summarise
+from tillbook.operators.columns import derive, project
 from tillbook.operators.joins import attach, attach_many, hot_keys
+from tillbook.operators.packing import packed, summarise_packed, texts_among, unpacked
 from tillbook.sources.inputs import Inputs
 
 CARD_PRESENCE = f"""CASE
@@ -39,6 +40,17 @@ VOLUMES = {
     "amount_eur": "sum(amount_eur)",
 }
 
+# The texts by which the returns classify a posting, and which no join with its payment reads.
+_CLASSIFICATION = (
+    "transactiontype",
+    "transactionstatus",
+    *COUNTRIES,
+    "jurisdiction",
+    "transactionclass",
+    "cp_cnp",
+    "mcc",
+)
+
 
 def cashbacks(authorisations: DataFrame, currency_codes: DataFrame) -> DataFrame:
     """The cash handed out with each sale, in whole units of its currency; null if the precision is unknown."""
@@ -56,16 +68,20 @@ def with_payment_details(
     postings: DataFrame, authorisations: DataFrame, merchants: DataFrame, currency_codes: DataFrame
 ) -> DataFrame:
     """Add each posting's card product and funding source, its acquiring company and its cashback."""
-    rows = attach(postings, project(authorisations, "principalid", "productid", "productsubtype", "afs"), "principalid")
+    texts = texts_among(postings, _CLASSIFICATION)
+    rows = packed(postings, texts)
+    rows = attach(rows, project(authorisations, "principalid", "productid", "productsubtype", "afs"), "principalid")
     rows = attach(rows, project(merchants, "legal_entity", businessid="merchant_id"), "businessid")
     cash = cashbacks(authorisations, currency_codes).drop("principalid")
-    return attach_many(rows, cash.distinct(), "transactionid", may_be_hot=bool(hot_keys(cash, "transactionid")))
+    rows = attach_many(rows, cash.distinct(), "transactionid", may_be_hot=bool(hot_keys(cash, "transactionid")))
+    return unpacked(rows, texts)
 
 
 def monthly_volumes(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count and sum a return's lines by quarter, month and ``keys``. Refunds stay positive."""
     periods = {f"posting_{part}": f"{part}(postingtime)" for part in ("year", "quarter", "month")}
-    return summarise(derive(lines, **periods), [*periods, *keys], **VOLUMES, cashback_value="sum(cashback_value)")
+    dated = derive(lines, **periods)
+    return summarise_packed(dated, [*periods, *keys], **VOLUMES, cashback_value="sum(cashback_value)")
 
 
 def live_store_terminals(stores: DataFrame, merchants: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tillbook.functions.money import converted
 from tillbook.functions.payments import COUNTER_CLASS, PAYMENT_FACILITATOR, SALES, is_settled
 from tillbook.functions.periods import Period
 from tillbook.operators.columns import derive, literal_rows, project, summarise
+from tillbook.operators.packing import distinct_packed
 from tillbook.operators.rates import with_rate
 from tillbook.plans import scheme_returns as returns
 from tillbook.sources.inputs import Inputs
@@ -118,7 +119,7 @@ def return_lines(payments: DataFrame, classes: DataFrame, countries: DataFrame,
         END""",
         is_micro_state="is_micro_state IS TRUE",
     )
-    return project(classified, *LINE_COLUMNS).distinct()
+    return distinct_packed(project(classified, *LINE_COLUMNS))
 
 
 def return_summary(lines: DataFrame) -> DataFrame:
